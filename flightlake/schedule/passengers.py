@@ -1,0 +1,124 @@
+"""What cancellations and delays mean for passengers: waits and broken connections."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flightlake.functions.dates import minute_timestamp
+from flightlake.functions.status import is_cancelled, is_flown
+from flightlake.operators.cleaning import timed_flights
+from flightlake.operators.time_blocks import in_time_blocks
+from flightlake.schema import ROUTE
+
+MAX_WAIT_MINUTES = 48 * 60
+
+# A connection is planned with a layover in this range, and is made if the transfer time is left.
+MIN_LAYOVER_MINUTES = 45
+MAX_LAYOVER_MINUTES = 120
+TRANSFER_MINUTES = 30
+
+
+def next_flight_after_cancellation(
+    flights: DataFrame, max_wait_minutes: int = MAX_WAIT_MINUTES
+) -> DataFrame:
+    """Each cancelled flight with the planned wait for the next one that flew its route.
+
+    The wait is found on each route's distinct departure minutes, and is null beyond the limit.
+    """
+    timed = timed_flights(flights, *ROUTE)
+    minutes = timed.groupBy(*ROUTE, "minute").agg(
+        F.bool_or(is_flown()).alias("any_flown"), F.bool_or(is_cancelled()).alias("any_cancelled")
+    )
+    # Going backwards in time makes this a running minimum, which needs one pass.
+    later = (
+        Window.partitionBy(*ROUTE, "block")
+        .orderBy(F.desc("minute"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    waits = (
+        in_time_blocks(minutes, width=16 * max_wait_minutes, ahead=max_wait_minutes)
+        .withColumn("next_flown", F.min(F.expr("if(any_flown, minute, NULL)")).over(later))
+        .where(f"at_home AND any_cancelled AND next_flown - minute <= {max_wait_minutes:d}")
+        .selectExpr(*ROUTE, "minute", "int(next_flown - minute) AS wait_minutes")
+    )
+    return (
+        timed.where(is_cancelled())
+        .join(waits, [*ROUTE, "minute"], "left")
+        .select(
+            "airline",
+            "flight_number",
+            *ROUTE,
+            minute_timestamp("minute").alias("planned_departure"),
+            "wait_minutes",
+        )
+    )
+
+
+_HUB = ["airline", "airport_code"]
+_SLOT = [*_HUB, "block", "minute"]
+_BLOCK_MINUTES = 2 * MAX_LAYOVER_MINUTES
+
+
+def missed_connections(flights: DataFrame) -> DataFrame:
+    """The planned same-airline connections at each airport, and how many of them broke.
+
+    Connections are counted, never listed. Arriving flights are counted into the departure slots
+    (the distinct planned minutes) within their layover range, of which there are at most 76.
+    A running sum in each slot then tells every departure how many of them were there in time.
+    """
+    departures = _departures(flights)
+    events = _arrivals_per_slot(flights, departures).unionByName(
+        departures, allowMissingColumns=True
+    )
+    slot = f"PARTITION BY {', '.join(_SLOT)}"
+    served = events.selectExpr(
+        *_HUB,
+        "outbound",
+        f"sum(if(moment IS NULL, 0, inbound)) OVER ({slot} ORDER BY moment) AS in_time",
+        f"sum(inbound) OVER ({slot}) AS planned",
+    ).where("outbound IS NOT NULL AND planned IS NOT NULL")
+    return served.groupBy(_HUB).agg(
+        F.expr("sum(outbound * planned) AS connections"),
+        F.expr("sum(outbound * (planned - coalesce(in_time, 0))) AS missed"),
+    )
+
+
+def _departures(flights: DataFrame) -> DataFrame:
+    """`outbound` flights per slot and the `moment` they really left, null if cancelled."""
+    left_at = F.when(~is_cancelled(), F.expr("minute + coalesce(departure_delay, 0)"))
+    return (
+        timed_flights(flights, "airline", "origin_airport")
+        .groupBy("airline", F.expr("origin_airport AS airport_code"), "minute", left_at.alias("moment"))
+        .agg(F.expr("count(*) AS outbound"))
+        .selectExpr("*", f"floor(minute / {_BLOCK_MINUTES}) AS block")
+    )
+
+
+def _arrivals_per_slot(flights: DataFrame, departures: DataFrame) -> DataFrame:
+    """`inbound` flights per slot they feed and the `moment` their passengers can board."""
+    ready = F.expr(f"minute + scheduled_time + coalesce(arrival_delay, 0) + {TRANSFER_MINUTES}")
+    first_block, last_block = (
+        f"floor((due + {layover}) / {_BLOCK_MINUTES})"
+        for layover in (MIN_LAYOVER_MINUTES, MAX_LAYOVER_MINUTES)
+    )
+    arrivals = (
+        timed_flights(flights.where("scheduled_time > 0"), "airline", "destination_airport")
+        .groupBy(
+            "airline",
+            F.expr("destination_airport AS airport_code"),
+            F.expr("minute + scheduled_time AS due"),
+            F.when(is_flown(), ready).alias("ready"),
+        )
+        .agg(F.expr("count(*) AS inbound"))
+        .selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS block")
+    )
+    slots = departures.groupBy(_SLOT).agg(
+        F.expr("min(moment) AS first_off"), F.expr("max(moment) AS last_off")
+    )
+    # All who are in time for a slot's first flight are alike, as are all who miss its last.
+    moment = F.expr("if(ready <= last_off, greatest(ready, first_off), NULL) AS moment")
+    return (
+        arrivals.join(slots, [*_HUB, "block"])
+        .where(f"minute - due BETWEEN {MIN_LAYOVER_MINUTES} AND {MAX_LAYOVER_MINUTES}")
+        .groupBy(*_SLOT, moment)
+        .agg(F.expr("sum(inbound) AS inbound"))
+    )
