@@ -45,7 +45,8 @@ class FlightTable:
             lambda: self.versions.periods_of(feed.keyed(updates)),
             lambda: write_parquet(feed.unkeyed(updates), set_aside_path),
         )
-        self.versions.replace(periods, _merged(self.versions.read(periods), updates), progress)
+        merged = self._merged(self.versions.read(periods), updates)
+        self.versions.replace(periods, merged, progress)
 
     def read_as_of(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         """The flights with only those of the whole feed's updates issued before `cut_off`."""
@@ -56,13 +57,13 @@ class FlightTable:
         self.versions.overwrite(self._state_at(updates, cut_off))
 
     def _state_at(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
-        return _merged(self.versions.read(number=0), updates.where(feed.issued_before(cut_off)))
+        issued = updates.where(feed.issued_before(cut_off))
+        return self._merged(self.versions.read(number=0), issued)
 
-
-def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
-    decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
-    return as_reported.unionByName(decided)
+    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
+        decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
+        return as_reported.unionByName(self.versions.gathered(decided))
 
 
 def _visible(stored: DataFrame) -> DataFrame:

@@ -12,22 +12,29 @@ MINUTES_PER_DAY = 1440
 # The casts vanish for integer columns; they matter when types were inferred from untidy CSV.
 _YEAR, _MONTH, _DAY = (f"try_cast({part} AS int)" for part in ("year", "month", "day"))
 
-_DAYS_IN_MONTH = f"""
-    CASE WHEN {_MONTH} IN (4, 6, 9, 11) THEN 30
-         WHEN {_MONTH} <> 2 THEN 31
-         WHEN {_YEAR} % 4 = 0 AND ({_YEAR} % 100 <> 0 OR {_YEAR} % 400 = 0) THEN 29
-         ELSE 28 END"""
+_HAS_DATE = f"""
+    {_YEAR} BETWEEN 1 AND 9999 AND {_MONTH} BETWEEN 1 AND 12 AND {_DAY} BETWEEN 1 AND 31 AND (
+        {_DAY} <= 28
+        OR {_MONTH} <> 2 AND ({_DAY} <= 30 OR {_MONTH} NOT IN (4, 6, 9, 11))
+        OR {_DAY} = 29 AND {_YEAR} % 4 = 0 AND ({_YEAR} % 100 <> 0 OR {_YEAR} % 400 = 0))"""
+
+_HAS_CLOCK = "scheduled_departure BETWEEN 0 AND 2400 AND scheduled_departure % 100 < 60"
 
 # make_date raises on an impossible day, so such a row is given a null year instead.
-_FLIGHT_DATE = f"""
-    make_date(
-        CASE WHEN {_YEAR} BETWEEN 1 AND 9999 AND {_MONTH} BETWEEN 1 AND 12
-              AND {_DAY} BETWEEN 1 AND {_DAYS_IN_MONTH} THEN {_YEAR} END,
-        {_MONTH}, {_DAY})"""
-
-_DEPARTURE_CLOCK = """
-    CASE WHEN scheduled_departure BETWEEN 0 AND 2400 AND scheduled_departure % 100 < 60
-         THEN scheduled_departure DIV 100 * 60 + scheduled_departure % 100 END"""
+_FLIGHT_DATE = f"make_date(if({_HAS_DATE}, {_YEAR}, NULL), {_MONTH}, {_DAY})"
+
+_DEPARTURE_CLOCK = f"""
+    if({_HAS_CLOCK}, scheduled_departure DIV 100 * 60 + scheduled_departure % 100, NULL)"""
+
+
+def has_date() -> Column:
+    """A filter for the rows with a `flight_date()`, whose range tests reach the Parquet scan."""
+    return F.expr(_HAS_DATE)
+
+
+def has_planned_departure() -> Column:
+    """A filter for the rows with a `planned_minute()`."""
+    return F.expr(f"{_HAS_DATE} AND {_HAS_CLOCK}")
 
 
 def flight_date() -> Column:

@@ -8,7 +8,7 @@ from flightlake.schema import quoted
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null, in a form that reaches the Parquet scan."""
-    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns) or "true")
 
 
 def null_count(*columns: str) -> Column:

@@ -19,7 +19,7 @@ from flightlake.functions.status import DELAY_MINUTES
 from flightlake.sources.scratch import store
 
 _FEATURES = ["airline", "origin_airport", "destination_airport", "day_of_week", "departure_hour"]
-_HASHED_FEATURES = 2**15
+_HASHED_FEATURES = 2**14
 
 # The squared effects cost half this much log loss: a prior with a deviation of 0.18 in log odds.
 _PENALTY = 30.0
@@ -87,6 +87,7 @@ def train(flights: DataFrame, risk: Risk, model_path: str) -> None:
         regParam=_PENALTY / training.metrics["flights"],
         standardization=False,
         family="binomial",
+        tol=1e-3,
     )
     Pipeline(stages=[hasher, regression]).fit(training.rows).save(model_path)
 

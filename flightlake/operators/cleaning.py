@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.csv_text import whole_number
-from flightlake.functions.dates import date_text, flight_date, planned_minute
+from flightlake.functions.dates import (
+    date_text,
+    flight_date,
+    has_date,
+    has_planned_departure,
+    planned_minute,
+)
 from flightlake.functions.nulls import all_present
 from flightlake.functions.status import (
     DELAY_MINUTES,
@@ -64,12 +70,13 @@ def with_flight_date(flights: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def dated_flights(flights: DataFrame, *required: str) -> DataFrame:
     """The flights with a possible `flight_date` and a value in each `required` column."""
-    return with_flight_date(flights).where(all_present("flight_date", *required))
+    return with_flight_date(flights.where(has_date() & all_present(*required)))
 
 
 def timed_flights(flights: DataFrame, *required: str) -> DataFrame:
     """The flights with a planned departure, as `minute`, and a value in each `required` column."""
-    return flights.withColumn("minute", planned_minute()).where(all_present("minute", *required))
+    usable = flights.where(has_planned_departure() & all_present(*required))
+    return usable.withColumn("minute", planned_minute())
 
 
 def clean_flights(

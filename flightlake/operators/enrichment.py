@@ -9,6 +9,7 @@ shuffles both sides and splits the partitions of hot codes.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightlake.operators.cleaning import clean_flights
 
@@ -30,8 +31,8 @@ def airport_details(airports: DataFrame, role: str) -> DataFrame:
 
 def _look_up(flights: DataFrame, code: str, details: DataFrame) -> DataFrame:
     # Codes inferred from CSV may be all numeric, which would make Spark compare them as numbers.
-    matches = flights[code].cast("string") == details["lookup_code"].cast("string")
-    return flights.join(details, matches, "left").drop(details["lookup_code"])
+    matches = F.expr(f"string({code}) = string(lookup_code)")
+    return flights.join(details, matches, "left").drop("lookup_code")
 
 
 def with_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:

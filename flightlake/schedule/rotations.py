@@ -13,7 +13,7 @@ from flightlake.sources.scratch import store
 # After a longer planned stop, the aircraft is taken to have been parked and not turned around.
 MAX_GROUND_MINUTES = 240
 
-_LEG = ("minute", *ROUTE, "scheduled_time", "departure_delay", "arrival_delay")
+_LEG = (*ROUTE, "scheduled_time", "departure_delay", "arrival_delay")
 _LATE_INBOUND = f"previous_arrival_delay > {DELAY_MINUTES}"
 _PASSES_DELAY = f"{_LATE_INBOUND} AND departure_delay > {DELAY_MINUTES}"
 
@@ -26,9 +26,9 @@ def turns(flights: DataFrame) -> DataFrame:
     """
     legs = timed_flights(flights.where(is_flown()), "tail_number", *_LEG)
     linked = in_sequence(
-        legs.select("tail_number", *_LEG),
+        legs.select("tail_number", "minute", *_LEG),
         ["tail_number"],
-        _LEG,
+        ["minute", *_LEG],
         previous=["minute", *ROUTE, "scheduled_time", "arrival_delay"],
     )
     return linked.selectExpr(

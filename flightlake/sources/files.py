@@ -1,6 +1,7 @@
 """Small control files beside the tables, through the file system that Spark itself uses."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,10 +12,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in `parent`. That folder alone is removed when the application ends."""
+    path = f"{parent}/flightlake-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not make {path}")
+    file_system.deleteOnExit(location)
+    return path
 
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:

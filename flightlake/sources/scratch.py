@@ -5,37 +5,32 @@ optimizer's size estimates, which otherwise compound with every self-join.
 """
 
 import tempfile
-import uuid
 from dataclasses import dataclass
-from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.schema import quoted
+from flightlake.sources import files
 from flightlake.sources.parquet import publish
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="flightlake-", ignore_cleanup_errors=True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"file://{_local_folder().name}"
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in a new folder of the shared one, which goes when the application ends."""
+    return f"{files.make_temporary_folder(spark, _shared_folder(spark))}/{label}"
 
 
 @dataclass(frozen=True)

@@ -69,7 +69,16 @@ class VersionedTable:
 
     def read_like(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
         """The stored rows of `periods`; before the first write, none, with the columns given."""
-        return self.read(periods) if self.version() else self.spark.read.schema(rows.schema).parquet()
+        if self.version() is None:
+            return self.spark.read.schema(rows.schema).parquet()
+        return self.read(periods)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` regrouped by period, so that not every task writes a small file for each one.
+
+        Spark splits a large period over several tasks.
+        """
+        return rows.withColumn("period", self.period).hint("rebalance", "period").drop("period")
 
     def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -77,7 +86,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add `rows` without rewriting anything."""
-        self._commit(rows, (), progress)
+        self._commit(self.gathered(rows), (), progress)
 
     def replace(
         self, periods: Collection[int], rows: DataFrame, progress: int | None = None
@@ -92,7 +101,7 @@ class VersionedTable:
         """
         periods = self.periods_of(rows)
         kept = self.read_like(rows, periods).join(rows, list(keys), "left_anti")
-        self.replace(periods, rows.unionByName(kept), progress)
+        self.replace(periods, self.gathered(kept.unionByName(rows)), progress)
 
     def _commit(
         self, rows: DataFrame, replaced: Collection[int] | None, progress: int | None

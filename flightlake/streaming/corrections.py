@@ -41,10 +41,7 @@ class DailySummaryStream(StreamJob):
         self.seen = VersionedTable(spark, f"{path}/seen", flight_period())
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        digested = source.selectExpr(
-            "unhex(sha2(to_json(struct(*)), 256)) AS digest", *DAY, "cancelled", "departure_delay"
-        )
-        return digested.writeStream.foreachBatch(self.process)
+        return source.writeStream.foreachBatch(self.process)
 
     def process(self, flights: DataFrame, batch: int) -> None:
         """Count a batch's new rows, then remember them.
@@ -54,8 +51,11 @@ class DailySummaryStream(StreamJob):
         if self.seen.has_reached(batch):
             return
         periods = self.seen.periods_of(flights)
-        known = self.seen.read_like(flights, periods).select("digest")
-        with cached(flights.distinct().join(known, "digest", "left_anti")) as new:
+        digested = flights.selectExpr(
+            "unhex(sha2(to_json(struct(*)), 256)) AS digest", *DAY, "cancelled", "departure_delay"
+        )
+        known = self.seen.read_like(digested, periods).select("digest")
+        with cached(digested.distinct().join(known, "digest", "left_anti")) as new:
             if not self.summary.versions.has_reached(batch):
                 self.summary.add(new, periods, batch)
             self.seen.append(new.select("digest", "year", "month"), batch)

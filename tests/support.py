@@ -3,11 +3,14 @@
 import datetime
 import math
 from contextlib import contextmanager
+from itertools import count
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 
 from flightlake import schema
+from flightlake.sources import files
 
 TABLE_TYPES = {
     "flights": schema.FLIGHT_TYPES,
@@ -123,3 +126,18 @@ def settings(spark, changed):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_commit(after=0):
+    """Let `after` table changes commit, then fail each one after its data has been written."""
+    rename = files.rename
+    commits = count()
+
+    def rename_or_fail(*arguments):
+        if next(commits) >= after:
+            raise OSError("lost the connection to the file system")
+        rename(*arguments)
+
+    with mock.patch.object(files, "rename", rename_or_fail):
+        yield
