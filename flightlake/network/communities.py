@@ -17,82 +17,107 @@ from flightlake.sources.scratch import Stored, store
 
 log = logging.getLogger(__name__)
 
+# Joining only what is larger than oneself keeps two from swapping places.
+_LARGER = "(target_traffic > own OR target_traffic = own AND hash(target) < hash(community))"
+
 
 def airport_communities(flights: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each airport's `community`, named after its busiest member, and how well it fits there.
 
     `traffic` counts an airport's flown departures and arrivals, and `internal_share` is the part
     of it within the community. `community_share` is the same for the community as a whole. The
-    search ends when a merge and a move together add less than `min_gain` to the modularity.
+    search ends when merging and moving together add no more than `min_gain` to the modularity.
     """
-    routes = linking_flights(flights).groupBy(*ROUTE).count()
-    links = store(
-        routes.selectExpr(
-            """stack(2, origin_airport, destination_airport, destination_airport, origin_airport)
-               AS (airport_code, partner)""",
-            "count AS traffic",
-        ),
-        "links",
-        traffic="coalesce(sum(traffic), 1)",
-    )
-    alone = links.rows.selectExpr("*", "airport_code AS community", "partner AS target")
-    best = _ties(alone, links)
+    search = _Search(flights)
     for attempt in count():
-        before = _modularity(best)
-        for unit in ("community", "airport_code"):
-            members = store(_regroup(best.rows, unit, links, attempt), "members").lookup
-            partners = members.toDF("partner", "target")
-            ties = _ties(links.rows.join(members, "airport_code").join(partners, "partner"), links)
-            # Moves made at the same time can undo each other, so only improvements are kept.
-            best = max(best, ties, key=_modularity)
-        if _modularity(best) - before <= min_gain:
+        before = search.modularity
+        search.merge_communities()
+        # Moves made at the same time can undo each other; then only half of the airports may go.
+        if search.move_airports("true") < 0:
+            search.move_airports(f"xxhash64({attempt}, airport_code) < 0")
+        if search.modularity - before <= min_gain:
             break
-    log.info("The communities have a modularity of %.4f", _modularity(best))
-    return _describe(best.rows)
-
-
-def _ties(labelled: DataFrame, links: Stored) -> Stored:
-    """Each airport's `traffic` with each `target` community, and that community's total."""
-    total = f"{links.metrics['traffic']}D"
-    ties = labelled.groupBy("airport_code", "community", "target").agg(
-        F.expr("sum(traffic) AS traffic"),
-        F.expr("sum(sum(traffic)) OVER (PARTITION BY target) AS target_traffic"),
-    )
-    surplus = f"traffic * (int(community = target) - target_traffic / {total})"
-    return store(ties, "ties", modularity=f"coalesce(sum({surplus}) / {total}, 0)")
+    log.info("The communities have a modularity of %.4f", search.modularity)
+    return _describe(search.ties.rows)
 
 
-def _modularity(ties: Stored) -> float:
-    # Rounding keeps the order in which Spark adds doubles from deciding between two groupings.
-    return round(ties.metrics["modularity"], 9)
+class _Search:
+    """The best grouping so far, held as each airport's `traffic` with each `target` community."""
 
-
-def _regroup(ties: DataFrame, unit: str, links: Stored, attempt: int) -> DataFrame:
-    """Each airport's community once every `unit` has gone where it adds most to the modularity.
-
-    A unit only joins something larger than itself, so two never swap places, and a different
-    half of the airports is let move in each attempt.
-    """
-    total = f"{links.metrics['traffic']}D"
-    may_move = "true" if unit == "community" else f"xxhash64({attempt}, airport_code) < 0"
-    of_unit = f"OVER (PARTITION BY {unit})"
-    offers = ties.repartition(unit).selectExpr(
-        "*",
-        f"sum(traffic) OVER (PARTITION BY {unit}, target) AS shared",
-        f"sum(traffic) {of_unit} AS own",
-    )
-    others = "target_traffic - if(community = target, own, 0)"
-    scored = offers.selectExpr(
-        "*",
-        f"""CASE WHEN community = target AND target_traffic = own THEN 0
-                 WHEN community = target OR {may_move} AND (
-                      target_traffic > own OR target_traffic = own AND target < community)
-                 THEN shared - own * (({others}) / {total}) END AS gain""",
-    )
-    choice = f"max(if(gain > 0, struct(gain, target), NULL)) {of_unit}"
-    return scored.selectExpr(
-        "airport_code", f"coalesce(({choice}).target, community) AS community"
-    ).distinct()
+    def __init__(self, flights: DataFrame):
+        routes = linking_flights(flights).groupBy(*ROUTE).count()
+        both_ways = routes.selectExpr(
+            """stack(2, origin_airport, destination_airport, destination_airport, origin_airport)
+               AS (airport_code, partner)""",
+            "count AS traffic",
+        )
+        self.links = store(both_ways, "links", traffic="coalesce(sum(traffic), 1)")
+        self.total = f"{self.links.metrics['traffic']}D"
+        self.ties = self._ties(
+            self.links.rows.selectExpr("*", "airport_code AS community", "partner AS target")
+        )
+
+    @property
+    def modularity(self) -> float:
+        return self.ties.metrics["modularity"]
+
+    def merge_communities(self) -> float:
+        """Let each community join its best neighbour, unless others gain more by joining it."""
+        between = self.ties.rows.groupBy("community", "target", "target_traffic").agg(
+            F.expr("sum(traffic) AS shared"),
+            F.expr("sum(sum(traffic)) OVER (PARTITION BY community) AS own"),
+        )
+        wishes = (
+            between.selectExpr("*", f"shared * {self.total} - double(own) * target_traffic AS gain")
+            .where(f"gain > 0 AND {_LARGER}")
+            .groupBy("community")
+            .agg(F.expr("max(struct(gain, -hash(target), target)) AS wish"))
+        )
+        outcomes = (
+            wishes.selectExpr(
+                """stack(2, community, wish.gain, wish.target, wish.target, -wish.gain, NULL)
+                   AS (community, urge, target)"""
+            )
+            .groupBy("community")
+            .agg(F.expr("if(sum(urge) > 0, max(target), NULL) AS joined"))
+        )
+        members = self.ties.rows.select("airport_code", "community").distinct()
+        return self._adopt_if_better(
+            members.join(self.ties.as_lookup(outcomes), "community", "left")
+        )
+
+    def move_airports(self, may_move: str) -> float:
+        """Let each airport that may move go to the community where it adds most."""
+        others = "(target_traffic - if(community = target, own, 0))"
+        allowed = f"gain > 0 AND (community = target OR {may_move} AND {_LARGER})"
+        best = f"max(if({allowed}, struct(gain, community = target, target), NULL))"
+        return self._adopt_if_better(
+            self.ties.rows.selectExpr("*", "sum(traffic) OVER (PARTITION BY airport_code) AS own")
+            .selectExpr("*", f"traffic * {self.total} - double(own) * {others} AS gain")
+            .groupBy("airport_code", "community")
+            .agg(F.expr(f"{best}.target AS joined"))
+        )
+
+    def _adopt_if_better(self, proposal: DataFrame) -> float:
+        """Try a row per airport with the community it `joined`; return the modularity it adds."""
+        members = self.ties.as_lookup(
+            proposal.selectExpr("airport_code", "coalesce(joined, community) AS community")
+        )
+        partners = members.toDF("partner", "target")
+        ties = self._ties(self.links.rows.join(members, "airport_code").join(partners, "partner"))
+        gain = ties.metrics["modularity"] - self.modularity
+        if gain > 0:
+            self.ties = ties
+        return gain
+
+    def _ties(self, labelled_links: DataFrame) -> Stored:
+        ties = labelled_links.groupBy("airport_code", "community", "target").agg(
+            F.expr("sum(traffic) AS traffic"),
+            F.expr("sum(sum(traffic)) OVER (PARTITION BY target) AS target_traffic"),
+        )
+        surplus = f"sum(traffic * (int(community = target) - target_traffic / {self.total}))"
+        # Rounding keeps the order in which Spark adds doubles from deciding between groupings.
+        return store(ties, "ties", modularity=f"round(coalesce({surplus}, 0) / {self.total}, 9)")
 
 
 def _describe(ties: DataFrame) -> DataFrame:

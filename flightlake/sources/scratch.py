@@ -45,8 +45,11 @@ class Stored:
     @property
     def lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast if measured to be small, else shuffled."""
-        small = self.size_bytes <= BROADCAST_LIMIT_BYTES
-        return self.rows.hint("broadcast" if small else "merge")
+        return self.as_lookup(self.rows)
+
+    def as_lookup(self, reduced: DataFrame) -> DataFrame:
+        """Like `lookup`, for rows made from this table that cannot be larger than it."""
+        return reduced.hint("broadcast" if self.size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
 
     def union(self, other: "Stored") -> "Stored":
         """Both tables as one, without their metrics."""

@@ -22,6 +22,10 @@ def frame(result):
     return result.toArrow().to_pandas()
 
 
+def about(row, **tolerance):
+    return tuple(pytest.approx(x, **tolerance) if isinstance(x, float) else x for x in row)
+
+
 def flights_where(data_dir, condition):
     return run_sql(data_dir, f"SELECT * FROM flights WHERE {condition}").to_pandas()
 
@@ -88,7 +92,7 @@ def test_arrival_models_are_the_least_squares_fits(spark, request, folder):
             errors = later[predictors] @ weights - later.arrival_delay
             error = np.sqrt((errors**2).mean()) if len(later) else None
             row = (airline, len(past), len(later), *weights, error)
-            expected.append(pytest.approx(row, rel=1e-6, abs=1e-9))
+            expected.append(about(row, rel=1e-6, abs=1e-9))
     assert values(queries.arrival_delay_model(spark, data_dir)) == expected
 
 
@@ -118,7 +122,7 @@ def assert_ridge_effects(flights, **options):
         (*name.split("|"), indicators[name].sum(), effect)
         for name, effect in zip(indicators, solution[1:])
     )
-    close = [pytest.approx(row, rel=1e-7, abs=1e-7) for row in expected]
+    close = [about(row, rel=1e-7, abs=1e-7) for row in expected]
     assert values(delay_effects(flights, **options)) == close
 
 
