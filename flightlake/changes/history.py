@@ -14,6 +14,8 @@ from flightlake.functions.measures import (
     total_flights,
 )
 from flightlake.functions.status import flight_status
+from flightlake.operators.cleaning import dated_flights
+from flightlake.operators.quantiles import histogram_quantiles
 from flightlake.operators.sequences import in_sequence
 from flightlake.schema import FLIGHT_KEY
 
@@ -45,7 +47,8 @@ def airline_totals_as_of(
     """Each airline's totals at the start of each date, with only earlier updates applied.
 
     The flights are read and joined once for any number of cut-offs: a reported row counts at
-    every cut-off up to the first update of its key.
+    every cut-off up to the first update of its key. For the rows themselves at one cut-off, see
+    `FlightTable.read_as_of`, and `FlightTable.restore` to make them current again.
     """
     dates = ", ".join(f"DATE '{cut_off.isoformat()}'" for cut_off in sorted(set(cut_offs)))
     each_cut_off = f"explode(array({dates})) AS as_of"
@@ -78,3 +81,16 @@ def airline_totals_as_of(
         .groupBy("as_of", "airline")
         .agg(*sums("total_flights", "total_cancelled", "total_delayed_flights"))
     )
+
+
+def feed_latency(updates: DataFrame) -> DataFrame:
+    """How many days after the flight each airline issues its updates, each counted once."""
+    lags = (
+        dated_flights(keyed(updates))
+        .selectExpr("update_id", "airline", "datediff(issued_at, flight_date) AS days")
+        .distinct()
+        .groupBy("airline", "days")
+        .agg(F.expr("count(*) AS updates"))
+    )
+    percents = {"median_days": 50, "p90_days": 90, "p99_days": 99}
+    return histogram_quantiles(lags, ["airline"], "days", "updates", percents, *sums("updates"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.changes.backfill import MonthlySilver
 from flightlake.changes.daily_table import DailySummaryTable
 from flightlake.changes.flight_table import FlightTable
-from flightlake.changes.history import airline_totals_as_of, revision_history
+from flightlake.changes.history import airline_totals_as_of, feed_latency, revision_history
 from flightlake.changes.incremental import catch_up
 from flightlake.sources.parquet import (
     publish,
@@ -19,7 +19,7 @@ from flightlake.sources.parquet import (
 )
 from flightlake.sources.scratch import scratch_path
 
-HALF_YEAR_CUT_OFFS = tuple(datetime.date(year, month, 1) for year in (2023, 2024) for month in (1, 7))
+HALF_YEARS = tuple(datetime.date(year, month, 1) for year in (2023, 2024) for month in (1, 7))
 
 
 def flight_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, batches: int =
 
 
 def flights_as_of(
-    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime.date] = HALF_YEAR_CUT_OFFS
+    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime.date] = HALF_YEARS
 ) -> DataFrame:
     """Each airline's totals as they stood at earlier dates, before later corrections."""
     flights = read_flights(spark, data_dir)
@@ -65,3 +65,8 @@ def flight_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored audit history of each flight, with validity periods and status changes."""
     history = revision_history(read_flight_updates(spark, data_dir))
     return publish(history, scratch_path(spark, "revision-history"))
+
+
+def update_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each airline keeps correcting a flight, which tells when a month is final."""
+    return feed_latency(read_flight_updates(spark, data_dir))

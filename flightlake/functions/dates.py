@@ -18,13 +18,16 @@ _HAS_DATE = f"""
         OR {_MONTH} <> 2 AND ({_DAY} <= 30 OR {_MONTH} NOT IN (4, 6, 9, 11))
         OR {_DAY} = 29 AND {_YEAR} % 4 = 0 AND ({_YEAR} % 100 <> 0 OR {_YEAR} % 400 = 0))"""
 
-_HAS_CLOCK = "scheduled_departure BETWEEN 0 AND 2400 AND scheduled_departure % 100 < 60"
-
 # make_date raises on an impossible day, so such a row is given a null year instead.
 _FLIGHT_DATE = f"make_date(if({_HAS_DATE}, {_YEAR}, NULL), {_MONTH}, {_DAY})"
 
-_DEPARTURE_CLOCK = f"""
-    if({_HAS_CLOCK}, scheduled_departure DIV 100 * 60 + scheduled_departure % 100, NULL)"""
+
+def _is_clock(column: str) -> str:
+    return f"{column} BETWEEN 0 AND 2400 AND {column} % 100 < 60"
+
+
+def _clock_minutes(column: str) -> str:
+    return f"if({_is_clock(column)}, {column} DIV 100 * 60 + {column} % 100, NULL)"
 
 
 def has_date() -> Column:
@@ -34,7 +37,7 @@ def has_date() -> Column:
 
 def has_planned_departure() -> Column:
     """A filter for the rows with a `planned_minute()`."""
-    return F.expr(f"{_HAS_DATE} AND {_HAS_CLOCK}")
+    return F.expr(f"{_HAS_DATE} AND {_is_clock('scheduled_departure')}")
 
 
 def flight_date() -> Column:
@@ -57,14 +60,20 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(r"^0*[1-9]\d{0,3}-\d\d?-\d\d?\z"), F.try_to_date(text, "y-M-d"))
 
 
-def departure_clock() -> Column:
-    """`scheduled_departure` (HHMM, up to 2400) in minutes after midnight; null if impossible."""
-    return F.expr(_DEPARTURE_CLOCK)
+def clock_minutes(column: str) -> Column:
+    """A time written as HHMM, up to 2400, in minutes after midnight; null if impossible."""
+    return F.expr(_clock_minutes(column))
+
+
+def departure_hour() -> Column:
+    """The hour of `scheduled_departure`, from 0 to 24; null if that time is impossible."""
+    return F.expr(f"{_clock_minutes('scheduled_departure')} DIV 60")
 
 
 def planned_minute() -> Column:
     """The planned departure in minutes since 1970; null without a possible date and clock."""
-    return F.expr(f"bigint(unix_date({_FLIGHT_DATE})) * {MINUTES_PER_DAY} + {_DEPARTURE_CLOCK}")
+    midnight = f"bigint(unix_date({_FLIGHT_DATE})) * {MINUTES_PER_DAY}"
+    return F.expr(f"{midnight} + {_clock_minutes('scheduled_departure')}")
 
 
 def minute_timestamp(column: str) -> Column:

@@ -40,7 +40,9 @@ def _determinant(columns: Sequence[str]) -> str:
     (a, b, c), (d, e, f), (g, h, i) = (
         [_covariance(predictor, column) for column in columns] for predictor in SLOPES
     )
-    return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
+    return f"""({a} * ({e} * {i} - {f} * {h})
+              - {b} * ({d} * {i} - {f} * {g})
+              + {c} * ({d} * {h} - {e} * {g}))"""
 
 
 def fit(flights: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
@@ -70,7 +72,10 @@ def fit(flights: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     )
     explained = " + ".join(f"{slope} * mean_{name}" for name, slope in SLOPES.items())
     return solvable.selectExpr("*", *slopes).selectExpr(
-        "airline", "train_rows", f"mean_arrival_delay - ({explained}) AS intercept", *SLOPES.values()
+        "airline",
+        "train_rows",
+        f"mean_arrival_delay - ({explained}) AS intercept",
+        *SLOPES.values(),
     )
 
 

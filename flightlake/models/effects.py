@@ -39,9 +39,7 @@ def delay_effects(
     )
     pairs = [f"{first}, {second}" for first, second in product(("intercept", *FACTORS), repeat=2)]
     together = store(
-        cells.selectExpr(
-            f"stack({len(pairs)}, {', '.join(pairs)}) AS (unknown, other)", "total_flights", "minutes"
-        )
+        cells.selectExpr("*", f"stack({len(pairs)}, {', '.join(pairs)}) AS (unknown, other)")
         .groupBy("unknown", "other")
         .agg(*sums("total_flights", "minutes")),
         "value-pairs",

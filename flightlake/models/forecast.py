@@ -9,7 +9,7 @@ one job gives the honest forecast for every day, and the backtest is the forecas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.dates import departure_clock
+from flightlake.functions.dates import departure_hour
 from flightlake.functions.measures import sums, total_delayed_flights, total_flights
 from flightlake.operators.cleaning import dated_flights
 from flightlake.sources.scratch import store
@@ -35,7 +35,7 @@ def delay_forecast(flights: DataFrame) -> DataFrame:
             "origin_airport",
             "flight_date",
             F.expr("coalesce(airline, '') AS airline"),
-            F.coalesce(F.floor(departure_clock() / 60), F.lit(-1)).alias("hour"),
+            F.coalesce(departure_hour(), F.lit(-1)).alias("hour"),
         )
         .agg(total_flights(), total_delayed_flights()),
         "schedule",

@@ -49,10 +49,11 @@ def _conjugate_gradients(matrix: DataFrame, targets: DataFrame) -> DataFrame:
             return state.rows.select("unknown", "solution")
 
         direction = F.expr(f"residual / scale + {error / (last_error or error)!r}D * direction")
+        multipliers = state.lookup.select(F.expr("unknown AS other"), direction.alias("direction"))
         images = (
-            matrix.join(state.lookup.select(F.expr("unknown AS other"), direction.alias("x")), "other")
+            matrix.join(multipliers, "other")
             .groupBy("unknown")
-            .agg(F.expr("sum(weight * x) AS image"))
+            .agg(F.expr("sum(weight * direction) AS image"))
         )
         search = store(
             state.rows.withColumn("direction", direction).join(images, "unknown"),

@@ -15,7 +15,9 @@ def _year_and_next(spark: SparkSession, data_dir: str, year: int) -> tuple[DataF
     return flights.where(f"year = {year:d}"), flights.where(f"year = {year + 1:d}")
 
 
-def _score_next_year(spark: SparkSession, data_dir: str, outcome: risk.Risk, year: int) -> DataFrame:
+def _score_next_year(
+    spark: SparkSession, data_dir: str, outcome: risk.Risk, year: int
+) -> DataFrame:
     training, following = _year_and_next(spark, data_dir, year)
     model_path = scratch_path(spark, "risk-model")
     risk.train(training, outcome, model_path)

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.dates import departure_clock
+from flightlake.functions.dates import departure_hour
 from flightlake.functions.status import DELAY_MINUTES
 from flightlake.sources.scratch import store
 
@@ -55,7 +55,7 @@ def labelled(flights: DataFrame, risk: Risk) -> DataFrame:
 
 
 def _with_hour(flights: DataFrame) -> DataFrame:
-    return flights.withColumn("departure_hour", F.floor(departure_clock() / 60))
+    return flights.withColumn("departure_hour", departure_hour())
 
 
 def train(flights: DataFrame, risk: Risk, model_path: str) -> None:

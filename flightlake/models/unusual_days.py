@@ -78,9 +78,10 @@ def _airport_days(flights: DataFrame) -> DataFrame:
         )
     )
     next_date = "lead(flight_date) OVER (PARTITION BY origin_airport ORDER BY flight_date)"
+    days_to_fill = f"if(silent <= {_MAX_SILENT_DAYS}, silent, 0)"
     return (
         active.selectExpr("*", f"datediff({next_date}, flight_date) - 1 AS silent")
-        .selectExpr("*", f"explode(sequence(0, if(silent <= {_MAX_SILENT_DAYS}, silent, 0))) AS later")
+        .selectExpr("*", f"explode(sequence(0, {days_to_fill})) AS later")
         .selectExpr(
             "origin_airport",
             "flight_date + later AS flight_date",

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.dates import departure_clock
+from flightlake.functions.dates import clock_minutes
 from flightlake.network.links import linking_flights
 from flightlake.operators.cleaning import dated_flights
-from flightlake.schedule.passengers import TRANSFER_MINUTES
+from flightlake.schedule.connections import TRANSFER_MINUTES
 from flightlake.sources.scratch import Stored, store
 
 
@@ -43,7 +43,7 @@ def _legs(flights: DataFrame) -> DataFrame:
     """Per day, route and minute of leaving, the earliest landing, in minutes after midnight."""
     return (
         dated_flights(linking_flights(flights))
-        .withColumn("clock", departure_clock())
+        .withColumn("clock", clock_minutes("scheduled_departure"))
         .selectExpr(
             "flight_date",
             "origin_airport",

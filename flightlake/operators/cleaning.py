@@ -76,7 +76,9 @@ def dated_flights(flights: DataFrame, *required: str) -> DataFrame:
 def timed_flights(flights: DataFrame, *required: str) -> DataFrame:
     """The flights with a planned departure, as `minute`, and a value in each `required` column."""
     usable = flights.where(has_planned_departure() & all_present(*required))
-    return usable.withColumn("minute", planned_minute())
+    # The default never applies. It tells Spark that `minute` is not null, which joins on it
+    # would otherwise check by computing it a second time.
+    return usable.withColumn("minute", F.coalesce(planned_minute(), F.lit(0)))
 
 
 def clean_flights(

@@ -52,12 +52,12 @@ def run_quality_gate(
     The rule `any` counts the quarantined rows. Fails unless both tables add up to the input.
     """
     spark = flights.sparkSession
-    judged = with_failed_rules(flights, airlines, airports, run_date)
-    sound = judged.where("failed_rules IS NULL").drop("failed_rules")
+    marked = with_failed_rules(flights, airlines, airports, run_date)
+    sound = marked.where("failed_rules IS NULL").drop("failed_rules")
     passed, held_back, checked = run_together(
         spark,
         lambda: write_counted(sound, passed_path),
-        lambda: write_counted(judged.where("failed_rules IS NOT NULL"), quarantine_path),
+        lambda: write_counted(marked.where("failed_rules IS NOT NULL"), quarantine_path),
         flights.count,
     )
     if passed + held_back != checked:
@@ -67,7 +67,7 @@ def run_quality_gate(
         f"'{name}', count_if(array_contains(failed_rules, '{name}'))" for name in RULES
     )
     return (
-        read_parquet(spark, quarantine_path, judged.schema)
+        read_parquet(spark, quarantine_path, marked.schema)
         .selectExpr(f"map({counts}, 'any', count(*)) AS failures")
         .selectExpr("explode(failures) AS (rule_name, failed_rows)", f"{checked}L AS checked_rows")
     )

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators.queries import month_filter, silver_flights
-from flightlake.quality import code_repair, inspection, integrity
+from flightlake.quality import code_repair, consistency, inspection, integrity, overcount
 from flightlake.quality.deduplication import deduplicate_flights
 from flightlake.quality.gate import run_quality_gate
 from flightlake.quality.profile import column_profile
@@ -97,3 +97,23 @@ def airport_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed airport that is likely meant by each misspelled or numeric origin code."""
     flights = read_flights(spark, data_dir)
     return code_repair.airport_code_repair(flights, read_airports(spark, data_dir))
+
+
+def flight_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each airline reports times, delays and causes that contradict each other."""
+    return consistency.consistency_check(read_flights(spark, data_dir))
+
+
+def route_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each route's flights report a distance that the airports' positions rule out."""
+    flights = read_flights(spark, data_dir)
+    return consistency.route_distance_audit(flights, read_airports(spark, data_dir))
+
+
+def gold_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January's Gold airline figures beside what they would be with every flight counted once."""
+    return overcount.gold_overcount(
+        month_filter(spark, data_dir),
+        read_airlines(spark, data_dir),
+        read_airports(spark, data_dir),
+    )

@@ -1,26 +1 @@
-WITH reports AS (
-    SELECT f AS report,
-        (year, month, day, airline, flight_number, origin_airport) AS flight_key,
-        CASE WHEN year IS NULL OR month IS NULL OR day IS NULL OR airline IS NULL
-               OR flight_number IS NULL OR origin_airport IS NULL THEN f END AS unkeyed,
-        list_count([unpack(COLUMNS(*)::VARCHAR)]) AS filled
-    FROM flights f
-)
-SELECT unnest(report), copies
-FROM (
-    SELECT report, count(*) OVER (PARTITION BY flight_key, unkeyed) AS copies
-    FROM reports
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY flight_key, unkeyed
-        ORDER BY filled DESC,
-            report.day_of_week DESC, report.tail_number DESC, report.destination_airport DESC,
-            report.scheduled_departure DESC, report.departure_time DESC,
-            report.departure_delay DESC, report.taxi_out DESC, report.wheels_off DESC,
-            report.scheduled_time DESC, report.elapsed_time DESC, report.air_time DESC,
-            report.distance DESC, report.wheels_on DESC, report.taxi_in DESC,
-            report.scheduled_arrival DESC, report.arrival_time DESC, report.arrival_delay DESC,
-            report.diverted DESC, report.cancelled DESC, report.cancellation_reason DESC,
-            report.air_system_delay DESC, report.security_delay DESC, report.airline_delay DESC,
-            report.late_aircraft_delay DESC, report.weather_delay DESC
-    )
-)
+SELECT * FROM distinct_flights

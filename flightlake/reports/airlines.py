@@ -13,10 +13,7 @@ from flightlake.functions.measures import (
 from flightlake.functions.nulls import all_present
 from flightlake.functions.status import is_cancelled, is_delayed
 from flightlake.operators.cleaning import dated_flights
-from flightlake.schema import ROUTE
-
-# Each cause has its minutes in the column `<cause>_delay`.
-DELAY_CAUSES = ("air_system", "security", "airline", "late_aircraft", "weather")
+from flightlake.schema import DELAY_CAUSES, ROUTE
 
 # The codes that carriers report in `cancellation_reason`.
 CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "air_system", "D": "security"}

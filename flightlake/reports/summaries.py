@@ -59,7 +59,10 @@ def active_aircraft(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("month_start", F.expr("explode(array(month_start, NULL))"))
         .groupBy("origin_airport", "month_start")
-        .agg(*sums("total_flights"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS aircraft"))
+        .agg(
+            *sums("total_flights"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft"),
+        )
     )
 
 
@@ -84,12 +87,16 @@ def frequent_delayed_routes(flights: DataFrame, min_share: float = 0.002) -> Dat
         )
         # Grouping by a constant yields no row for no input, where a global merge would raise.
         .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_ROUTES_TRACKED}) AS sketch"), *sums("all_delayed"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_ROUTES_TRACKED}) AS sketch"),
+            *sums("all_delayed"),
+        )
     )
     frequent = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {_ROUTES_TRACKED}))", "all_delayed"
     ).where(f"count >= all_delayed * {min_share:.6f}")
-    return frequent.selectExpr(
-        *(f"from_json(item, 'array<string>')[{index}] AS {code}" for index, code in enumerate(codes)),
-        "count AS delayed_flights",
+    decoded = F.from_json("item", "array<string>")
+    return frequent.select(
+        *(decoded[index].alias(code) for index, code in enumerate(codes)),
+        F.expr("count AS delayed_flights"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.schedule import congestion, passengers, rotations
+from flightlake.schedule import congestion, connections, rebooking, rotations, utilization
 from flightlake.sources.parquet import read_flights
 
 
@@ -23,9 +23,14 @@ def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_flight_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the passengers of each cancelled flight waited for the next on their route."""
-    return passengers.next_flight_after_cancellation(read_flights(spark, data_dir))
+    return rebooking.next_flight_after_cancellation(read_flights(spark, data_dir))
 
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned same-airline connections at each airport, and those that broke."""
-    return passengers.missed_connections(read_flights(spark, data_dir))
+    return connections.missed_connections(read_flights(spark, data_dir))
+
+
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's aircraft per month, and their legs and hours per day in service."""
+    return utilization.fleet_utilization(read_flights(spark, data_dir))

@@ -149,7 +149,7 @@ class LineCounts:
     headers: int
 
 
-def _judge(deliveries: Deliveries, columns: Sequence[str]) -> DataFrame:
+def _with_reason(deliveries: Deliveries, columns: Sequence[str]) -> DataFrame:
     """Every line, typed, with the first `reason` against it if it is a faulty record."""
     filled = (f"{name} IS NOT NULL AS {name}_filled" for name in CHECKED_NUMBERS)
     typed = deliveries.lines(columns).selectExpr("*", *filled).withColumns(_typed(columns))
@@ -174,12 +174,12 @@ def load_or_quarantine(
     `columns` must include the date parts and `CHECKED_NUMBERS`. Fails unless every delivered
     line is accounted for.
     """
-    judged = _judge(deliveries, columns)
+    checked = _with_reason(deliveries, columns)
 
     def write(condition: str, kept: Sequence[str], path: str) -> tuple[int, dict[str, int]]:
         # Observing here also stops Spark from copying the parsing into the filter.
         passed_over = Observation()
-        observed = judged.observe(
+        observed = checked.observe(
             passed_over,
             F.expr("count_if(kind = 'skipped') AS skipped"),
             F.expr("count_if(kind = 'header') AS headers"),
@@ -188,7 +188,7 @@ def load_or_quarantine(
         return write_counted(rows, path), passed_over.get
 
     (accepted, others), (rejected, _) = run_together(
-        judged.sparkSession,
+        checked.sparkSession,
         lambda: write("kind = 'record' AND reason IS NULL", columns, accepted_path),
         lambda: write("reason IS NOT NULL", ["reason", "line_text"], quarantine_path),
     )

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from flightlake.sources import files
 from flightlake.sources.parquet import write_parquet
 
+# A period that has been appended to this often is rewritten as one, to keep its files few.
+MAX_WRITES_PER_PERIOD = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -59,12 +62,7 @@ class VersionedTable:
         version = self.version(number)
         if version is None:
             raise FileNotFoundError(f"no such version of the table at {self.path}")
-        folders = [
-            f"{self.path}/data/{write}/period={period}"
-            for period, writes in version.writes.items()
-            if periods is None or int(period) in periods
-            for write in writes
-        ]
+        folders = self._folders(version, periods)
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
 
     def read_like(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
@@ -85,8 +83,13 @@ class VersionedTable:
         self._commit(rows, None, progress)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add `rows` without rewriting anything."""
-        self._commit(self.gathered(rows), (), progress)
+        """Add `rows`."""
+        latest = self.version()
+        writes = latest.writes if latest else {}
+        scattered = [int(key) for key in writes if len(writes[key]) >= MAX_WRITES_PER_PERIOD]
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self._commit(self.gathered(rows), scattered, progress)
 
     def replace(
         self, periods: Collection[int], rows: DataFrame, progress: int | None = None
@@ -103,6 +106,28 @@ class VersionedTable:
         kept = self.read_like(rows, periods).join(rows, list(keys), "left_anti")
         self.replace(periods, self.gathered(kept.unionByName(rows)), progress)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that neither the first nor the latest version needs.
+
+        They are for a retention job to remove, at a time when nothing reads or writes the table.
+        """
+        versions = filter(None, (self.version(0), self.version()))
+        needed = {folder for version in versions for folder in self._folders(version)}
+        present = {
+            f"{self.path}/data/{write}/{name}"
+            for write in files.matching_names(self.spark, f"{self.path}/data/*")
+            for name in files.matching_names(self.spark, f"{self.path}/data/{write}/period=*")
+        }
+        return sorted(present - needed)
+
+    def _folders(self, version: Version, periods: Collection[int] | None = None) -> list[str]:
+        return [
+            f"{self.path}/data/{write}/period={period}"
+            for period, writes in version.writes.items()
+            if periods is None or int(period) in periods
+            for write in writes
+        ]
+
     def _commit(
         self, rows: DataFrame, replaced: Collection[int] | None, progress: int | None
     ) -> None:

@@ -50,15 +50,18 @@ class DailySummaryStream(StreamJob):
         """
         if self.seen.has_reached(batch):
             return
-        periods = self.seen.periods_of(flights)
         digested = flights.selectExpr(
             "unhex(sha2(to_json(struct(*)), 256)) AS digest", *DAY, "cancelled", "departure_delay"
         )
-        known = self.seen.read_like(digested, periods).select("digest")
-        with cached(digested.distinct().join(known, "digest", "left_anti")) as new:
-            if not self.summary.versions.has_reached(batch):
-                self.summary.add(new, periods, batch)
-            self.seen.append(new.select("digest", "year", "month"), batch)
+        with cached(digested.distinct()) as arrived:
+            periods = self.seen.periods_of(arrived)
+            # Asked this way round, Spark can broadcast a small batch and leave the history put.
+            repeats = self.seen.read_like(arrived, periods).join(arrived, "digest", "left_semi")
+            with cached(repeats.select("digest")) as known:
+                new = arrived.join(known, "digest", "left_anti")
+                if not self.summary.versions.has_reached(batch):
+                    self.summary.add(new, periods, batch)
+                self.seen.append(new.select("digest", "year", "month"), batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()

@@ -36,9 +36,8 @@ class DelayWindowStream(StreamJob):
                 total_cancelled(),
                 F.expr("avg(departure_delay) AS avg_departure_delay"),
             )
-            .selectExpr(
-                "origin_airport", "window.start AS window_start", "* EXCEPT (origin_airport, window)"
-            )
+            .withColumn("window", F.col("window.start"))
+            .withColumnRenamed("window", "window_start")
         )
         return windows.writeStream.outputMode("update").foreachBatch(self.process)
 

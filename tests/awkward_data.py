@@ -25,7 +25,7 @@ _AIRLINES = ["AA"] * 12 + ["BB"] * 5 + ["CC", "DD", "EE", "aa", "AA ", "Z=Z", ""
 _AIRPORTS = ["HUB"] * 10 + ["BBB"] * 6 + ["CCC", "DDD", "ÉÉÉ", "hub", " BBB ", "ééé", "10397", ""]
 _CLOCKS = [0, 5, 29, 30, 100, 300, 301, 600, 630, 745, 800, 900, 1100, 1101, 2330, 2359, 2400]
 _DELAYS = [-20, -5, 0, 0, 14, 15, 16, 16, 30, 45, 60, 61, 61, 90, 300]
-_REASONS = ["A", "B", "C", "D", "a", " b ", "E", "", 'snow, "heavy"', "back\\slash", "two\nlines", "✈😀"]
+_REASONS = [*"ABCDEa", " b ", "", 'snow, "heavy"', "back\\slash", "two\nlines", "✈😀"]
 
 _CHOICES = {
     "day_of_week": range(1, 8),
@@ -49,6 +49,27 @@ _NUMBER_TEXTS = [
     *('""', '"1,5"', '"open', 'mid"dle', '"a""b"c'),
 ]
 
+_AIRLINE_LIST = [
+    ("AA", "Alpha"),
+    ("BB", ' Beta, "the" Air '),
+    ("BB", "Beta Two"),
+    ("CC", "Alpha"),
+    ("DD", None),
+    ("DD", None),
+    ("FF", "ALPHA"),
+    (None, "Nameless"),
+]
+
+_AIRPORT_LIST = [
+    ("HUB", "Hub", "Central", "N", "Land", 10.0, 179.9),
+    ("BBB", "Bee", "Beeton", "S", "Land", 10.0, -179.8),
+    ("BBB", "Ábee", None, "E", "Land", 11.0, 0.0),
+    ("CCC", None, None, None, None, float("nan"), float("inf")),
+    ("CCC", None, None, None, None, float("nan"), float("inf")),
+    ("ÉÉÉ", "East", "Easton", "S", "Land", None, None),
+    (None, "Nowhere", "Nowhere", "X", "Land", 0.0, 0.0),
+]
+
 
 def _flight(rng):
     row = {name: rng.choice(_CHOICES.get(name, range(-1, 40))) for name in FLIGHT_COLUMNS}
@@ -112,19 +133,10 @@ def tables(seed=7):
     """The rows of all five input tables, by table name."""
     rng = random.Random(seed)
     flights = [_flight(rng) for _ in range(2500)]
-    airlines = [
-        *(("AA", "Alpha"), ("BB", ' Beta, "the" Air '), ("BB", "Beta Two"), ("CC", "Alpha")),
-        *(("DD", None), ("DD", None), ("FF", "ALPHA"), (None, "Nameless")),
-    ]
-    airports = [
-        *(("HUB", "Hub", "Central", "N"), ("BBB", "Bee", "Beeton", "S"), ("BBB", "Ábee", None, "E")),
-        *(("CCC", None, None, None), ("CCC", None, None, None), ("ÉÉÉ", "East", "Easton", "S")),
-        (None, "Nowhere", "Nowhere", "X"),
-    ]
     content = {
         "flights": flights + rng.choices(flights[:200], k=300) + [{}, {}],
-        "airlines": [dict(zip(TABLE_TYPES["airlines"], row)) for row in airlines],
-        "airports": [dict(zip(TABLE_TYPES["airports"], row)) for row in airports],
+        "airlines": [dict(zip(TABLE_TYPES["airlines"], row)) for row in _AIRLINE_LIST],
+        "airports": [dict(zip(TABLE_TYPES["airports"], row)) for row in _AIRPORT_LIST],
         "flight_lines": _lines(rng),
         "flight_updates": _updates(rng, flights),
     }

@@ -75,7 +75,7 @@ def test_risk_depends_on_the_schedule_alone_and_covers_unseen_values(spark, tmp_
         flight(flight_number=4, airline="BAD"),
     ]
     scored = risk.score(table(spark, planned), risk.DELAY, f"{tmp_path}/model")
-    good, same, unseen, bad = (row[1] for row in values(scored, "flight_number", "delay_probability"))
+    good, same, unseen, bad = dict(values(scored, "flight_number", "delay_probability")).values()
     assert 0 < good == same < unseen < bad < 1
 
 
@@ -103,7 +103,9 @@ def test_an_airline_without_a_unique_fit_gets_no_model(spark):
         "DEPENDENT": lambda n: 7 * n + 3 * (n % 7) + 1000,
     }
     rows = [
-        flight(airline=code, departure_delay=n, taxi_out=n % 7, distance=miles(n), arrival_delay=n + 4)
+        flight(
+            airline=code, departure_delay=n, taxi_out=n % 7, distance=miles(n), arrival_delay=n + 4
+        )
         for code, miles in distances.items()
         for n in range(30)
     ]
@@ -148,7 +150,7 @@ def test_every_airport_is_in_its_nearest_segment_on_every_run(spark, request, fo
     sizes = frame(flights).origin_airport.value_counts()
     assert airports.total_flights.to_dict() == sizes[sizes >= 20].to_dict()
 
-    points = airports[["delayed_share", "cancelled_share"]].assign(ln=np.log(airports.total_flights))
+    points = airports.filter(like="_share").assign(ln=np.log(airports.total_flights))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(airports.segment).mean()
     assert list(centres.index) == [0, 1, 2, 3, 4]
@@ -190,7 +192,11 @@ def test_the_forecast_cannot_see_its_own_day_or_later(spark, awkward_dir):
 
 def test_unusual_days_stand_out_from_weekday_and_season(spark):
     # Flights, delayed flights and cancellations.
-    events = {date(2023, 4, 5): (0, 0, 0), date(2023, 7, 4): (60, 30, 1), date(2023, 9, 1): (60, 6, 25)}
+    events = {
+        date(2023, 4, 5): (0, 0, 0),
+        date(2023, 7, 4): (60, 30, 1),
+        date(2023, 9, 1): (60, 6, 25),
+    }
     rows = [flight("NEW-X", cancelled=1)]
     for day in (date(2023, 1, 1) + timedelta(days) for days in range(365)):
         traffic = 20 if day.isoweekday() == 6 else 60

@@ -86,7 +86,7 @@ def test_a_journey_may_beat_the_direct_flight_and_open_further_ones(spark):
         flight("C-E", scheduled_departure=1500, day=3),
     ]
     arrivals = earliest_arrivals(table(spark, rows), start="S")
-    assert values(arrivals, "airport_code", "arrival_minute") == [("A", 420), ("B", 510), ("C", 595)]
+    assert values(arrivals.drop("flight_date")) == [("A", 420), ("B", 510), ("C", 595)]
 
 
 def test_planted_communities_are_found(spark):

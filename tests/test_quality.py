@@ -41,7 +41,7 @@ def test_the_gate_holds_each_failing_row_back_once_with_all_its_rules(spark, tmp
 
 
 def test_deduplication_prefers_complete_rows_and_never_merges_unkeyed_ones(spark):
-    keyed = [flight(arrival_delay=5), flight(arrival_delay=9), flight(arrival_delay=99, taxi_out=None)]
+    keyed = [flight(), flight(arrival_delay=9), flight(arrival_delay=99, taxi_out=None)]
     unkeyed = [flight(airline=None, arrival_delay=minutes) for minutes in (1, 1, 2)]
     kept = deduplicate_flights(table(spark, keyed + unkeyed))
     assert values(kept, "airline", "arrival_delay", "copies") == [

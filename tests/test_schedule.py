@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from flightlake.schedule.congestion import departure_congestion
-from flightlake.schedule.passengers import missed_connections, next_flight_after_cancellation
+from flightlake.schedule.connections import missed_connections
+from flightlake.schedule.rebooking import next_flight_after_cancellation
 from flightlake.schedule.rotations import aircraft_turnarounds, delay_propagation_chains
 from tests.support import flight, table, values
 

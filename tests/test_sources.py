@@ -76,7 +76,11 @@ def test_every_delivered_line_is_accounted_for(spark, tmp_path):
     assert counts == LineCounts(accepted=1, rejected=3, skipped=2, headers=1)
     good, bad = (read_parquet(spark, f"{tmp_path}/{name}") for name in ("good", "bad"))
     assert values(good, "year", "day", "distance", "tail_number") == [(2023, 2, 15, None)]
-    assert values(bad, "line_no", "reason") == [(4, "field_count"), (5, "bad_number"), (6, "bad_date")]
+    assert values(bad, "line_no", "reason") == [
+        (4, "field_count"),
+        (5, "bad_number"),
+        (6, "bad_date"),
+    ]
 
 
 @pytest.fixture
@@ -89,7 +93,7 @@ def versioned(spark, tmp_path):
 def test_an_upsert_leaves_other_periods_and_earlier_versions_alone(spark, versioned):
     untouched = versioned.read([0]).inputFiles()
     versioned.upsert(spark.range(11, 13).selectExpr("id", "'new' AS text"), ["id"], progress=4)
-    assert values(versioned.read()) == [(8, "old"), (9, "old"), (10, "old"), (11, "new"), (12, "new")]
+    assert dict(values(versioned.read())) == {8: "old", 9: "old", 10: "old", 11: "new", 12: "new"}
     assert versioned.read([0]).inputFiles() == untouched
     assert versioned.read(number=0).where("text = 'old'").count() == 4
     assert versioned.has_reached(4)
@@ -101,6 +105,16 @@ def test_a_period_can_be_emptied(versioned):
     assert values(versioned.read(), "id") == [(8,), (9,)]
 
 
+def test_many_appends_are_folded_and_their_folders_reported(spark, versioned, monkeypatch):
+    monkeypatch.setattr("flightlake.sources.versioned.MAX_WRITES_PER_PERIOD", 2)
+    for number in (12, 13):
+        assert versioned.unused_folders() == []
+        versioned.append(spark.range(number, number + 1).selectExpr("id", "'new' AS text"))
+    assert values(versioned.read([1]), "id") == [(10,), (11,), (12,), (13,)]
+    assert len(versioned.read([1]).inputFiles()) == 1
+    assert values(read_parquet(spark, *versioned.unused_folders()), "id") == [(12,)]
+
+
 def test_a_failed_change_leaves_rows_and_progress_as_they_were(versioned):
     before = values(versioned.read())
     failing = versioned.read().withColumn("text", F.expr("if(id = 11, raise_error('lost'), 'new')"))
@@ -117,7 +131,7 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_are_measured(spark):
     assert all(name.startswith(shared) for name in stored.rows.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -134,7 +134,7 @@ def test_a_late_cancellation_joins_two_waves(spark, tmp_path, inbox):
 
 
 @pytest.mark.parametrize("commits_first", [0, 1])
-def test_each_alert_is_raised_once_whichever_side_comes_first(spark, tmp_path, inbox, commits_first):
+def test_each_alert_is_raised_once_in_any_order(spark, tmp_path, inbox, commits_first):
     inbound = flight("A-B", arrival_delay=40)
     early, late, in_time = (flight("B-C", scheduled_departure=at) for at in (900, 1009, 1010))
     same_alerts = flight("A-B", scheduled_time=50, arrival_delay=50)
