@@ -29,23 +29,28 @@ def issued_before(cut_off: datetime.date) -> Column:
     return F.expr(f"issued_at < TIMESTAMP_NTZ '{cut_off.isoformat()}'")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The deciding update of each flight. A busy key is reduced before the shuffle."""
-    details = ", ".join(quoted(name) for name in updates.columns if name not in FLIGHT_KEY)
-    # Spark sorts to aggregate structs, and a leading hash settles most comparisons.
-    latest = (
-        keyed(updates)
-        .groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY)
-        .agg(F.expr(f"max_by(struct({details}), struct(issued_at, update_id)) AS latest"))
-    )
-    return latest.select(*FLIGHT_KEY, "latest.*")
+def by_flight(updates: DataFrame, *within: str) -> GroupedData:
+    """The updates grouped by the flight they name, so that a busy one shrinks before the shuffle.
+
+    The extra hash settles most comparisons when Spark sorts the groups. It also makes a later
+    join on the key shuffle this side anew, without which Spark cannot split a hot key there.
+    """
+    return keyed(updates).groupBy(F.xxhash64(*within, *FLIGHT_KEY), *within, *FLIGHT_KEY)
+
+
+def latest_updates(updates: DataFrame, *within: str) -> DataFrame:
+    """The deciding update of each flight, separately for each value of the columns `within`."""
+    keys = (*within, *FLIGHT_KEY)
+    details = ", ".join(quoted(name) for name in updates.columns if name not in keys)
+    latest = F.expr(f"max_by(struct({details}), struct(issued_at, update_id)) AS latest")
+    return by_flight(updates, *within).agg(latest).select(*keys, "latest.*")
 
 
 def untouched(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """The flights that no update names, repeats included."""
-    named = keyed(updates).selectExpr(*(f"{name} AS named_{name}" for name in FLIGHT_KEY))
-    same_key = " AND ".join(f"{name} = named_{name}" for name in FLIGHT_KEY)
-    return flights.join(named.distinct(), F.expr(same_key), "left_anti")
+    named = by_flight(updates).count().selectExpr(*(f"{key} AS named_{key}" for key in FLIGHT_KEY))
+    same_key = " AND ".join(f"{key} = named_{key}" for key in FLIGHT_KEY)
+    return flights.join(named, F.expr(same_key), "left_anti")
 
 
 def apply_updates(flights: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.changes.feed import issued_before, keyed
+from flightlake.changes.feed import by_flight, issued_before, keyed, latest_updates
 from flightlake.functions.measures import (
     sums,
     total_cancelled,
@@ -17,7 +17,7 @@ from flightlake.functions.status import flight_status
 from flightlake.operators.cleaning import dated_flights
 from flightlake.operators.quantiles import histogram_quantiles
 from flightlake.operators.sequences import in_sequence
-from flightlake.schema import FLIGHT_KEY
+from flightlake.schema import FLIGHT_KEY, MESSAGE_TYPES
 
 
 def revision_history(updates: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def airline_totals_as_of(
     dates = ", ".join(f"DATE '{cut_off.isoformat()}'" for cut_off in sorted(set(cut_offs)))
     each_cut_off = f"explode(array({dates})) AS as_of"
     measures = [total_flights(), total_cancelled(), total_delayed_flights()]
-    relevant = keyed(updates).where(issued_before(max(cut_offs)))
+    relevant = updates.where(issued_before(max(cut_offs)))
 
-    first_updates = relevant.groupBy(*FLIGHT_KEY).agg(F.expr("date(min(issued_at)) AS replaced_on"))
+    first_updates = by_flight(relevant).agg(F.expr("date(min(issued_at)) AS replaced_on"))
     as_reported = (
         flights.join(first_updates, list(FLIGHT_KEY), "left")
         .groupBy("airline", "replaced_on")
@@ -65,13 +65,11 @@ def airline_totals_as_of(
         .drop("replaced_on")
     )
 
-    outcome = "struct(change_type, cancelled, diverted, arrival_delay)"
+    issued = relevant.selectExpr(
+        each_cut_off, *MESSAGE_TYPES, *FLIGHT_KEY, "cancelled", "diverted", "arrival_delay"
+    ).where("date(issued_at) < as_of")
     as_updated = (
-        relevant.selectExpr(each_cut_off, "*")
-        .where("date(issued_at) < as_of")
-        .groupBy(F.xxhash64("as_of", *FLIGHT_KEY), "as_of", *FLIGHT_KEY)
-        .agg(F.expr(f"max_by({outcome}, struct(issued_at, update_id)) AS latest"))
-        .select("as_of", "airline", "latest.*")
+        latest_updates(issued, "as_of")
         .where("change_type <> 'delete'")
         .groupBy("as_of", "airline")
         .agg(*measures)

@@ -62,9 +62,9 @@ def airport_segments(flights: DataFrame, segments: int = 5, min_flights: int = 2
 
 def _cluster(points: DataFrame, segments: int) -> KMeansModel:
     """Run k-means until no point moves, from the first seed that leaves no segment empty."""
+    k_means = KMeans(k=segments, tol=1e-9, maxIter=_MAX_ITERATIONS)
     for seed in range(_MAX_SEEDS):
-        k_means = KMeans(k=segments, seed=seed, initSteps=2 + seed, tol=0, maxIter=_MAX_ITERATIONS)
-        model = k_means.fit(points)
+        model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(points)
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"found no grouping that uses all {segments} segments")

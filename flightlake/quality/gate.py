@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flightlake.concurrency import run_together
 from flightlake.functions.dates import flight_date
-from flightlake.schema import quoted
+from flightlake.schema import ROUTE, quoted
 from flightlake.sources.parquet import read_parquet, write_counted
+from flightlake.sources.scratch import store
 
 # What makes a flight fail each rule, over the columns that `with_failed_rules` looks up.
 RULES = {
@@ -21,15 +22,21 @@ RULES = {
 }
 
 
+def _listed_codes(dimension: DataFrame) -> DataFrame:
+    return store(dimension.select("iata_code").distinct(), "codes").lookup
+
+
 def with_failed_rules(
     flights: DataFrame, airlines: DataFrame, airports: DataFrame, run_date: datetime.date
 ) -> DataFrame:
     """Every flight once, with the names of the rules it fails as `failed_rules`; null if none."""
     checked = flights.withColumns({"checked_date": flight_date(), "run_date": F.lit(run_date)})
-    lists = {"airline": airlines, "origin_airport": airports, "destination_airport": airports}
-    for column, dimension in lists.items():
-        codes = dimension.selectExpr(f"iata_code AS listed_{column}").distinct()
-        checked = checked.join(codes, F.expr(f"{column} = listed_{column}"), "left")
+    airline_codes, airport_codes = run_together(
+        flights.sparkSession, lambda: _listed_codes(airlines), lambda: _listed_codes(airports)
+    )
+    for column, codes in {"airline": airline_codes, **dict.fromkeys(ROUTE, airport_codes)}.items():
+        listed = codes.toDF(f"listed_{column}")
+        checked = checked.join(listed, F.expr(f"{column} = listed_{column}"), "left")
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in RULES.items())
     return checked.selectExpr(
         *map(quoted, flights.columns),

@@ -12,7 +12,10 @@ from flightlake.sources.csv_files import DIALECT, STRICT
 def _watch(
     spark: SparkSession, types: Mapping[str, str], files_per_batch: int | None
 ) -> DataStreamReader:
-    reader = spark.readStream.schema(ddl(types)).option("recursiveFileLookup", True)
+    # By default Spark silently skips a file that was written a week before the newest one.
+    reader = spark.readStream.schema(ddl(types)).options(
+        recursiveFileLookup=True, maxFileAge="36500d"
+    )
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

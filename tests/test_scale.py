@@ -1,14 +1,18 @@
 """The plans have the shape that large inputs need, and the paths for them give the same rows."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightlake.catalog import named_queries, sql_definition
+from flightlake.changes.feed import apply_updates
+from flightlake.changes.history import airline_totals_as_of
 from flightlake.operators import sequences
+from flightlake.schedule.rebooking import next_flight_after_cancellation
 from flightlake.sources import scratch
-from tests.support import assert_same_rows, run_sql, settings, values
+from tests.support import assert_same_rows, flight, run_sql, settings, values
 
 QUERIES = named_queries()
 
@@ -104,3 +108,50 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         f"lead(value) {in_order} AS next_value",
     )
     assert_same_rows(linked, plain)
+
+
+# Spark's thresholds for broadcasting and for splitting a hot partition, scaled down to test data.
+LARGE_INPUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@pytest.fixture
+def one_hot_flight(spark):
+    """Flights in several tasks, a third of which share their whole key."""
+    numbers = spark.range(30_000, numPartitions=6)
+    ordinary = numbers.select("id", *(F.lit(value).alias(name) for name, value in flight().items()))
+    varied = {
+        "flight_number": "if(id % 3 = 0, 0, id % 100)",
+        "origin_airport": "string(if(id % 3 = 0, 0, id % 100))",
+        "arrival_delay": "hash(id)",
+        "cancelled": "int(id % 10 > 0)",
+        "scheduled_departure": "if(id % 10 > 0, 800, 900)",
+    }
+    flights = ordinary.withColumns({name: F.expr(sql) for name, sql in varied.items()})
+    return scratch.store(flights.drop("id"), "flights").rows
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda flights, updates: apply_updates(flights, updates),
+        lambda flights, updates: airline_totals_as_of(flights, updates, [date(2024, 1, 1)]),
+        lambda flights, _: next_flight_after_cancellation(flights),
+    ],
+    ids=["merge", "as of", "next flight"],
+)
+def test_shuffled_joins_split_a_hot_key(one_hot_flight, plan_of, job):
+    updates = one_hot_flight.selectExpr(
+        "*",
+        "arrival_delay AS update_id",
+        "TIMESTAMP_NTZ '2023-02-01' AS issued_at",
+        "'upsert' AS change_type",
+    )
+    with settings(updates.sparkSession, LARGE_INPUT):
+        result = job(one_hot_flight, updates)
+        result.toArrow()
+    assert "skew=true" in plan_of(result)

@@ -1,5 +1,6 @@
 """The streaming jobs, with late and repeated rows, restarts and failures between commits."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -64,6 +65,15 @@ def test_csv_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, lists):
     assert values(silver.read()) == values(silver_flights(expected, *lists))
 
 
+def test_a_file_written_long_ago_is_still_taken(spark, tmp_path, inbox):
+    job = BronzeStream(spark, f"{tmp_path}/bronze")
+    job.catch_up(inbox.deliver(flight()))
+    inbox.deliver(flight())
+    os.utime(inbox.folder / "1.parquet", (10**9, 10**9))
+    job.catch_up(inbox.source)
+    assert job.read().count() == 2
+
+
 def test_the_airline_table_is_current_after_every_batch(spark, tmp_path, inbox, lists):
     rows = [flight(arrival_delay=20), flight(airline="BB"), flight(airline=None, cancelled=1)]
 
