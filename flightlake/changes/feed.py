@@ -7,7 +7,7 @@ with a null in the key name no flight and are ignored.
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flightlake.functions.nulls import all_present
