@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from flightlake.cli import analysis, layers, maintenance, streams
+from flightlake.cli import analysis, layers, maintenance, predictions, streams
 from flightlake.plans.lake import LayerError
 
 log = logging.getLogger("flightlake")
@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         prog="flightlake", description="Flight punctuality analytics on Apache Spark."
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for group in (layers, analysis, maintenance, streams):
+    for group in (layers, analysis, maintenance, predictions, streams):
         group.add_commands(commands)
     args = parser.parse_args(argv)
 

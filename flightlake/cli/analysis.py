@@ -1,10 +1,12 @@
 """Commands that answer a question, and show the answer or store it."""
 
+import inspect
 from argparse import Namespace, RawDescriptionHelpFormatter
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.catalog import named_queries
+from flightlake.catalog import Query, named_queries
 from flightlake.cli.options import add_command
 from flightlake.plans import audits
 from flightlake.plans.lake import (
@@ -13,12 +15,15 @@ from flightlake.plans.lake import (
     DAILY_SUMMARY,
     FLIGHTS,
     FLIGHTS_ENRICHED,
+    TABLES,
     Lake,
 )
 from flightlake.quality import inspection, integrity
 from flightlake.reports import rankings
 from flightlake.sources.parquet import write_parquet
 
+_TABLES = {table.name: table for table in TABLES}
+
 _AUDITS = {
     "layer_row_counts": audits.layer_row_counts,
     "silver_check": audits.silver_check,
@@ -42,40 +47,76 @@ _REPORTS = {
     "top_delayed_airlines": (rankings.top_delayed_airlines, AIRLINE_PERFORMANCE),
 }
 
+# The parameters that some queries take, and how each is read from the command line.
+_PARAMETERS = {
+    "year": {"type": int},
+    "month": {"type": int},
+    "batches": {"type": int},
+    "run_date": {"type": date.fromisoformat},
+    "cut_offs": {"type": date.fromisoformat, "nargs": "+"},
+}
+
+
+def _option(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
+
+
+def _parameters(run: Query) -> list[str]:
+    return [name for name in inspect.signature(run).parameters if name in _PARAMETERS]
+
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         write_parquet(result, args.out, mode="errorifexists")
+    elif args.describe:
+        result.printSchema()
+        print(f"{result.count()} rows")
     else:
         result.show(args.rows, truncate=60)
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
-    """Run a check or a ranking on the stored layers of a lake."""
+    """Look at a stored table of a lake, or run a check or ranking on it."""
     lake = Lake(spark, args.lake)
-    if args.name in _AUDITS:
-        _deliver(_AUDITS[args.name](lake), args)
+    if args.name in _TABLES:
+        result = lake.read(_TABLES[args.name])
+    elif args.name in _AUDITS:
+        result = _AUDITS[args.name](lake)
     else:
         report, *tables = _REPORTS[args.name]
-        _deliver(report(*map(lake.read, tables)), args)
+        result = report(*map(lake.read, tables))
+    _deliver(result, args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any named query on the input tables; its help lists them all."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    run = named_queries()[args.name]
+    given = {name: getattr(args, name) for name in _PARAMETERS if getattr(args, name) is not None}
+    for name in given:
+        if name not in _parameters(run):
+            raise SystemExit(f"{args.name} does not take {_option(name)}")
+    _deliver(run(spark, args.data, **given), args)
 
 
 def add_commands(commands) -> None:
     """Add `explore` and `query`."""
     on_lake = add_command(commands, explore, "lake")
-    on_lake.add_argument("name", choices=[*_AUDITS, *_REPORTS], metavar="name", help="%(choices)s")
+    names = [*_TABLES, *_AUDITS, *_REPORTS]
+    on_lake.add_argument("name", choices=names, metavar="name", help="%(choices)s")
 
     queries = named_queries()
     on_data = add_command(commands, query, "data")
     on_data.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    for name, reading in _PARAMETERS.items():
+        on_data.add_argument(_option(name), help="for the queries that list it", **reading)
     on_data.formatter_class = RawDescriptionHelpFormatter
-    on_data.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    on_data.epilog = "\n".join(
+        f"{' '.join([name, *map(_option, _parameters(run))])}\n    {run.__doc__}"
+        for name, run in queries.items()
+    )
 
     for parser in (on_lake, on_data):
-        parser.add_argument("--out", help="store the whole result as Parquet in this new folder")
-        parser.add_argument("--rows", type=int, default=40, help="rows to show without --out")
+        output = parser.add_mutually_exclusive_group()
+        output.add_argument("--rows", type=int, default=40, help="how many rows to show")
+        output.add_argument("--describe", action="store_true", help="show the schema and size")
+        output.add_argument("--out", help="store the whole result as Parquet in this new folder")

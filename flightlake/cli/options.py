@@ -11,6 +11,7 @@ _FOLDERS = {
     "data": "folder with the input tables as <name>.parquet",
     "table": "folder of the table to keep current",
     "inbox": "folder in which files arrive",
+    "model": "folder of the saved model",
     "out": "folder to write to",
 }
 

@@ -36,6 +36,7 @@ FLIGHTS = Table("bronze", "flights")
 FLIGHTS_ENRICHED = Table("silver", "flights_enriched")
 AIRLINE_PERFORMANCE = Table("gold", "airline_performance")
 DAILY_SUMMARY = Table("gold", "daily_summary")
+TABLES = (AIRLINES, AIRPORTS, FLIGHTS, FLIGHTS_ENRICHED, AIRLINE_PERFORMANCE, DAILY_SUMMARY)
 
 
 class LayerError(RuntimeError):

@@ -42,9 +42,11 @@ def test_layers_run_one_by_one_and_can_be_explored(tmp_path, capsys):
     run(f"gold {lake}")
     run(f"explore first_days {lake}")
     run(f"explore gold_check {lake}")
+    run(f"explore flights --describe {lake}")
     shown = capsys.readouterr().out
     assert "2015-02-01" in shown
     assert "daily_summary" in shown
+    assert "6 rows" in shown
 
 
 def test_a_failed_refresh_names_its_layer_and_exits_with_an_error(tmp_path, caplog):
@@ -64,6 +66,21 @@ def test_a_query_result_can_be_stored(spark, data):
     assert values(read_parquet(spark, f"{data}/out")) == [("AA",)]
 
 
+def test_a_query_takes_only_its_own_parameters(spark, data):
+    run(f"query flights_as_of --data {data} --cut-offs 2023-02-01 2023-02-02 --out {data}/out")
+    totals = values(read_parquet(spark, f"{data}/out"), "as_of", "total_flights")
+    assert [(as_of.day, flights) for as_of, flights in totals] == [(1, 2), (2, 1)]
+    with pytest.raises(SystemExit, match="does not take --year"):
+        run(f"query flights_as_of --data {data} --year 2023")
+
+
+def test_a_model_trained_without_any_cancellation_still_scores(spark, data):
+    run(f"train cancellation --data {data} --model {data}/model")
+    run(f"score cancellation --data {data} --model {data}/model --out {data}/out")
+    chances = values(read_parquet(spark, f"{data}/out"), "cancel_probability")
+    assert [0 < chance < 0.5 for (chance,) in chances] == [True, True]
+
+
 def test_validation_commands_write_their_tables(spark, data):
     run(f"validate --data {data} --out {data}/lines")
     run(f"gate --data {data} --out {data}/gate --run-date 2023-01-05")
