@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightlake.network.links import linking_flights
 from flightlake.sources.scratch import Stored, store
 
-_STEPS_PER_CYCLE = 12
+_STEPS_PER_CYCLE = 8
 _MAX_CYCLES = 100
 
 
