@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.changes import feed
-from flightlake.concurrency import run_together
 from flightlake.functions.periods import flight_period
 from flightlake.schema import MESSAGE_TYPES
+from flightlake.sources import files
 from flightlake.sources.parquet import write_parquet
 from flightlake.sources.versioned import VersionedTable
 
@@ -18,10 +18,14 @@ class FlightTable:
 
     A deleted flight stays as a hidden row. Remembering what decided each flight is what keeps
     an older update that arrives later from overriding it or bringing it back.
+
+    A month is rewritten once its new updates reach `rewrite_share` of its size. Fewer are stored
+    beside it and applied on reading, so a small batch never costs the rewrite of a large month.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rewrite_share: float = 0.02):
         self.versions = VersionedTable(spark, path, flight_period())
+        self.rewrite_share = rewrite_share
 
     def create(self, flights: DataFrame) -> None:
         """Store the flights as first reported, before any update."""
@@ -32,21 +36,26 @@ class FlightTable:
 
     def read(self) -> DataFrame:
         """The current flights."""
-        return _visible(self.versions.read())
+        months = self.versions.existing_version().by_period()
+        amended = {month for month, folders in months.items() if len(folders) > 1}
+        rows = self.versions.read(months.keys() - amended)
+        if amended:
+            rows = rows.unionByName(self._resolved(self.versions.read(amended)))
+        return _visible(rows)
 
     def merge(self, updates: DataFrame, set_aside_path: str, progress: int | None = None) -> None:
-        """Apply updates, rewriting only the months they name; merging them again changes nothing.
+        """Apply updates, touching only the months they name; merging them again changes nothing.
 
-        Updates without a whole key are written to `set_aside_path`. If the merge fails, the
-        table stays as it was.
+        Updates without a whole key are written to `set_aside_path`. Wherever the merge fails,
+        the table stays readable and shows either none of the updates or all of them.
         """
-        periods, _ = run_together(
-            updates.sparkSession,
-            lambda: self.versions.periods_of(feed.keyed(updates)),
-            lambda: write_parquet(feed.unkeyed(updates), set_aside_path),
-        )
-        merged = self._merged(self.versions.read(periods), updates)
-        self.versions.replace(periods, merged, progress)
+        self.versions.existing_version()
+        write_parquet(feed.unkeyed(updates), set_aside_path)
+        self.versions.append(feed.latest_updates(updates), progress)
+        months = self.versions.existing_version().by_period()
+        due = [month for month, folders in months.items() if self._needs_rewrite(folders)]
+        if due:
+            self.versions.replace(due, self._resolved(self.versions.read(due)))
 
     def read_as_of(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         """The flights with only those of the whole feed's updates issued before `cut_off`."""
@@ -56,14 +65,22 @@ class FlightTable:
         """Make the state at `cut_off` the current one. Later updates can be merged again."""
         self.versions.overwrite(self._state_at(updates, cut_off))
 
+    def _needs_rewrite(self, folders: list[str]) -> bool:
+        if len(folders) == 1:
+            return False
+        table = self.versions
+        size, *added = (files.size(table.spark, f"{table.path}/{folder}") for folder in folders)
+        return sum(added) >= self.rewrite_share * size
+
     def _state_at(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         issued = updates.where(feed.issued_before(cut_off))
-        return self._merged(self.versions.read(number=0), issued)
+        return self._resolved(self.versions.read(number=0).unionByName(issued))
 
-    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
-        decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
-        return as_reported.unionByName(self.versions.gathered(decided))
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        """Out of reported rows and updates, those that no update overrides."""
+        reported, updates = rows.where("update_id IS NULL"), rows.where("update_id IS NOT NULL")
+        decided = self.versions.gathered(feed.latest_updates(updates))
+        return feed.untouched(reported, updates).unionByName(decided)
 
 
 def _visible(stored: DataFrame) -> DataFrame:

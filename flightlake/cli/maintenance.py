@@ -12,19 +12,18 @@ from flightlake.changes.incremental import catch_up
 from flightlake.cli.options import add_command
 from flightlake.quality.gate import run_quality_gate
 from flightlake.schema import FLIGHT_COLUMNS
-from flightlake.sources.deliveries import Deliveries, load_or_quarantine
+from flightlake.sources.deliveries import Deliveries, load_or_quarantine, read_lines
 from flightlake.sources.parquet import (
     read_airlines,
     read_airports,
-    read_flight_lines,
     read_flight_updates,
     read_flights,
 )
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Split delivered CSV lines into accepted records and a quarantine."""
-    deliveries = Deliveries(read_flight_lines(spark, args.data))
+    """Split CSV deliveries of any layout into accepted records and a quarantine."""
+    deliveries = Deliveries(read_lines(spark, args.inbox))
     load_or_quarantine(deliveries, f"{args.out}/accepted", f"{args.out}/quarantine", FLIGHT_COLUMNS)
 
 
@@ -77,7 +76,7 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 
 def add_commands(commands) -> None:
     """Add the validation and update commands."""
-    add_command(commands, validate, "data", "out")
+    add_command(commands, validate, "inbox", "out")
     add_command(commands, gate, "data", "out").add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="later dates are future"
     )

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.concurrency import run_together
@@ -45,6 +45,27 @@ CHECKED_NUMBERS = ("departure_delay", "arrival_delay", "distance", "diverted", "
 LINES_PER_BLOCK = 1_000_000
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at `path`, numbered from 1, with large files still read in splits."""
+    # The serial numbers rise within a split. Storing them gives both uses below the same ones.
+    lines = store(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
+        ),
+        "lines",
+    ).rows
+    lines_so_far = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY split)"
+    shifts = lines.groupBy("file_name", "split").agg(
+        F.expr(f"{lines_so_far} - max(serial) AS shift")
+    )
+    return lines.join(store(shifts, "splits").lookup, ["file_name", "split"]).selectExpr(
+        "file_name", "serial + shift AS line_no", "line_text"
+    )
+
+
 class Deliveries:
     """Lines of CSV files as `file_name`, `line_no` and `line_text`.
 

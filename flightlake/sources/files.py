@@ -22,6 +22,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """Text that changes when a file or folder is delivered again; None if it is absent."""
     file_system, location = _locate(spark, path)

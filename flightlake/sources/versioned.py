@@ -1,13 +1,13 @@
 """A Parquet table whose changes are all or nothing.
 
 Overwriting Parquet in place loses the table if the job fails, and cannot read the table it
-writes. Here a change goes to a new folder, and a small version file, written last, lists the
+writes. Here a change goes to new folders, and a small version file, written last, lists the
 folders that hold each period. The same file records the writer's progress, so data and progress
 never disagree after a restart. A table has one writer at a time, and nothing is ever removed.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,23 +16,37 @@ from pyspark.sql.types import StructType
 from flightlake.sources import files
 from flightlake.sources.parquet import write_parquet
 
-# A period that has been appended to this often is rewritten as one, to keep its files few.
-MAX_WRITES_PER_PERIOD = 32
+# Once a period has been appended to this often, those additions are rewritten as one.
+MAX_ADDITIONS = 32
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: for each period, the writes that hold its rows."""
+    """One state of a table. `folders` are relative to the table, oldest first."""
 
     number: int
     schema: dict
-    writes: dict[str, list[str]]
+    folders: list[str]
     progress: int | None
 
+    def by_period(self) -> dict[int, list[str]]:
+        """The folders of each period: the one it was written to, then any additions."""
+        grouped = {}
+        for folder in self.folders:
+            grouped.setdefault(_period(folder), []).append(folder)
+        return grouped
+
+
+def _period(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table at `path`, divided by the integer expression `period`, which has few values."""
+    """A table at `path`, divided by the integer expression `period`, which has few values.
+
+    The first write fixes its columns.
+    """
 
     spark: SparkSession
     path: str
@@ -46,6 +60,13 @@ class VersionedTable:
             return None
         return Version(**files.read_json(self.spark, f"{self.path}/versions/{found[0]}"))
 
+    def existing_version(self, number: int | None = None) -> Version:
+        """Like `version`, but fails if there is none."""
+        version = self.version(number)
+        if version is None:
+            raise FileNotFoundError(f"no such version of the table at {self.path}")
+        return version
+
     def has_reached(self, progress: int) -> bool:
         """Whether a change with at least this progress mark has been stored."""
         latest = self.version()
@@ -55,47 +76,49 @@ class VersionedTable:
         """The periods that these rows fall in."""
         return sorted(period for (period,) in rows.select(self.period).distinct().collect())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` regrouped by period, so that not every task writes a small file for each one.
+
+        Spark splits a large period over several tasks.
+        """
+        return rows.withColumn("period", self.period).hint("rebalance", "period").drop("period")
+
     def read(
         self, periods: Collection[int] | None = None, *, number: int | None = None
     ) -> DataFrame:
         """The rows of the latest or the given version, opening only the files of `periods`."""
-        version = self.version(number)
-        if version is None:
-            raise FileNotFoundError(f"no such version of the table at {self.path}")
-        folders = self._folders(version, periods)
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        version = self.existing_version(number)
+        if periods is None:
+            return self._open(version, version.folders)
+        return self._open(version, [name for name in version.folders if _period(name) in periods])
 
     def read_like(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
         """The stored rows of `periods`; before the first write, none, with the columns given."""
         if self.version() is None:
-            return self.spark.read.schema(rows.schema).parquet()
+            return rows.limit(0)
         return self.read(periods)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """`rows` regrouped by period, so that not every task writes a small file for each one.
-
-        Spark splits a large period over several tasks.
-        """
-        return rows.withColumn("period", self.period).hint("rebalance", "period").drop("period")
-
     def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, None, progress)
+        before = self.version()
+        self._commit(before, rows, before.folders if before else [], progress)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add `rows`."""
-        latest = self.version()
-        writes = latest.writes if latest else {}
-        scattered = [int(key) for key in writes if len(writes[key]) >= MAX_WRITES_PER_PERIOD]
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self._commit(self.gathered(rows), scattered, progress)
+        before = self.version()
+        periods = before.by_period().values() if before else []
+        folded = [name for _, *added in periods if len(added) >= MAX_ADDITIONS for name in added]
+        if folded:
+            rows = self._open(before, folded).unionByName(rows)
+        self._commit(before, self.gathered(rows), folded, progress)
 
     def replace(
         self, periods: Collection[int], rows: DataFrame, progress: int | None = None
     ) -> None:
         """Swap the rows of `periods` for `rows`, which may be derived from the table itself."""
-        self._commit(rows, periods, progress)
+        before = self.version()
+        dropped = [name for name in before.folders if _period(name) in periods] if before else []
+        self._commit(before, rows, dropped, progress)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
         """Store `rows` in place of those with the same null-free keys, touching only their periods.
@@ -111,40 +134,33 @@ class VersionedTable:
 
         They are for a retention job to remove, at a time when nothing reads or writes the table.
         """
-        versions = filter(None, (self.version(0), self.version()))
-        needed = {folder for version in versions for folder in self._folders(version)}
-        present = {
-            f"{self.path}/data/{write}/{name}"
-            for write in files.matching_names(self.spark, f"{self.path}/data/*")
-            for name in files.matching_names(self.spark, f"{self.path}/data/{write}/period=*")
-        }
-        return sorted(present - needed)
-
-    def _folders(self, version: Version, periods: Collection[int] | None = None) -> list[str]:
-        return [
-            f"{self.path}/data/{write}/period={period}"
-            for period, writes in version.writes.items()
-            if periods is None or int(period) in periods
-            for write in writes
-        ]
+        needed = {*self.existing_version(0).folders, *self.existing_version().folders}
+        writes = files.matching_names(self.spark, f"{self.path}/data/*")
+        present = (folder for write in writes for folder in self._folders_of(f"data/{write}"))
+        return [f"{self.path}/{folder}" for folder in present if folder not in needed]
+
+    def _open(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _folders_of(self, write: str) -> list[str]:
+        names = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
+        return [f"{write}/{name}" for name in names]
 
     def _commit(
-        self, rows: DataFrame, replaced: Collection[int] | None, progress: int | None
+        self, before: Version | None, rows: DataFrame, dropped: list[str], progress: int | None
     ) -> None:
-        before = self.version()
-        write = uuid.uuid4().hex
-        folder = f"{self.path}/data/{write}"
-        write_parquet(rows.withColumn("period", self.period), folder, partition_by=["period"])
-
-        writes = {}
-        if before and replaced is not None:
-            writes = {key: kept for key, kept in before.writes.items() if int(key) not in replaced}
-            progress = before.progress if progress is None else progress
-        for name in files.matching_names(self.spark, f"{folder}/period=*"):
-            writes.setdefault(name.removeprefix("period="), []).append(write)
-
-        number = before.number + 1 if before else 0
-        draft = f"{folder}/_version.json"
-        version = Version(number, rows.schema.jsonValue(), writes, progress)
+        write = f"data/{uuid.uuid4().hex}"
+        by_period = rows.withColumn("period", self.period)
+        write_parquet(by_period, f"{self.path}/{write}", partition_by=["period"])
+
+        before = before or Version(-1, rows.schema.jsonValue(), folders=[], progress=None)
+        version = Version(
+            before.number + 1,
+            before.schema,
+            [name for name in before.folders if name not in dropped] + self._folders_of(write),
+            before.progress if progress is None else progress,
+        )
+        draft = f"{self.path}/{write}/_version.json"
         files.write_json(self.spark, draft, asdict(version))
-        files.rename(self.spark, draft, f"{self.path}/versions/{number:012d}.json")
+        files.rename(self.spark, draft, f"{self.path}/versions/{version.number:012d}.json")

@@ -53,12 +53,17 @@ def delays(flights):
     return values(flights, "flight_number", "departure_delay")
 
 
-def test_older_updates_that_arrive_later_change_nothing(spark, tmp_path, stored, updates):
+@pytest.mark.parametrize(("rewrite_share", "folders"), [(0, 1), (1000, 4)])
+def test_older_updates_that_arrive_later_change_nothing(
+    spark, tmp_path, stored, updates, rewrite_share, folders
+):
+    stored.rewrite_share = rewrite_share
     other_month = stored.versions.read([202401]).inputFiles()
     for batch in (updates.where("update_id <= 2"), updates.where("update_id > 2"), updates):
         stored.merge(batch, f"{tmp_path}/aside")
         assert delays(stored.read()) == MERGED
     assert stored.versions.read([202401]).inputFiles() == other_month
+    assert len(stored.versions.version().by_period()[202301]) == folders
     assert values(read_parquet(spark, f"{tmp_path}/aside"), "update_id") == [(5,)]
 
 
@@ -68,6 +73,12 @@ def test_a_failed_merge_leaves_the_earlier_table(tmp_path, stored, flights, upda
     assert values(stored.read()) == values(flights)
 
 
+def test_a_merge_that_fails_while_rewriting_shows_all_updates(tmp_path, stored, updates):
+    with failing_commit(after=1), pytest.raises(OSError):
+        stored.merge(updates, f"{tmp_path}/aside")
+    assert delays(stored.read()) == MERGED
+
+
 def test_a_table_is_created_only_once(stored, flights):
     with pytest.raises(FileExistsError):
         stored.create(flights)

@@ -21,16 +21,11 @@ def run(command):
 
 @pytest.fixture
 def data(tmp_path):
-    texts = ["YEAR,MONTH,DAY", "2023,1,2", "2023,1"]
     content = {
         "flights": [flight(), flight(day=9)],
         "airlines": [{"iata_code": "AA", "airline": "Alpha"}],
         "airports": [{"iata_code": "AAA"}, {"iata_code": "BBB"}],
         "flight_updates": [update(1, "2023-02-01", "delete")],
-        "flight_lines": [
-            {"file_name": "f", "line_no": number, "line_text": text}
-            for number, text in enumerate(texts)
-        ],
     }
     return write_tables(tmp_path, content)
 
@@ -81,8 +76,9 @@ def test_a_model_trained_without_any_cancellation_still_scores(spark, data):
     assert [0 < chance < 0.5 for (chance,) in chances] == [True, True]
 
 
-def test_validation_commands_write_their_tables(spark, data):
-    run(f"validate --data {data} --out {data}/lines")
+def test_validation_commands_write_their_tables(spark, tmp_path, data):
+    (tmp_path / "delivery.csv").write_text("YEAR,MONTH,DAY\n2023,1,2\n2023,1\n")
+    run(f"validate --inbox {tmp_path}/delivery.csv --out {data}/lines")
     run(f"gate --data {data} --out {data}/gate --run-date 2023-01-05")
     for name in ("lines/accepted", "lines/quarantine", "gate/passed", "gate/quarantine"):
         assert read_parquet(spark, f"{data}/{name}").count() == 1

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from flightlake.schema import AIRLINE_TYPES, FLIGHT_COLUMNS
 from flightlake.sources import scratch
 from flightlake.sources.csv_files import read_csv, write_csv
-from flightlake.sources.deliveries import Deliveries, LineCounts, load_or_quarantine
+from flightlake.sources.deliveries import Deliveries, LineCounts, load_or_quarantine, read_lines
 from flightlake.sources.parquet import read_parquet, write_counted, write_parquet
 from flightlake.sources.versioned import VersionedTable
-from tests.support import table, values
+from tests.support import settings, table, values
 
 
 def csv_file(folder, text, name="table.csv"):
@@ -66,6 +66,15 @@ def test_parquet_writes_follow_the_save_mode(spark, tmp_path):
     assert values(read_parquet(spark, path)) == [(0,), (0,), (1,)]
 
 
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+    texts = [f"line {number}" * (number % 3) for number in range(1, 500)]
+    for name in ("one.csv", "two.csv"):
+        csv_file(tmp_path, "\n".join(texts), name)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = values(read_lines(spark, str(tmp_path)))
+    assert [line[1:] for line in lines] == list(enumerate(texts, start=1)) * 2
+
+
 def test_every_delivered_line_is_accounted_for(spark, tmp_path):
     # Made-up lines, damaged on purpose.
     header = "DAY,MONTH,YEAR,DISTANCE"
@@ -106,13 +115,13 @@ def test_a_period_can_be_emptied(versioned):
 
 
 def test_many_appends_are_folded_and_their_folders_reported(spark, versioned, monkeypatch):
-    monkeypatch.setattr("flightlake.sources.versioned.MAX_WRITES_PER_PERIOD", 2)
-    for number in (12, 13):
+    monkeypatch.setattr("flightlake.sources.versioned.MAX_ADDITIONS", 2)
+    for number in (12, 13, 14):
         assert versioned.unused_folders() == []
         versioned.append(spark.range(number, number + 1).selectExpr("id", "'new' AS text"))
-    assert values(versioned.read([1]), "id") == [(10,), (11,), (12,), (13,)]
-    assert len(versioned.read([1]).inputFiles()) == 1
-    assert values(read_parquet(spark, *versioned.unused_folders()), "id") == [(12,)]
+    assert values(versioned.read([1]), "id") == [(10,), (11,), (12,), (13,), (14,)]
+    assert len(versioned.version().by_period()[1]) == 2
+    assert values(spark.read.parquet(*versioned.unused_folders()), "id") == [(12,), (13,)]
 
 
 def test_a_failed_change_leaves_rows_and_progress_as_they_were(versioned):
