@@ -10,7 +10,7 @@ from flightlake.functions.periods import flight_period
 from flightlake.schema import MESSAGE_TYPES
 from flightlake.sources import files
 from flightlake.sources.parquet import write_parquet
-from flightlake.sources.versioned import VersionedTable
+from flightlake.sources.versioned import Version, VersionedTable
 
 
 class FlightTable:
@@ -36,11 +36,12 @@ class FlightTable:
 
     def read(self) -> DataFrame:
         """The current flights."""
-        months = self.versions.existing_version().by_period()
-        amended = {month for month, folders in months.items() if len(folders) > 1}
-        rows = self.versions.read(months.keys() - amended)
+        version = self.versions.existing_version()
+        months = version.by_period()
+        amended = [month for month, folders in months.items() if len(folders) > 1]
+        rows = self.versions.read(months.keys() - amended, number=version.number)
         if amended:
-            rows = rows.unionByName(self._resolved(self.versions.read(amended)))
+            rows = rows.unionByName(self._with_additions(version, amended))
         return _visible(rows)
 
     def merge(self, updates: DataFrame, set_aside_path: str, progress: int | None = None) -> None:
@@ -49,13 +50,14 @@ class FlightTable:
         Updates without a whole key are written to `set_aside_path`. Wherever the merge fails,
         the table stays readable and shows either none of the updates or all of them.
         """
-        self.versions.existing_version()
+        if self.versions.version() is None:
+            raise FileNotFoundError(f"create the table at {self.versions.path} before merging")
         write_parquet(feed.unkeyed(updates), set_aside_path)
         self.versions.append(feed.latest_updates(updates), progress)
-        months = self.versions.existing_version().by_period()
-        due = [month for month, folders in months.items() if self._needs_rewrite(folders)]
+        version = self.versions.existing_version()
+        due = [month for month, folders in version.by_period().items() if self._is_due(folders)]
         if due:
-            self.versions.replace(due, self._resolved(self.versions.read(due)))
+            self.versions.replace(due, self._with_additions(version, due))
 
     def read_as_of(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         """The flights with only those of the whole feed's updates issued before `cut_off`."""
@@ -65,7 +67,7 @@ class FlightTable:
         """Make the state at `cut_off` the current one. Later updates can be merged again."""
         self.versions.overwrite(self._state_at(updates, cut_off))
 
-    def _needs_rewrite(self, folders: list[str]) -> bool:
+    def _is_due(self, folders: list[str]) -> bool:
         if len(folders) == 1:
             return False
         table = self.versions
@@ -74,13 +76,19 @@ class FlightTable:
 
     def _state_at(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         issued = updates.where(feed.issued_before(cut_off))
-        return self._resolved(self.versions.read(number=0).unionByName(issued))
-
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        """Out of reported rows and updates, those that no update overrides."""
-        reported, updates = rows.where("update_id IS NULL"), rows.where("update_id IS NOT NULL")
-        decided = self.versions.gathered(feed.latest_updates(updates))
-        return feed.untouched(reported, updates).unionByName(decided)
+        return self._merged(self.versions.read(number=0), issued)
+
+    def _with_additions(self, version: Version, months: list[int]) -> DataFrame:
+        folders = [names for month, names in version.by_period().items() if month in months]
+        return self._merged(
+            self.versions.read_folders(version, (names[0] for names in folders)),
+            self.versions.read_folders(version, (name for names in folders for name in names[1:])),
+        )
+
+    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
+        decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
+        return as_reported.unionByName(self.versions.gathered(decided))
 
 
 def _visible(stored: DataFrame) -> DataFrame:

@@ -89,8 +89,13 @@ class VersionedTable:
         """The rows of the latest or the given version, opening only the files of `periods`."""
         version = self.existing_version(number)
         if periods is None:
-            return self._open(version, version.folders)
-        return self._open(version, [name for name in version.folders if _period(name) in periods])
+            return self.read_folders(version, version.folders)
+        return self.read_folders(version, [name for name in version.folders if _period(name) in periods])
+
+    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a version's folders."""
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def read_like(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
         """The stored rows of `periods`; before the first write, none, with the columns given."""
@@ -109,7 +114,7 @@ class VersionedTable:
         periods = before.by_period().values() if before else []
         folded = [name for _, *added in periods if len(added) >= MAX_ADDITIONS for name in added]
         if folded:
-            rows = self._open(before, folded).unionByName(rows)
+            rows = self.read_folders(before, folded).unionByName(rows)
         self._commit(before, self.gathered(rows), folded, progress)
 
     def replace(
@@ -139,10 +144,6 @@ class VersionedTable:
         present = (folder for write in writes for folder in self._folders_of(f"data/{write}"))
         return [f"{self.path}/{folder}" for folder in present if folder not in needed]
 
-    def _open(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
     def _folders_of(self, write: str) -> list[str]:
         names = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
         return [f"{write}/{name}" for name in names]
