@@ -22,6 +22,9 @@ _SIGNALS = {
 # Up to this many days without flights are days of no traffic; more is a pause in the service.
 _MAX_SILENT_DAYS = 14
 
+# A month with less than this share of the airport's busiest one holds only misdated flights.
+_MIN_MONTH_SHARE = 0.01
+
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
 
@@ -30,12 +33,13 @@ def unusual_days(flights: DataFrame, threshold: float = 4.0, min_days: int = 28)
     """Every airport's days, with what was expected, a score per signal and `is_unusual`.
 
     A score is a signed number of robust deviations, and `anomaly_score` is the length of the
-    three together; chance alone takes it above 4 about once in a thousand days. An airport with
-    under `min_days` of history is never flagged. `main_signal` names an unusual day's top score.
+    three together; chance alone takes it above 4 about once in a thousand days. `main_signal`
+    names an unusual day's top score. Stray days outside an airport's months of service are not
+    learned from or flagged, and neither is an airport with under `min_days` of service.
     """
     expected = _airport_days(flights).selectExpr(
         "*",
-        "count(*) OVER (PARTITION BY origin_airport) AS history_days",
+        "count_if(in_service) OVER (PARTITION BY origin_airport) AS history_days",
         *(f"{_normal(*counted)} AS expected_{signal}" for signal, counted in _SIGNALS.items()),
     )
     residuals = expected.selectExpr(
@@ -49,8 +53,9 @@ def unusual_days(flights: DataFrame, threshold: float = 4.0, min_days: int = 28)
     scored = residuals.selectExpr(
         "*",
         *(
-            f"""{signal} / greatest(1, {_MAD_TO_DEVIATION} * percentile(abs({signal}), 0.5)
-                                       OVER (PARTITION BY origin_airport)) AS {signal}_score"""
+            f"""{signal} / greatest(1, {_MAD_TO_DEVIATION}
+                * percentile(if(in_service, abs({signal}), NULL), 0.5)
+                  OVER (PARTITION BY origin_airport)) AS {signal}_score"""
             for signal in _SIGNALS
         ),
     )
@@ -61,9 +66,10 @@ def unusual_days(flights: DataFrame, threshold: float = 4.0, min_days: int = 28)
     return scored.selectExpr(
         "*",
         f"sqrt({length}) AS anomaly_score",
-        f"anomaly_score > {threshold!r} AND history_days >= {min_days:d} AS is_unusual",
+        f"""anomaly_score > {threshold!r} AND in_service AND history_days >= {min_days:d}
+            AS is_unusual""",
         f"if(is_unusual, greatest({strongest}).name, NULL) AS main_signal",
-    ).drop("history_days", *_SIGNALS)
+    ).drop("in_service", "history_days", *_SIGNALS)
 
 
 def _airport_days(flights: DataFrame) -> DataFrame:
@@ -77,14 +83,24 @@ def _airport_days(flights: DataFrame) -> DataFrame:
             F.count_if(is_cancelled()).alias("cancelled_flights"),
         )
     )
+    in_month = "OVER (PARTITION BY origin_airport, trunc(flight_date, 'month'))"
+    busiest_month = "max(month_flights) OVER (PARTITION BY origin_airport)"
     next_date = "lead(flight_date) OVER (PARTITION BY origin_airport ORDER BY flight_date)"
-    days_to_fill = f"if(silent <= {_MAX_SILENT_DAYS}, silent, 0)"
+    days_to_fill = f"if(in_service AND silent <= {_MAX_SILENT_DAYS}, silent, 0)"
     return (
-        active.selectExpr("*", f"datediff({next_date}, flight_date) - 1 AS silent")
+        # One shuffle by airport serves every window from here on.
+        active.repartition("origin_airport")
+        .selectExpr("*", f"sum(total_flights) {in_month} AS month_flights")
+        .selectExpr(
+            "*",
+            f"month_flights >= {_MIN_MONTH_SHARE} * {busiest_month} AS in_service",
+            f"datediff({next_date}, flight_date) - 1 AS silent",
+        )
         .selectExpr("*", f"explode(sequence(0, {days_to_fill})) AS later")
         .selectExpr(
             "origin_airport",
             "flight_date + later AS flight_date",
+            "in_service",
             *(f"if(later = 0, {count}, 0) AS {count}" for count, _ in _SIGNALS.values()),
         )
     )
@@ -93,9 +109,12 @@ def _airport_days(flights: DataFrame) -> DataFrame:
 def _normal(count: str, per: str) -> str:
     """The expected `count`: the airport's rate in that season, scaled for the weekday."""
 
+    def total(value: str) -> str:
+        return f"sum(if(in_service, {value}, 0))"
+
     def rate(*within: str) -> str:
         group = f"OVER (PARTITION BY {', '.join(['origin_airport', *within])})"
-        return f"try_divide(sum({count}) {group}, sum({per}) {group})"
+        return f"try_divide({total(count)} {group}, {total(per)} {group})"
 
     season = "month(flight_date) DIV 3 % 4"
     weekday_factor = f"try_divide({rate('weekday(flight_date)')}, {rate()})"

@@ -37,9 +37,10 @@ def refresh(
             continue
         try:
             jobs[layer]()
-        except LayerError:
-            raise
         except TABLE_ERRORS as error:
+            log.error("The refresh stopped at the %s layer", layer)
+            if isinstance(error, LayerError):
+                raise
             raise LayerError(layer, str(error)) from error
         built.append(layer)
     return built

@@ -46,11 +46,12 @@ def consistency_check(flights: DataFrame) -> DataFrame:
 
 
 def route_distance_audit(
-    flights: DataFrame, airports: DataFrame, tolerance: float = 0.1
+    flights: DataFrame, airports: DataFrame, tolerance: float = 0.25, slack_miles: int = 50
 ) -> DataFrame:
     """Per route between located airports, the flights whose distance is missing or implausible.
 
-    A distance is plausible within the fraction `tolerance` of the great-circle distance.
+    Flights do not follow the great circle, least of all near airports. A positive distance is
+    plausible within the fraction `tolerance` of it, plus `slack_miles`.
     """
     positions = (
         airports.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
@@ -60,7 +61,8 @@ def route_distance_audit(
     haversine = """pow(sin((there.lat - here.lat) / 2), 2)
                    + cos(here.lat) * cos(there.lat) * pow(sin((there.lon - here.lon) / 2), 2)"""
     miles = f"{2 * EARTH_RADIUS_MILES} * asin(sqrt(least(1, {haversine}))) AS great_circle_miles"
-    plausible = f"abs(distance - great_circle_miles) <= {tolerance!r} * great_circle_miles"
+    margin = f"{tolerance!r} * great_circle_miles + {slack_miles:d}"
+    plausible = f"distance > 0 AND abs(distance - great_circle_miles) <= {margin}"
     return (
         flights.groupBy(*ROUTE, "distance")
         .agg(total_flights())

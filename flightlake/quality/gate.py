@@ -34,9 +34,10 @@ def with_failed_rules(
     airline_codes, airport_codes = run_together(
         flights.sparkSession, lambda: _listed_codes(airlines), lambda: _listed_codes(airports)
     )
-    for column, codes in {"airline": airline_codes, **dict.fromkeys(ROUTE, airport_codes)}.items():
+    for column, codes in zip(("airline", *ROUTE), (airline_codes, airport_codes, airport_codes)):
         listed = codes.toDF(f"listed_{column}")
         checked = checked.join(listed, F.expr(f"{column} = listed_{column}"), "left")
+    # Joining and splitting the names drops the nulls among them without leaving generated code.
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in RULES.items())
     return checked.selectExpr(
         *map(quoted, flights.columns),

@@ -10,7 +10,8 @@ WITH points AS (
 )
 SELECT origin_airport, destination_airport, great_circle_miles, count(*) AS total_flights,
     count(*) FILTER (
-        (distance BETWEEN 0.9 * great_circle_miles AND 1.1 * great_circle_miles) IS NOT TRUE
+        distance IS NULL OR distance <= 0
+        OR distance NOT BETWEEN 0.75 * great_circle_miles - 50 AND 1.25 * great_circle_miles + 50
     ) AS implausible_flights
 FROM (
     SELECT f.*,

@@ -11,6 +11,9 @@ from flightlake.schema import ROUTE
 
 MAX_WAIT_MINUTES = 48 * 60
 
+# Blocks of this many waits keep the overlap between them small.
+_WAITS_PER_BLOCK = 16
+
 
 def next_flight_after_cancellation(
     flights: DataFrame, max_wait_minutes: int = MAX_WAIT_MINUTES
@@ -30,7 +33,7 @@ def next_flight_after_cancellation(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     waits = (
-        in_time_blocks(minutes, width=16 * max_wait_minutes, ahead=max_wait_minutes)
+        in_time_blocks(minutes, width=_WAITS_PER_BLOCK * max_wait_minutes, ahead=max_wait_minutes)
         .withColumn("next_flown", F.min(F.expr("if(any_flown, minute, NULL)")).over(later))
         .where(f"at_home AND any_cancelled AND next_flown - minute <= {max_wait_minutes:d}")
         .selectExpr(*ROUTE, "minute", "int(next_flown - minute) AS wait_minutes")

@@ -16,7 +16,7 @@ from flightlake.schema import quoted
 from flightlake.sources import files
 from flightlake.sources.parquet import publish
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -197,7 +197,7 @@ def test_unusual_days_stand_out_from_weekday_and_season(spark):
         date(2023, 7, 4): (60, 30, 1),
         date(2023, 9, 1): (60, 6, 25),
     }
-    rows = [flight("NEW-X", cancelled=1)]
+    rows = [flight("NEW-X", cancelled=1), flight(year=2032), flight(year=2032, day=9)]
     for day in (date(2023, 1, 1) + timedelta(days) for days in range(365)):
         traffic = 20 if day.isoweekday() == 6 else 60
         usual = (traffic, traffic // (2 if day.month in (12, 1, 2) else 10), 1)

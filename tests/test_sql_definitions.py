@@ -1,5 +1,7 @@
 """Every query returns what its plain SQL definition does, on ordinary, awkward and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flightlake.catalog import named_queries, sql_definition
@@ -9,14 +11,31 @@ QUERIES = named_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result for each selected test. Small queries leave cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in selected]
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_definition(query)))
+def test_query_matches_its_sql(results, request, folder, name):
+    expected = run_sql(request.getfixturevalue(folder), sql_definition(QUERIES[name]))
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
-def test_query_without_sql_gives_nothing_for_no_flights(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_query_without_sql_gives_nothing_for_no_flights(results, folder, name):
+    assert results[name, folder].result().num_rows == 0
