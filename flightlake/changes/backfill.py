@@ -22,7 +22,7 @@ class MonthlySilver:
         self._all_months = silver_flights(flights, airlines, airports)
 
     def build(self) -> None:
-        """Replace the whole table."""
+        """Write the table, which must be new, so that no corrected month is lost."""
         write_parquet(self._all_months, self.path, partition_by=_PARTITIONS)
 
     def reload_month(self, updates: DataFrame, year: int, month: int) -> None:
@@ -39,7 +39,7 @@ class MonthlySilver:
         if written.get["row_count"] == 0:
             # A dynamic overwrite leaves a month as it was when all its flights were withdrawn.
             nothing = silver.drop(*_PARTITIONS).limit(0)
-            write_parquet(nothing, f"{self.path}/year={year}/month={month}")
+            write_parquet(nothing, f"{self.path}/year={year}/month={month}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """The stored table."""

@@ -52,7 +52,7 @@ class FlightTable:
         """
         if self.versions.version() is None:
             raise FileNotFoundError(f"create the table at {self.versions.path} before merging")
-        write_parquet(feed.unkeyed(updates), set_aside_path)
+        write_parquet(feed.unkeyed(updates), set_aside_path, mode="overwrite")
         self.versions.append(feed.latest_updates(updates), progress)
         version = self.versions.existing_version()
         due = [month for month, folders in version.by_period().items() if self._is_due(folders)]

@@ -67,7 +67,7 @@ def _parameters(run: Query) -> list[str]:
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
-        write_parquet(result, args.out, mode="errorifexists")
+        write_parquet(result, args.out)
     elif args.describe:
         result.printSchema()
         print(f"{result.count()} rows")

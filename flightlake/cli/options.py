@@ -12,7 +12,7 @@ _FOLDERS = {
     "table": "folder of the table to keep current",
     "inbox": "folder in which files arrive",
     "model": "folder of the saved model",
-    "out": "folder to write to",
+    "out": "new folder to write to",
 }
 
 

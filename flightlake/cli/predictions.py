@@ -19,7 +19,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Give each flight, flown or only planned, its risk under a saved model."""
     scored = risk.score(read_flights(spark, args.data), _RISKS[args.risk], args.model)
-    write_parquet(scored, args.out, mode="errorifexists")
+    write_parquet(scored, args.out)
 
 
 def add_commands(commands) -> None:

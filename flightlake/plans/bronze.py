@@ -13,7 +13,7 @@ from flightlake.plans.lake import AIRLINES, AIRPORTS, FLIGHTS, TABLE_ERRORS, Lak
 from flightlake.schema import AIRLINE_TYPES, AIRPORT_TYPES, FLIGHT_TYPES
 from flightlake.sources import files
 from flightlake.sources.csv_files import read_csv
-from flightlake.sources.parquet import read_parquet, write_counted
+from flightlake.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,7 @@ def ingest_bronze(lake: Lake, raw: RawFolder, month: int | None = DEFAULT_MONTH)
     def land(table: Table) -> int | Exception:
         try:
             rows = raw.read(lake.spark, table)
-            kept = in_month(rows, month) if table == FLIGHTS else rows
-            return write_counted(kept, lake.path(table))
+            return lake.overwrite(table, in_month(rows, month) if table == FLIGHTS else rows)
         except TABLE_ERRORS as error:
             return error
 

@@ -8,7 +8,6 @@ from flightlake.concurrency import run_together
 from flightlake.operators.kpis import airline_performance, daily_summary
 from flightlake.operators.ranking import sort_by_metric
 from flightlake.plans.lake import AIRLINE_PERFORMANCE, DAILY_SUMMARY, FLIGHTS_ENRICHED, Lake
-from flightlake.sources.parquet import write_counted
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +24,8 @@ def build_gold(lake: Lake) -> None:
     with lake.building("gold", source):
         airlines, days = run_together(
             lake.spark,
-            lambda: write_counted(by_airline, lake.path(AIRLINE_PERFORMANCE)),
-            lambda: write_counted(by_day, lake.path(DAILY_SUMMARY)),
+            lambda: lake.overwrite(AIRLINE_PERFORMANCE, by_airline),
+            lambda: lake.overwrite(DAILY_SUMMARY, by_day),
         )
     log.info("Gold holds %d airlines and %d days", airlines, days)
 

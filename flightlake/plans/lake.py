@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.sources import files
-from flightlake.sources.parquet import read_parquet
+from flightlake.sources.parquet import read_parquet, write_counted
 
 LAYERS = ("bronze", "silver", "gold")
 _BUILT_FROM = {"silver": "bronze", "gold": "silver"}
@@ -78,6 +78,10 @@ class Lake:
             raise LayerError(table.layer, problem)
         return read_parquet(self.spark, self.path(table))
 
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace a table, while `building` its layer, and return its number of rows."""
+        return write_counted(rows, self.path(table), mode="overwrite")
+
     def status(self, layer: str) -> Status | None:
         """The layer's latest build; None if these jobs never built it."""
         try:

@@ -6,7 +6,6 @@ from functools import partial
 from flightlake.concurrency import run_together
 from flightlake.operators.enrichment import silver_flights
 from flightlake.plans.lake import AIRLINES, AIRPORTS, FLIGHTS, FLIGHTS_ENRICHED, Lake
-from flightlake.sources.parquet import write_counted
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +22,6 @@ def build_silver(lake: Lake, *, strict: bool = False) -> int:
     )
     silver = silver_flights(flights, airlines, airports, strict=strict)
     with lake.building("silver", source):
-        written = write_counted(silver, lake.path(FLIGHTS_ENRICHED))
+        written = lake.overwrite(FLIGHTS_ENRICHED, silver)
     log.info("Silver holds %d rows", written)
     return written

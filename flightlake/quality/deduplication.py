@@ -18,7 +18,7 @@ def deduplicate_flights(flights: DataFrame) -> DataFrame:
     report = F.expr(f"struct({', '.join(map(quoted, details))})")
     unkeyed = F.when(~all_present(*FLIGHT_KEY), report)
     best = F.max(F.struct(-null_count(*details), report.alias("report")))
-    # Spark sorts to find the maximum of a struct, and a leading hash settles most comparisons.
+    # Spark sorts the groups for this aggregate, and a leading hash settles most comparisons.
     groups = flights.groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY, unkeyed).agg(
         best["report"].alias("report"), F.expr("count(*) AS copies")
     )

@@ -57,7 +57,8 @@ def run_quality_gate(
 ) -> DataFrame:
     """Split flights into a table for promotion and a quarantine, and count failures per rule.
 
-    The rule `any` counts the quarantined rows. Fails unless both tables add up to the input.
+    Both paths must be new. The rule `any` counts the quarantined rows. Fails unless both tables
+    add up to the input.
     """
     spark = flights.sparkSession
     marked = with_failed_rules(flights, airlines, airports, run_date)

@@ -35,7 +35,7 @@ def punctuality_cube(flights: DataFrame) -> DataFrame:
 
 
 def publish_cube(flights: DataFrame, path: str, view: str = "punctuality_cube") -> DataFrame:
-    """Store the cube at `path` and let SQL in this session query it as `view`."""
-    cube = publish(punctuality_cube(flights), path)
+    """Replace the cube at `path` and let SQL in this session query it as `view`."""
+    cube = publish(punctuality_cube(flights), path, mode="overwrite")
     cube.createOrReplaceTempView(view)
     return cube

@@ -43,5 +43,5 @@ def read_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export a table as a folder of CSV files, replacing the one at `path`."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+    """Export a table as a new folder of CSV files."""
+    rows.write.options(**DIALECT).csv(path)

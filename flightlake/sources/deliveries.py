@@ -192,8 +192,8 @@ def load_or_quarantine(
 ) -> LineCounts:
     """Write sound records as a typed table and faulty lines, with a reason, to a quarantine.
 
-    `columns` must include the date parts and `CHECKED_NUMBERS`. Fails unless every delivered
-    line is accounted for.
+    Both paths must be new, and `columns` must include the date parts and `CHECKED_NUMBERS`.
+    Fails unless every delivered line is accounted for.
     """
     checked = _with_reason(deliveries, columns)
 

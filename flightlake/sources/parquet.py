@@ -25,22 +25,22 @@ def read_parquet(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, *, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, *, mode: str = "error", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a table, by default replacing the one at `path`."""
+    """Write a table under one of Spark's save modes; by default, `path` must be new."""
     rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Replace the table at `path` and return its number of rows, counted during the write."""
+def write_counted(rows: DataFrame, path: str, *, mode: str = "error") -> int:
+    """Write a table and return its number of rows, counted during the write."""
     written = Observation()
-    write_parquet(rows.observe(written, F.expr("count(*) AS row_count")), path)
+    write_parquet(rows.observe(written, F.expr("count(*) AS row_count")), path, mode=mode)
     return written.get["row_count"]
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` and return it as stored."""
-    write_parquet(rows, path)
+def publish(rows: DataFrame, path: str, *, mode: str = "error") -> DataFrame:
+    """Write a table and return it as stored."""
+    write_parquet(rows, path, mode=mode)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

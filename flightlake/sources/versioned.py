@@ -88,9 +88,8 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows of the latest or the given version, opening only the files of `periods`."""
         version = self.existing_version(number)
-        if periods is None:
-            return self.read_folders(version, version.folders)
-        return self.read_folders(version, [name for name in version.folders if _period(name) in periods])
+        wanted = [name for name in version.folders if periods is None or _period(name) in periods]
+        return self.read_folders(version, wanted)
 
     def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
         """The rows in some of a version's folders."""

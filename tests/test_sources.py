@@ -59,10 +59,10 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path, multiline):
 def test_parquet_writes_follow_the_save_mode(spark, tmp_path):
     path = f"{tmp_path}/out"
     assert write_counted(spark.range(5), path) == 5
-    write_parquet(spark.range(2), path)
+    write_parquet(spark.range(2), path, mode="overwrite")
     write_parquet(spark.range(1), path, mode="append")
     with pytest.raises(AnalysisException):
-        write_parquet(spark.range(9), path, mode="errorifexists")
+        write_parquet(spark.range(9), path)
     assert values(read_parquet(spark, path)) == [(0,), (0,), (1,)]
 
 
