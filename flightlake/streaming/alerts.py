@@ -10,7 +10,7 @@ from flightlake.operators.cleaning import timed_flights
 from flightlake.operators.time_blocks import in_time_blocks
 from flightlake.schedule.rotations import MAX_GROUND_MINUTES
 from flightlake.sources.versioned import VersionedTable
-from flightlake.streaming.job import StreamJob, cached
+from flightlake.streaming.job import StreamJob, cached, holds_batch
 
 MIN_TURNAROUND_MINUTES = 30
 
@@ -75,10 +75,10 @@ class LateAircraftStream(StreamJob):
 
         In this order, a restart between the two has only the movements left to append.
         """
-        if self.movements.has_reached(batch):
+        if holds_batch(self.movements, batch):
             return
         with cached(arrived.distinct()) as new:
-            if not self.alerts.has_reached(batch):
+            if not holds_batch(self.alerts, batch):
                 self.alerts.append(self._new_alerts(new), batch)
             self.movements.append(new, batch)
 

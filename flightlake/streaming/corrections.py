@@ -7,11 +7,11 @@ from flightlake.changes.daily_table import DAY, DailySummaryTable
 from flightlake.changes.flight_table import FlightTable
 from flightlake.functions.periods import flight_period
 from flightlake.sources.versioned import VersionedTable
-from flightlake.streaming.job import StreamJob, cached
+from flightlake.streaming.job import StreamJob, cached, holds_batch
 
 
 class UpdateStream(StreamJob):
-    """Merges each batch of the update feed into the `FlightTable` at `path`."""
+    """Merges each batch of the update feed into the `FlightTable` created at `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -22,7 +22,7 @@ class UpdateStream(StreamJob):
 
     def process(self, updates: DataFrame, batch: int) -> None:
         """Merge one batch, unless it was merged just before a restart."""
-        if not self.table.versions.has_reached(batch):
+        if not holds_batch(self.table.versions, batch):
             self.table.merge(updates, f"{self.path}/set_aside/batch={batch}", batch)
 
     def read(self) -> DataFrame:
@@ -48,18 +48,18 @@ class DailySummaryStream(StreamJob):
 
         In this order, a restart between the two finds the same new rows and only remembers them.
         """
-        if self.seen.has_reached(batch):
+        if holds_batch(self.seen, batch):
             return
         digested = flights.selectExpr(
             "unhex(sha2(to_json(struct(*)), 256)) AS digest", *DAY, "cancelled", "departure_delay"
         )
         with cached(digested.distinct()) as arrived:
             periods = self.seen.periods_of(arrived)
-            # Asked this way round, Spark can broadcast a small batch and leave the history put.
+            # Asked this way round, Spark can broadcast a small batch and not shuffle the past.
             repeats = self.seen.read_like(arrived, periods).join(arrived, "digest", "left_semi")
             with cached(repeats.select("digest")) as known:
                 new = arrived.join(known, "digest", "left_anti")
-                if not self.summary.versions.has_reached(batch):
+                if not holds_batch(self.summary.versions, batch):
                     self.summary.add(new, periods, batch)
                 self.seen.append(new.select("digest", "year", "month"), batch)
 

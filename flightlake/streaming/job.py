@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flightlake.sources.versioned import VersionedTable
+
 
 class StreamJob(ABC):
     """A table at `path` that a stream keeps current, taking each input row exactly once.
@@ -39,6 +41,14 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
 
+def holds_batch(table: VersionedTable, batch: int) -> bool:
+    """Whether a table already took this batch, which Spark is repeating after a restart."""
+    if table.has_reached(batch + 1):
+        # Without the checkpoint batches count from 0 again, and would be mistaken for repeats.
+        raise RuntimeError(f"the table at {table.path} is ahead of its stream's checkpoint")
+    return table.has_reached(batch)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one batch uses several times; Spark recomputes any that are lost."""

@@ -10,13 +10,18 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = named_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The result for each selected test. Small queries leave cores idle, so several run at once."""
 
     def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
+        result = QUERIES[name](spark, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(4)
     selected = [test for test in request.session.items if test.module is request.module]

@@ -103,6 +103,13 @@ def test_the_daily_summary_counts_repeats_once(spark, tmp_path, inbox, commits_f
     ]
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, tmp_path):
+    job = DailySummaryStream(spark, f"{tmp_path}/daily")
+    job.process(table(spark, [flight()]), batch=5)
+    with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
+        job.process(table(spark, [flight(day=3)]), batch=0)
+
+
 def test_a_late_update_never_brings_a_deleted_flight_back(spark, tmp_path):
     feed = Inbox(spark, tmp_path / "feed", "flight_updates")
     job = UpdateStream(spark, f"{tmp_path}/flights")
