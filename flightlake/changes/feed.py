@@ -41,7 +41,7 @@ def by_flight(updates: DataFrame, *within: str) -> GroupedData:
 def latest_updates(updates: DataFrame, *within: str) -> DataFrame:
     """The deciding update of each flight, separately for each value of the columns `within`."""
     keys = (*within, *FLIGHT_KEY)
-    details = ", ".join(quoted(name) for name in updates.columns if name not in keys)
+    details = ", ".join(quoted(name) for name in updates.columns if name.lower() not in keys)
     latest = F.expr(f"max_by(struct({details}), struct(issued_at, update_id)) AS latest")
     return by_flight(updates, *within).agg(latest).select(*keys, "latest.*")
 

@@ -21,7 +21,7 @@ _SUMMARIZED = (*FLIGHT_KEY, "cancelled", "departure_delay")
 
 
 def _pending(summary: DailySummaryTable, updates: DataFrame) -> DataFrame:
-    applied = summary.versions.version().progress
+    applied = summary.versions.existing_version().progress
     return updates if applied is None else updates.where(f"update_id > {applied:d}")
 
 

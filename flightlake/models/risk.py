@@ -54,8 +54,10 @@ def labelled(flights: DataFrame, risk: Risk) -> DataFrame:
     return flights.where(risk.known).withColumn(risk.label, F.expr(risk.holds))
 
 
-def _with_hour(flights: DataFrame) -> DataFrame:
-    return flights.withColumn("departure_hour", departure_hour())
+def _with_features(flights: DataFrame) -> DataFrame:
+    # MLlib matches names exactly, and Bronze keeps the case that they were delivered in.
+    renamed = flights.withColumnsRenamed({name: name.lower() for name in flights.columns})
+    return renamed.withColumn("departure_hour", departure_hour())
 
 
 def train(flights: DataFrame, risk: Risk, model_path: str) -> None:
@@ -65,7 +67,7 @@ def train(flights: DataFrame, risk: Risk, model_path: str) -> None:
     distinct schedules and not over the flights.
     """
     cells = (
-        _with_hour(labelled(flights, risk))
+        _with_features(labelled(flights, risk))
         .groupBy(*_FEATURES, F.expr(f"double({risk.label}) AS label"))
         .agg(F.expr("double(count(*)) AS weight"))
     )
@@ -94,6 +96,6 @@ def train(flights: DataFrame, risk: Risk, model_path: str) -> None:
 
 def score(flights: DataFrame, risk: Risk, model_path: str) -> DataFrame:
     """Add `risk.probability` from the saved model; the flights need not have flown yet."""
-    scored = PipelineModel.load(model_path).transform(_with_hour(flights))
+    scored = PipelineModel.load(model_path).transform(_with_features(flights))
     chance = vector_to_array(F.col("probability"))[1]
     return scored.select(*flights.columns, chance.alias(risk.probability))

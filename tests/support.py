@@ -72,6 +72,11 @@ def table(spark, rows, name="flights"):
     return spark.createDataFrame(arrow_table(rows, name))
 
 
+def upper_cased(rows):
+    """The rows with upper-case column names, as Bronze keeps them from a CSV export."""
+    return rows.toDF(*(name.upper() for name in rows.columns))
+
+
 def _tuples(arrow):
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 

@@ -13,7 +13,15 @@ from flightlake.changes.incremental import catch_up, refresh_through
 from flightlake.operators.cleaning import with_flight_date
 from flightlake.operators.kpis import daily_summary
 from flightlake.sources.parquet import read_flight_updates, read_flights, read_parquet
-from tests.support import assert_same_rows, failing_commit, flight, table, update, values
+from tests.support import (
+    assert_same_rows,
+    failing_commit,
+    flight,
+    table,
+    update,
+    upper_cased,
+    values,
+)
 
 FLIGHTS = [
     flight(flight_number=1),
@@ -79,6 +87,10 @@ def test_a_merge_that_fails_while_rewriting_shows_all_updates(tmp_path, stored,
     assert delays(stored.read()) == MERGED
 
 
+def test_column_names_may_be_in_any_case(flights, updates):
+    assert delays(apply_updates(upper_cased(flights), upper_cased(updates))) == MERGED
+
+
 def test_a_table_is_created_only_once(stored, flights):
     with pytest.raises(FileExistsError):
         stored.create(flights)

@@ -13,7 +13,7 @@ from flightlake.models.forecast import delay_forecast
 from flightlake.models.segments import airport_segments
 from flightlake.models.unusual_days import unusual_days
 from flightlake.sources.parquet import read_flights
-from tests.support import assert_same_rows, flight, run_sql, table, values
+from tests.support import assert_same_rows, flight, run_sql, table, upper_cased, values
 
 FLOWN = "cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1"
 
@@ -65,16 +65,17 @@ def test_cancellation_risk_holds_up_on_the_next_year(spark, sample_dir):
     assert area_under_curve(labels, chances) > area_under_curve(labels, simple) - 0.05
 
 
-def test_risk_depends_on_the_schedule_alone_and_covers_unseen_values(spark, tmp_path):
+@pytest.mark.parametrize("named", [lambda rows: rows, upper_cased], ids=["lower", "upper"])
+def test_risk_depends_on_the_schedule_alone_and_covers_unseen_values(spark, tmp_path, named):
     past = [flight(airline="BAD", arrival_delay=60)] * 300 + [flight()] * 300
-    risk.train(table(spark, past), risk.DELAY, f"{tmp_path}/model")
+    risk.train(named(table(spark, past)), risk.DELAY, f"{tmp_path}/model")
     planned = [
         flight(flight_number=1),
         flight(flight_number=2, departure_delay=500, arrival_delay=500),
         {"flight_number": 3, "airline": "NEW"},
         flight(flight_number=4, airline="BAD"),
     ]
-    scored = risk.score(table(spark, planned), risk.DELAY, f"{tmp_path}/model")
+    scored = risk.score(named(table(spark, planned)), risk.DELAY, f"{tmp_path}/model")
     good, same, unseen, bad = dict(values(scored, "flight_number", "delay_probability")).values()
     assert 0 < good == same < unseen < bad < 1
 
