@@ -145,3 +145,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "t")
+
+
+def test_a_single_machine_needs_no_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path / "with space"))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    unset = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    write_parquet(spark.range(1), scratch.scratch_path(unset, "t"))
+    assert list(tmp_path.glob("with space/*/t/*.parquet"))
