@@ -50,16 +50,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a JSON file, replacing the one at `path`."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, replacing the one at `path`."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a JSON file, replacing the one at `path`."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, old = _locate(spark, source)

@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 
@@ -41,6 +41,11 @@ class Stored:
     size_bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table was measured to be small enough to broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
     @property
     def lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast if measured to be small, else shuffled."""
@@ -48,7 +53,7 @@ class Stored:
 
     def as_lookup(self, reduced: DataFrame) -> DataFrame:
         """Like `lookup`, for rows made from this table that cannot be larger than it."""
-        return reduced.hint("broadcast" if self.size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+        return reduced.hint("broadcast" if self.is_small else "merge")
 
     def union(self, other: "Stored") -> "Stored":
         """Both tables as one, without their metrics."""
