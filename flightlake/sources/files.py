@@ -22,6 +22,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its address with the scheme spelled out."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not make {path}")
+    return file_system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file or folder."""
     file_system, location = _locate(spark, path)
