@@ -22,14 +22,20 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute address with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_new_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder that must not exist yet, and return its address with the scheme spelled out."""
+    """Make a folder that must not exist yet, and return its `qualified` address."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     if not file_system.mkdirs(location):
         raise OSError(f"could not make {path}")
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def size(spark: SparkSession, path: str) -> int:
