@@ -1,0 +1,48 @@
+"""Connected components of a graph too large for one machine."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flightlake.sources.scratch import Stored, store
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each `node` that a link from `a` to `b` joins to another, the `leader` of its component.
+
+    Each pass merges every node into its neighbour of lowest hash, which shrinks even a chain by a
+    constant factor. Every pass is stored, so lineage stays short and outlives an executor. The
+    result is ready to be joined: broadcast if it was measured to be small.
+    """
+    passes: list[Stored] = []
+    remaining = _store_distinct(links)
+    while remaining.row_count:
+        leaders = store(_leaders(remaining.rows, seed=len(passes)), "leaders")
+        passes.append(leaders)
+        merged = _follow(_follow(remaining.rows, "a", leaders.lookup), "b", leaders.lookup)
+        remaining = _store_distinct(merged)
+
+    resolved = remaining.as_lookup(remaining.rows.toDF("node", "leader"))
+    for leaders in reversed(passes):
+        resolved = leaders.as_lookup(_follow(leaders.rows, "leader", resolved))
+    return resolved.select("node", "leader")
+
+
+def _store_distinct(links: DataFrame) -> Stored:
+    ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return store(ordered.distinct(), "links")
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    # XXH64 gives no two 64-bit integers the same hash, so there are no ties.
+    return (
+        links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader"))
+    )
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """`rows` with the node in `column` replaced by its leader, if it has one."""
+    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("successor"))
+    followed = rows.join(renamed, column, "left")
+    return followed.withColumn(column, F.coalesce("successor", column)).drop("successor")

@@ -1,22 +1,38 @@
 """Each corpus operator, with production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.decontamination import find_contamination
 from flightlake.llm.frames import constant_table, with_computed
 from flightlake.llm.host_rules import judge_documents
+from flightlake.llm.language_model import score_texts, train_language_model
 from flightlake.llm.license_rules import CORE_PHRASES, RULES
 from flightlake.llm.licenses import scan_licenses
-from flightlake.llm.tables import read_benchmark, read_documents, read_pages
+from flightlake.llm.packing import pack_pieces
+from flightlake.llm.production import (
+    LANGUAGE_MODEL_FOLD,
+    QUALITY_FOLD,
+    SCORE_THRESHOLD,
+    SEQUENCE_TOKENS,
+    TOXICITY_FOLD,
+    URL_RULES,
+    quality_model,
+    training_pieces,
+)
+from flightlake.llm.quality_classifier import score_quality
+from flightlake.llm.samples import in_fold
+from flightlake.llm.simhash import near_duplicate_groups
+from flightlake.llm.tables import read_benchmark, read_documents, read_labels, read_pages
+from flightlake.llm.token_files import read_token_files, write_token_files
+from flightlake.llm.tokenization import tokenizer_file
+from flightlake.llm.toxic_labels import label_words
+from flightlake.llm.toxicity import fit_span_tagger, tag_toxicity
 from flightlake.llm.url_filter import judge_urls
-
-URL_RULES = [
-    {"verdict": "block", "host": "net", "path": "/"},
-    {"verdict": "allow", "host": "example.net", "path": "/en/"},
-    {"verdict": "block", "host": "example.com", "path": "/de/"},
-    {"verdict": "allow", "host": "org", "path": "/fr/"},
-]
+from flightlake.sources.scratch import scratch_path
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +54,77 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that saw no label of the held-out fold."""
+    documents = read_documents(spark, data_dir)
+    model = quality_model(documents, read_labels(spark, data_dir))
+    return _predictions(score_quality(documents, model), in_fold(*QUALITY_FOLD))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and spans, from a tagger that saw no held-out label."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(*TOXICITY_FOLD)
+    tagger = fit_span_tagger(label_words(documents, read_labels(spark, data_dir).where(~held_out)))
+    return _predictions(tag_toxicity(documents, tagger, SCORE_THRESHOLD), held_out)
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models of all documents but the held-out fold."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = train_language_model(documents.where(~held_out), scratch_path(spark, "language-model"))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures, and whether it and its source pass the quality rules."""
     return judge_documents(read_documents(spark, data_dir))
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near duplicates."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and checksum."""
+
+    @F.arrow_udf("bigint")
+    def crc32(token_ids: pa.Array) -> pa.Array:
+        ids, offsets = token_ids.values.to_numpy().view("<u4"), token_ids.offsets.to_pylist()
+        checksums = [zlib.crc32(ids[start:stop]) for start, stop in zip(offsets, offsets[1:])]
+        return pa.array(checksums, pa.int64())
+
+    path = scratch_path(spark, "token-files")
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    write_token_files(read_documents(spark, data_dir), path, tokenizer, end_id=1)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", crc32("token_ids").alias("ids_crc32")
+    )
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, and the verdict of the longest rule that fits them."""
     rules = constant_table(spark, URL_RULES, "verdict string, host string, path string")
     return judge_urls(read_pages(spark, data_dir), rules)
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and offset of every piece of every document, with a checksum of its ids."""
+    pieces = training_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.drop("tokens"), SEQUENCE_TOKENS)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it quotes."""
     found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -60,3 +136,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted"),
+        *scored.drop("doc_id", "score").columns,
+    )
