@@ -11,6 +11,11 @@ from flightlake.sources.parquet import read_parquet, write_parquet
 _PARTITIONS = ("year", "month")
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Regroup rows so that a small month is one file. Spark splits a large one over many tasks."""
+    return rows.hint("rebalance", *_PARTITIONS)
+
+
 class MonthlySilver:
     """The Silver rows of all months of `flights`, stored at `path` by year and month."""
 
@@ -23,7 +28,7 @@ class MonthlySilver:
 
     def build(self) -> None:
         """Write the table, which must be new, so that no corrected month is lost."""
-        write_parquet(self._all_months, self.path, partition_by=_PARTITIONS)
+        write_parquet(_by_month(self._all_months), self.path, partition_by=_PARTITIONS)
 
     def reload_month(self, updates: DataFrame, year: int, month: int) -> None:
         """Rebuild one month from its flights after `updates`, leaving all other files alone."""
@@ -32,7 +37,8 @@ class MonthlySilver:
         silver = silver_flights(corrected, self._airlines, self._airports)
         written = Observation()
         (
-            silver.observe(written, F.expr("count(*) AS row_count"))
+            _by_month(silver)
+            .observe(written, F.expr("count(*) AS row_count"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=list(_PARTITIONS))
         )

@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlake.functions.measures import (
     mean_of_parts,
@@ -28,19 +27,15 @@ def _day_totals(flights: DataFrame) -> DataFrame:
     )
 
 
-def _years(periods: Collection[int]) -> set[int]:
-    return {period // 100 for period in periods}
-
-
 class DailySummaryTable:
-    """Totals per day as reported, stored by year.
+    """Totals per day as reported, stored by month.
 
     Impossible days keep rows of their own and only join the null date when the summary is read.
     A correction to one of them therefore never requires finding all the others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.versions = VersionedTable(spark, path, F.floor(flight_period() / 100))
+        self.versions = VersionedTable(spark, path, flight_period())
 
     def read(self) -> DataFrame:
         """One row per `flight_date`, with the columns of the Gold daily summary."""
@@ -59,12 +54,12 @@ class DailySummaryTable:
         self, days: DataFrame, flights: DataFrame, periods: Collection[int], progress: int
     ) -> None:
         """Recount `days`, which lie in `periods`, from all their flights; empty days go."""
-        kept = self.versions.read(_years(periods)).join(days, DAY, "left_anti")
-        self.versions.replace(_years(periods), kept.unionByName(_day_totals(flights)), progress)
+        kept = self.versions.read(periods).join(days, DAY, "left_anti")
+        self.versions.replace(periods, kept.unionByName(_day_totals(flights)), progress)
 
     def add(self, flights: DataFrame, periods: Collection[int], progress: int) -> None:
         """Count further flights, which lie in `periods`, into their days."""
         added = _day_totals(flights)
-        stored = self.versions.read_like(added, _years(periods))
+        stored = self.versions.read_like(added, periods)
         totals = stored.unionByName(added).groupBy(DAY).agg(*sums(*_TOTALS))
-        self.versions.replace(_years(periods), totals, progress)
+        self.versions.replace(periods, totals, progress)

@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.changes import feed
-from flightlake.functions.periods import flight_period
+from flightlake.functions.periods import flight_day
 from flightlake.schema import MESSAGE_TYPES
 from flightlake.sources import files
-from flightlake.sources.parquet import write_parquet
-from flightlake.sources.versioned import Version, VersionedTable
+from flightlake.sources.parquet import read_parquet, write_parquet
+from flightlake.sources.scratch import cached
+from flightlake.sources.versioned import VersionedTable
 
 
 class FlightTable:
-    """Flights stored by month, each row with the update that wrote it, if any.
+    """Flights stored by day, each row with the update that wrote it, if any.
 
     A deleted flight stays as a hidden row. Remembering what decided each flight is what keeps
     an older update that arrives later from overriding it or bringing it back.
-
-    A month is rewritten once its new updates reach `rewrite_share` of its size. Fewer are stored
-    beside it and applied on reading, so a small batch never costs the rewrite of a large month.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rewrite_share: float = 0.02):
-        self.versions = VersionedTable(spark, path, flight_period())
-        self.rewrite_share = rewrite_share
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = VersionedTable(spark, path, flight_day())
 
     def create(self, flights: DataFrame) -> None:
         """Store the flights as first reported, before any update."""
@@ -36,28 +33,20 @@ class FlightTable:
 
     def read(self) -> DataFrame:
         """The current flights."""
-        version = self.versions.existing_version()
-        months = version.by_period()
-        amended = [month for month, folders in months.items() if len(folders) > 1]
-        rows = self.versions.read(months.keys() - amended, number=version.number)
-        if amended:
-            rows = rows.unionByName(self._with_additions(version, amended))
-        return _visible(rows)
+        return _visible(self.versions.read())
 
     def merge(self, updates: DataFrame, set_aside_path: str, progress: int | None = None) -> None:
-        """Apply updates, touching only the months they name; merging them again changes nothing.
+        """Rewrite the days that the updates name, in one commit; merging again changes nothing.
 
-        Updates without a whole key are written to `set_aside_path`. Wherever the merge fails,
-        the table stays readable and shows either none of the updates or all of them.
+        Updates without a whole key are added to the table at `set_aside_path`, each once.
+        Wherever the merge fails, the flights stay as they were.
         """
         if self.versions.version() is None:
             raise FileNotFoundError(f"create the table at {self.versions.path} before merging")
-        write_parquet(feed.unkeyed(updates), set_aside_path, mode="overwrite")
-        self.versions.append(feed.latest_updates(updates), progress)
-        version = self.versions.existing_version()
-        due = [month for month, folders in version.by_period().items() if self._is_due(folders)]
-        if due:
-            self.versions.replace(due, self._with_additions(version, due))
+        _set_aside(feed.unkeyed(updates), set_aside_path)
+        days = self.versions.periods_of(feed.keyed(updates))
+        with cached(feed.latest_updates(updates)) as latest:
+            self.versions.replace(days, _merged(self.versions.read(days), latest), progress)
 
     def read_as_of(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         """The flights with only those of the whole feed's updates issued before `cut_off`."""
@@ -67,28 +56,26 @@ class FlightTable:
         """Make the state at `cut_off` the current one. Later updates can be merged again."""
         self.versions.overwrite(self._state_at(updates, cut_off))
 
-    def _is_due(self, folders: list[str]) -> bool:
-        if len(folders) == 1:
-            return False
-        table = self.versions
-        size, *added = (files.size(table.spark, f"{table.path}/{folder}") for folder in folders)
-        return sum(added) >= self.rewrite_share * size
-
     def _state_at(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
-        issued = updates.where(feed.issued_before(cut_off))
-        return self._merged(self.versions.read(number=0), issued)
-
-    def _with_additions(self, version: Version, months: list[int]) -> DataFrame:
-        folders = [names for month, names in version.by_period().items() if month in months]
-        return self._merged(
-            self.versions.read_folders(version, (names[0] for names in folders)),
-            self.versions.read_folders(version, (name for names in folders for name in names[1:])),
-        )
-
-    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
-        decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
-        return as_reported.unionByName(self.versions.gathered(decided))
+        return _merged(self.versions.read(number=0), updates.where(feed.issued_before(cut_off)))
+
+
+def _set_aside(unkeyed: DataFrame, path: str) -> None:
+    spark = unkeyed.sparkSession
+    if files.exists(spark, path):
+        first, last = unkeyed.selectExpr("min(update_id)", "max(update_id)").first()
+        if first is None:
+            return
+        known = read_parquet(spark, path, "update_id bigint")
+        known = known.where(F.col("update_id").between(first, last))
+        unkeyed = unkeyed.join(known, "update_id", "left_anti")
+    write_parquet(unkeyed, path, mode="append")
+
+
+def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
+    decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
+    return as_reported.unionByName(decided)
 
 
 def _visible(stored: DataFrame) -> DataFrame:

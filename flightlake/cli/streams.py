@@ -11,7 +11,7 @@ from flightlake.schema import FLIGHT_TYPES, UPDATE_TYPES
 from flightlake.sources.parquet import read_airlines, read_airports
 from flightlake.streaming.alerts import LateAircraftStream
 from flightlake.streaming.corrections import DailySummaryStream, UpdateStream
-from flightlake.streaming.feeds import watch_csv, watch_parquet
+from flightlake.streaming.feeds import watch_files, watch_parquet
 from flightlake.streaming.job import StreamJob
 from flightlake.streaming.layers import AirlinePerformanceStream, BronzeStream, SilverStream
 from flightlake.streaming.monitors import CancellationWaveStream, DelayWindowStream
@@ -39,9 +39,11 @@ def _job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    watch = watch_csv if args.job == "bronze" else watch_parquet
-    types = UPDATE_TYPES if args.job == "updates" else FLIGHT_TYPES
-    source = watch(spark, args.inbox, types, files_per_batch=args.files_per_batch)
+    if args.job == "bronze":
+        source = watch_files(spark, args.inbox, files_per_batch=args.files_per_batch)
+    else:
+        types = UPDATE_TYPES if args.job == "updates" else FLIGHT_TYPES
+        source = watch_parquet(spark, args.inbox, types, files_per_batch=args.files_per_batch)
     job = _job(spark, args)
     if args.every:
         job.start(source, args.every).awaitTermination()

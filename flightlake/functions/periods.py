@@ -1,7 +1,7 @@
-"""Periods: months numbered as YYYYMM, the unit in which stored tables are read and rewritten.
+"""Months and days as integers: the units in which stored tables are read and rewritten.
 
-Rows without a possible year and month share one period, so dirty values cannot make the number
-of periods exceed that of the months in the calendar.
+Rows whose date parts are out of range share one period, so dirty values cannot make the number of
+periods outgrow the calendar.
 """
 
 from collections import defaultdict
@@ -10,19 +10,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightlake.functions.dates import MINUTES_PER_DAY
+
 UNDATED = 0
 
 _POSSIBLE_MONTH = "year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12"
 
 
 def flight_period() -> Column:
-    """The period of a row's `year` and `month`."""
+    """A row's `year` and `month` as YYYYMM."""
     return F.expr(f"if({_POSSIBLE_MONTH}, year * 100 + month, {UNDATED})")
 
 
-def timestamp_period(moment: Column | str) -> Column:
-    """The period of a date or timestamp."""
-    return F.year(moment) * 100 + F.month(moment)
+def flight_day() -> Column:
+    """A row's `year`, `month` and `day` as YYYYMMDD, with 00 for a day that is out of range."""
+    day = F.expr(f"if({_POSSIBLE_MONTH} AND day BETWEEN 1 AND 31, day, 0)")
+    return flight_period() * 100 + day
+
+
+def minute_day(column: str) -> Column:
+    """A column of minutes since 1970 as days since 1970."""
+    return F.floor(F.col(column) / MINUTES_PER_DAY)
 
 
 def in_periods(periods: Iterable[int]) -> Column:

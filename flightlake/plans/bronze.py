@@ -46,7 +46,7 @@ class RawFolder:
 
 def describe_source(spark: SparkSession, raw: RawFolder, month: int | None) -> str:
     """What a Bronze build is made from; if this changes, that build is stale."""
-    exports = [files.fingerprint(spark, raw.location(table)) for table in _DECLARED_TYPES]
+    exports = files.fingerprint(spark, *map(raw.location, _DECLARED_TYPES))
     return f"{raw}, month {month}, {exports}"
 
 

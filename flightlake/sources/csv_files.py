@@ -1,8 +1,11 @@
 """CSV files with a header line, quoted as RFC 4180 describes."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.schema import ddl
 
@@ -20,12 +23,12 @@ STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     types: Mapping[str, str] | None = None,
     *,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files that share a header. An empty field is null.
+    """Read a CSV file, or a folder or list of files that share a header. An empty field is null.
 
     With `types`, columns are typed by header name, in any order and case, unknown ones stay
     text, and the files are read once. Without, Spark infers the types in an extra pass and pads
@@ -42,6 +45,29 @@ def read_csv(
     return reader.options(**STRICT).schema(schema).csv(path)
 
 
+def read_mixed_csv(
+    spark: SparkSession, paths: list[str], types: Mapping[str, str], *, multiline: bool = False
+) -> DataFrame:
+    """Like `read_csv` for files whose headers differ: the columns of `types`, then any others."""
+    headers = (
+        spark.read.text(_literally(paths))
+        .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
+        .groupBy("file_path")
+        .agg(F.expr("min_by(value, line) AS header"))
+    )
+    rows = spark.read.schema(ddl(types)).csv([])
+    for _, alike in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()):
+        layout = read_csv(spark, _literally(map(unquote, alike)), types, multiline=multiline)
+        rows = rows.unionByName(layout, allowMissingColumns=True)
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
+def _literally(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark would take as a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as a new folder of CSV files."""
     rows.write.options(**DIALECT).csv(path)

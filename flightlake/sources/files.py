@@ -38,20 +38,18 @@ def make_new_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file or folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.exists(location)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """Text that changes when a file or folder is delivered again; None if it is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Text that changes when any file in or at `paths` is added, removed, renamed or rewritten."""
+    present = [path for path in paths if exists(spark, path)]
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return "{} files, digest {}".format(*listing.selectExpr("count(*)", digest).first())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

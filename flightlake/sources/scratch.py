@@ -5,6 +5,8 @@ optimizer's size estimates, which otherwise compound with every self-join.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -83,3 +85,13 @@ def store(rows: DataFrame, label: str, **metrics: str) -> Stored:
     stored = publish(observed, scratch_path(rows.sparkSession, label))
     measured = observation.get
     return Stored(stored, measured.pop("row_count"), measured.pop("size_bytes") or 0, measured)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one step uses several times; Spark recomputes any that are lost."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,13 +1,14 @@
 """A Parquet table whose changes are all or nothing.
 
 Overwriting Parquet in place loses the table if the job fails, and cannot read the table it
-writes. Here a change goes to new folders, and a small version file, written last, lists the
-folders that hold each period. The same file records the writer's progress, so data and progress
-never disagree after a restart. A table has one writer at a time, and nothing is ever removed.
+writes. Here the changed periods go to new folders, and a small version file, written last, names
+the one folder that holds each period. The same file records the writer's progress, so data and
+progress never disagree after a restart. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,26 +17,16 @@ from pyspark.sql.types import StructType
 from flightlake.sources import files
 from flightlake.sources.parquet import write_parquet
 
-# Once a period has been appended to this often, those additions are rewritten as one.
-MAX_ADDITIONS = 32
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `folders` are relative to the table, oldest first."""
+    """One state of a table. `folders` are relative to the table, one per period."""
 
     number: int
     schema: dict
     folders: list[str]
     progress: int | None
 
-    def by_period(self) -> dict[int, list[str]]:
-        """The folders of each period: the one it was written to, then any additions."""
-        grouped = {}
-        for folder in self.folders:
-            grouped.setdefault(_period(folder), []).append(folder)
-        return grouped
-
 
 def _period(folder: str) -> int:
     return int(folder.rpartition("=")[2])
@@ -43,7 +34,7 @@ def _period(folder: str) -> int:
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table at `path`, divided by the integer expression `period`, which has few values.
+    """A table at `path`, divided by `period`, an integer expression for a span of the calendar.
 
     The first write fixes its columns.
     """
@@ -54,11 +45,9 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version | None:
         """The given version, or the latest; None if there is none."""
-        name = "*" if number is None else f"{number:012d}"
-        found = files.matching_names(self.spark, f"{self.path}/versions/{name}.json", last=1)
-        if not found:
-            return None
-        return Version(**files.read_json(self.spark, f"{self.path}/versions/{found[0]}"))
+        path = self._version_path(self._latest_number() if number is None else number)
+        content = files.read_json(self.spark, path)
+        return Version(**content) if content else None
 
     def existing_version(self, number: int | None = None) -> Version:
         """Like `version`, but fails if there is none."""
@@ -76,25 +65,15 @@ class VersionedTable:
         """The periods that these rows fall in."""
         return sorted(period for (period,) in rows.select(self.period).distinct().collect())
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """`rows` regrouped by period, so that not every task writes a small file for each one.
-
-        Spark splits a large period over several tasks.
-        """
-        return rows.withColumn("period", self.period).hint("rebalance", "period").drop("period")
-
     def read(
         self, periods: Collection[int] | None = None, *, number: int | None = None
     ) -> DataFrame:
         """The rows of the latest or the given version, opening only the files of `periods`."""
         version = self.existing_version(number)
-        wanted = [name for name in version.folders if periods is None or _period(name) in periods]
-        return self.read_folders(version, wanted)
-
-    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of a version's folders."""
+        paths = {_period(folder): f"{self.path}/{folder}" for folder in version.folders}
+        wanted = sorted(paths if periods is None else paths.keys() & periods)
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return reader.parquet(*(paths[period] for period in wanted))
 
     def read_like(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
         """The stored rows of `periods`; before the first write, none, with the columns given."""
@@ -104,25 +83,15 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make `rows` the whole table."""
-        before = self.version()
-        self._commit(before, rows, before.folders if before else [], progress)
-
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add `rows`."""
-        before = self.version()
-        periods = before.by_period().values() if before else []
-        folded = [name for _, *added in periods if len(added) >= MAX_ADDITIONS for name in added]
-        if folded:
-            rows = self.read_folders(before, folded).unionByName(rows)
-        self._commit(before, self.gathered(rows), folded, progress)
+        self._commit(self.version(), rows, [], progress)
 
     def replace(
         self, periods: Collection[int], rows: DataFrame, progress: int | None = None
     ) -> None:
         """Swap the rows of `periods` for `rows`, which may be derived from the table itself."""
-        before = self.version()
-        dropped = [name for name in before.folders if _period(name) in periods] if before else []
-        self._commit(before, rows, dropped, progress)
+        before, replaced = self.version(), set(periods)
+        kept = [name for name in before.folders if _period(name) not in replaced] if before else []
+        self._commit(before, rows, kept, progress)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
         """Store `rows` in place of those with the same null-free keys, touching only their periods.
@@ -131,36 +100,38 @@ class VersionedTable:
         """
         periods = self.periods_of(rows)
         kept = self.read_like(rows, periods).join(rows, list(keys), "left_anti")
-        self.replace(periods, self.gathered(kept.unionByName(rows)), progress)
+        self.replace(periods, kept.unionByName(rows), progress)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that neither the first nor the latest version needs.
-
-        They are for a retention job to remove, at a time when nothing reads or writes the table.
-        """
-        needed = {*self.existing_version(0).folders, *self.existing_version().folders}
-        writes = files.matching_names(self.spark, f"{self.path}/data/*")
-        present = (folder for write in writes for folder in self._folders_of(f"data/{write}"))
-        return [f"{self.path}/{folder}" for folder in present if folder not in needed]
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
-    def _folders_of(self, write: str) -> list[str]:
-        names = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
-        return [f"{write}/{name}" for name in names]
+    def _latest_number(self) -> int:
+        """From the pointer, which a crash can leave behind the last commit or half-written."""
+        try:
+            number = files.read_json(self.spark, f"{self.path}/versions/latest.json") or 0
+        except json.JSONDecodeError:
+            number = 0
+        while files.exists(self.spark, self._version_path(number + 1)):
+            number += 1
+        return number
 
     def _commit(
-        self, before: Version | None, rows: DataFrame, dropped: list[str], progress: int | None
+        self, before: Version | None, rows: DataFrame, kept: list[str], progress: int | None
     ) -> None:
         write = f"data/{uuid.uuid4().hex}"
-        by_period = rows.withColumn("period", self.period)
+        # Regrouping gives a small period one file, and Spark splits a large one over many tasks.
+        by_period = rows.withColumn("period", self.period).hint("rebalance", "period")
         write_parquet(by_period, f"{self.path}/{write}", partition_by=["period"])
+        written = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
 
         before = before or Version(-1, rows.schema.jsonValue(), folders=[], progress=None)
         version = Version(
             before.number + 1,
             before.schema,
-            [name for name in before.folders if name not in dropped] + self._folders_of(write),
+            kept + [f"{write}/{name}" for name in written],
             before.progress if progress is None else progress,
         )
         draft = f"{self.path}/{write}/_version.json"
         files.write_json(self.spark, draft, asdict(version))
-        files.rename(self.spark, draft, f"{self.path}/versions/{version.number:012d}.json")
+        files.rename(self.spark, draft, self._version_path(version.number))
+        files.write_json(self.spark, f"{self.path}/versions/latest.json", version.number)

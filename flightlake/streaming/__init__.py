@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while flights and updates arrive.
 
-Reports come weeks late and some are dated years ahead, so a watermark would lose rows. Instead,
-Spark's state store only holds aggregates, whose number does not follow the traffic. Whatever must
-be remembered per flight is in tables of which a batch reads only the months it touches.
+Reports come weeks late and some are dated years ahead, so a watermark would lose rows, and a state
+store without one would grow for ever. What a job must remember is therefore in tables filed by
+day, of which a batch reads and writes only the days that it touches.
 """

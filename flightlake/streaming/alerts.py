@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlake.functions.dates import minute_timestamp
+from flightlake.functions.periods import minute_day
 from flightlake.functions.status import is_delayed
 from flightlake.operators.cleaning import timed_flights
 from flightlake.operators.time_blocks import in_time_blocks
 from flightlake.schedule.rotations import MAX_GROUND_MINUTES
+from flightlake.sources.scratch import cached
 from flightlake.sources.versioned import VersionedTable
-from flightlake.streaming.job import StreamJob, cached, holds_batch
+from flightlake.streaming.job import StreamJob, holds_batch
+from flightlake.streaming.memory import SeenRows
 
 MIN_TURNAROUND_MINUTES = 30
 
-# Movements and alerts are filed in spans of this many minutes, which is 32 days.
-_PERIOD_MINUTES = 32 * 1440
-
+_MOVEMENT = "tail_number string, airport_code string, minute bigint, off bigint, ready bigint"
 _STAND = ["tail_number", "airport_code"]
 
 
@@ -58,36 +59,32 @@ def _shortfalls(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
 class LateAircraftStream(StreamJob):
     """Matches late arrivals with their aircraft's next departures and appends each alert once.
 
-    Either side may come first and any time apart, so all movements are kept in a table.
+    Either side may come first and any time apart, so each movement is kept, once, filed by day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        period = F.expr(f"floor(minute / {_PERIOD_MINUTES})")
-        self.alerts = VersionedTable(spark, f"{path}/alerts", period)
-        self.movements = VersionedTable(spark, f"{path}/movements", period)
+        self.alerts = VersionedTable(spark, f"{path}/alerts", minute_day("minute"))
+        self.movements = SeenRows(spark, f"{path}/movements", _MOVEMENT)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return movements(source).writeStream.foreachBatch(self.process)
 
     def process(self, arrived: DataFrame, batch: int) -> None:
-        """Append a batch's alerts, then its movements.
-
-        In this order, a restart between the two has only the movements left to append.
-        """
-        if holds_batch(self.movements, batch):
+        """Remember a batch's new movements, then add its alerts in the commit that ends it."""
+        if holds_batch(self.alerts, batch):
             return
-        with cached(arrived.distinct()) as new:
-            if not holds_batch(self.alerts, batch):
-                self.alerts.append(self._new_alerts(new), batch)
-            self.movements.append(new, batch)
-
-    def _new_alerts(self, new: DataFrame) -> DataFrame:
         reach = f"array(minute - {MAX_GROUND_MINUTES}, minute + {MAX_GROUND_MINUTES})"
-        periods = self.movements.periods_of(new.selectExpr(f"explode({reach}) AS minute"))
-        earlier = self.movements.read_like(new, periods)
-        found = _shortfalls(new, new.union(earlier)).union(_shortfalls(earlier, new)).distinct()
-        return found.join(self.alerts.read_like(found, periods), found.columns, "left_anti")
+        with cached(arrived.distinct()) as new:
+            days = self.alerts.periods_of(new.selectExpr(f"explode({reach}) AS minute"))
+            nearby = self.movements.before(batch, days)
+            # Asked this way round, Spark can broadcast a small batch and not shuffle the past.
+            with cached(nearby.join(new.select(_STAND).distinct(), _STAND, "left_semi")) as earlier:
+                found = _shortfalls(new, new.union(earlier)).union(_shortfalls(earlier, new))
+                unseen = new.subtract(earlier)
+                self.movements.add(unseen.withColumn("day", minute_day("minute")), batch)
+                with cached(found.distinct()) as alerts:
+                    self.alerts.upsert(alerts, alerts.columns, batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(

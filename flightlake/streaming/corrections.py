@@ -1,13 +1,17 @@
 """Streams whose rows come late, out of order or more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlake.changes.daily_table import DAY, DailySummaryTable
 from flightlake.changes.flight_table import FlightTable
-from flightlake.functions.periods import flight_period
-from flightlake.sources.versioned import VersionedTable
-from flightlake.streaming.job import StreamJob, cached, holds_batch
+from flightlake.functions.periods import flight_day
+from flightlake.sources.scratch import cached
+from flightlake.streaming.job import StreamJob, holds_batch
+from flightlake.streaming.memory import SeenRows
+
+_DIGEST_BUCKETS = 16
 
 
 class UpdateStream(StreamJob):
@@ -23,7 +27,7 @@ class UpdateStream(StreamJob):
     def process(self, updates: DataFrame, batch: int) -> None:
         """Merge one batch, unless it was merged just before a restart."""
         if not holds_batch(self.table.versions, batch):
-            self.table.merge(updates, f"{self.path}/set_aside/batch={batch}", batch)
+            self.table.merge(updates, f"{self.path}/set_aside", batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -32,36 +36,36 @@ class UpdateStream(StreamJob):
 class DailySummaryStream(StreamJob):
     """Keeps the daily summary current, counting equal rows once however far apart they arrive.
 
-    A row is remembered by its SHA-256 digest, filed under its month.
+    A row is remembered by its SHA-256 digest, filed by day and sorted into buckets. A batch opens
+    only its days, and there skips the Parquet pages of buckets that it has no row for.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.summary = DailySummaryTable(spark, f"{path}/summary")
-        self.seen = VersionedTable(spark, f"{path}/seen", flight_period())
+        self.seen = SeenRows(spark, f"{path}/seen", "bucket bigint, digest binary")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.process)
 
     def process(self, flights: DataFrame, batch: int) -> None:
-        """Count a batch's new rows, then remember them.
-
-        In this order, a restart between the two finds the same new rows and only remembers them.
-        """
-        if holds_batch(self.seen, batch):
+        """Remember a batch's new rows, then count them in the one commit that ends the batch."""
+        if holds_batch(self.summary.versions, batch):
             return
         digested = flights.selectExpr(
             "unhex(sha2(to_json(struct(*)), 256)) AS digest", *DAY, "cancelled", "departure_delay"
         )
-        with cached(digested.distinct()) as arrived:
-            periods = self.seen.periods_of(arrived)
+        # Buckets read YYYYMMDDbb.
+        bucket = flight_day().cast("bigint") * 100 + F.pmod(F.hash("digest"), _DIGEST_BUCKETS)
+        with cached(digested.distinct().withColumn("bucket", bucket)) as arrived:
+            buckets = [number for (number,) in arrived.select("bucket").distinct().collect()]
+            earlier = self.seen.before(batch, {number // 100 for number in buckets})
+            earlier = earlier.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
             # Asked this way round, Spark can broadcast a small batch and not shuffle the past.
-            repeats = self.seen.read_like(arrived, periods).join(arrived, "digest", "left_semi")
-            with cached(repeats.select("digest")) as known:
+            with cached(earlier.join(arrived, "digest", "left_semi").select("digest")) as known:
                 new = arrived.join(known, "digest", "left_anti")
-                if not holds_batch(self.summary.versions, batch):
-                    self.summary.add(new, periods, batch)
-                self.seen.append(new.select("digest", "year", "month"), batch)
+                self.seen.add(new.selectExpr("bucket", "digest", "bucket DIV 100 AS day"), batch)
+                self.summary.add(new, {number // 10_000 for number in buckets}, batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from flightlake.schema import FLIGHT_TYPES, ddl
-from flightlake.sources.csv_files import DIALECT, STRICT
+
+_FILE_TYPES = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
 
 def _watch(
@@ -19,17 +25,9 @@ def _watch(
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_csv(
-    spark: SparkSession,
-    folder: str,
-    types: Mapping[str, str] = FLIGHT_TYPES,
-    *,
-    files_per_batch: int | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """The rows of the CSV files in `folder`. A file that does not fit `types` stops the stream."""
-    reader = _watch(spark, types, files_per_batch)
-    return reader.options(**DIALECT, **STRICT, multiLine=multiline).csv(folder)
+def watch_files(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """The `path` of each file in `folder`, for jobs that must look at a file to know its layout."""
+    return _watch(spark, _FILE_TYPES, files_per_batch).load(folder, "binaryFile").select("path")
 
 
 def watch_parquet(

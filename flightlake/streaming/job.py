@@ -1,8 +1,6 @@
 """What all streaming jobs share: a table, its checkpoint, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,13 +45,3 @@ def holds_batch(table: VersionedTable, batch: int) -> bool:
         # Without the checkpoint batches count from 0 again, and would be mistaken for repeats.
         raise RuntimeError(f"the table at {table.path} is ahead of its stream's checkpoint")
     return table.has_reached(batch)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times; Spark recomputes any that are lost."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,5 +1,7 @@
 """Bronze, Silver and the Gold airline table as streams, by the same rules as the batch jobs."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,28 +9,52 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightlake.operators.cleaning import DEFAULT_MONTH, in_month
 from flightlake.operators.enrichment import silver_flights
 from flightlake.operators.kpis import airline_performance
-from flightlake.sources.parquet import read_parquet
+from flightlake.schema import FLIGHT_TYPES
+from flightlake.sources import files
+from flightlake.sources.csv_files import read_mixed_csv
+from flightlake.sources.parquet import read_parquet, write_parquet
 from flightlake.sources.versioned import VersionedTable
 from flightlake.streaming.job import StreamJob
 
 
-def _append_to(path: str, rows: DataFrame) -> DataStreamWriter:
-    # The file sink logs the files of each finished batch, and readers see only those.
-    return rows.writeStream.format("parquet").option("path", path)
-
-
 class BronzeStream(StreamJob):
-    """Appends the arriving flights of one month, or of all for `None`, to a Parquet table."""
-
-    def __init__(self, spark: SparkSession, path: str, month: int | None = DEFAULT_MONTH):
+    """Appends the flights of one month, or of all for `None`, from the CSV files of `watch_files`.
+
+    The flight columns have declared types. Each file may hold them in any order and case; those
+    that it lacks are null, and unknown ones pass through as text. A batch is written aside and
+    then appears in the Parquet table at once, as a folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        month: int | None = DEFAULT_MONTH,
+        *,
+        multiline: bool = False,
+    ):
         super().__init__(spark, path)
         self.month = month
+        self.multiline = multiline
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return _append_to(self.path, in_month(source, self.month))
+        return source.writeStream.foreachBatch(self.process)
+
+    def process(self, arrived: DataFrame, batch: int) -> None:
+        """Land one batch of files, unless it was landed just before a restart."""
+        own, following = (f"{self.path}/batch-{number:012d}" for number in (batch, batch + 1))
+        if files.exists(self.spark, following):
+            raise RuntimeError(f"the table at {self.path} is ahead of its stream's checkpoint")
+        if files.exists(self.spark, own):
+            return
+        paths = [row.path for row in arrived.collect()]
+        flights = read_mixed_csv(self.spark, paths, FLIGHT_TYPES, multiline=self.multiline)
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        write_parquet(in_month(flights, self.month), draft)
+        files.rename(self.spark, draft, own)
 
     def read(self) -> DataFrame:
-        return read_parquet(self.spark, self.path)
+        return self.spark.read.parquet(self.path, recursiveFileLookup=True, mergeSchema=True)
 
 
 class SilverStream(StreamJob):
@@ -39,7 +65,9 @@ class SilverStream(StreamJob):
         self.lists = (airlines, airports)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return _append_to(self.path, silver_flights(source, *self.lists))
+        # The file sink logs the files of each finished batch, and readers see only those.
+        silver = silver_flights(source, *self.lists)
+        return silver.writeStream.format("parquet").option("path", self.path)
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path)

@@ -1,81 +1,121 @@
 """Watching each airport's departures and cancellations by their planned time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlake.functions.dates import minute_timestamp
-from flightlake.functions.measures import total_cancelled, total_flights
-from flightlake.functions.periods import timestamp_period
+from flightlake.functions.measures import (
+    mean_of_parts,
+    mean_parts,
+    sums,
+    total_cancelled,
+    total_flights,
+)
+from flightlake.functions.periods import minute_day
 from flightlake.functions.status import is_cancelled
 from flightlake.operators.cleaning import timed_flights
+from flightlake.sources.scratch import cached
 from flightlake.sources.versioned import VersionedTable
-from flightlake.streaming.job import StreamJob, cached
+from flightlake.streaming.job import StreamJob, holds_batch
 
 WINDOW_HOURS = 3
 WAVE_GAP_MINUTES = 180
 
 
-class DelayWindowStream(StreamJob):
-    """Departures, cancellations and mean delay per airport, in windows that start every hour.
+class _SlotStream(StreamJob):
+    """Keeps one row of totals per airport and `slot` of time, which is named by its first minute.
 
-    Only the windows that a batch changes are emitted, and only their months are rewritten.
+    A batch is reduced to such rows before any shuffle, and they are added into the days they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = VersionedTable(spark, path, timestamp_period("window_start"))
+        self.slots = VersionedTable(spark, path, minute_day("slot"))
+
+    @abstractmethod
+    def _totals(self, flights: DataFrame) -> DataFrame:
+        """The flights' totals per `origin_airport` and `slot`."""
+
+    @abstractmethod
+    def _combined(self) -> list[Column]:
+        """The aggregates that make one row of several with the same airport and slot."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        windows = (
-            timed_flights(source, "origin_airport")
-            .withColumn("planned", minute_timestamp("minute"))
-            .groupBy("origin_airport", F.window("planned", f"{WINDOW_HOURS} hours", "1 hour"))
-            .agg(
-                total_flights(),
-                total_cancelled(),
-                F.expr("avg(departure_delay) AS avg_departure_delay"),
-            )
-            .withColumn("window", F.col("window.start"))
-            .withColumnRenamed("window", "window_start")
-        )
-        return windows.writeStream.outputMode("update").foreachBatch(self.process)
+        return source.writeStream.foreachBatch(self.process)
+
+    def process(self, flights: DataFrame, batch: int) -> None:
+        """Add one batch, unless it was added just before a restart."""
+        if holds_batch(self.slots, batch):
+            return
+        with cached(self._totals(flights)) as added:
+            days = self.slots.periods_of(added)
+            both = self.slots.read_like(added, days).unionByName(added)
+            totals = both.groupBy("origin_airport", "slot").agg(*self._combined())
+            self.slots.replace(days, totals, batch)
+
+
+def _slot(minutes: int) -> Column:
+    return F.expr(f"minute - pmod(minute, {minutes}) AS slot")
+
+
+class DelayWindowStream(_SlotStream):
+    """Departures, cancellations and mean delay per airport, in windows that start every hour.
 
-    def process(self, changed: DataFrame, batch: int) -> None:
-        """Store the new totals of the changed windows; doing so twice changes nothing."""
-        with cached(changed):
-            self.table.upsert(changed, ["origin_airport", "window_start"], batch)
+    Only hours are stored. A window is the sum of its three.
+    """
+
+    def _totals(self, flights: DataFrame) -> DataFrame:
+        hours = timed_flights(flights, "origin_airport").groupBy("origin_airport", _slot(60))
+        return hours.agg(total_flights(), total_cancelled(), *mean_parts("departure_delay"))
+
+    def _combined(self) -> list[Column]:
+        delays = ("departure_delay_sum", "departure_delay_count")
+        return sums("total_flights", "total_cancelled", *delays)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        starts = F.expr(f"explode(sequence(slot - {60 * (WINDOW_HOURS - 1)}, slot, 60))")
+        return (
+            self.slots.read()
+            .withColumn("start", starts)
+            .groupBy("origin_airport", minute_timestamp("start").alias("window_start"))
+            .agg(*sums("total_flights", "total_cancelled"), mean_of_parts("departure_delay"))
+        )
 
 
-class CancellationWaveStream(StreamJob):
+class CancellationWaveStream(_SlotStream):
     """Runs of cancellations at an airport with no gap above `WAVE_GAP_MINUTES`.
 
-    A late report can join two waves into one, so all waves are republished after each batch.
-    There are at most eight per airport and day.
+    A slot is as long as that gap, so its cancellations all belong to one wave, and only their
+    number, first and last are stored. Reading stitches the slots, of which even a hub has at most
+    eight a day. A late report that joins two waves thus changes a single row.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.table = VersionedTable(spark, path, period=F.lit(0))
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        # Times are whole minutes, so the extra second keeps a gap of exactly the limit inside.
-        wave = F.session_window("planned", f"{WAVE_GAP_MINUTES} minutes 1 second")
-        waves = (
-            timed_flights(source.where(is_cancelled()), "origin_airport")
-            .withColumn("planned", minute_timestamp("minute"))
-            .groupBy("origin_airport", wave)
-            .agg(
-                F.expr("min(planned) AS wave_start"),
-                F.expr("max(planned) AS wave_end"),
-                F.expr("count(*) AS cancelled_flights"),
-            )
-            .drop("session_window")
+    def _totals(self, flights: DataFrame) -> DataFrame:
+        cancellations = timed_flights(flights.where(is_cancelled()), "origin_airport").selectExpr(
+            "origin_airport", "minute", "minute AS first", "minute AS last", "1L AS cancelled_flights"
         )
-        return waves.writeStream.outputMode("complete").foreachBatch(self.table.overwrite)
+        slots = cancellations.groupBy("origin_airport", _slot(WAVE_GAP_MINUTES))
+        return slots.agg(*self._combined())
+
+    def _combined(self) -> list[Column]:
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        return [*ends, *sums("cancelled_flights")]
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        in_order = "OVER (PARTITION BY origin_airport ORDER BY slot)"
+        return (
+            self.slots.read()
+            .selectExpr("*", f"first - lag(last) {in_order} > {WAVE_GAP_MINUTES} AS is_new")
+            .selectExpr("*", f"count_if(is_new) {in_order} AS wave")
+            .groupBy("origin_airport", "wave")
+            .agg(*self._combined())
+            .select(
+                "origin_airport",
+                minute_timestamp("first").alias("wave_start"),
+                minute_timestamp("last").alias("wave_end"),
+                "cancelled_flights",
+            )
+        )

@@ -61,29 +61,36 @@ def delays(flights):
     return values(flights, "flight_number", "departure_delay")
 
 
-@pytest.mark.parametrize(("rewrite_share", "folders"), [(0, 1), (1000, 4)])
-def test_older_updates_that_arrive_later_change_nothing(
-    spark, tmp_path, stored, updates, rewrite_share, folders
-):
-    stored.rewrite_share = rewrite_share
-    other_month = stored.versions.read([202401]).inputFiles()
+def test_older_updates_that_arrive_later_change_nothing(spark, tmp_path, stored, updates):
+    other_day = stored.versions.read([20240102]).inputFiles()
     for batch in (updates.where("update_id <= 2"), updates.where("update_id > 2"), updates):
         stored.merge(batch, f"{tmp_path}/aside")
         assert delays(stored.read()) == MERGED
-    assert stored.versions.read([202401]).inputFiles() == other_month
-    assert len(stored.versions.version().by_period()[202301]) == folders
+    assert stored.versions.read([20240102]).inputFiles() == other_day != []
     assert values(read_parquet(spark, f"{tmp_path}/aside"), "update_id") == [(5,)]
 
 
+def test_one_update_rewrites_only_its_day_in_one_commit(tmp_path, stored, updates):
+    before = stored.versions.version()
+    stored.merge(updates.where("update_id = 1"), f"{tmp_path}/aside")
+    after = stored.versions.version()
+    assert after.number == before.number + 1
+    changed = set(after.folders) ^ set(before.folders)
+    assert [Path(folder).name for folder in changed] == ["period=20230102"] * 2
+
+
+def test_updates_set_aside_from_different_feeds_all_stay(spark, tmp_path, stored):
+    first, second = (update(number, "2023-02-01", airline=None) for number in (7, 8))
+    for messages in ([first], [second, second], [first, second], []):
+        stored.merge(table(spark, messages, "flight_updates"), f"{tmp_path}/aside")
+    assert values(read_parquet(spark, f"{tmp_path}/aside"), "update_id") == [(7,), (8,)]
+
+
 def test_a_failed_merge_leaves_the_earlier_table(tmp_path, stored, flights, updates):
     with failing_commit(), pytest.raises(OSError):
         stored.merge(updates, f"{tmp_path}/aside")
     assert values(stored.read()) == values(flights)
-
-
-def test_a_merge_that_fails_while_rewriting_shows_all_updates(tmp_path, stored, updates):
-    with failing_commit(after=1), pytest.raises(OSError):
-        stored.merge(updates, f"{tmp_path}/aside")
+    stored.merge(updates, f"{tmp_path}/aside")
     assert delays(stored.read()) == MERGED
 
 
@@ -125,6 +132,15 @@ def test_reloading_a_month_leaves_the_other_files_untouched(monthly, updates):
     assert other_files() == before
 
 
+def test_a_month_is_one_file_however_many_tasks_read_it(spark, tmp_path):
+    mixed = table(spark, [flight(month=month) for month in (1, 2, 3)] * 40).repartition(12)
+    lists = table(spark, [], "airlines"), table(spark, [], "airports")
+    silver = MonthlySilver(f"{tmp_path}/silver", mixed, *lists)
+    silver.build()
+    silver.reload_month(table(spark, [], "flight_updates"), 2023, 2)
+    assert len(silver.read().inputFiles()) == 3
+
+
 def test_a_month_whose_flights_are_all_withdrawn_disappears(spark, monthly):
     withdrawal = update(1, "2024-02-01", "delete", flight_number=3, year=2024)
     monthly.reload_month(table(spark, [withdrawal], "flight_updates"), 2024, 1)
@@ -134,7 +150,7 @@ def test_a_month_whose_flights_are_all_withdrawn_disappears(spark, monthly):
 def test_a_restarted_summary_neither_skips_nor_doubles_a_batch(spark, tmp_path, flights, updates):
     summary = DailySummaryTable(spark, f"{tmp_path}/summary")
     summary.rebuild(flights)
-    other_year = summary.versions.read([2024]).inputFiles()
+    other_year = summary.versions.read([202401]).inputFiles()
     refresh_through(summary, flights, updates, 1)
     with failing_commit(), pytest.raises(OSError):
         refresh_through(summary, flights, updates, 2)
@@ -145,7 +161,7 @@ def test_a_restarted_summary_neither_skips_nor_doubles_a_batch(spark, tmp_path,
         refresh_through(restarted, flights, updates, 1)
     assert values(restarted.read()) == [(date(2023, 1, 2), 1, 0, 30), (date(2024, 1, 2), 2, 0, 0)]
     assert restarted.versions.version().number == 2
-    assert restarted.versions.read([2024]).inputFiles() == other_year
+    assert restarted.versions.read([202401]).inputFiles() == other_year != []
 
 
 @pytest.mark.parametrize("batches", [1, 5])

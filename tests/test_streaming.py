@@ -2,6 +2,8 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ from flightlake.sources.csv_files import write_csv
 from flightlake.sources.parquet import read_airlines, read_airports, read_parquet
 from flightlake.streaming.alerts import LateAircraftStream
 from flightlake.streaming.corrections import DailySummaryStream, UpdateStream
-from flightlake.streaming.feeds import watch_csv, watch_parquet
+from flightlake.streaming.feeds import watch_files, watch_parquet
 from flightlake.streaming.layers import AirlinePerformanceStream, BronzeStream, SilverStream
 from flightlake.streaming.monitors import CancellationWaveStream, DelayWindowStream
 from tests.support import TABLE_TYPES, arrow_table, failing_commit, flight, table, update, values
@@ -51,6 +53,19 @@ def crash_and_restart(job, source, commits_first=0):
     job.catch_up(source)
 
 
+def crash_after_commit_and_restart(job, source):
+    process = job.process
+
+    def process_and_fail(rows, batch):
+        process(rows, batch)
+        raise OSError("lost before the checkpoint was written")
+
+    with mock.patch.object(job, "process", process_and_fail):
+        with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
+            job.catch_up(source)
+    job.catch_up(source)
+
+
 def test_csv_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, lists):
     flights = table(spark, [flight(cancellation_reason=' a, "b" ')] * 2 + [flight(month=2)])
     bronze = BronzeStream(spark, f"{tmp_path}/bronze")
@@ -58,15 +73,28 @@ def test_csv_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, lists):
     for delivery in ("first", "second", None):
         if delivery:
             write_csv(flights, f"{tmp_path}/inbox/{delivery}")
-        bronze.catch_up(watch_csv(spark, f"{tmp_path}/inbox"))
+        bronze.catch_up(watch_files(spark, f"{tmp_path}/inbox"))
         silver.catch_up(watch_parquet(spark, bronze.path))
     expected = in_month(flights.union(flights))
     assert values(bronze.read()) == values(expected)
     assert values(silver.read()) == values(silver_flights(expected, *lists))
 
 
-def test_a_file_written_long_ago_is_still_taken(spark, tmp_path, inbox):
+def test_bronze_takes_files_of_any_layout(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "plain.csv").write_text("YEAR,MONTH,DAY\n2023,1,2\n2023,2,2\n")
+    (tmp_path / "inbox" / "odd [1] 5%.csv").write_text("Remarks,day,Month,YEAR\nlate,3,1,2024\n")
     job = BronzeStream(spark, f"{tmp_path}/bronze")
+    crash_and_restart(job, watch_files(spark, f"{tmp_path}/inbox"))
+    assert job.read().columns == [*TABLE_TYPES["flights"], "remarks"]
+    assert values(job.read(), "year", "day", "distance", "remarks") == [
+        (2023, 2, None, None),
+        (2024, 3, None, "late"),
+    ]
+
+
+def test_a_file_written_long_ago_is_still_taken(spark, tmp_path, inbox, lists):
+    job = SilverStream(spark, f"{tmp_path}/silver", *lists)
     job.catch_up(inbox.deliver(flight()))
     inbox.deliver(flight())
     os.utime(inbox.folder / "1.parquet", (10**9, 10**9))
@@ -89,13 +117,13 @@ def test_the_airline_table_is_current_after_every_batch(spark, tmp_path, inbox,
     assert values(job.read()) == expected(rows[:2] + rows)
 
 
-@pytest.mark.parametrize("commits_first", [0, 1])
-def test_the_daily_summary_counts_repeats_once(spark, tmp_path, inbox, commits_first):
+@pytest.mark.parametrize("interrupted", [crash_and_restart, crash_after_commit_and_restart])
+def test_the_daily_summary_counts_repeats_once(spark, tmp_path, inbox, interrupted):
     job = DailySummaryStream(spark, f"{tmp_path}/daily")
     job.catch_up(inbox.deliver(flight(), flight(), flight(year=2032), {}))
     swapped = [flight(taxi_in=1), flight(air_time=1)]
     late = inbox.deliver(flight(), *swapped, flight(departure_delay=10), {}, flight(day=32))
-    crash_and_restart(job, late, commits_first)
+    interrupted(job, late)
     assert values(job.read()) == [
         (None, 2, 0, 0.0),
         (date(2023, 1, 2), 4, 0, 2.5),
@@ -150,16 +178,57 @@ def test_a_late_cancellation_joins_two_waves(spark, tmp_path, inbox):
     ]
 
 
-@pytest.mark.parametrize("commits_first", [0, 1])
-def test_each_alert_is_raised_once_in_any_order(spark, tmp_path, inbox, commits_first):
+@pytest.mark.parametrize("interrupted", [crash_and_restart, crash_after_commit_and_restart])
+def test_each_alert_is_raised_once_in_any_order(spark, tmp_path, inbox, interrupted):
     inbound = flight("A-B", arrival_delay=40)
     early, late, in_time = (flight("B-C", scheduled_departure=at) for at in (900, 1009, 1010))
     same_alerts = flight("A-B", scheduled_time=50, arrival_delay=50)
     job = LateAircraftStream(spark, f"{tmp_path}/alerts")
     job.catch_up(inbox.deliver(early, in_time))
-    crash_and_restart(job, inbox.deliver(inbound), commits_first)
+    interrupted(job, inbox.deliver(inbound))
     job.catch_up(inbox.deliver(late, early, same_alerts))
     assert values(job.read()) == [
         ("T1", "B", datetime(2023, 1, 2, 8), datetime(2023, 1, 2, 9), 70),
         ("T1", "B", datetime(2023, 1, 2, 8), datetime(2023, 1, 2, 10, 9), 1),
     ]
+
+
+def test_a_movement_is_remembered_only_once(spark, tmp_path, inbox):
+    job = LateAircraftStream(spark, f"{tmp_path}/alerts")
+    inbox.deliver(flight(), flight())
+    job.catch_up(inbox.deliver(flight(), flight(day=3)))
+    assert read_parquet(spark, job.movements.path).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows"),
+    [
+        (DailySummaryStream, 3),
+        (LateAircraftStream, 3),
+        (DelayWindowStream, 18),
+        (CancellationWaveStream, 3),
+    ],
+)
+def test_a_batch_opens_and_writes_no_day_but_its_own(spark, tmp_path, inbox, kind, rows):
+    def inbound(day):
+        return flight("A-B", day=day, arrival_delay=40)
+
+    def outbound(day):
+        return flight("B-A", day=day, scheduled_departure=900, cancelled=1)
+
+    def day_files():
+        return {path for path in Path(job.path).rglob("*.parquet") if "summary" not in path.parts}
+
+    job = kind(spark, f"{tmp_path}/table")
+    job.catch_up(inbox.deliver(inbound(9), outbound(9), inbound(11), outbound(11)))
+    neighbours = {path: path.read_bytes() for path in day_files()}
+    for path in neighbours:
+        # Made-up bytes, which would fail any batch that opened the file.
+        path.write_bytes(b"not a Parquet file")
+    inbox.deliver(inbound(10))
+    job.catch_up(inbox.deliver(outbound(10)))
+    for path, content in neighbours.items():
+        path.write_bytes(content)
+    written = {path.parent.name.partition("=")[2] for path in day_files() - neighbours.keys()}
+    assert written == {str((date(2023, 1, 10) - date(1970, 1, 1)).days)}
+    assert job.read().count() == rows
