@@ -11,7 +11,6 @@ from flightlake.changes.flight_table import FlightTable
 from flightlake.changes.incremental import catch_up
 from flightlake.cli.options import add_command
 from flightlake.quality.gate import run_quality_gate
-from flightlake.schema import FLIGHT_COLUMNS
 from flightlake.sources.deliveries import Deliveries, load_or_quarantine, read_lines
 from flightlake.sources.parquet import (
     read_airlines,
@@ -24,7 +23,7 @@ from flightlake.sources.parquet import (
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Split CSV deliveries of any layout into accepted records and a quarantine."""
     deliveries = Deliveries(read_lines(spark, args.inbox))
-    load_or_quarantine(deliveries, f"{args.out}/accepted", f"{args.out}/quarantine", FLIGHT_COLUMNS)
+    load_or_quarantine(deliveries, f"{args.out}/accepted", f"{args.out}/quarantine")
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:

@@ -15,7 +15,7 @@ from flightlake.concurrency import run_together
 from flightlake.functions.csv_text import WIDENING_TYPES, narrowest_type, split_fields, whole_number
 from flightlake.functions.dates import flight_date
 from flightlake.functions.text import upper_case
-from flightlake.schema import FLIGHT_TYPES
+from flightlake.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
 from flightlake.sources.parquet import write_counted
 from flightlake.sources.scratch import store
 
@@ -188,7 +188,7 @@ def load_or_quarantine(
     deliveries: Deliveries,
     accepted_path: str,
     quarantine_path: str,
-    columns: Sequence[str] = CORE_COLUMNS,
+    columns: Sequence[str] = FLIGHT_COLUMNS,
 ) -> LineCounts:
     """Write sound records as a typed table and faulty lines, with a reason, to a quarantine.
 

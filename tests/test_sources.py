@@ -81,9 +81,10 @@ def test_every_delivered_line_is_accounted_for(spark, tmp_path):
     texts = [header, "2,1,2023,15.9", "", header, "2,1", "2,1,2023,NA", "30,2,2023,1"]
     lines = [{"file_name": "f", "line_no": n, "line_text": text} for n, text in enumerate(texts)]
     deliveries = Deliveries(table(spark, lines, "flight_lines"))
-    counts = load_or_quarantine(deliveries, f"{tmp_path}/good", f"{tmp_path}/bad", FLIGHT_COLUMNS)
+    counts = load_or_quarantine(deliveries, f"{tmp_path}/good", f"{tmp_path}/bad")
     assert counts == LineCounts(accepted=1, rejected=3, skipped=2, headers=1)
     good, bad = (read_parquet(spark, f"{tmp_path}/{name}") for name in ("good", "bad"))
+    assert good.columns == ["file_name", "line_no", *FLIGHT_COLUMNS]
     assert values(good, "year", "day", "distance", "tail_number") == [(2023, 2, 15, None)]
     assert values(bad, "line_no", "reason") == [
         (4, "field_count"),
@@ -114,14 +115,13 @@ def test_a_period_can_be_emptied(versioned):
     assert values(versioned.read(), "id") == [(8,), (9,)]
 
 
-def test_many_appends_are_folded_and_their_folders_reported(spark, versioned, monkeypatch):
-    monkeypatch.setattr("flightlake.sources.versioned.MAX_ADDITIONS", 2)
-    for number in (12, 13, 14):
-        assert versioned.unused_folders() == []
-        versioned.append(spark.range(number, number + 1).selectExpr("id", "'new' AS text"))
-    assert values(versioned.read([1]), "id") == [(10,), (11,), (12,), (13,), (14,)]
-    assert len(versioned.version().by_period()[1]) == 2
-    assert values(spark.read.parquet(*versioned.unused_folders()), "id") == [(12,), (13,)]
+@pytest.mark.parametrize("pointer", ["0", ""], ids=["behind", "half-written"])
+def test_the_latest_version_is_found_when_a_crash_spoiled_the_pointer(versioned, pointer):
+    for progress in (1, 2):
+        versioned.replace([1], versioned.read([1]), progress)
+    Path(versioned.path, "versions", ".latest.json.crc").unlink()
+    Path(versioned.path, "versions", "latest.json").write_text(pointer)
+    assert versioned.version().progress == 2
 
 
 def test_a_failed_change_leaves_rows_and_progress_as_they_were(versioned):
@@ -140,7 +140,7 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_are_measured(spark):
     assert all(name.startswith(shared) for name in stored.rows.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
