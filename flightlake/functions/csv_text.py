@@ -32,13 +32,17 @@ def split_fields(column: str) -> Column:
     )
 
 
+def whole_number_sql(column: str, kind: str = "int") -> str:
+    """`whole_number` as SQL. Spark reduces it to the bare column if that is of type `kind`."""
+    value = quoted(column)
+    return f"""CASE WHEN typeof({value}) <> 'string' THEN try_cast({value} AS {kind})
+        WHEN {value} RLIKE r'{_NUMBER}'
+        THEN try_cast(substring_index({value}, '.', 1) AS {kind}) END"""
+
+
 def whole_number(column: str, kind: str = "int") -> Column:
-    """Text as a number cut toward zero; null if it is no number or does not fit `kind`."""
-    text = quoted(column)
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_NUMBER}'
-            THEN try_cast(substring_index({text}, '.', 1) AS {kind}) END"""
-    )
+    """Text or a number, cut toward zero; null if it is no number or does not fit `kind`."""
+    return F.expr(whole_number_sql(column, kind))
 
 
 # Each of these types holds every value of the ones before it.

@@ -7,10 +7,12 @@ keeps the arithmetic exact and independent of the session's time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightlake.functions.csv_text import whole_number_sql
+
 MINUTES_PER_DAY = 1440
 
 # The casts vanish for integer columns; they matter when types were inferred from untidy CSV.
-_YEAR, _MONTH, _DAY = (f"try_cast({part} AS int)" for part in ("year", "month", "day"))
+_YEAR, _MONTH, _DAY = map(whole_number_sql, ("year", "month", "day"))
 
 _HAS_DATE = f"""
     {_YEAR} BETWEEN 1 AND 9999 AND {_MONTH} BETWEEN 1 AND 12 AND {_DAY} BETWEEN 1 AND 31 AND (

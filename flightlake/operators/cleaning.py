@@ -30,7 +30,7 @@ INTEGER_COLUMNS = ("departure_delay", "arrival_delay", "cancelled", "diverted",
 
 def in_month(flights: DataFrame, month: int | None = DEFAULT_MONTH) -> DataFrame:
     """The flights of one month, in any year; all flights for `None`."""
-    return flights if month is None else flights.where(f"try_cast(month AS int) = {month:d}")
+    return flights if month is None else flights.where(whole_number("month") == month)
 
 
 def _or_fail(value: Column, expected: Column, problem: str, source: Column) -> Column:
@@ -50,7 +50,7 @@ def cast_integers(
         if name.lower() not in columns or kind == "int":
             continue
         source = F.col(quoted(name))
-        value = whole_number(name) if kind == "string" else source.try_cast("int")
+        value = whole_number(name)
         if strict:
             value = _or_fail(value, source.isNotNull(), f"unreadable number in {name}", source)
         casts[name] = value
