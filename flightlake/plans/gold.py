@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def build_gold(lake: Lake) -> None:
-    """Replace both Gold tables from Silver; nothing is written if Silver is unreadable.
+    """Replace both Gold tables from Silver; a failed build leaves both as they were.
 
     The two aggregations share only one narrow column, so their scans add up to about one.
     """
@@ -21,12 +21,7 @@ def build_gold(lake: Lake) -> None:
     silver = lake.read(FLIGHTS_ENRICHED)
     by_airline = sort_by_metric(airline_performance(silver), "avg_arrival_delay", "airline_name")
     by_day = daily_summary(silver).orderBy("flight_date")
-    with lake.building("gold", source):
-        airlines, days = run_together(
-            lake.spark,
-            lambda: lake.overwrite(AIRLINE_PERFORMANCE, by_airline),
-            lambda: lake.overwrite(DAILY_SUMMARY, by_day),
-        )
+    airlines, days = lake.rebuild({AIRLINE_PERFORMANCE: by_airline, DAILY_SUMMARY: by_day}, source)
     log.info("Gold holds %d airlines and %d days", airlines, days)
 
 

@@ -7,15 +7,17 @@ alone, also after a crash, and without removing anything.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlake.concurrency import run_together
 from flightlake.sources import files
 from flightlake.sources.parquet import read_parquet, write_counted
 
@@ -53,11 +55,12 @@ TABLE_ERRORS = (PySparkException, Py4JJavaError, LayerError, ValueError)
 
 @dataclass(frozen=True)
 class Status:
-    """The latest build of a layer."""
+    """The latest build of a layer; `strict` if it would have failed on a faulty value."""
 
     build: str
     source: str | None
     finished: bool
+    strict: bool = False
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,28 @@ class Lake:
         """Replace a table, while `building` its layer, and return its number of rows."""
         return write_counted(rows, self.path(table), mode="overwrite")
 
+    def rebuild(
+        self, tables: Mapping[Table, DataFrame], source: str | None, *, strict: bool = False
+    ) -> list[int]:
+        """Replace all tables of one layer together and return their numbers of rows.
+
+        They are written aside and take their places only once all are whole, so a failure leaves
+        the layer as it was. The tables that they replace are kept under `<layer>/_earlier`.
+        """
+        (layer,) = {table.layer for table in tables}
+        drafts = files.make_temporary_folder(self.spark, f"{self.root}/{layer}/_drafts")
+        writes = (
+            partial(write_counted, rows, f"{drafts}/{table.name}") for table, rows in tables.items()
+        )
+        counts = run_together(self.spark, *writes)
+        earlier = f"{self.root}/{layer}/_earlier/{uuid.uuid4().hex}"
+        with self.building(layer, source, strict=strict):
+            for table in tables:
+                if files.exists(self.spark, self.path(table)):
+                    files.rename(self.spark, self.path(table), f"{earlier}/{table.name}")
+                files.rename(self.spark, f"{drafts}/{table.name}", self.path(table))
+        return counts
+
     def status(self, layer: str) -> Status | None:
         """The layer's latest build; None if these jobs never built it."""
         try:
@@ -111,12 +136,12 @@ class Lake:
         return status.build if status else None
 
     @contextmanager
-    def building(self, layer: str, source: str | None) -> Iterator[None]:
+    def building(self, layer: str, source: str | None, *, strict: bool = False) -> Iterator[None]:
         """Mark a layer as unfinished until the block has run through."""
         build = uuid.uuid4().hex
         self._record(layer, Status(build, source, finished=False))
         yield
-        self._record(layer, Status(build, source, finished=True))
+        self._record(layer, Status(build, source, finished=True, strict=strict))
 
     def _record(self, layer: str, status: Status) -> None:
         files.write_json(self.spark, self._status_path(layer), asdict(status))

@@ -23,7 +23,8 @@ def refresh(
     """Build the layers in order up to `until` and return those that were built.
 
     The first failure stops the run with a `LayerError` that names the layer. With `resume`, the
-    run begins at the first layer that is missing, unfinished or older than its input.
+    run begins at the first layer that is missing, unfinished, older than its input, or was built
+    leniently when this run is `strict`.
     """
     jobs = {
         "bronze": lambda: ingest_bronze(lake, raw, month),
@@ -32,7 +33,7 @@ def refresh(
     }
     built = []
     for layer in LAYERS[: LAYERS.index(until) + 1]:
-        if resume and _is_current(lake, layer, raw, month):
+        if resume and _is_current(lake, layer, raw, month, strict):
             log.info("Keeping the finished %s layer", layer)
             continue
         try:
@@ -46,8 +47,10 @@ def refresh(
     return built
 
 
-def _is_current(lake: Lake, layer: str, raw: RawFolder, month: int | None) -> bool:
+def _is_current(lake: Lake, layer: str, raw: RawFolder, month: int | None, strict: bool) -> bool:
     status = lake.status(layer)
     if status is None or lake.problem(layer):
         return False
+    if layer == "silver":
+        return status.strict or not strict
     return layer != "bronze" or status.source == describe_source(lake.spark, raw, month)

@@ -13,15 +13,14 @@ log = logging.getLogger(__name__)
 def build_silver(lake: Lake, *, strict: bool = False) -> int:
     """Replace the Silver table from Bronze and return its number of rows.
 
-    All inputs are opened first, so nothing is written if one is unreadable. With `strict`, an
-    impossible date or unreadable number fails the build instead of becoming null.
+    A failed build leaves the earlier table as it was. With `strict`, an impossible date or
+    unreadable number fails the build instead of becoming null.
     """
     source = lake.build_of("bronze")
     flights, airlines, airports = run_together(
         lake.spark, *(partial(lake.read, table) for table in (FLIGHTS, AIRLINES, AIRPORTS))
     )
     silver = silver_flights(flights, airlines, airports, strict=strict)
-    with lake.building("silver", source):
-        written = lake.overwrite(FLIGHTS_ENRICHED, silver)
+    (written,) = lake.rebuild({FLIGHTS_ENRICHED: silver}, source, strict=strict)
     log.info("Silver holds %d rows", written)
     return written

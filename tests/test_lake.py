@@ -17,6 +17,7 @@ from flightlake.plans.lake import (
     DAILY_SUMMARY,
     FLIGHTS,
     FLIGHTS_ENRICHED,
+    TABLE_ERRORS,
     Lake,
     LayerError,
 )
@@ -109,6 +110,52 @@ def test_nothing_is_written_when_an_input_is_unreadable(lake, build):
     assert not Path(lake.root).exists()
 
 
+@pytest.mark.parametrize(
+    ("build", "source"), [(build_silver, FLIGHTS), (build_gold, FLIGHTS_ENRICHED)]
+)
+def test_a_damaged_input_leaves_the_earlier_tables_as_they_were(lake, raw, build, source):
+    refresh(lake, raw)
+    others = [FLIGHTS_ENRICHED, AIRLINE_PERFORMANCE, DAILY_SUMMARY][source == FLIGHTS_ENRICHED :]
+    before = [(lake.read(table).inputFiles(), values(lake.read(table))) for table in others]
+    # Made-up bytes that stand for a damaged file.
+    Path(lake.path(source), "part-99999.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(TABLE_ERRORS):
+        build(lake)
+    assert [(lake.read(table).inputFiles(), values(lake.read(table))) for table in others] == before
+
+
+def test_a_strict_resume_checks_a_lenient_silver_again(lake, raw, tmp_path):
+    refresh(lake, raw)
+    assert refresh(lake, raw, resume=True, strict=True) == ["silver", "gold"]
+    assert refresh(lake, raw, resume=True, strict=True) == refresh(lake, raw, resume=True) == []
+
+    (tmp_path / "flights.csv").write_text(FLIGHTS_CSV + "2015,1,32,C0,7,P0,P1,800,0,0,100,0,0,\n")
+    refresh(lake, raw)
+    with pytest.raises(LayerError, match="(?s)silver layer.*impossible date"):
+        refresh(lake, raw, resume=True, strict=True)
+    assert lake.read(FLIGHTS_ENRICHED).count() == 5
+    assert values(lake.read(DAILY_SUMMARY)) == [(None, 1, 0, 0.0), *DAYS]
+
+
+def test_a_resume_notices_an_edit_of_the_same_size_inside_an_export_folder(lake, tmp_path):
+    raw = RawFolder(write_exports(tmp_path, "airlines", "airports"))
+    part = tmp_path / "flights.csv" / "january.csv"
+    part.parent.mkdir()
+    part.write_text(FLIGHTS_CSV)
+    refresh(lake, raw)
+    part.write_text(FLIGHTS_CSV.replace("0005,70,", "0005,79,"))
+    assert refresh(lake, raw, resume=True) == ["bronze", "silver", "gold"]
+    assert values(lake.read(DAILY_SUMMARY), "avg_departure_delay") == [(15.0,), (79.0,)]
+
+
+@pytest.mark.parametrize("other_month", ["2", "NA"])
+def test_a_date_part_reads_the_same_whatever_type_is_inferred(lake, raw, tmp_path, other_month):
+    added = "".join(f"2015,{month},3,C0,7,P0,P1,800,0,0,100,0,0,\n" for month in ("1.0", other_month))
+    (tmp_path / "flights.csv").write_text(FLIGHTS_CSV + added)
+    refresh(lake, RawFolder(raw.path, infer_types=True))
+    assert values(lake.read(DAILY_SUMMARY)) == [*DAYS, (date(2015, 1, 3), 1, 0, 0.0)]
+
+
 def test_bronze_from_another_tool_is_accepted(spark, lake, raw):
     for table in (FLIGHTS, AIRLINES, AIRPORTS):
         write_parquet(raw.read(spark, table), lake.path(table))
