@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.measures import sums
 from flightlake.functions.nulls import all_present
-from flightlake.models.linear_system import MAX_DIRECT_UNKNOWNS, solve
+from flightlake.models.linear_system import solve
 from flightlake.sources.scratch import store
 
 FACTORS = ("airline", "origin_airport", "destination_airport", "day_of_week")
 
 
-def delay_effects(
-    flights: DataFrame, penalty: float = 100.0, max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS
-) -> DataFrame:
+def delay_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
     """The `effect_minutes` of each `factor_value` of each `factor`; a factor's add up to zero.
 
     Each squared effect costs `penalty`, which pulls values with few flights toward zero. The
@@ -43,7 +41,6 @@ def delay_effects(
         .groupBy("unknown", "other")
         .agg(*sums("total_flights", "minutes")),
         "value-pairs",
-        unknowns="count_if(unknown = other)",
     )
     values = together.rows.where("unknown = other")
     effects = solve(
@@ -53,7 +50,6 @@ def delay_effects(
             f"total_flights + if(unknown = other AND unknown <> '', {penalty!r}D, 0) AS weight",
         ),
         values.selectExpr("unknown", "double(minutes) AS target"),
-        directly=together.metrics["unknowns"] <= max_direct_unknowns,
     )
     return (
         values.where("unknown <> ''")

@@ -1,72 +1,54 @@
-"""Solving the normal equations of a model, given as tables.
+"""Solving the normal equations of a model, given as tables."""
 
-`matrix` has one row (`unknown`, `other`, `weight`) per non-zero entry of a symmetric, positive
-definite matrix, and `targets` one row (`unknown`, `target`) per unknown.
-"""
+import json
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.sources.scratch import store
-
-# Up to this many unknowns, the dense matrix takes at most 32 MB.
-MAX_DIRECT_UNKNOWNS = 2048
+from flightlake.sources.scratch import cached
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 2000
 
 
-def solve(matrix: DataFrame, targets: DataFrame, *, directly: bool) -> DataFrame:
-    """The `solution` for each `unknown`. Pass `directly` only for a system known to be small."""
-    return _factorize(matrix, targets) if directly else _conjugate_gradients(matrix, targets)
-
-
-def _factorize(matrix: DataFrame, targets: DataFrame) -> DataFrame:
-    entries, sides = matrix.toArrow(), targets.toArrow().sort_by("unknown")
-    names = sides["unknown"]
-    rows, columns = (pc.index_in(entries[axis], names).to_numpy() for axis in ("unknown", "other"))
-    dense = np.zeros((len(names), len(names)))
-    dense[rows, columns] = entries["weight"].to_numpy()
-    solution = np.linalg.solve(dense, sides["target"].to_numpy())
-    return matrix.sparkSession.createDataFrame(pa.table({"unknown": names, "solution": solution}))
-
-
-def _conjugate_gradients(matrix: DataFrame, targets: DataFrame) -> DataFrame:
-    """Conjugate gradients scaled by the diagonal, with every vector a column of one table."""
-    diagonal = matrix.where("unknown = other").selectExpr("unknown", "weight AS scale")
-    vectors = targets.join(diagonal, "unknown").selectExpr(
-        "unknown", "scale", "0D AS solution", "target AS residual", "0D AS direction"
+def solve(matrix: DataFrame, targets: DataFrame) -> DataFrame:
+    """The `solution` for each `unknown`, by conjugate gradients scaled by the diagonal.
+
+    `matrix` has one row (`unknown`, `other`, `weight`) per non-zero entry of a symmetric, positive
+    definite matrix, and `targets` one row (`unknown`, `target`) per unknown. The matrix stays
+    cached on the executors, and each step is one aggregation over it. Only vectors, which are the
+    size of the fitted model, pass through this process.
+    """
+    spark = matrix.sparkSession
+    diagonal = matrix.where("unknown = other").select("unknown", "weight")
+    unknowns = targets.join(diagonal, "unknown").toArrow().sort_by("unknown")
+    names, scale = unknowns["unknown"], unknowns["weight"].to_numpy()
+    places = spark.createDataFrame(pa.table([names, np.arange(len(names))], ["name", "place"]))
+    entries = (
+        matrix.join(places.toDF("unknown", "row"), "unknown")
+        .join(places.toDF("other", "column"), "other")
+        .selectExpr("row", "int(column) AS column", "weight")
+        .repartition("row")
     )
-    first_error = last_error = None
-    for _ in range(_MAX_STEPS):
-        state = store(vectors, "residuals", error="coalesce(sum(residual * residual / scale), 0)")
-        error = state.metrics["error"]
-        first_error = first_error or error
-        if error <= first_error * _TOLERANCE**2:
-            return state.rows.select("unknown", "solution")
 
-        direction = F.expr(f"residual / scale + {error / (last_error or error)!r}D * direction")
-        multipliers = state.lookup.select(F.expr("unknown AS other"), direction.alias("direction"))
-        images = (
-            matrix.join(multipliers, "other")
-            .groupBy("unknown")
-            .agg(F.expr("sum(weight * direction) AS image"))
-        )
-        search = store(
-            state.rows.withColumn("direction", direction).join(images, "unknown"),
-            "directions",
-            curvature="sum(direction * image)",
-        )
-        step = f"{error / search.metrics['curvature']!r}D"
-        vectors = search.rows.selectExpr(
-            "unknown",
-            "scale",
-            f"solution + {step} * direction AS solution",
-            f"residual - {step} * image AS residual",
-            "direction",
-        )
-        last_error = error
+    solution, residual = np.zeros(len(names)), unknowns["target"].to_numpy()
+    direction = residual / scale
+    error = first_error = residual @ direction
+    with cached(entries):
+        for _ in range(_MAX_STEPS):
+            if error <= first_error * _TOLERANCE**2:
+                return spark.createDataFrame(pa.table({"unknown": names, "solution": solution}))
+            image = _multiply(entries, direction)
+            step = error / (direction @ image)
+            solution, residual = solution + step * direction, residual - step * image
+            last_error, error = error, residual @ (residual / scale)
+            direction = residual / scale + error / last_error * direction
     raise RuntimeError(f"the equations did not settle in {_MAX_STEPS} steps")
+
+
+def _multiply(entries: DataFrame, vector: np.ndarray) -> np.ndarray:
+    factors = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+    sums = entries.groupBy("row").agg(F.sum(F.col("weight") * F.get(factors, "column"))).toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(vector))

@@ -1,11 +1,15 @@
 """The chance that a flight is delayed or cancelled, known only its schedule.
 
-A logistic regression learns one effect per airline, origin, destination, weekday and hour of
-departure. Values are hashed, so null and unseen ones need no special care and the model's size is
-fixed. The month is left out: from a single year it would only learn that year's storms.
+A logistic regression learns one effect per value of some schedule columns. Values are hashed, so
+null and unseen ones need no special care and the model's size is fixed. Which columns count, and
+how much effects are shrunk, is decided on the training flights alone: each candidate learns from
+the first nine months of the year and is judged on the last three.
 """
 
+import logging
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -14,15 +18,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.concurrency import run_together
 from flightlake.functions.dates import departure_hour
 from flightlake.functions.status import DELAY_MINUTES
-from flightlake.sources.scratch import store
+from flightlake.sources.scratch import Stored, scratch_path, store
 
-_FEATURES = ["airline", "origin_airport", "destination_airport", "day_of_week", "departure_hour"]
+log = logging.getLogger(__name__)
+
+_FEATURES = ["airline", "departure_hour", "day_of_week", "origin_airport", "destination_airport"]
 _HASHED_FEATURES = 2**14
 
-# The squared effects cost half this much log loss: a prior with a deviation of 0.18 in log odds.
-_PENALTY = 30.0
+# Features and penalties, simplest first. The squared effects cost half the penalty in log loss.
+_CANDIDATES = list(product((_FEATURES[:1], _FEATURES[:3], _FEATURES), (100.0, 10.0, 1.0)))
+
+_HELD_OUT = "coalesce(try_cast(month AS int) > 9, false)"
 
 
 @dataclass(frozen=True)
@@ -68,30 +77,59 @@ def train(flights: DataFrame, risk: Risk, model_path: str) -> None:
     """
     cells = (
         _with_features(labelled(flights, risk))
-        .groupBy(*_FEATURES, F.expr(f"double({risk.label}) AS label"))
+        .selectExpr(*_FEATURES, f"double({risk.label}) AS label", f"{_HELD_OUT} AS held_out")
+        .groupBy(*_FEATURES, "label", "held_out")
         .agg(F.expr("double(count(*)) AS weight"))
     )
     # Half a flight of each outcome keeps the odds finite when one of them never occurred.
     prior = flights.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", "0.5D AS weight"
+        "double(id) AS label", "0.5D AS weight", "false AS held_out"
     )
-    training = store(
-        cells.unionByName(prior, allowMissingColumns=True), "schedules", flights="sum(weight)"
+    schedules = store(
+        cells.unionByName(prior, allowMissingColumns=True),
+        "schedules",
+        flights="sum(weight)",
+        earlier_flights="sum(if(held_out, 0, weight))",
     )
+    features, penalty = _best_candidate(schedules)
+    log.info("The model of %s uses %s with penalty %g", risk.label, features, penalty)
+    _fit(schedules.rows, features, penalty / schedules.metrics["flights"]).save(model_path)
+
+
+def _best_candidate(schedules: Stored) -> tuple[list[str], float]:
+    """The one with the least log loss on the held-out months; the simplest if there are none."""
+    spark, earlier_flights = schedules.rows.sparkSession, schedules.metrics["earlier_flights"]
+    if earlier_flights == schedules.metrics["flights"]:
+        return _CANDIDATES[0]
+
+    def loss(features: list[str], penalty: float) -> float:
+        # A model fresh from fitting holds the session, and so cannot be sent to the executors.
+        path = scratch_path(spark, "candidate-model")
+        _fit(schedules.rows.where("NOT held_out"), features, penalty / earlier_flights).save(path)
+        chance = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
+        judged = PipelineModel.load(path).transform(schedules.rows.where("held_out"))
+        return judged.agg(F.sum(-F.col("weight") * F.ln(chance))).first()[0]
+
+    trials = (partial(loss, *candidate) for candidate in _CANDIDATES)
+    losses = run_together(spark, *trials)
+    return _CANDIDATES[losses.index(min(losses))]
+
+
+def _fit(cells: DataFrame, features: list[str], penalty_per_flight: float) -> PipelineModel:
     hasher = FeatureHasher(
-        inputCols=_FEATURES,
-        categoricalCols=_FEATURES,
+        inputCols=features,
+        categoricalCols=features,
         numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=_PENALTY / training.metrics["flights"],
+        regParam=penalty_per_flight,
         standardization=False,
         family="binomial",
         tol=1e-3,
     )
-    Pipeline(stages=[hasher, regression]).fit(training.rows).save(model_path)
+    return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
 def score(flights: DataFrame, risk: Risk, model_path: str) -> DataFrame:

@@ -65,6 +65,8 @@ def _cluster(points: DataFrame, segments: int) -> KMeansModel:
     k_means = KMeans(k=segments, tol=1e-9, maxIter=_MAX_ITERATIONS)
     for seed in range(_MAX_SEEDS):
         model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"the segments did not settle in {_MAX_ITERATIONS} passes")
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"found no grouping that uses all {segments} segments")

@@ -19,11 +19,12 @@ _SIGNALS = {
     "cancellations": ("cancelled_flights", "total_flights"),
 }
 
-# Up to this many days without flights are days of no traffic; more is a pause in the service.
-_MAX_SILENT_DAYS = 14
+# The flights beyond a silence are stray dates if, spread over that silence, they would come to less
+# than this share of the airport's usual traffic.
+_STRAY_SHARE = 0.02
 
-# A month with less than this share of the airport's busiest one holds only misdated flights.
-_MIN_MONTH_SHARE = 0.01
+# A silence is a closure if it spans all weekdays and this many usual flights, which chance does not.
+_CLOSURE_FLIGHTS = 12
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
@@ -34,13 +35,15 @@ def unusual_days(flights: DataFrame, threshold: float = 4.0, min_days: int = 28)
 
     A score is a signed number of robust deviations, and `anomaly_score` is the length of the
     three together; chance alone takes it above 4 about once in a thousand days. `main_signal`
-    names an unusual day's top score. Stray days outside an airport's months of service are not
-    learned from or flagged, and neither is an airport with under `min_days` of service.
+    names an unusual day's top score.
+
+    Every day of an airport's span of service has a row, so a closure of any length is flagged day
+    by day; it is not learned from. Where there is nothing to compare with, `is_unusual` is null
+    and `not_judged` says why: a `stray_date` far outside the span of service, or a
+    `short_history` of under `min_days` days with flights.
     """
-    expected = _airport_days(flights).selectExpr(
-        "*",
-        "count_if(in_service) OVER (PARTITION BY origin_airport) AS history_days",
-        *(f"{_normal(*counted)} AS expected_{signal}" for signal, counted in _SIGNALS.items()),
+    expected = _airport_days(flights, min_days).selectExpr(
+        "*", *(f"{_normal(*counted)} AS expected_{signal}" for signal, counted in _SIGNALS.items())
     )
     residuals = expected.selectExpr(
         "*",
@@ -54,7 +57,7 @@ def unusual_days(flights: DataFrame, threshold: float = 4.0, min_days: int = 28)
         "*",
         *(
             f"""{signal} / greatest(1, {_MAD_TO_DEVIATION}
-                * percentile(if(in_service, abs({signal}), NULL), 0.5)
+                * percentile(if(is_ordinary, abs({signal}), NULL), 0.5)
                   OVER (PARTITION BY origin_airport)) AS {signal}_score"""
             for signal in _SIGNALS
         ),
@@ -66,14 +69,13 @@ def unusual_days(flights: DataFrame, threshold: float = 4.0, min_days: int = 28)
     return scored.selectExpr(
         "*",
         f"sqrt({length}) AS anomaly_score",
-        f"""anomaly_score > {threshold!r} AND in_service AND history_days >= {min_days:d}
-            AS is_unusual""",
+        f"if(not_judged IS NULL, anomaly_score > {threshold!r}, NULL) AS is_unusual",
         f"if(is_unusual, greatest({strongest}).name, NULL) AS main_signal",
-    ).drop("in_service", "history_days", *_SIGNALS)
+    ).drop("is_ordinary", *_SIGNALS)
 
 
-def _airport_days(flights: DataFrame) -> DataFrame:
-    """The counts per airport and day, with zeros for short silences, such as a closure."""
+def _airport_days(flights: DataFrame, min_days: int) -> DataFrame:
+    """The counts per airport and day, with zeros for the silent days in its span of service."""
     active = (
         dated_flights(flights, "origin_airport")
         .groupBy("origin_airport", "flight_date")
@@ -83,25 +85,58 @@ def _airport_days(flights: DataFrame) -> DataFrame:
             F.count_if(is_cancelled()).alias("cancelled_flights"),
         )
     )
-    in_month = "OVER (PARTITION BY origin_airport, trunc(flight_date, 'month'))"
-    busiest_month = "max(month_flights) OVER (PARTITION BY origin_airport)"
-    next_date = "lead(flight_date) OVER (PARTITION BY origin_airport ORDER BY flight_date)"
-    days_to_fill = f"if(in_service AND silent <= {_MAX_SILENT_DAYS}, silent, 0)"
+    is_closure = f"silent >= 7 AND silent * usual_traffic >= {_CLOSURE_FLIGHTS}"
+    not_judged = f"""CASE WHEN NOT in_service THEN 'stray_date'
+        WHEN count_if(in_service) OVER (PARTITION BY origin_airport) < {min_days:d}
+        THEN 'short_history' END AS not_judged"""
     return (
         # One shuffle by airport serves every window from here on.
-        active.repartition("origin_airport")
-        .selectExpr("*", f"sum(total_flights) {in_month} AS month_flights")
-        .selectExpr(
-            "*",
-            f"month_flights >= {_MIN_MONTH_SHARE} * {busiest_month} AS in_service",
-            f"datediff({next_date}, flight_date) - 1 AS silent",
-        )
-        .selectExpr("*", f"explode(sequence(0, {days_to_fill})) AS later")
+        _with_span_of_service(active.repartition("origin_airport"))
+        .selectExpr("*", not_judged)
+        .selectExpr("*", "explode(sequence(0, if(not_judged IS NULL, silent, 0))) AS later")
         .selectExpr(
             "origin_airport",
             "flight_date + later AS flight_date",
-            "in_service",
             *(f"if(later = 0, {count}, 0) AS {count}" for count, _ in _SIGNALS.values()),
+            "not_judged",
+            f"in_service AND (later = 0 OR NOT ({is_closure})) AS is_ordinary",
+        )
+    )
+
+
+def _with_span_of_service(active: DataFrame) -> DataFrame:
+    """Add `usual_traffic`, `in_service`, and the `silent` days of service that follow each day."""
+    of_airport = "OVER (PARTITION BY origin_airport)"
+    in_order = "OVER (PARTITION BY origin_airport ORDER BY flight_date)"
+
+    def reaching(share: float) -> str:
+        return f"min(if(so_far >= {share} * overall, flight_date, NULL)) {of_airport}"
+
+    return (
+        active.selectExpr(
+            "*",
+            f"sum(total_flights) {in_order} AS so_far",
+            f"sum(total_flights) {of_airport} AS overall",
+            f"coalesce(datediff(lead(flight_date) {in_order}, flight_date) - 1, 0) AS gap",
+        )
+        # The daily rate of the middle half of the flights, which stray dates cannot stretch.
+        .selectExpr(
+            "*", f"overall / 2 / (datediff({reaching(0.75)}, {reaching(0.25)}) + 1) AS usual_traffic"
+        )
+        .selectExpr(
+            "*",
+            f"least(so_far, overall - so_far) < {_STRAY_SHARE} * usual_traffic * gap AS is_break",
+            "is_break AND 2 * so_far >= overall AS is_end",
+        )
+        .selectExpr(
+            "*",
+            f"max(if(is_break AND NOT is_end, flight_date, NULL)) {of_airport} AS eve",
+            f"min(if(is_end, flight_date, NULL)) {of_airport} AS last_day",
+        )
+        .selectExpr(
+            "*",
+            "(flight_date <= eve OR flight_date > last_day) IS NOT TRUE AS in_service",
+            "if(is_break, 0, gap) AS silent",
         )
     )
 
@@ -110,7 +145,7 @@ def _normal(count: str, per: str) -> str:
     """The expected `count`: the airport's rate in that season, scaled for the weekday."""
 
     def total(value: str) -> str:
-        return f"sum(if(in_service, {value}, 0))"
+        return f"sum(if(is_ordinary, {value}, 0))"
 
     def rate(*within: str) -> str:
         group = f"OVER (PARTITION BY {', '.join(['origin_airport', *within])})"
@@ -118,4 +153,4 @@ def _normal(count: str, per: str) -> str:
 
     season = "month(flight_date) DIV 3 % 4"
     weekday_factor = f"try_divide({rate('weekday(flight_date)')}, {rate()})"
-    return f"coalesce({per} * {rate(season)} * {weekday_factor}, 0)"
+    return f"coalesce({per} * coalesce({rate(season)}, {rate()}) * {weekday_factor}, 0)"

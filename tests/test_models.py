@@ -1,6 +1,7 @@
 """The models, against direct solutions with NumPy and on flights they were not trained on."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from flightlake.models.forecast import delay_forecast
 from flightlake.models.segments import airport_segments
 from flightlake.models.unusual_days import unusual_days
 from flightlake.sources.parquet import read_flights
+from tests.awkward_data import write_tables
 from tests.support import assert_same_rows, flight, run_sql, table, upper_cased, values
 
 FLOWN = "cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1"
@@ -80,6 +82,26 @@ def test_risk_depends_on_the_schedule_alone_and_covers_unseen_values(spark, tmp_
     assert 0 < good == same < unseen < bad < 1
 
 
+@pytest.mark.parametrize("query", [queries.delay_risk_model, queries.cancellation_risk_model])
+def test_outcomes_of_the_scored_year_change_no_probability(spark, tmp_path_factory, query):
+    def year(number, bad):
+        outcomes = [{}, {}, {"arrival_delay": 60}, {"cancelled": 1}]
+        return [
+            flight(year=number, month=month, airline=code, **(outcome if code == bad else {}))
+            for code in ("AA", "BB")
+            for month in (2, 11)
+            for outcome in outcomes * 10
+        ]
+
+    chances = []
+    for bad_later in ("AA", "BB"):
+        rows = year(2023, "AA") + year(2024, bad_later)
+        scored = query(spark, write_tables(tmp_path_factory.mktemp("years"), {"flights": rows}))
+        chances.append(dict(values(scored, "airline", scored.columns[-1])))
+    assert chances[0] == pytest.approx(chances[1], abs=1e-12)
+    assert chances[0]["AA"] > 2 * chances[0]["BB"]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_arrival_models_are_the_least_squares_fits(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -115,7 +137,7 @@ def test_an_airline_without_a_unique_fit_gets_no_model(spark):
     assert values(arrival_delay.fit(table(spark, rows[1:]))) == []
 
 
-def assert_ridge_effects(flights, **options):
+def assert_ridge_effects(flights):
     rows = frame(flights.dropna(subset=[*FACTORS, "arrival_delay"]))
     indicators = pd.get_dummies(rows[list(FACTORS)].astype(str), prefix_sep="|", dtype=float)
     design = np.column_stack([np.ones(len(rows)), indicators])
@@ -126,7 +148,7 @@ def assert_ridge_effects(flights, **options):
         for name, effect in zip(indicators, solution[1:])
     )
     close = [about(row, rel=1e-7, abs=1e-7) for row in expected]
-    assert values(delay_effects(flights, **options)) == close
+    assert values(delay_effects(flights)) == close
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -134,13 +156,13 @@ def test_effects_solve_the_ridge_regression(spark, request, folder):
     assert_ridge_effects(read_flights(spark, request.getfixturevalue(folder)))
 
 
-def test_effects_are_the_same_when_there_are_too_many_to_solve_directly(spark):
+def test_effects_of_factors_that_always_go_together_are_shared(spark):
     rows = [
         flight(route, airline=airline, arrival_delay=late)
         for route, airline, late in [("A-B", "AA", 30), ("A-B", "BB", -4), ("C-B", "BB", 9)]
         for _ in range(late + 50)
     ]
-    assert_ridge_effects(table(spark, rows), max_direct_unknowns=0)
+    assert_ridge_effects(table(spark, rows))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -212,7 +234,26 @@ def test_unusual_days_stand_out_from_weekday_and_season(spark):
     )
 
 
+@pytest.mark.parametrize("length", [15, 60, 150])
+def test_a_closure_of_any_length_is_flagged_day_by_day(spark, length):
+    year = [date(2023, 1, 1) + timedelta(days) for days in range(365)]
+    closed = year[140 : 140 + length]
+    rows = [flight(month=day.month, day=day.day) for day in year if day not in closed] * 60
+    strays = [flight(year=2032), flight(year=1999), flight("NEW-X")]
+    columns = ("flight_date", "is_unusual", "not_judged")
+    days = values(unusual_days(table(spark, rows + strays)), *columns)
+    assert [day[:2] for day in days if not day[2]] == [(day, day in closed) for day in year]
+    assert [day for day in days if day[2]] == [
+        (date(1999, 1, 2), None, "stray_date"),
+        (date(2023, 1, 2), None, "short_history"),
+        (date(2032, 1, 2), None, "stray_date"),
+    ]
+
+
 def test_few_ordinary_days_are_flagged(spark, sample_dir):
-    days = frame(queries.unusual_day_detection(spark, sample_dir))
-    assert days.drop(columns="main_signal").notna().all().all()
-    assert 0 < days.is_unusual.mean() < 0.01
+    # In the smaller sample even the hub has too few flights a day for a storm to stand out.
+    days = frame(queries.unusual_day_detection(spark, str(Path(sample_dir).with_name("sf0.1"))))
+    assert days.drop(columns=["main_signal", "is_unusual", "not_judged"]).notna().all().all()
+    assert (days.is_unusual.isna() == days.not_judged.notna()).all()
+    assert 0.001 < days.is_unusual.dropna().mean() < 0.01
+    assert days[days.total_flights == 0].flight_date.max() < date(2024, 3, 1)
