@@ -2,7 +2,8 @@
 
 Plain label propagation lets the largest hub swallow the network. This maximizes modularity
 instead, with the two moves of the Louvain method (Blondel et al., 2008) made in parallel:
-whole communities merge, and single airports change sides.
+whole communities merge, and single airports change sides. Modularity alone can leave communities
+that send most of their traffic elsewhere, so these are then merged on until none is left.
 """
 
 import logging
@@ -21,12 +22,13 @@ log = logging.getLogger(__name__)
 _LARGER = "(target_traffic > own OR target_traffic = own AND hash(target) < hash(community))"
 
 
-def airport_communities(flights: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def airport_communities(flights: DataFrame, min_gain: float = 0.0) -> DataFrame:
     """Each airport's `community`, named after its busiest member, and how well it fits there.
 
     `traffic` counts an airport's flown departures and arrivals, and `internal_share` is the part
-    of it within the community. `community_share` is the same for the community as a whole. The
-    search ends when merging and moving together add no more than `min_gain` to the modularity.
+    of it within the community. `community_share` is the same for the community as a whole, and is
+    always above a half. The search ends when merging and moving together add no more than
+    `min_gain` to the modularity.
     """
     search = _Search(flights)
     for attempt in count():
@@ -37,6 +39,8 @@ def airport_communities(flights: DataFrame, min_gain: float = 0.01) -> DataFrame
             search.move_airports(f"xxhash64({attempt}, airport_code) < 0")
         if search.modularity - before <= min_gain:
             break
+    while search.absorb_loose_communities():
+        pass
     log.info("The communities have a modularity of %.4f", search.modularity)
     return _describe(search.ties.rows)
 
@@ -98,18 +102,54 @@ class _Search:
             .agg(F.expr(f"{best}.target AS joined"))
         )
 
-    def _adopt_if_better(self, proposal: DataFrame) -> float:
-        """Try a row per airport with the community it `joined`; return the modularity it adds."""
-        members = self.ties.as_lookup(
-            proposal.selectExpr("airport_code", "coalesce(joined, community) AS community")
+    def absorb_loose_communities(self) -> bool:
+        """Merge communities that keep at most half their traffic; False if there are none.
+
+        Each wishes to join the partner that it takes the largest share of. Where wishes meet, the
+        strongest decides who stays, so at least that one is granted.
+        """
+        between = self.ties.rows.groupBy("community", "target", "target_traffic").agg(
+            F.expr("sum(traffic) AS shared")
         )
-        partners = members.toDF("partner", "target")
-        ties = self._ties(self.links.rows.join(members, "airport_code").join(partners, "partner"))
+        wish = "struct(shared / target_traffic AS pull, community, target)"
+        wishes = store(
+            between.groupBy("community")
+            .agg(
+                F.expr(f"max(if(community <> target, {wish}, NULL)) AS wish"),
+                F.expr("sum(if(community = target, shared, -shared)) AS surplus"),
+            )
+            .where("surplus <= 0"),
+            "loose-communities",
+        )
+        if wishes.row_count == 0:
+            return False
+        leaving = (
+            wishes.rows.selectExpr("explode(array(community, wish.target)) AS community", "wish")
+            .groupBy("community")
+            .agg(F.expr("max(wish) AS strongest"))
+            .where("strongest.community = community")
+            .selectExpr("community", "strongest.target AS joined")
+        )
+        members = self.ties.rows.select("airport_code", "community").distinct()
+        self.ties = self._regrouped(members.join(wishes.as_lookup(leaving), "community", "left"))
+        return True
+
+    def _adopt_if_better(self, proposal: DataFrame) -> float:
+        """Keep the proposal if it raises the modularity; return what it adds."""
+        ties = self._regrouped(proposal)
         gain = ties.metrics["modularity"] - self.modularity
         if gain > 0:
             self.ties = ties
         return gain
 
+    def _regrouped(self, proposal: DataFrame) -> Stored:
+        """The ties for a row per airport with its `community` and the one it `joined`, if any."""
+        members = self.ties.as_lookup(
+            proposal.selectExpr("airport_code", "coalesce(joined, community) AS community")
+        )
+        partners = members.toDF("partner", "target")
+        return self._ties(self.links.rows.join(members, "airport_code").join(partners, "partner"))
+
     def _ties(self, labelled_links: DataFrame) -> Stored:
         ties = labelled_links.groupBy("airport_code", "community", "target").agg(
             F.expr("sum(traffic) AS traffic"),

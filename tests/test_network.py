@@ -112,5 +112,6 @@ def test_communities_are_modular_and_described_truly(spark, sample_dir):
     assert found["community_size"] == together.sum(axis=1).tolist()
     assert found["internal_share"] == pytest.approx(internal / totals)
     assert found["community_share"] == pytest.approx(together @ internal / (together @ totals))
+    assert min(found["community_share"]) > 0.5
     by_chance = totals @ together @ totals / totals.sum()
     assert (internal.sum() - by_chance) / totals.sum() > 0.28
