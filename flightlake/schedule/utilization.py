@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.status import is_flown
 from flightlake.operators.cleaning import dated_flights
+from flightlake.schema import FLIGHT_KEY
 
 
 def fleet_utilization(flights: DataFrame) -> DataFrame:
-    """Per airline and month, its aircraft and their legs and gate-to-gate hours per active day."""
+    """Per airline and month, its aircraft and their legs and gate-to-gate hours per active day.
+
+    Reports with the same flight key, aircraft and planned departure are one leg, as long as the
+    longest of them says.
+    """
     aircraft = (
         dated_flights(flights.where(is_flown()).where("elapsed_time > 0"), "airline", "tail_number")
+        .groupBy(*FLIGHT_KEY, "flight_date", "tail_number", "scheduled_departure")
+        .agg(F.expr("max(elapsed_time) AS elapsed_time"))
         .groupBy("airline", F.expr("trunc(flight_date, 'month') AS month_start"), "tail_number")
         .agg(
             F.expr("bit_count(bit_or(shiftleft(1L, day))) AS active_days"),
