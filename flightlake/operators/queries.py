@@ -15,11 +15,19 @@ def month_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.in_month(read_flights(spark, data_dir))
 
 
+def airline_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole airline list, narrowed and renamed to the code and name that Silver looks up."""
+    details = enrichment.airline_details(read_airlines(spark, data_dir))
+    return details.withColumnRenamed("lookup_code", "airline_code")
+
+
 def dimension_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports that flights depart from, under the column names that Silver gives them."""
-    origins = read_flights(spark, data_dir).selectExpr("origin_airport AS lookup_code").distinct()
-    details = enrichment.airport_details(read_airports(spark, data_dir), "origin")
-    return details.join(origins, "lookup_code", "left_semi")
+    """Both whole lists under the column names that Silver gives them, told apart by `dimension`."""
+    airlines = enrichment.airline_details(read_airlines(spark, data_dir))
+    airports = enrichment.airport_details(read_airports(spark, data_dir), "origin")
+    return airlines.selectExpr("'airlines' AS dimension", "*").unionByName(
+        airports.selectExpr("'airports' AS dimension", "*"), allowMissingColumns=True
+    )
 
 
 def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:
