@@ -48,10 +48,11 @@ def consistency_check(flights: DataFrame) -> DataFrame:
 def route_distance_audit(
     flights: DataFrame, airports: DataFrame, tolerance: float = 0.25, slack_miles: int = 50
 ) -> DataFrame:
-    """Per route between located airports, the flights whose distance is missing or implausible.
+    """Per route, the flights whose distance is missing or implausible.
 
     Flights do not follow the great circle, least of all near airports. A positive distance is
-    plausible within the fraction `tolerance` of it, plus `slack_miles`.
+    plausible within the fraction `tolerance` of it, plus `slack_miles`. A route with an airport
+    of unknown position has null for its great circle and for its implausible flights.
     """
     positions = (
         airports.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
@@ -60,18 +61,16 @@ def route_distance_audit(
     )
     haversine = """pow(sin((there.lat - here.lat) / 2), 2)
                    + cos(here.lat) * cos(there.lat) * pow(sin((there.lon - here.lon) / 2), 2)"""
-    miles = f"{2 * EARTH_RADIUS_MILES} * asin(sqrt(least(1, {haversine}))) AS great_circle_miles"
+    miles = f"{2 * EARTH_RADIUS_MILES} * asin(sqrt(least(1, {haversine})))"
     margin = f"{tolerance!r} * great_circle_miles + {slack_miles:d}"
     plausible = f"distance > 0 AND abs(distance - great_circle_miles) <= {margin}"
+    implausible = f"nvl2(great_circle_miles, if({plausible}, 0, total_flights), NULL)"
     return (
         flights.groupBy(*ROUTE, "distance")
         .agg(total_flights())
-        .join(positions.toDF("origin_airport", "here"), "origin_airport")
-        .join(positions.toDF("destination_airport", "there"), "destination_airport")
-        .selectExpr("*", miles)
+        .join(positions.toDF("origin_airport", "here"), "origin_airport", "left")
+        .join(positions.toDF("destination_airport", "there"), "destination_airport", "left")
+        .selectExpr("*", f"if(here IS NULL OR there IS NULL, NULL, {miles}) AS great_circle_miles")
         .groupBy(*ROUTE, "great_circle_miles")
-        .agg(
-            *sums("total_flights"),
-            F.expr(f"sum(if({plausible}, 0, total_flights)) AS implausible_flights"),
-        )
+        .agg(*sums("total_flights"), F.expr(f"sum({implausible}) AS implausible_flights"))
     )

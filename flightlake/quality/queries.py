@@ -11,7 +11,7 @@ from flightlake.quality.deduplication import deduplicate_flights
 from flightlake.quality.gate import run_quality_gate
 from flightlake.quality.profile import column_profile
 from flightlake.sources.parquet import publish, read_airlines, read_airports, read_flights
-from flightlake.sources.scratch import scratch_path
+from flightlake.sources.scratch import scratch_path, store
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,9 @@ def distinct_airline_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's flights whose carrier is not in the airline list; their number is logged."""
     flights = month_filter(spark, data_dir)
-    orphans = integrity.orphan_flights(flights, read_airlines(spark, data_dir))
-    log.info("%d flights have an unlisted carrier code", orphans.count())
-    return orphans
+    orphans = store(integrity.orphan_flights(flights, read_airlines(spark, data_dir)), "orphans")
+    log.info("%d flights have an unlisted carrier code", orphans.row_count)
+    return orphans.rows
 
 
 def unregistered_airline_codes(spark: SparkSession, data_dir: str) -> DataFrame:
