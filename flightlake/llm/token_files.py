@@ -49,7 +49,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # By default, sizes may go unchecked for 10,000 rows, which is many pages of tokens.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 8,
         }
 
 
