@@ -52,18 +52,21 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return "{} files, digest {}".format(*listing.selectExpr("count(*)", digest).first())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file; None if it is absent."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a JSON file; None if it is absent."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file, replacing the one at `path`."""
     file_system, location = _locate(spark, path)
@@ -91,9 +94,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def matching_names(spark: SparkSession, pattern: str, *, last: int | None = None) -> list[str]:
-    """The names that match a glob pattern, in order; only the `last` ones if that is given."""
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    first = 0 if last is None else max(0, len(matches) - last)
-    return [matches[index].getPath().getName() for index in range(first, len(matches))]
+    return [match.getPath().getName() for match in file_system.globStatus(location) or []]
