@@ -3,7 +3,6 @@
 Texts are compared as words without case and punctuation. Every `window` consecutive words of a
 benchmark item are searched for; a shorter item is searched for whole. Documents are scanned
 against a broadcast set of 64-bit hashes, and only hits are compared word by word and shuffled.
-A benchmark that is measured to be too large to broadcast is joined instead, to the same result.
 
 For all three operators: a null or empty text, of a document or an item, has no words and no hits.
 Texts are searched whole. Repeated documents and null ids get a result each. Repeated items count
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.frames import document_key, with_computed
 from flightlake.llm.text import SPACES_AND_PUNCTUATION, normalised_words, or_empty
-from flightlake.sources.scratch import store
+from flightlake.sources.scratch import Stored, store
 
 WINDOW = 13
 MIN_HIT_PERCENT = 5
@@ -23,6 +22,8 @@ MIN_HIT_PERCENT = 5
 # Long texts are scanned in overlapping segments, so that no row of the scan holds a whole text.
 _SEGMENT_WORDS = 512
 
+_FOLDED_WORDS = 1 << 22
+
 _WORD = f"[^{SPACES_AND_PUNCTUATION}]+"
 _GAP = f"[{SPACES_AND_PUNCTUATION}]*"
 
@@ -121,6 +122,20 @@ def _windows(texts: DataFrame, lengths: Column, longest: int) -> DataFrame:
     )
 
 
+def _with_known_hash(windows: DataFrame, hashes: Stored) -> DataFrame:
+    """The windows that may be the benchmark's, found without a shuffle.
+
+    Too many hashes to broadcast are folded into a fixed number of 64-bit words, three bits each.
+    That lets more windows through to be compared, and loses none.
+    """
+    if hashes.is_small:
+        return windows.join(hashes.lookup, "hash", "left_semi")
+    word = F.pmod(F.shiftright("hash", 18), F.lit(_FOLDED_WORDS)).alias("word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {skip}) & 63))" for skip in (0, 6, 12))
+    folded = hashes.rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS known"))
+    return windows.select("*", word).join(F.broadcast(folded), "word").where(f"({bits}) & ~known = 0")
+
+
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """One row per document `key` with hits, stored and ready to be joined."""
     if window < 1:
@@ -133,11 +148,9 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         "benchmark-windows",
         lengths="collect_set(length)",
     )
-    hashes = store(index.rows.select("hash"), "benchmark-hashes")
     lengths = F.lit(sorted(index.metrics["lengths"] or [])).cast("array<int>")
-    suspects = _windows(documents.select(document_key().alias("key"), "text"), lengths, window).join(
-        hashes.lookup, "hash", "left_semi"
-    )
+    windows = _windows(documents.select(document_key().alias("key"), "text"), lengths, window)
+    suspects = _with_known_hash(windows, store(index.rows.select("hash"), "benchmark-hashes"))
     per_document = (
         suspects.join(index.as_lookup(index.rows.select("phrase", "item_ids")), "phrase")
         .groupBy("key", "n_words")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.executors import ship_library
+from flightlake.llm.model_files import load_arrays, save_arrays
 from flightlake.llm.samples import labelled_sample
 from flightlake.llm.text import or_empty
 from flightlake.llm.text_blocks import (
@@ -53,6 +54,16 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        save_arrays(spark, path, weights=self.weights, bias=self.bias)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that was saved at `path`."""
+        arrays = load_arrays(spark, path)
+        return cls(arrays["weights"], float(arrays["bias"]))
+
     def scores(self, block: TextBlock) -> np.ndarray:
         """For each text, a number from 0 to 1 that is higher where label 1 is likelier."""
         features, owners = _indicators(block)

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm import crf
 from flightlake.llm.executors import ship_library
+from flightlake.llm.model_files import load_arrays, save_arrays
 from flightlake.llm.text_blocks import (
     ALPHANUMERIC,
     Words,
@@ -45,6 +46,16 @@ class SpanTagger:
     features: pd.Index
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new file."""
+        save_arrays(spark, path, features=self.features.to_numpy(), weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpanTagger":
+        """The tagger that was saved at `path`."""
+        arrays = load_arrays(spark, path)
+        return cls(pd.Index(arrays["features"]), arrays["weights"])
+
 
 def fit_span_tagger(
     examples: DataFrame,

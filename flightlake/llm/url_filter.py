@@ -37,10 +37,25 @@ def judge_urls(
     and null ids get a result each. A rule without a host or a known verdict is ignored, one
     without a path fits every path, and repeated rules count once.
     """
+    judged = _judge(pages, F.struct("page_id"), rules, default, max_bytes)
+    return judged.select("page.*", "host", "path", "rule", "verdict")
+
+
+def keep_allowed(
+    pages: DataFrame, rules: DataFrame, *, default: str = "allow", max_bytes: int = MAX_BYTES
+) -> DataFrame:
+    """The rows, unchanged, whose `url` gets the verdict "allow" from `judge_urls`."""
+    judged = _judge(pages, F.struct("*"), rules, default, max_bytes)
+    return judged.where("verdict = 'allow'").select("page.*")
+
+
+def _judge(
+    pages: DataFrame, carried: Column, rules: DataFrame, default: str, max_bytes: int
+) -> DataFrame:
     rules = _usable(rules)
     shapes = rules.selectExpr("verdict", "size(split(host, '[.]')) AS labels", "len(path) AS chars")
     candidates = _candidates([shape.asDict() for shape in shapes.distinct().collect()])
-    parsed = pages.select("page_id", "url")
+    parsed = pages.select(carried.alias("page"), "url")
     parsed = with_computed(parsed, host=url_host(), path=url_path())
     cascade = build_cascade(
         rules.select(F.struct("verdict", F.concat("host", "path").alias("rule")).alias("key")),
@@ -52,11 +67,7 @@ def judge_urls(
         lambda key: F.struct(F.length(key.rule), key.alias("key")),
     )
     return with_computed(parsed, best=F.array_max(ranked).key).select(
-        "page_id",
-        "host",
-        "path",
-        "best.rule",
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        "*", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from flightlake.llm.quality_classifier import (
+    QualityModel,
     dual_coordinate_descent,
     fit_quality_model,
     keep_good,
@@ -36,8 +37,10 @@ def training(spark):
 
 
 @pytest.fixture(scope="module")
-def model(training):
-    return fit_quality_model(*training)
+def model(spark, tmp_path_factory, training):
+    path = f"{tmp_path_factory.mktemp('quality')}/model.npz"
+    fit_quality_model(*training).save(spark, path)
+    return QualityModel.load(spark, path)
 
 
 def test_unseen_texts_are_told_apart(spark, model):

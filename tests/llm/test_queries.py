@@ -139,3 +139,9 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert bag(packed.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
     assert bag(docs, "doc_id") == Counter(zip([*left, 9005, 9007, 9007, None, -(2**62)]))
+
+
+def test_the_command_writes_full_sequences(spark, sample_dir, tmp_path):
+    corpus_pipeline.main(["--data", sample_dir, "--out", f"{tmp_path}/sequences"])
+    sizes = pq.read_table(tmp_path / "sequences")["n_tokens"].to_numpy()
+    assert 0.99 * 2048 < sizes.mean() <= sizes.max() == 2048

@@ -8,7 +8,7 @@ import pytest
 
 from flightlake.llm import crf
 from flightlake.llm.toxic_labels import label_words
-from flightlake.llm.toxicity import LOWEST_SCORE, fit_span_tagger, tag_toxicity
+from flightlake.llm.toxicity import LOWEST_SCORE, SpanTagger, fit_span_tagger, tag_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, labels, plain_words, prose
 
 # Invented words that play the part of insults.
@@ -63,13 +63,15 @@ def test_document_labels_are_pinned_on_the_insults_alone(examples):
         assert positions == [at for at, word in enumerate(plain_words(text)) if word in INSULTS]
 
 
-def test_spans_point_at_the_insults_in_unseen_texts(spark, examples):
+def test_spans_point_at_the_insults_in_unseen_texts(spark, tmp_path, examples):
+    fit_span_tagger(examples).save(spark, f"{tmp_path}/tagger.npz")
+    tagger = SpanTagger.load(spark, f"{tmp_path}/tagger.npz")
     toxic = {
         f"😀 École {prose(900)} GROBNIK! {prose(901)} (fnargle) ba": ["GROBNIK", "fnargle"],
         f"{LONG_TEXT} zlurp ba": ["zlurp"],
     }
     rows = [*enumerate([*toxic, f"bystander {prose(902)}"]), *ODD_ROWS]
-    tagged = tag_toxicity(documents(spark, rows), fit_span_tagger(examples)).collect()
+    tagged = tag_toxicity(documents(spark, rows), tagger).collect()
     for (doc_id, text, *_), row in zip(rows, tagged, strict=True):
         assert row.doc_id == doc_id
         assert [text[span.start : span.end] for span in row.spans] == toxic.get(text, [])

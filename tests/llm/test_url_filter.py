@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlake.llm.bloom_cascade import build_cascade
 from flightlake.llm.frames import constant_table
 from flightlake.llm.production import URL_RULES
-from flightlake.llm.url_filter import judge_urls
+from flightlake.llm.url_filter import judge_urls, keep_allowed
 from tests.llm.corpus import CLASHING, bag
 
 FIELDS = "verdict string, host string, path string"
@@ -47,6 +47,13 @@ def test_the_longest_fitting_rule_decides(spark):
     assert judged == Counter((page_id, *EXPECTED[url]) for page_id, url in zip(ids, urls))
 
 
+def test_allowed_pages_are_kept_with_all_their_columns(spark):
+    given = pages(spark, range(len(EXPECTED)), list(EXPECTED))
+    kept = keep_allowed(given, constant_table(spark, URL_RULES, FIELDS))
+    assert kept.dtypes == given.dtypes
+    assert bag(kept, "url") == Counter((url,) for url in EXPECTED if EXPECTED[url][-1] == "allow")
+
+
 def test_without_rules_the_default_applies(spark):
     rules = constant_table(spark, [], FIELDS)
     judged = judge_urls(pages(spark, [1], ["x://a/"]), rules, default="block")
