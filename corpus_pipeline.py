@@ -5,16 +5,18 @@ Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with
 columns. Texts are always processed whole, and no documents in gives no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.llm import production
 from flightlake.llm.decontamination import drop_contaminated
 from flightlake.llm.host_rules import keep_passing
-from flightlake.llm.packing import pack_pieces
+from flightlake.llm.packing import assemble_sequences, pack_pieces
 from flightlake.llm.quality_classifier import keep_good
 from flightlake.llm.simhash import drop_near_duplicates
 from flightlake.llm.tables import read_benchmark, read_documents, read_labels
-from flightlake.sources.parquet import publish
+from flightlake.sources.parquet import publish, write_parquet
 from flightlake.sources.scratch import scratch_path
 
 
@@ -75,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    write_parquet(assemble_sequences(run(spark, options.data)), options.out)
+
+
+if __name__ == "__main__":
+    main()
