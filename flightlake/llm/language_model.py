@@ -2,7 +2,8 @@
 
 The model keeps every n-gram, so it grows with the corpus and is never broadcast. It is a folder
 of `ngram_trie` shards. Both training and scoring send each trigram to the shard that owns it, in
-parcels of about seven bytes a trigram, and a scoring task maps only the shards that it serves.
+parcels of about seven bytes a trigram. A scoring task maps only the shards that it serves, and
+sends each document's partial scores on, again in parcels, to be added up.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, then one end token.
 Words are told apart by 62 bits of their hash.
@@ -22,17 +23,18 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm import parcels
 from flightlake.llm.executors import ship_library
 from flightlake.llm.ngram_trie import (
     BEGIN,
     END,
+    QUANTISATION_STEPS,
     Smoothing,
     TrieShard,
     Trigrams,
     Unigrams,
     build_shard,
 )
-from flightlake.llm.succinct import decode_varints, encode_varints
 from flightlake.llm.text_blocks import NOT_SPACE, TextBlock, combine, run_starts, text_blocks
 from flightlake.sources import files
 from flightlake.sources.parquet import read_parquet, write_parquet
@@ -41,9 +43,11 @@ from flightlake.sources.scratch import store
 MAX_FREQUENT_WORDS = 1 << 20
 TOKENS_PER_SHARD = 1_000_000
 
-_PARCELS = "shard int, size int, content binary"
 _WORDS = "word bigint, count bigint"
-_TRIGRAMS_AT_ONCE = 400_000
+_COUNTS = ("n_tokens", "n_known", "n_texts")
+_SCORES = ("unigram_score", "score")
+# Unigram scores travel as multiples of one over this, which loses under 1e-12 a token.
+_EXACT_STEPS = 2.0**40
 _NO_ID = -(1 << 63)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,10 +60,10 @@ class LanguageModel:
     shards: int
     unigrams: Unigrams
 
-    def shard_of(self, grams: Trigrams) -> np.ndarray:
+    def to_shards(self, grams: Trigrams) -> pa.RecordBatch:
         """A rare middle word has one shard. A frequent one is spread by the word after it."""
-        spread = combine(grams.v, grams.w * self.unigrams.is_frequent(grams.v))
-        return ((spread >> 32) * self.shards >> 32).view(np.int64)
+        keys = combine(grams.v, grams.w * self.unigrams.is_frequent(grams.v))
+        return parcels.wrap(parcels.spread(keys, self.shards), grams)
 
     def locate(self, shard: int) -> tuple[fs.FileSystem, str]:
         """A shard's file. It is mapped from a mounted file system, and fetched from any other."""
@@ -118,43 +122,52 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone. Rows that share an id, or have none, are the
     `n_texts` parts of one document, and their figures add up.
     """
-    ship_library(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    spark = documents.sparkSession
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
+    collectors = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unigrams = shared.value.unigrams
+        for block, doc_ids in _identified_blocks(batches):
+            yield _frequent_word_figures(_trigrams(block, unigrams, doc_ids), unigrams)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch["doc_id"].fill_null(_NO_ID).to_numpy()
-            for block in text_blocks(batch["text"]):
-                grams = _trigrams(block, shared.value.unigrams, doc_ids[block.rows])
-                yield _wrap(grams, shared.value)
+        for block, doc_ids in _identified_blocks(batches):
+            yield shared.value.to_shards(_trigrams(block, shared.value.unigrams, doc_ids))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in groupby(_unwrap(batches), key=lambda part: part[0]):
+        for shard, portions in groupby(parcels.unwrap(batches, 4), key=lambda portion: portion[0]):
             file_system, name = shared.value.locate(shard)
             with file_system.open_input_file(name) as file:
                 trie = TrieShard(file.read_buffer())
-                for _, grams in parts:
-                    yield _partial_scores(trie, grams, shared.value.unigrams)
+                for _, fields in portions:
+                    yield _reply(trie, Trigrams(*fields), shared.value.unigrams, collectors)
 
-    counts, scores = ("n_tokens", "n_known", "n_texts"), ("unigram_score", "score")
-    partial = ", ".join(["doc_id bigint", *(f"{name} double" for name in counts + scores)])
+    figures = ", ".join(["doc_id bigint", *(f"{name} double" for name in _COUNTS + _SCORES)])
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+    replies = _delivered(texts.mapInArrow(ask, parcels.SCHEMA)).mapInArrow(answer, parcels.SCHEMA)
     return (
-        documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-        .mapInArrow(ask, _PARCELS)
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(answer, partial)
+        _delivered(replies)
+        .mapInArrow(_add_replies, figures)
+        .unionByName(texts.mapInArrow(count, figures))
         .groupBy("doc_id")
         .agg(
-            *(F.sum(F.col(name).cast("bigint")).alias(name) for name in counts),
-            *(F.sum(name).alias(name) for name in scores),
+            *(F.sum(F.col(name).cast("bigint")).alias(name) for name in _COUNTS),
+            *(F.sum(name).alias(name) for name in _SCORES),
         )
-        .withColumns({"doc_id": F.nullif("doc_id", F.lit(_NO_ID)), "score": F.expr("least(score, 0)")})
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+        .withColumn("score", F.expr("least(score, 0)"))
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
-        .select("doc_id", "n_tokens", "n_known", *scores, "perplexity", "n_texts")
+        .select("doc_id", "n_tokens", "n_known", *_SCORES, "perplexity", "n_texts")
     )
 
 
+def _delivered(sent: DataFrame) -> DataFrame:
+    """Parcels side by side by address. Spark splits those of a hot address over several tasks."""
+    return sent.hint("rebalance", "address").sortWithinPartitions("address")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the disk of each shuffle when its action ends, not at some later time."""
@@ -216,7 +229,7 @@ def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 grams = _trigrams(block, shared.value.unigrams, np.ones(len(block), np.int64))
-                yield _wrap(grams.merged(), shared.value)
+                yield shared.value.to_shards(grams.merged())
 
     def write(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -231,9 +244,9 @@ def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
         yield pa.record_batch({"bytes": [len(content)]})
 
     # An empty parcel for each shard ensures that all have a file, so a missing one is an error.
-    blanks = spark.range(model.shards).selectExpr("int(id) AS shard", "0 AS size", "X'' AS content")
-    parcels = texts.mapInArrow(count, _PARCELS).unionByName(blanks)
-    parcels.groupBy("shard").applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
+    blanks = spark.range(model.shards).selectExpr("id AS address", "0 AS size", "X'' AS content")
+    counted = texts.mapInArrow(count, parcels.SCHEMA).unionByName(blanks)
+    counted.groupBy("address").applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
     shared.unpersist()
 
 
@@ -248,61 +261,56 @@ def _trigrams(block: TextBlock, unigrams: Unigrams, per_text: np.ndarray) -> Tri
     return Trigrams(u, v, w, np.repeat(per_text, np.diff(words.offsets) + 1))
 
 
-def _wrap(grams: Trigrams, model: LanguageModel) -> pa.RecordBatch:
-    """One parcel per shard. Each `extra` is sent as the bits in which it differs from the last."""
-    order = np.sort(model.shard_of(grams) << 32 | np.arange(len(grams.w)))
-    shards, grams = order >> 32, grams.take(order & 0xFFFFFFFF)
-    is_first = run_starts(shards)
-    changes = grams.extra ^ np.roll(grams.extra, 1) * ~is_first
-    data, ends = encode_varints(np.column_stack(grams._replace(extra=changes)).ravel())
-    stops = np.flatnonzero(np.roll(is_first, -1)) + 1
-    offsets = np.pad(ends[len(grams) * stops - 1], (1, 0)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.record_batch(
-        {
-            "shard": shards[is_first].astype(np.int32),
-            "size": np.diff(stops, prepend=0).astype(np.int32),
-            "content": pa.Array.from_buffers(pa.binary(), len(stops), buffers),
-        }
-    )
-
-
-def _unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Trigrams]]:
-    """The shard and trigrams of consecutive parcels, in portions that bound a task's memory."""
-    for batch in batches:
-        shards, sizes = batch["shard"].to_numpy(), batch["size"].to_numpy()
-        starts = np.flatnonzero(run_starts(shards, np.cumsum(sizes) // _TRIGRAMS_AT_ONCE))
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            content = b"".join(batch["content"][start:stop].to_pylist())
-            values = decode_varints(np.frombuffer(content, np.uint8))
-            grams = Trigrams(*values.reshape(-1, len(Trigrams._fields)).T.copy())
-            running = np.pad(np.bitwise_xor.accumulate(grams.extra), (1, 0))
-            own = sizes[start:stop]
-            extra = running[1:] ^ np.repeat(running[np.cumsum(own) - own], own)
-            yield int(shards[start]), grams._replace(extra=extra)
-
-
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Trigrams:
     """A shard's counted trigrams, merged as they come so that repeats cannot fill the memory."""
-    gathered, limit = Trigrams(*np.zeros((4, 0), np.int64)), 3 * _TRIGRAMS_AT_ONCE
-    for _, grams in _unwrap(batches):
-        gathered = Trigrams(*map(np.concatenate, zip(gathered, grams)))
+    gathered, limit = Trigrams(*np.zeros((4, 0), np.int64)), 3 * parcels.RECORDS_AT_ONCE
+    for _, fields in parcels.unwrap(batches, 4):
+        gathered = Trigrams(*map(np.concatenate, zip(gathered, fields)))
         if len(gathered.w) > limit:
             gathered = gathered.merged()
             limit = max(limit, 2 * len(gathered.w))
     return gathered
 
 
-def _partial_scores(trie: TrieShard, grams: Trigrams, unigrams: Unigrams) -> pa.RecordBatch:
-    # Every word is the middle of one trigram, and BEGIN stands in for the end token.
-    scores, counts = trie.score(grams, unigrams)
+def _identified_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[TextBlock, np.ndarray]]:
+    for batch in batches:
+        doc_ids = batch["doc_id"].fill_null(_NO_ID).to_numpy()
+        for block in text_blocks(batch["text"]):
+            yield block, doc_ids[block.rows]
+
+
+def _frequent_word_figures(grams: Trigrams, unigrams: Unigrams) -> pa.RecordBatch:
+    """The part of each document's figures that needs no shard."""
+    counts = unigrams.counts(grams.w, of_rare=0)
+    return _figures(
+        grams.extra,
+        n_tokens=np.ones(len(counts)),
+        n_known=counts > 0,
+        n_texts=grams.w == END,
+        unigram_score=np.log10(unigrams.add_one(counts)),
+    )
+
+
+def _reply(trie: TrieShard, grams: Trigrams, unigrams: Unigrams, collectors: int) -> pa.RecordBatch:
+    """Per document: its score, its known rare words, and what they add to the unigram score."""
+    steps, rare_counts = trie.score(grams, unigrams)
     owners, doc_ids = pd.factorize(grams.extra)
-    terms = {
-        "n_tokens": np.ones(len(owners)),
-        "n_known": counts > 0,
-        "n_texts": grams.v == BEGIN,
-        "unigram_score": np.log10(unigrams.add_one(counts)),
-        "score": scores,
-    }
-    sums = {name: np.bincount(owners, values) for name, values in terms.items()}
-    return pa.record_batch({"doc_id": doc_ids} | sums)
+    terms = (steps, rare_counts > 0, np.log10(rare_counts + 1) * _EXACT_STEPS)
+    score, known, gain = (np.rint(np.bincount(owners, term)).astype(np.int64) for term in terms)
+    addresses = parcels.spread(combine(doc_ids, doc_ids), collectors)
+    # The sign goes to the lowest bit, which keeps small negative numbers short.
+    return parcels.wrap(addresses, [score << 1 ^ score >> 63, known, gain, doc_ids])
+
+
+def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, (score, known, gain, doc_ids) in parcels.unwrap(batches, 4):
+        score = (score >> 1 ^ -(score & 1)) / QUANTISATION_STEPS
+        yield _figures(doc_ids, n_known=known, unigram_score=gain / _EXACT_STEPS, score=score)
+
+
+def _figures(doc_ids: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:
+    """The sums of `terms` per document, with zero for the figures that are not given."""
+    owners, distinct = pd.factorize(doc_ids)
+    sums = dict.fromkeys(_COUNTS + _SCORES, np.zeros(len(distinct)))
+    sums |= {name: np.bincount(owners, values) for name, values in terms.items()}
+    return pa.record_batch({"doc_id": distinct} | sums)

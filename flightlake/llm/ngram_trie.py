@@ -49,7 +49,7 @@ class Trigrams(NamedTuple):
 
 @dataclass(frozen=True)
 class Smoothing:
-    """A context's prior weight is `pseudo_counts` plus a multiple of the count that chance gives it.
+    """A context's prior weight is `pseudo_counts` plus a multiple of its count by chance.
 
     A pair that is no more frequent than chance says little about the next word, and a set phrase
     says a lot.
@@ -84,12 +84,12 @@ class Unigrams:
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self._ranks.get_indexer(hashes.view(np.int64))
-        return np.where(ranks < 0, (hashes >> 2).view(np.int64) + (_RARE - 1), ranks + FIRST_WORD)
+        return np.where(ranks < 0, (hashes >> 2).view(np.int64) + _RARE, ranks + FIRST_WORD)
 
     def is_frequent(self, ids: np.ndarray) -> np.ndarray:
         return ids < FIRST_WORD + len(self.hashes)
 
-    def counts(self, ids: np.ndarray, of_rare: np.ndarray) -> np.ndarray:
+    def counts(self, ids: np.ndarray, of_rare: np.ndarray | int) -> np.ndarray:
         return np.where(self.is_frequent(ids), self._counts.take(ids, mode="clip"), of_rare)
 
     def add_one(self, counts: np.ndarray) -> np.ndarray:
@@ -143,36 +143,40 @@ class _Level(NamedTuple):
 class TrieShard:
     """A view of a shard's bytes. It decodes only the entries that a query touches."""
 
-    _SECTIONS = 9
+    _SECTIONS = 10
 
     def __init__(self, content):
         storage = np.frombuffer(content, "<u8")
         ends = storage[: self._SECTIONS].astype(np.int64)
         sections = np.split(storage[self._SECTIONS :], ends[:-1])
-        self._words, self._running_counts, *levels = map(EliasFano, sections[:6])
+        self._frequent, self._rare, self._rare_counts, *levels = map(EliasFano, sections[:7])
         self._bigrams, self._trigrams = _Level(*levels[:2]), _Level(*levels[2:])
-        self._bigram_values, self._backoffs, self._trigram_values = map(PackedInts, sections[6:])
+        self._bigram_values, self._backoffs, self._trigram_values = map(PackedInts, sections[7:])
 
     def score(self, grams: Trigrams, unigrams: Unigrams) -> tuple[np.ndarray, np.ndarray]:
-        """Each trigram's share of its text's log10 probability, and the exact count of its v."""
-        codes, distinct = pd.factorize(np.concatenate(grams[:3]))
-        nodes, is_known = self._words.successor(distinct)
-        local_counts = np.zeros(len(distinct), np.int64)
-        rare = np.flatnonzero(is_known & ~unigrams.is_frequent(distinct))
-        local_counts[rare] = self._running_counts[nodes[rare] + 1]
-        local_counts[rare] -= self._running_counts[nodes[rare]]
+        """Each trigram's quantised share of its text's score, and the count of its v, if rare."""
+        codes, words = pd.factorize(np.concatenate(grams[:3]))
         codes = codes.reshape(3, -1)
-        counts = unigrams.counts(grams.v, local_counts[codes[1]])
-
-        u, v, w = np.where(is_known, nodes, -1)[codes]
-        pairs = self._bigrams.find(v, w, len(self._words))
-        triples = self._trigrams.find(pairs, u, len(self._words))
-        steps = _quantised(unigrams.bigram(grams.v, grams.w, counts, 0))
+        frequent = unigrams.is_frequent(words)
+        nodes, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
+        places, is_known = self._frequent.successor(words[frequent])
+        nodes[frequent] = np.where(is_known, places, -1)
+        places, is_known = self._rare.successor(words[~frequent] - _RARE)
+        rare, places = np.flatnonzero(~frequent)[is_known], places[is_known]
+        nodes[rare] = len(self._frequent) + places
+        counts[rare] = self._rare_counts[places + 1] - self._rare_counts[places]
+
+        (u, v, w), rare_counts = nodes[codes], counts[codes[1]]
+        word_count = len(self._frequent) + len(self._rare)
+        pairs = self._bigrams.find(v, w, word_count)
+        triples = self._trigrams.find(pairs, u, word_count)
+        of_v = unigrams.counts(grams.v, rare_counts)
+        steps = _quantised(unigrams.bigram(grams.v, grams.w, of_v, 0))
         with_pair, with_triple = np.flatnonzero(pairs >= 0), np.flatnonzero(triples >= 0)
         steps[with_pair] = self._bigram_values[pairs[with_pair]]
         steps[with_triple] = self._trigram_values[triples[with_triple]]
         steps[with_pair] += self._backoffs[pairs[with_pair]]
-        return steps / QUANTISATION_STEPS, counts
+        return steps, rare_counts
 
 
 def build_shard(grams: Trigrams, unigrams: Unigrams) -> bytes:
@@ -197,9 +201,11 @@ def build_shard(grams: Trigrams, unigrams: Unigrams) -> bytes:
     triple_counts = np.bincount(triple_of, grams.extra[longer])
     trigram = triple_counts / unigrams.pair_prior(words[triple_u], ids_v[pair]) + bigram[pair]
 
+    frequent = np.count_nonzero(unigrams.is_frequent(words))
     parts = [
-        EliasFano.build(words),
-        _running_total(local_counts),
+        EliasFano.build(words[:frequent]),
+        EliasFano.build(words[frequent:] - _RARE),
+        _running_total(local_counts[frequent:]),
         *_Level.build(pair_v, pair_w, len(words)),
         *_Level.build(pair, triple_u, len(pair_v)),
         *(PackedInts.build(_quantised(values)) for values in (bigram, backoff, trigram)),
