@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.network import communities, components, fewest_legs, hub_rank, journeys
-from flightlake.sources.parquet import read_flights
+from flightlake.network.regional_events import regional_events
+from flightlake.sources.parquet import read_airports, read_flights
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,8 @@ def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of airports that exchange most of their traffic with each other."""
     return communities.airport_communities(read_flights(spark, data_dir))
+
+
+def regional_disruption_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disruptions traced across neighbouring airports and consecutive days."""
+    return regional_events(read_flights(spark, data_dir), read_airports(spark, data_dir))

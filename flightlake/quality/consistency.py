@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.dates import MINUTES_PER_DAY, clock_minutes, flight_date
+from flightlake.functions.geography import airport_positions, great_circle_miles
 from flightlake.functions.measures import sums, total_flights
 from flightlake.schema import DELAY_CAUSES, ROUTE
 
-EARTH_RADIUS_MILES = 3958.8
-
 
 def _clock_matches_delay(event: str) -> Column:
     expected = clock_minutes(f"scheduled_{event}") + F.col(f"{event}_delay")
@@ -54,14 +53,7 @@ def route_distance_audit(
     plausible within the fraction `tolerance` of it, plus `slack_miles`. A route with an airport
     of unknown position has null for its great circle and for its implausible flights.
     """
-    positions = (
-        airports.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-        .groupBy("iata_code")
-        .agg(F.expr("min(struct(radians(latitude) AS lat, radians(longitude) AS lon))"))
-    )
-    haversine = """pow(sin((there.lat - here.lat) / 2), 2)
-                   + cos(here.lat) * cos(there.lat) * pow(sin((there.lon - here.lon) / 2), 2)"""
-    miles = f"{2 * EARTH_RADIUS_MILES} * asin(sqrt(least(1, {haversine})))"
+    positions = airport_positions(airports)
     margin = f"{tolerance!r} * great_circle_miles + {slack_miles:d}"
     plausible = f"distance > 0 AND abs(distance - great_circle_miles) <= {margin}"
     implausible = f"nvl2(great_circle_miles, if({plausible}, 0, total_flights), NULL)"
@@ -70,7 +62,7 @@ def route_distance_audit(
         .agg(total_flights())
         .join(positions.toDF("origin_airport", "here"), "origin_airport", "left")
         .join(positions.toDF("destination_airport", "there"), "destination_airport", "left")
-        .selectExpr("*", f"if(here IS NULL OR there IS NULL, NULL, {miles}) AS great_circle_miles")
+        .withColumn("great_circle_miles", great_circle_miles("here", "there"))
         .groupBy(*ROUTE, "great_circle_miles")
         .agg(*sums("total_flights"), F.expr(f"sum({implausible}) AS implausible_flights"))
     )

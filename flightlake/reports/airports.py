@@ -106,16 +106,20 @@ def worst_flights(flights: DataFrame, top: int = 3) -> DataFrame:
     ).where(f"delay_rank <= {top:d}")
 
 
-def disruption_spells(flights: DataFrame, min_departures: int = 3) -> DataFrame:
-    """The runs of consecutive days on which at least half of an airport's departures failed."""
-    bad_days = (
+def bad_days(flights: DataFrame, min_departures: int = 3) -> DataFrame:
+    """The days on which at least half of an airport's departures failed, with their counts."""
+    return (
         dated_flights(flights, "origin_airport")
         .groupBy("origin_airport", "flight_date")
         .agg(total_flights(), F.count_if(is_disrupted()).alias("disrupted_flights"))
         .where(f"total_flights >= {min_departures:d} AND disrupted_flights * 2 >= total_flights")
     )
+
+
+def disruption_spells(flights: DataFrame, min_departures: int = 3) -> DataFrame:
+    """The runs of consecutive `bad_days` at an airport."""
     # Along a run, the date and the count of bad days rise in step, so their difference names it.
-    spells = bad_days.selectExpr(
+    spells = bad_days(flights, min_departures).selectExpr(
         "*",
         """unix_date(flight_date)
            - row_number() OVER (PARTITION BY origin_airport ORDER BY flight_date) AS spell""",

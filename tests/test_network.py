@@ -11,6 +11,7 @@ from flightlake.network.components import daily_components
 from flightlake.network.fewest_legs import fewest_legs
 from flightlake.network.hub_rank import hub_rank
 from flightlake.network.journeys import earliest_arrivals
+from flightlake.operators.components import connected_components
 from flightlake.sources.parquet import read_flights
 from tests.support import flight, table, values
 
@@ -75,6 +76,13 @@ def test_a_cancellation_cuts_a_long_chain_in_two(spark):
     }
 
 
+def test_long_chains_become_one_component_each(spark):
+    links = spark.range(299).where("id <> 199").selectExpr("id AS a", "id + 1 AS b")
+    leaders = [leader for _, leader in values(connected_components(links))]
+    assert leaders == [leaders[0]] * 200 + [leaders[-1]] * 100
+    assert leaders[0] < 200 <= leaders[-1]
+
+
 def test_a_journey_may_beat_the_direct_flight_and_open_further_ones(spark):
     rows = [
         flight("S-A", scheduled_departure=600),
