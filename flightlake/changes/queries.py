@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.changes.backfill import MonthlySilver
 from flightlake.changes.daily_table import DailySummaryTable
+from flightlake.changes.diff import reconcile
+from flightlake.changes.feed import apply_updates
 from flightlake.changes.flight_table import FlightTable
 from flightlake.changes.history import airline_totals_as_of, feed_latency, revision_history
 from flightlake.changes.incremental import catch_up
@@ -31,6 +33,14 @@ def flight_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def flight_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that the update feed adds, removes or changes, with the columns that differ."""
+    old = read_flights(spark, data_dir)
+    updated = apply_updates(old, read_flight_updates(spark, data_dir))
+    new = publish(updated, scratch_path(spark, "updated-flights"))
+    return reconcile(old, new, scratch_path(spark, "differences"))
+
+
 def silver_month_backfill(
     spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.operators.queries import month_filter, silver_flights
 from flightlake.quality import code_repair, consistency, inspection, integrity, overcount
 from flightlake.quality.deduplication import deduplicate_flights
+from flightlake.quality.drift import monthly_drift
 from flightlake.quality.gate import run_quality_gate
 from flightlake.quality.profile import column_profile
 from flightlake.sources.parquet import publish, read_airlines, read_airports, read_flights
@@ -87,6 +88,11 @@ def flight_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_flights(spark, data_dir))
 
 
+def monthly_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each flight column shift from one month to the next."""
+    return monthly_drift(read_flights(spark, data_dir))
+
+
 def flight_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table with one row per flight and the number of reports it stands for."""
     flights = deduplicate_flights(read_flights(spark, data_dir))

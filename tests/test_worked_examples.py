@@ -178,7 +178,8 @@ def test_airport_disruption_spells(run):
         on = {"month": month, "day": number}
         return [flight(diverted=1, **on)] * disrupted + [flight(**on)] * fine
 
-    flights = day(1, 31, 2, 2) + day(2, 1, 3, 0) + day(2, 2, 2, 0) + day(2, 3, 2, 1) + day(2, 4, 2, 3)
+    flights = day(1, 31, 2, 2) + day(2, 1, 3, 0) + day(2, 2, 2, 0)
+    flights += day(2, 3, 2, 1) + day(2, 4, 2, 3)
     assert run("airport_disruption_spells", flights=flights) == [
         ("AAA", date(2023, 1, 31), FEB, 2, 7, 5),
         ("AAA", date(2023, 2, 3), date(2023, 2, 3), 1, 3, 2),
@@ -206,7 +207,8 @@ def test_chronically_delayed_flights(run):
         return on_time + [late(flight_number=number, day=day + 1) for day in range(disrupted)] * 2
 
     flights = service(1, 3, 5) + service(2, 3, 6) + service(3, 4, 4)
-    assert run("chronically_delayed_flights", flights=flights) == [("AA", 1, "AAA", "BBB", JAN, 5, 3)]
+    chronic = run("chronically_delayed_flights", flights=flights)
+    assert chronic == [("AA", 1, "AAA", "BBB", JAN, 5, 3)]
 
 
 def test_approx_delay_percentiles(run):
@@ -254,7 +256,8 @@ def test_dimension_projection_keeps_what_no_flight_uses(run):
 def test_unknown_airport_codes(run):
     flights = [flight("a-a", day=1), flight("A-a", month=2, day=1)]
     flights += [flight("A-A", day=32) | {"origin_airport": None}]
-    assert run("unknown_airport_codes", flights=flights, airports=[airport("A"), airport(None)]) == [
+    airports = [airport("A"), airport(None)]
+    assert run("unknown_airport_codes", flights=flights, airports=airports) == [
         (None, 1, 0, None, None),
         ("a", 1, 2, JAN, FEB),
     ]
@@ -275,7 +278,7 @@ def test_csv_schema_inference(run):
 
 def test_csv_lenient_load(run):
     # Made-up lines, untidy on purpose.
-    delivered = lines("f", "AIRLINE,ARRIVAL_DELAY,DAY", '" A,""A",-15.9,0045,extra', "", "BB,12 min")
+    delivered = lines("f", "AIRLINE,ARRIVAL_DELAY,DAY", '" A,""A",-15.9,0045,x', "", "BB,12 min")
     delivered += lines("g", "day,Day,REMARKS", "2147483648,3,x")
     columns = ("file_name", "line_no", "airline", "arrival_delay", "day")
     assert run("csv_lenient_load", *columns, flight_lines=delivered) == [
@@ -283,3 +286,47 @@ def test_csv_lenient_load(run):
         ("f", 4, "BB", None, None),
         ("g", 2, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_monthly_drift_check(run, copies):
+    flights = [flight(taxi_in=minutes) for minutes in (1, 1, 2, None)]
+    flights += [flight(month=2, taxi_in=minutes) for minutes in (1, 3)] + [flight(month=4)]
+    rows = run("monthly_drift_check", flights=flights * copies)
+    assert len(rows) == 27 * 3
+    assert ("distance", FEB, 2 * copies, 0, 0.0, 0) in rows
+    assert [row[1:] for row in rows if row[0] == "taxi_in"] == [
+        (JAN, 4 * copies, copies, None, None),
+        (FEB, 2 * copies, 0, 0.5, copies),
+        (date(2023, 4, 1), copies, copies, None, None),
+    ]
+
+
+def test_flight_version_diff(run):
+    flights = [flight(flight_number=number) for number in (1, 2, 3, 3, 4)]
+    updates = [
+        update(1, "2023-02-01", "delete", flight_number=1),
+        update(2, "2023-02-01", flight_number=2, arrival_delay=None, tail_number="T2"),
+        *(update(number, "2023-02-01", flight_number=number) for number in (3, 4, 5)),
+    ]
+    columns = ("flight_number", "difference", "old_rows", "new_rows", "changed_columns")
+    assert run("flight_version_diff", *columns, flights=flights, flight_updates=updates) == [
+        (1, "removed", 1, 0, None),
+        (2, "changed", 1, 1, "tail_number,arrival_delay"),
+        (3, "changed", 2, 1, ""),
+        (5, "added", 0, 1, None),
+    ]
+
+
+def test_regional_disruption_events(run):
+    # Three degrees of the equator are 207 miles, and four are 276.
+    longitudes = {"A": 176, "B": 179, "C": -178, "D": -174}
+    airports = [airport(code, latitude=0, longitude=at) for code, at in longitudes.items()]
+    days = [("C", 1), ("B", 2), ("A", 2), ("D", 1), ("A", 4), ("X", 1), ("X", 2)]
+    flights = [late(f"{code}-Z", day=day) for code, day in days] * 3 + [flight("B-Z")]
+    assert run("regional_disruption_events", flights=flights, airports=airports) == [
+        (JAN, "C", date(2023, 1, 2), 3, 3, 10, 9),
+        (JAN, "D", JAN, 1, 1, 3, 3),
+        (JAN, "X", date(2023, 1, 2), 1, 2, 6, 6),
+        (date(2023, 1, 4), "A", date(2023, 1, 4), 1, 1, 3, 3),
+    ]
