@@ -10,6 +10,8 @@ from flightlake.changes.daily_table import DailySummaryTable
 from flightlake.changes.flight_table import FlightTable
 from flightlake.changes.incremental import catch_up
 from flightlake.cli.options import add_command
+from flightlake.plans.delivery_lake import DeliveryLake
+from flightlake.plans.star_schema import StarSchema
 from flightlake.quality.gate import run_quality_gate
 from flightlake.sources.deliveries import Deliveries, load_or_quarantine, read_lines
 from flightlake.sources.parquet import (
@@ -73,12 +75,34 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
     catch_up(summary, flights, read_flight_updates(spark, args.data), args.batches)
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Carry the new CSV deliveries of a folder into Gold; the first run starts from the flights."""
+    lists = read_airlines(spark, args.data), read_airports(spark, args.data)
+    lake = DeliveryLake(spark, args.table, *lists)
+    if not lake.runs():
+        lake.start(read_flights(spark, args.data))
+    lake.load(read_lines(spark, args.inbox))
+
+
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Add a load of flights to a star schema, check it and publish it in the catalog."""
+    schema = StarSchema(spark, args.table)
+    lists = read_airlines(spark, args.data), read_airports(spark, args.data)
+    schema.load(args.load_id, read_flights(spark, args.data), *lists)
+    schema.check()
+    schema.publish(args.database)
+
+
 def add_commands(commands) -> None:
     """Add the validation and update commands."""
     add_command(commands, validate, "inbox", "out")
     add_command(commands, gate, "data", "out").add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="later dates are future"
     )
+    add_command(commands, deliver, "data", "inbox", "table")
+    loading = add_command(commands, star, "data", "table")
+    loading.add_argument("--load-id", type=int, required=True, help="a repeated id adds nothing")
+    loading.add_argument("--database", default="flight_star", help="where to publish the views")
     add_command(commands, merge, "data", "table")
     add_command(commands, restore, "data", "table").add_argument(
         "--as-of", type=datetime.fromisoformat, required=True, help="keep updates issued before"

@@ -7,7 +7,30 @@ costs no more than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions.measures import percentage, round_metric, total_cancelled, total_flights
+from flightlake.functions.measures import (
+    mean_of_parts,
+    mean_parts,
+    percentage,
+    round_metric,
+    sums,
+    total_cancelled,
+    total_flights,
+)
+
+_AIRLINE_COLUMNS = (
+    "airline_name",
+    "total_flights",
+    "total_cancelled",
+    "avg_arrival_delay",
+    "total_delayed_flights",
+    "cancellation_rate",
+    "delay_rate",
+)
+_AIRLINE_AND_DAY = ("airline_name", "flight_date")
+
+
+def _delayed_flights() -> Column:
+    return F.expr("count_if(flight_status = 'Delayed') AS total_delayed_flights")
 
 
 def _rounded_mean(column: str) -> Column:
@@ -23,10 +46,14 @@ def airline_measures(silver: DataFrame) -> DataFrame:
     totals = silver.groupBy("airline_name").agg(
         total_flights(),
         total_cancelled(),
-        F.expr("count_if(flight_status = 'Delayed') AS total_delayed_flights"),
+        _delayed_flights(),
         _rounded_mean("arrival_delay"),
         _rounded_mean("departure_delay"),
     )
+    return _with_rates(totals)
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "cancellation_rate": round_metric(percentage("total_cancelled", "total_flights")),
@@ -37,15 +64,7 @@ def airline_measures(silver: DataFrame) -> DataFrame:
 
 def airline_performance(silver: DataFrame) -> DataFrame:
     """The rows of the Gold airline table."""
-    return airline_measures(silver).select(
-        "airline_name",
-        "total_flights",
-        "total_cancelled",
-        "avg_arrival_delay",
-        "total_delayed_flights",
-        "cancellation_rate",
-        "delay_rate",
-    )
+    return airline_measures(silver).select(*_AIRLINE_COLUMNS)
 
 
 def daily_summary(flights: DataFrame) -> DataFrame:
@@ -53,3 +72,33 @@ def daily_summary(flights: DataFrame) -> DataFrame:
     return flights.groupBy("flight_date").agg(
         total_flights(), total_cancelled(), _rounded_mean("departure_delay")
     )
+
+
+def gold_totals(silver: DataFrame) -> DataFrame:
+    """Sums per airline and day that can be added to, and from which both Gold tables follow."""
+    return silver.groupBy(*_AIRLINE_AND_DAY).agg(
+        total_flights(),
+        total_cancelled(),
+        _delayed_flights(),
+        *mean_parts("arrival_delay"),
+        *mean_parts("departure_delay"),
+    )
+
+
+def add_gold_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `gold_totals` of the flights behind both."""
+    measures = first.drop(*_AIRLINE_AND_DAY).columns
+    return first.unionByName(second).groupBy(*_AIRLINE_AND_DAY).agg(*sums(*measures))
+
+
+def gold_from_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `airline_performance` and `daily_summary` of the flights behind `gold_totals`."""
+
+    def rolled_up(key: str, delay: str, *counts: str) -> DataFrame:
+        rows = totals.groupBy(key).agg(*sums(*counts), mean_of_parts(delay))
+        return rows.withColumn(f"avg_{delay}", round_metric(f"avg_{delay}"))
+
+    counts = ("total_flights", "total_cancelled")
+    airlines = rolled_up("airline_name", "arrival_delay", *counts, "total_delayed_flights")
+    days = rolled_up("flight_date", "departure_delay", *counts)
+    return _with_rates(airlines).select(*_AIRLINE_COLUMNS), days

@@ -3,11 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flightlake.concurrency import run_together
 from flightlake.operators.kpis import airline_performance, daily_summary
 from flightlake.operators.ranking import sort_by_metric
-from flightlake.plans.lake import AIRLINE_PERFORMANCE, DAILY_SUMMARY, FLIGHTS_ENRICHED, Lake
+from flightlake.plans.lake import AIRLINE_PERFORMANCE, DAILY_SUMMARY, FLIGHTS_ENRICHED, Lake, Table
 
 log = logging.getLogger(__name__)
 
@@ -19,18 +19,27 @@ def build_gold(lake: Lake) -> None:
     """
     source = lake.build_of("silver")
     silver = lake.read(FLIGHTS_ENRICHED)
-    by_airline = sort_by_metric(airline_performance(silver), "avg_arrival_delay", "airline_name")
-    by_day = daily_summary(silver).orderBy("flight_date")
-    airlines, days = lake.rebuild({AIRLINE_PERFORMANCE: by_airline, DAILY_SUMMARY: by_day}, source)
-    log.info("Gold holds %d airlines and %d days", airlines, days)
+    tables = in_published_order(airline_performance(silver), daily_summary(silver))
+    log.info("Gold holds %d airlines and %d days", *lake.rebuild(tables, source))
+
+
+def in_published_order(by_airline: DataFrame, by_day: DataFrame) -> dict[Table, DataFrame]:
+    """The rows of both Gold tables as they are stored: the latest airline and first day on top."""
+    return {
+        AIRLINE_PERFORMANCE: sort_by_metric(by_airline, "avg_arrival_delay", "airline_name"),
+        DAILY_SUMMARY: by_day.orderBy("flight_date"),
+    }
 
 
 def read_gold(lake: Lake) -> DataFrame:
-    """Both Gold tables stacked and told apart by `gold_table`, the other's columns null."""
-    by_airline, by_day = (
-        lake.read(table).selectExpr(f"'{table.name}' AS gold_table", "*")
-        for table in (AIRLINE_PERFORMANCE, DAILY_SUMMARY)
+    """Both stored Gold tables, stacked."""
+    return stack_gold(lake.read(AIRLINE_PERFORMANCE), lake.read(DAILY_SUMMARY))
+
+
+def stack_gold(by_airline: DataFrame, by_day: DataFrame) -> DataFrame:
+    """Both Gold tables as one, told apart by `gold_table`, the other's columns null."""
+    stacked = by_airline.withColumn("gold_table", F.lit(AIRLINE_PERFORMANCE.name)).unionByName(
+        by_day.withColumn("gold_table", F.lit(DAILY_SUMMARY.name)), allowMissingColumns=True
     )
-    stacked = by_airline.unionByName(by_day, allowMissingColumns=True)
     keys = ["gold_table", "airline_name", "flight_date"]
     return stacked.select(*keys, *(name for name in stacked.columns if name not in keys))

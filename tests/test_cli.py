@@ -97,6 +97,15 @@ def test_update_commands_apply_the_feed(spark, data):
     assert values(read_parquet(spark, f"{data}/silver"), "day") == [(9,)]
 
 
+def test_growing_tables_take_each_load_once(spark, tmp_path, data):
+    (tmp_path / "delivery.csv").write_text("YEAR,MONTH,DAY\n2023,1,2\n")
+    for _ in range(2):
+        run(f"deliver --data {data} --inbox {tmp_path}/delivery.csv --table {data}/lake")
+        run(f"star --data {data} --table {data}/star --load-id 1 --database analysts")
+    assert read_parquet(spark, f"{data}/lake/runs/*/silver").count() == 3
+    assert spark.table("analysts.fact_flight").count() == 2
+
+
 def test_streams_can_be_chained(spark, data):
     write_csv(table(spark, [flight(month=2), flight()]), f"{data}/inbox")
     run(f"stream bronze --inbox {data}/inbox --table {data}/bronze --month 2")
