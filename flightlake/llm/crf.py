@@ -19,7 +19,7 @@ _MAX_SCORE = 50.0
 
 @dataclass(frozen=True)
 class Chains:
-    """Texts end to end: a row of weight indexes per feature template, and where each text starts."""
+    """Texts end to end: a row of weight indexes per feature template, and where each starts."""
 
     features: np.ndarray
     is_first: np.ndarray

@@ -133,7 +133,8 @@ def _with_known_hash(windows: DataFrame, hashes: Stored) -> DataFrame:
     word = F.pmod(F.shiftright("hash", 18), F.lit(_FOLDED_WORDS)).alias("word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {skip}) & 63))" for skip in (0, 6, 12))
     folded = hashes.rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS known"))
-    return windows.select("*", word).join(F.broadcast(folded), "word").where(f"({bits}) & ~known = 0")
+    probed = windows.select("*", word).join(F.broadcast(folded), "word")
+    return probed.where(f"({bits}) & ~known = 0")
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Making this library importable in the executors' Python workers."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,17 +12,21 @@ from flightlake.sources import files
 from flightlake.sources.scratch import scratch_path
 
 _ARCHIVE = f"flightlake-{flightlake.__version__}.zip"
+_ONE_AT_A_TIME = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors through the shared folder, once per application."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package = Path(flightlake.__file__).parent
-    content = io.BytesIO()
+    """Send the library's source to the executors through the shared folder, unless that is done."""
+    with _ONE_AT_A_TIME:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = scratch_path(spark, _ARCHIVE)
+            files.write_bytes(spark, path, _zipped_source())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped_source() -> bytes:
+    package, content = Path(flightlake.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    path = scratch_path(spark, _ARCHIVE)
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    return content.getvalue()

@@ -213,7 +213,7 @@ def _family(short: str, keywords: str, name: str, versions: str, *, gnu: bool) -
         number = f"{major}(?: 0|(?! [1-9](?![^ ])))" if minor == "0" else f"{major} {minor}"
         gate = f"{keywords} {short} {short}{major} {short}v{major}"
         publisher = "(?: as published by the free software foundation)?(?: either)?" if gnu else ""
-        named = f"(?:{name}(?: {short})?{publisher} |{short} ?){_V}{number}"
+        named = f"(?:(?:{name}(?: {short})?{publisher}|{short}) {_V}|{short}v?){number}"
         label = f"{short}-{version}"
         yield _rule(_VERSION, label, gate, f"{named}|version {number} of the {name}")
         yield _tag(label, "(?: only)?")
@@ -230,7 +230,8 @@ def _creative_commons(kind: str) -> Iterator[Rule]:
     for version in _CC_VERSIONS:
         label = f"cc-{kind}-{version}"
         link = f"creativecommons org licenses {_spaced(kind)} {_spaced(version)}"
-        yield _rule(_VERSION, label, "cc creative", f"{name} (?:{_LICENSE} )?{_V}{_spaced(version)}")
+        named = f"{name} (?:{_LICENSE} )?{_V}{_spaced(version)}"
+        yield _rule(_VERSION, label, "cc creative", named)
         yield _rule(_LINK, label, "creativecommons", link)
         yield _tag(label)
 

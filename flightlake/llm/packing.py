@@ -38,7 +38,8 @@ def cut_documents(
             for rows, ids in encoder.value.encode(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], ids, capacity)
 
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, _PIECES)
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, *, bucket_rows: int = 10_000) -> DataFrame:
@@ -48,8 +49,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, bucket_rows: int = 10_000)
     length is spread over many tasks. Ties and repeated rows get a place each. Columns named like
     the two new ones are replaced. A length that is not from 1 to `capacity` raises ValueError.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = pieces.selectExpr("struct(*) AS piece", "bigint(length) AS length", "xxhash64(*) AS draw")
+    rows = pieces.drop("sequence_id", "offset").selectExpr(
+        "struct(*) AS piece", "bigint(length) AS length", "xxhash64(*) AS draw"
+    )
     rows = store(rows, "pieces").rows
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(usable).count().collect())

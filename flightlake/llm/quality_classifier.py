@@ -183,7 +183,8 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.scores(block) for block in text_blocks(texts)]))
+        scores = [shared.value.scores(block) for block in text_blocks(texts)]
+        return pa.array(np.concatenate(scores))
 
     return quality_score(or_empty())
 

@@ -5,7 +5,7 @@ distinct fingerprint emits its variants, and the shuffle brings neighbours toget
 merged beforehand, so a variant's group never exceeds the size of that ball: 65 for r = 2.
 """
 
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from flightlake.llm.components import connected_components
 from flightlake.llm.executors import ship_library
 from flightlake.llm.frames import constant, document_key, join_salted, salt_of
 from flightlake.llm.text import or_empty
+from flightlake.operators.components import connected_components
 from flightlake.sources.scratch import Stored, store
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 16_384
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -33,10 +34,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.int32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED))
+    votes = np.zeros(64, np.int64)
+    while some := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return int.from_bytes(np.packbits(votes > 0).tobytes(), "big", signed=True)
 
 
 def near_duplicate_groups(
@@ -103,7 +106,7 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, Stored]:
-    """Each row's `key`, `fingerprint` and `salt`, and the `first` key in each fingerprint's group."""
+    """Each row's `key`, `fingerprint` and `salt`, and per fingerprint its group's `first` key."""
     if shingle_words < 1 or not 0 <= max_distance <= 6:
         raise ValueError("shingles need a word, and the distance must be from 0 to 6 bits")
     ship_library(documents.sparkSession)
@@ -121,7 +124,7 @@ def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple
     )
     copies = store(copies, "distinct-fingerprints").rows
     components = connected_components(ball_links(copies.select("fingerprint"), max_distance))
-    members = copies.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = copies.join(components.toDF("fingerprint", "leader"), "fingerprint", "left")
     firsts = members.where("leader IS NOT NULL").groupBy("leader").agg(F.min("first_copy"))
     firsts = store(firsts.toDF("leader", "first"), "first-documents")
     groups = members.join(firsts.lookup, "leader", "left").selectExpr(

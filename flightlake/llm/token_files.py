@@ -86,7 +86,7 @@ def write_token_files(
         documents.select(document_key().alias("key"), "text")
         .repartitionByRange("key")
         .sortWithinPartitions("key")
-        .select("key.doc_id", F.spark_partition_id().alias("shard"), "text")
+        .selectExpr("key.doc_id", "spark_partition_id() AS shard", "make_valid_utf8(text) AS text")
     )
     tokens = shards.mapInArrow(encode, _TOKENS)
     tokens.write.options(**layout.writer_options()).parquet(f"{path}/tokens")

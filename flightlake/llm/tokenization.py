@@ -26,7 +26,7 @@ REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 _BLANK = byte_class(b" \n")
-# No white space begins with one of these bytes; the four left out start U+0085, U+00A0 and the like.
+# No white space begins with one of these bytes. The four left out begin that beyond ASCII.
 _NEVER_SPACE = byte_class(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
 _LETTER_OR_DIGIT = byte_class((ascii_letters + digits).encode())
 _CLOSING_MARK = byte_class(b".,;:!?")
@@ -83,7 +83,7 @@ class Encoder:
 
     @cached_property
     def splits_at_words(self) -> bool:
-        """Whether the tokenizer treats words apart as it does together; if not, texts stay whole."""
+        """Whether words encode apart as they do together; if not, texts are encoded whole."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         if splitter is None or not all(token.special for token in added):

@@ -35,6 +35,7 @@ _TEMPLATES = 4
 _STEM_BYTES = 5
 _CONTINUATION = byte_class(range(0x80, 0xC0))
 
+_BLOCKS = "features binary, is_first binary, inside binary, n_toxic bigint"
 _TAGGED = """doc_id bigint, score double, expected_toxic_words double,
     spans array<struct<start bigint, end bigint, probability double>>"""
 
@@ -192,7 +193,7 @@ def _training_blocks(examples: DataFrame, features: pd.Index) -> DataFrame:
             )
 
     spread = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(encode, "features binary, is_first binary, inside binary, n_toxic long")
+    return spread.mapInArrow(encode, _BLOCKS)
 
 
 def _total_loss(blocks: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ CLASHING = (
     *("count", "spans", "start", "length", "offset", "piece", "shard", "rule", "with.dot"),
 )
 
-_VOCABULARY = [a + b + c for a in "bdklmnst" for b in ("a", "e", "io", "ü") for c in ("", "n", "rk")]
+_VOCABULARY = list(map("".join, product("bdklmnst", ("a", "e", "io", "ü"), ("", "n", "rk"))))
 
 
 def prose(seed, n_words=60):

@@ -61,12 +61,10 @@ def benchmark(spark):
 @pytest.mark.parametrize("broadcast_limit", [scratch.BROADCAST_LIMIT_BYTES, -1])
 def test_hits_equal_a_plain_search(spark, benchmark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    found = Counter(
-        (doc_id, n_words, n_hit, sum((tuple(range(a, b + 1)) for a, b in spans), ()), tuple(ids), bad)
-        for doc_id, n_words, n_hit, spans, ids, bad in find_contamination(
-            documents(spark, ROWS), benchmark
-        ).collect()
-    )
+    found = Counter()
+    for row in find_contamination(documents(spark, ROWS), benchmark).collect():
+        hit = tuple(word for first, last in row.spans for word in range(first, last + 1))
+        found[row.doc_id, row.n_words, row.n_hit, hit, tuple(row.item_ids), row.contaminated] += 1
     assert found == Counter((row[0], *plain_search(row[1])) for row in ROWS)
 
 

@@ -32,7 +32,8 @@ def test_measures_equal_a_plain_count(spark):
     pieces = ["a ", "b ", "A ", "ab ", "😀# ", "\n", "a b\n", "<|>\t", "\r\n"]
     texts = ["".join(draw.choices(pieces, k=size)) for size in range(0, 200, 2)]
     twice = "a b c d e X a b c d e "
-    texts += [twice + prose(1, 39), twice + prose(1, 38), "a " * 5, "a " * 6, "a bc d e f ab c d e f"]
+    texts += [twice + prose(1, 39), twice + prose(1, 38)]
+    texts += ["a " * 5, "a " * 6, "a bc d e f ab c d e f"]
     rows = [*enumerate(texts), *ODD_ROWS]
     judged = bag(judge_documents(documents(spark, rows)), "doc_id", *MEASURES, "base_failed")
     assert judged == Counter((row[0], *plain_measures(row[1])) for row in rows)

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flightlake.llm.license_rules import RULES, Rule
 from flightlake.llm.licenses import scan_licenses
@@ -69,6 +71,13 @@ def test_the_keyword_gate_and_the_local_comparison_lose_nothing(scanned):
         assert detections(row) == plain_scan(text)
 
 
+@settings(max_examples=1500, database=None, deadline=None, derandomize=True)
+@given(st.sampled_from(RULES), st.data())
+def test_whatever_a_rule_matches_holds_one_of_its_keywords(rule, data):
+    words = data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")
+    assert set(words) & set(rule.keywords)
+
+
 def test_priority_beats_length_and_equal_overlaps_both_stay(spark):
     rules = [
         Rule("long", ("a",), "a b c", 0, 0.5),

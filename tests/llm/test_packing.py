@@ -25,9 +25,8 @@ def instances(count, most_items):
 
 
 def items_of(patterns):
-    return Counter(
-        length for content, bins in patterns for length, copies in content * bins for _ in range(copies)
-    )
+    runs = (Counter({length: copies * bins}) for own, bins in patterns for length, copies in own)
+    return sum(runs, Counter())
 
 
 def fills(patterns):
@@ -36,12 +35,11 @@ def fills(patterns):
 
 @cache
 def fewest_bins(items, room=0):
-    if not items:
-        return 0
-    return min(
-        (item > room) + fewest_bins(items[:at] + items[at + 1 :], (30 if item > room else room) - item)
-        for at, item in enumerate(items)
-    )
+    def starting_with(at):
+        item, rest = items[at], items[:at] + items[at + 1 :]
+        return fewest_bins(rest, room - item) if item <= room else 1 + fewest_bins(rest, 30 - item)
+
+    return min(map(starting_with, range(len(items))), default=0)
 
 
 def test_fixed_sets_never_cost_a_bin():
@@ -76,7 +74,8 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 
 
 def test_sequences_hold_every_document_whole_or_in_full_pieces(spark):
-    rows = [*((n, prose(n, n)) for n in range(60)), (70, " the" * 63), (71, " the" * 128), *ODD_ROWS]
+    rows = [(n, prose(n, n)) for n in range(60)]
+    rows += [(70, " the" * 63), (71, " the" * 128), *ODD_ROWS]
     packed = pack_pieces(cut_documents(documents(spark, rows), tokenizer_file(NAME), 0, 64), 64)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
 
@@ -97,7 +96,8 @@ def test_sequences_hold_every_document_whole_or_in_full_pieces(spark):
 
 
 def test_a_very_common_length_is_spread_over_tasks_and_packed_without_gaps(spark):
-    pieces = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 30, id % 100 + 1) AS length", "1 AS offset")
+    length = "if(id % 3 = 0, 30, id % 100 + 1) AS length"
+    pieces = spark.range(9000).selectExpr("id", length, "'stale' AS offset")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         packed = pack_pieces(pieces, 100).selectExpr("*", "spark_partition_id() AS task").collect()
     assert max(Counter(row.task for row in packed if row.length == 30).values()) < 3000 / 4

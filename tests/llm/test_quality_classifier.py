@@ -1,4 +1,4 @@
-"""The solver against its optimality conditions, and the classifier on texts that it has not seen."""
+"""The solver against its optimality conditions, and the classifier on unseen texts."""
 
 from collections import Counter
 

@@ -71,9 +71,12 @@ def test_sound_sources_lose_only_their_failing_documents(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "accuracy"),
-    [(queries.quality_classifier, "quality", (5, 0), 0.98), (queries.toxicity, "toxic", (4, 2), 0.93)],
+    [
+        (queries.quality_classifier, "quality", (5, 0), 0.98),
+        (queries.toxicity, "toxic", (4, 2), 0.93),
+    ],
 )
-def test_classifiers_hold_up_on_their_held_out_fold(spark, sample_dir, query, label, fold, accuracy):
+def test_held_out_labels_are_predicted(spark, sample_dir, query, label, fold, accuracy):
     marks, rows = column(sample_dir, "labels", label), query(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == list(column(sample_dir, "documents", "text"))
     for row in rows:
@@ -130,7 +133,8 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
 
     docs = given = documents(spark, [*clean, *shouted, short, copied, leaked, *ODD_ROWS])
     left = {row[0] for row in (*clean, *shouted, short, copied, leaked)}
-    for (name, stage), planted in zip(corpus_pipeline.STAGES, [shouted, [short], [copied], [leaked]]):
+    per_stage = [shouted, [short], [copied], [leaked]]
+    for (name, stage), planted in zip(corpus_pipeline.STAGES, per_stage):
         docs = publish(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
         left -= {row[0] for row in planted}
         assert docs.dtypes == given.dtypes

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from flightlake.llm.components import connected_components
 from flightlake.llm.simhash import ball_links, drop_near_duplicates, near_duplicate_groups
 from flightlake.sources import scratch
 from tests.llm.corpus import ODD_ROWS, bag, documents, lower_ascii, prose, space_words
@@ -76,11 +75,3 @@ def test_links_connect_exactly_what_is_within_the_radius(spark, radius):
     prints = sorted(set(prints))
     links = ball_links(spark.createDataFrame(pa.table({"fingerprint": prints})), radius).collect()
     assert partition(prints, links) == partition(prints, all_pairs(prints, radius))
-
-
-def test_long_chains_become_one_component_each(spark):
-    links = spark.range(299).where("id <> 199").selectExpr("id AS a", "id + 1 AS b")
-    leaders = dict(connected_components(links).collect())
-    assert partition(range(300), leaders.items()) == partition(range(300), links.collect())
-    assert len(leaders) == 300
-    assert len(set(leaders.values())) == 2

@@ -1,4 +1,4 @@
-"""The random field against a sum over all taggings, and the tagger on texts that it has not seen."""
+"""The random field against a sum over all taggings, and the tagger on unseen texts."""
 
 from itertools import product
 
@@ -80,7 +80,8 @@ def test_spans_point_at_the_insults_in_unseen_texts(spark, tmp_path, examples):
 
 def test_hand_labelled_phrases_are_tagged_only_as_phrases(spark):
     rows = [(f"{prose(n, 5)} go away {prose(-n, 5)}", [5, 6, 99, -1, None]) for n in range(20)]
-    rows += [(f"{prose(n, 5)} go {prose(n + 1, 1 + n % 3)} away ba", None) for n in range(20)] + [(None, [0])]
+    rows += [(f"{prose(n, 5)} go {prose(n + 1, 1 + n % 3)} away ba", None) for n in range(20)]
+    rows += [(None, [0])]
     examples = spark.createDataFrame(pa.table(list(zip(*rows)), ["text", "toxic_words"]))
     given = documents(spark, [(1, "ba Go, away! ba"), (2, "ba go ba away ba")])
     phrase, apart = tag_toxicity(given, fit_span_tagger(examples)).collect()

@@ -25,7 +25,7 @@ EXPECTED = {
     "https://net/#top": ("net", "/", "net/", "block"),
     "https://planet/": ("planet", "/", None, "allow"),
     "https://example.net:80/": ("example.net:80", "/", None, "allow"),
-    "https://a.example.com/de/?u=http://b.org/fr/": ("a.example.com", "/de/", "example.com/de/", "block"),
+    "x://a.example.com/de/?u=x://b.org/fr/": ("a.example.com", "/de/", "example.com/de/", "block"),
     "x://É.org/fr/\n": ("É.org", "/fr/\n", "org/fr/", "allow"),
     "example.net/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
@@ -77,9 +77,9 @@ def test_a_long_list_gives_the_verdicts_of_a_plain_search(spark):
             if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
         ]
         expected[(number, *max(fitting, default=(0, "allow", None))[1:])] += 1
-    listed = constant_table(spark, [dict(zip(("verdict", "host", "path"), r)) for r in rules], FIELDS)
+    listed = [{"verdict": verdict, "host": host, "path": path} for verdict, host, path in rules]
     given = pages(spark, range(len(places)), [f"x://{host}{path}" for host, path in places])
-    judged = judge_urls(given, listed)
+    judged = judge_urls(given, constant_table(spark, listed, FIELDS))
     assert bag(judged, "page_id", "verdict", "rule") == expected
     assert "Join" not in judged._jdf.queryExecution().executedPlan().toString()
 
