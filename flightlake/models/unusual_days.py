@@ -23,7 +23,7 @@ _SIGNALS = {
 # than this share of the airport's usual traffic.
 _STRAY_SHARE = 0.02
 
-# A silence is a closure if it spans all weekdays and this many usual flights, which chance does not.
+# A silence is a closure if it spans all weekdays and the time of this many usual flights.
 _CLOSURE_FLIGHTS = 12
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -120,9 +120,8 @@ def _with_span_of_service(active: DataFrame) -> DataFrame:
             f"coalesce(datediff(lead(flight_date) {in_order}, flight_date) - 1, 0) AS gap",
         )
         # The daily rate of the middle half of the flights, which stray dates cannot stretch.
-        .selectExpr(
-            "*", f"overall / 2 / (datediff({reaching(0.75)}, {reaching(0.25)}) + 1) AS usual_traffic"
-        )
+        .selectExpr("*", f"datediff({reaching(0.75)}, {reaching(0.25)}) + 1 AS middle_days")
+        .selectExpr("*", "overall / 2 / middle_days AS usual_traffic")
         .selectExpr(
             "*",
             f"least(so_far, overall - so_far) < {_STRAY_SHARE} * usual_traffic * gap AS is_break",

@@ -25,7 +25,9 @@ def _watch(
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_files(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
+def watch_files(
+    spark: SparkSession, folder: str, *, files_per_batch: int | None = None
+) -> DataFrame:
     """The `path` of each file in `folder`, for jobs that must look at a file to know its layout."""
     return _watch(spark, _FILE_TYPES, files_per_batch).load(folder, "binaryFile").select("path")
 

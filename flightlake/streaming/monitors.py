@@ -95,7 +95,7 @@ class CancellationWaveStream(_SlotStream):
 
     def _totals(self, flights: DataFrame) -> DataFrame:
         cancellations = timed_flights(flights.where(is_cancelled()), "origin_airport").selectExpr(
-            "origin_airport", "minute", "minute AS first", "minute AS last", "1L AS cancelled_flights"
+            "*", "minute AS first", "minute AS last", "1L AS cancelled_flights"
         )
         slots = cancellations.groupBy("origin_airport", _slot(WAVE_GAP_MINUTES))
         return slots.agg(*self._combined())

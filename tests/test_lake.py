@@ -150,8 +150,8 @@ def test_a_resume_notices_an_edit_of_the_same_size_inside_an_export_folder(lake,
 
 @pytest.mark.parametrize("other_month", ["2", "NA"])
 def test_a_date_part_reads_the_same_whatever_type_is_inferred(lake, raw, tmp_path, other_month):
-    added = "".join(f"2015,{month},3,C0,7,P0,P1,800,0,0,100,0,0,\n" for month in ("1.0", other_month))
-    (tmp_path / "flights.csv").write_text(FLIGHTS_CSV + added)
+    added = [f"2015,{month},3,C0,7,P0,P1,800,0,0,100,0,0,\n" for month in ("1.0", other_month)]
+    (tmp_path / "flights.csv").write_text(FLIGHTS_CSV + "".join(added))
     refresh(lake, RawFolder(raw.path, infer_types=True))
     assert values(lake.read(DAILY_SUMMARY)) == [*DAYS, (date(2015, 1, 3), 1, 0, 0.0)]
 
