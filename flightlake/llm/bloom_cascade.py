@@ -32,7 +32,7 @@ class _Hashing:
         probes = max(1, math.ceil(math.log2(max(others, 1) / (members * _SHRINK))))
         return cls(seed, probes, math.ceil(members * probes / math.log(2) / 64))
 
-    def rounds(self) -> Column:
+    def probe_numbers(self) -> Column:
         return F.lit(list(range(self.probes)))
 
     def bit(self, key: Column, probe: Column) -> Column:
@@ -49,7 +49,7 @@ class _Level:
             bit = self.hashing.bit(key, probe)
             return F.getbit(F.get(self.bits, F.shiftright(bit, 6).cast("int")), bit % 64) == 1
 
-        return F.forall(self.hashing.rounds(), is_set)
+        return F.forall(self.hashing.probe_numbers(), is_set)
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def build_cascade(
 
 def _set_bits(members: Stored, hashing: _Hashing) -> Column:
     words = dict(
-        members.rows.select("key", F.explode(hashing.rounds()).alias("probe"))
+        members.rows.select("key", F.explode(hashing.probe_numbers()).alias("probe"))
         .select(hashing.bit(F.col("key"), F.col("probe")).alias("bit"))
         .groupBy(F.shiftright("bit", 6))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
