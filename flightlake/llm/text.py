@@ -1,14 +1,14 @@
 """Words and letter case, as column expressions."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two ways to separate words, as the insides of character classes. The second holds all of ASCII
-# but letters and digits. In both, every character beyond ASCII belongs to a word.
-SPACES = r"\x20\x09-\x0D"
-SPACES_AND_PUNCTUATION = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Two ways to separate words, as the insides of character classes. In both, every character beyond
+# ASCII belongs to a word. Java looks single characters up in a table, but tests ranges one by one.
+SPACES = "".join(rf"\x{ord(char):02X}" for char in whitespace)
+SPACES_AND_PUNCTUATION = "".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum())
 
 
 def or_empty(column: str = "text") -> Column:
