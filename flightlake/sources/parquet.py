@@ -14,6 +14,10 @@ from flightlake.schema import (
     UPDATE_TYPES,
     ddl,
 )
+from flightlake.settings import preferring
+
+_SMALLEST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_parquet(
@@ -31,6 +35,26 @@ def write_parquet(
     rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
+def write_partitions(
+    rows: DataFrame, path: str, column: str, *, sort_by: Sequence[str] = ()
+) -> None:
+    """Add rows to a table partitioned by `column`: one file for a small value, many for a large.
+
+    Opening a file costs more than writing a few rows to it, so even a small write uses all cores.
+    """
+    grouped = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    with preferring(rows.sparkSession, {_SMALLEST_TASK_BYTES: 1}):
+        write_parquet(grouped, path, mode="append", partition_by=[column])
+
+
+def read_partitions(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """Open chosen folders of a table, listing them in one task per core instead of one each."""
+    with preferring(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.schema(schema).parquet(*paths)
+
+
 def write_counted(rows: DataFrame, path: str, *, mode: str = "error") -> int:
     """Write a table and return its number of rows, counted during the write."""
     written = Observation()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightlake.sources import files
-from flightlake.sources.parquet import write_parquet
+from flightlake.sources.parquet import read_partitions, write_partitions
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ class VersionedTable:
         version = self.existing_version(number)
         paths = {_period(folder): f"{self.path}/{folder}" for folder in version.folders}
         wanted = sorted(paths if periods is None else paths.keys() & periods)
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(paths[period] for period in wanted))
+        schema = StructType.fromJson(version.schema)
+        return read_partitions(self.spark, [paths[period] for period in wanted], schema)
 
     def read_like(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
         """The stored rows of `periods`; before the first write, none, with the columns given."""
@@ -119,9 +119,7 @@ class VersionedTable:
         self, before: Version | None, rows: DataFrame, kept: list[str], progress: int | None
     ) -> None:
         write = f"data/{uuid.uuid4().hex}"
-        # Regrouping gives a small period one file, and Spark splits a large one over many tasks.
-        by_period = rows.withColumn("period", self.period).hint("rebalance", "period")
-        write_parquet(by_period, f"{self.path}/{write}", partition_by=["period"])
+        write_partitions(rows.withColumn("period", self.period), f"{self.path}/{write}", "period")
         written = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
 
         before = before or Version(-1, rows.schema.jsonValue(), folders=[], progress=None)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.sources import files
-from flightlake.sources.parquet import write_parquet
+from flightlake.sources.parquet import read_partitions, write_partitions
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,10 @@ class SeenRows:
         """The rows that earlier batches added to `days`; no other day is opened or listed."""
         folders = (f"{self.path}/day={day}" for day in sorted(days))
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*present)
+        rows = read_partitions(self.spark, present, f"{self.schema}, batch bigint")
         return rows.where(F.col("batch") < batch).drop("batch")
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Remember `rows`, which also have their `day`. Files are sorted by the first column."""
-        by_day = rows.hint("rebalance", "day").sortWithinPartitions("day", rows.columns[0])
-        tagged = by_day.withColumn("batch", F.lit(batch).cast("bigint"))
-        write_parquet(tagged, self.path, mode="append", partition_by=["day"])
+        tagged = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        write_partitions(tagged, self.path, "day", sort_by=rows.columns[:1])
