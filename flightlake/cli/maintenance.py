@@ -81,7 +81,7 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
     lake = DeliveryLake(spark, args.table, *lists)
     if not lake.runs():
         lake.start(read_flights(spark, args.data))
-    lake.load(read_lines(spark, args.inbox))
+    lake.load_folder(args.inbox)
 
 
 def star(spark: SparkSession, args: Namespace) -> None:

@@ -2,7 +2,7 @@
 
 Each run writes one folder: its own rows of Bronze and Silver, the files that it loaded, and both
 Gold tables, made from the run before's totals plus its own. The folder takes its place by one
-rename, so a failed run leaves no trace and can simply be repeated.
+rename, so a failed run changes no table and can simply be repeated.
 """
 
 import uuid
@@ -18,7 +18,7 @@ from flightlake.plans.gold import in_published_order, stack_gold
 from flightlake.plans.lake import AIRLINE_PERFORMANCE, DAILY_SUMMARY
 from flightlake.schema import FLIGHT_COLUMNS
 from flightlake.sources import files
-from flightlake.sources.deliveries import Deliveries, load_leniently
+from flightlake.sources.deliveries import Deliveries, load_leniently, read_lines
 from flightlake.sources.parquet import publish, read_parquet, write_parquet
 from flightlake.sources.scratch import store
 
@@ -54,6 +54,14 @@ class DeliveryLake:
             self._run(self.runs(), records, new.rows)
         return new.row_count
 
+    def load_folder(self, folder: str) -> int:
+        """Like `load`, for the files in a folder; those already loaded are not opened."""
+        offered = self.spark.read.load(folder, "binaryFile")
+        named = offered.selectExpr("path", "_metadata.file_path AS file_name")
+        new = named.join(self.loaded_files(), "file_name", "left_anti").collect()
+        paths = files.literally(row.path for row in new)
+        return self.load(read_lines(self.spark, paths)) if paths else 0
+
     def loaded_files(self) -> DataFrame:
         """Each `file_name` that has been loaded, with its number of `records`."""
         return read_parquet(self.spark, f"{self.root}/runs/*/loaded_files", _LEDGER)

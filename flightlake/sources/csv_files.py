@@ -1,13 +1,13 @@
 """CSV files with a header line, quoted as RFC 4180 describes."""
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.schema import ddl
+from flightlake.sources import files
 
 # Spark's defaults escape quotes with a backslash and trim values on writing; both alter text.
 DIALECT = {
@@ -50,7 +50,7 @@ def read_mixed_csv(
 ) -> DataFrame:
     """Like `read_csv` for files whose headers differ: the columns of `types`, then any others."""
     headers = (
-        spark.read.text(_literally(paths))
+        spark.read.text(files.literally(paths))
         .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
         .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
         .groupBy("file_path")
@@ -58,16 +58,11 @@ def read_mixed_csv(
     )
     rows = spark.read.schema(ddl(types)).csv([])
     for _, alike in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()):
-        layout = read_csv(spark, _literally(map(unquote, alike)), types, multiline=multiline)
+        layout = read_csv(spark, files.literally(map(unquote, alike)), types, multiline=multiline)
         rows = rows.unionByName(layout, allowMissingColumns=True)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def _literally(paths: Iterable[str]) -> list[str]:
-    """The paths with the characters escaped that Spark would take as a pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as a new folder of CSV files."""
     rows.write.options(**DIALECT).csv(path)

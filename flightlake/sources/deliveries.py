@@ -45,7 +45,7 @@ CHECKED_NUMBERS = ("departure_delay", "arrival_delay", "distance", "diverted", "
 LINES_PER_BLOCK = 1_000_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the files at `path`, numbered from 1, with large files still read in splits."""
     # The serial numbers rise within a split. Storing them gives both uses below the same ones.
     lines = store(

@@ -1,7 +1,9 @@
 """Small control files beside the tables, through the file system that Spark itself uses."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -94,6 +96,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def literally(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark would take as a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
