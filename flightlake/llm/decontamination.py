@@ -7,6 +7,7 @@ against a broadcast set of 64-bit hashes, and only hits are compared word by wor
 For all three operators: a null or empty text, of a document or an item, has no words and no hits.
 Texts are searched whole. Repeated documents and null ids get a result each. Repeated items count
 once, and an item without an id marks words but is not listed.
+Other columns play no part, whatever their names, and an empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -50,6 +50,7 @@ def judge_documents(
 
     A null or empty text has no words and fails. Texts are measured whole. A row with a null host
     is judged by itself alone. Repeated rows and null ids count, and get a result, each.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     judged = _judge(documents, F.struct("doc_id"), host, limits)
     hosts = ("host", "host_failure_rate", "host_rejected")

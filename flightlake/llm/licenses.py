@@ -27,6 +27,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
     A null or empty text has no words, no detections and score 0. Texts of any length are scanned
     whole. Rows are independent, so repeated rows and null ids get a result each.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     keywords = sorted({keyword for rule in rules for keyword in rule.keywords})
     rows = with_computed(documents.select("doc_id", "text"), words=normalised_words(or_empty()))

@@ -30,6 +30,7 @@ def cut_documents(
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and
     `tokens`, the ids as little-endian unsigned 32-bit integers. Only a first piece can be short.
     A null or empty text is the end id alone. Repeated rows and null ids get pieces of their own.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     encoder = broadcast_encoder(documents.sparkSession, tokenizer_path, end_id)
 

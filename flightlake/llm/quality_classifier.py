@@ -117,6 +117,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Per input row: `doc_id` and the `score` of its whole text, in one scan without a shuffle.
 
     A null or empty text scores by the bias alone. Repeated rows and null ids get a score each.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     return documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
 

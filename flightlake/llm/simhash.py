@@ -50,6 +50,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_distance` bits. Null and
     empty texts have fingerprint zero and are linked like any other; long texts count whole.
     Repeated rows get a result each. Rows without an id link others, but name no group.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     prints, groups = _group(documents, shingle_words, max_distance)
     return join_salted(prints, groups, "fingerprint").selectExpr(

@@ -119,6 +119,7 @@ def tag_toxicity(documents: DataFrame, tagger: SpanTagger, threshold: float = 0.
 
     No text scores under LOWEST_SCORE; a null or empty one scores that and has no spans. Texts are
     tagged whole. Repeated rows and null ids get a result each.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     ship_library(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tagger)

@@ -36,6 +36,7 @@ def judge_urls(
     A null url, or one without `://`, has an empty host and path and fits no rule. Repeated pages
     and null ids get a result each. A rule without a host or a known verdict is ignored, one
     without a path fits every path, and repeated rules count once.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     judged = _judge(pages, F.struct("page_id"), rules, default, max_bytes)
     return judged.select("page.*", "host", "path", "rule", "verdict")
