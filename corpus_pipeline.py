@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with the `labels` and
 `benchmark` tables. All but the last return the rows that they keep, unchanged and with all their
-columns. Texts are always processed whole, and no documents in gives no rows out.
+columns, whatever their names. Texts are processed whole, and an empty table gives no rows.
 """
 
 from argparse import ArgumentParser
