@@ -1,6 +1,7 @@
 """Each corpus operator, with production settings, over the whole tables of a data folder."""
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,18 +100,18 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
 
-    @F.arrow_udf("bigint")
-    def crc32(token_ids: pa.Array) -> pa.Array:
-        ids, offsets = token_ids.values.to_numpy().view("<u4"), token_ids.offsets.to_pylist()
-        checksums = [zlib.crc32(ids[start:stop]) for start, stop in zip(offsets, offsets[1:])]
-        return pa.array(checksums, pa.int64())
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["token_ids"]
+            ids, offsets = lists.values.to_numpy().view("<u4"), lists.offsets.to_pylist()
+            sums = [zlib.crc32(ids[start:stop]) for start, stop in zip(offsets, offsets[1:])]
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(sums))
 
     path = scratch_path(spark, "token-files")
     tokenizer = tokenizer_file("word_bpe_49k.json")
     write_token_files(read_documents(spark, data_dir), path, tokenizer, end_id=1)
-    return read_token_files(spark, path).select(
-        "doc_id", "start", "n_tokens", crc32("token_ids").alias("ids_crc32")
-    )
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return read_token_files(spark, path).mapInArrow(checksums, columns)
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,8 @@ class Layout:
             "parquet.writer.version": "PARQUET_2_0",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,

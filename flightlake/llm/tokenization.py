@@ -7,7 +7,7 @@ the same ids as encoding whole texts at about a tenth of the cost.
 
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from string import ascii_letters, digits
 
@@ -23,12 +23,19 @@ from flightlake.llm.text_blocks import TextBlock, byte_class, grouped_lists, tex
 
 REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 _BLANK = byte_class(b" \n")
 # No white space begins with one of these bytes. The four left out begin that beyond ASCII.
 _NEVER_SPACE = byte_class(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
-_LETTER_OR_DIGIT = byte_class((ascii_letters + digits).encode())
+# An ASCII letter or digit, and the two bytes of Latin and Cyrillic letters that stay letters when
+# lower-cased. That leaves out İ, as well as × and ÷.
+_WORD_ENDS = (
+    byte_class((ascii_letters + digits).encode()),
+    byte_class([0xC3, 0xC5, 0xD0, 0xD1]),
+    byte_class(set(range(0x80, 0xC0)) - {0x97, 0xB7}),
+)
 _CLOSING_MARK = byte_class(b".,;:!?")
 
 # Holds every kind of place at which `_cut_points` cuts.
@@ -107,8 +114,14 @@ class Encoder:
         is_wanted = pc.is_valid(place)
         known = place.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        parts = [*self._known_ids.filter(is_wanted).chunks, *self._tokenize(words.take(new))]
-        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        plain, other = new[is_plain], new[~is_plain]
+        parts = [
+            *self._known_ids.filter(is_wanted).chunks,
+            self._tokenize(words.take(plain), as_sentences=self.splits_at_words),
+            self._tokenize(words.take(other), as_sentences=False),
+        ]
+        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, plain, other])))
         if self.splits_at_words:
             is_idle = pc.invert(is_wanted)
             self._known_words, self._known_ids = (
@@ -117,19 +130,28 @@ class Encoder:
             )
         return ids
 
-    def _tokenize(self, words: pa.Array) -> Iterator[pa.ListArray]:
+    def _tokenize(self, words: pa.Array, *, as_sentences: bool) -> pa.ListArray:
+        """The ids of each word. Joined as a sentence is cheaper, and right if each is one unit."""
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids, owners = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            owners = np.array(encoded.word_ids, np.int64)
-            yield grouped_lists(np.array(encoded.ids, np.int32), owners, len(group))
+            group = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoded = encode("".join(group)) if as_sentences else None
+            if not encoded or encoded.token_to_word(len(encoded) - 1) != len(group) - 1:
+                encoded = encode(group, is_pretokenized=True)
+            ids.append(np.array(encoded.ids, np.int32))
+            owners.append(first + np.array(encoded.word_ids, np.int32))
+        return grouped_lists(np.concatenate(ids), np.concatenate(owners), len(words))
 
 
 def _cut_points(block: TextBlock) -> np.ndarray:
     """Around texts, before the last blank ahead of a word, and before a mark that ends a word."""
     is_cut = np.zeros(len(block.data) + 1, bool)
     is_cut[:-2] = block.marks(_BLANK)[:-1] & block.marks(_NEVER_SPACE)[1:]
-    is_cut[1:-1] |= block.marks(_LETTER_OR_DIGIT)[:-1] & block.marks(_CLOSING_MARK)[1:]
+    data, marks = np.frombuffer(block.data, np.uint8), np.flatnonzero(block.marks(_CLOSING_MARK))
+    marks = marks[marks > 1]
+    ascii_end, first, second = (np.frombuffer(table, bool) for table in _WORD_ENDS)
+    is_cut[marks] = ascii_end[data[marks - 1]] | first[data[marks - 2]] & second[data[marks - 1]]
     is_cut[block.offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -5,19 +5,24 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightlake.llm.language_model import load_language_model, score_texts, train_language_model
-from flightlake.llm.ngram_trie import QUANTISATION_STEPS, Smoothing
+from flightlake.llm.ngram_trie import QUANTISATION_STEPS, Smoothing, Trigrams
 from flightlake.llm.succinct import EliasFano, PackedInts, decode_varints, encode_varints
+from flightlake.llm.text_blocks import NOT_SPACE, text_blocks
 from tests.llm.corpus import ODD_ROWS, bag, documents, lower_ascii, prose, space_words
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**20) | st.integers(0, 2**63 - 2))
 SMOOTHING = Smoothing(pseudo_counts=2.0, word_multiple=0.5, pair_multiple=3.0)
-TRAINING = [*((n, prose(n % 25)) for n in range(40)), *ODD_ROWS]
+HOT_PAIR = prose("hot", 3000).replace(" ", " hot pair ")
+TRAINING = [(n, prose(n % 25)) for n in range(40)]
+TRAINING += [(50, HOT_PAIR), (51, "x y z " * 999), *ODD_ROWS]
 SCORED = [*TRAINING, (100, prose(100)), (101, "never seen ba BA seen"), (102, prose(3, 30))]
+SCORED += [(103, prose(103).replace(" ", " y z "))]
 
 
 @settings(database=None, deadline=None)
@@ -118,6 +123,15 @@ def test_scores_equal_those_of_plain_counts(spark, tmp_path, tokens_per_shard, m
         assert row.score == pytest.approx(exact, abs=len(grams) / QUANTISATION_STEPS)
 
 
+def test_a_pair_in_a_third_of_the_trigrams_is_spread_over_the_shards(spark, tmp_path):
+    given = documents(spark, [(1, HOT_PAIR)])
+    model = train_language_model(given, f"{tmp_path}/model", tokens_per_shard=1000)
+    (block,) = text_blocks(pa.array([HOT_PAIR]))
+    ids = model.unigrams.ids(block.words(NOT_SPACE).hashes())[:-1].reshape(-1, 3)
+    sizes = model.to_shards(Trigrams(*ids.T, np.ones(len(ids), np.int64)))["size"].to_pylist()
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_model_of_nothing_gives_every_text_probability_one(spark, tmp_path):
     model = train_language_model(documents(spark, []), f"{tmp_path}/model")
     scored = score_texts(documents(spark, [(1, "a b")]), model)

@@ -18,7 +18,7 @@ from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-CHARACTERS = " \n\t\r\x0b\x1c\x00\x85\u00a0\u2003\u3000\u0301aAstéΣİ語😀19'.,!-<|>"
+CHARACTERS = " \n\t\r\x0b\x1c\x00\x85\u00a0\u2003\u3000\u0301aAsté×жΣİ語😀19'.,!-<|>"
 TEXTS = st.lists(st.none() | st.text(CHARACTERS, max_size=30) | st.text(max_size=9), max_size=6)
 
 
@@ -51,6 +51,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, texts):
     assert encoded(forgetful_encoder(name), texts) == [plain_ids(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_no_character_is_cut_off_wrongly(name):
+    texts = [f"a{char}. {char}\n{char}, b{char}c" for char in map(chr, range(0x3100))]
+    assert encoded(forgetful_encoder(name), texts) == [plain_ids(name, text, 7) for text in texts]
+
+
 def test_a_text_longer_than_a_block_stays_in_its_place():
     ids = encoded(forgetful_encoder(NAMES[0]), ["a", " the" * BLOCK_BYTES, None, "a"])
     assert ids == [[64, 7], [262] * BLOCK_BYTES + [7], [7], [64, 7]]
