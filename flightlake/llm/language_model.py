@@ -12,7 +12,6 @@ Words are told apart by 62 bits of their hash.
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -29,13 +28,16 @@ from flightlake.llm.ngram_trie import (
     BEGIN,
     END,
     QUANTISATION_STEPS,
+    TOP_IDS,
     Smoothing,
     TrieShard,
     Trigrams,
     Unigrams,
     build_shard,
+    top_pair,
 )
-from flightlake.llm.text_blocks import NOT_SPACE, TextBlock, combine, run_starts, text_blocks
+from flightlake.llm.text_blocks import NOT_SPACE, TextBlock, combine, text_blocks
+from flightlake.settings import preferring
 from flightlake.sources import files
 from flightlake.sources.parquet import read_parquet, write_parquet
 from flightlake.sources.scratch import store
@@ -44,6 +46,7 @@ MAX_FREQUENT_WORDS = 1 << 20
 TOKENS_PER_SHARD = 1_000_000
 
 _WORDS = "word bigint, count bigint"
+_PAIRS = "pair bigint, count bigint"
 _COUNTS = ("n_tokens", "n_known", "n_texts")
 _SCORES = ("unigram_score", "score")
 # Unigram scores travel as multiples of one over this, which loses under 1e-12 a token.
@@ -61,8 +64,10 @@ class LanguageModel:
     unigrams: Unigrams
 
     def to_shards(self, grams: Trigrams) -> pa.RecordBatch:
-        """A rare middle word has one shard. A frequent one is spread by the word after it."""
-        keys = combine(grams.v, grams.w * self.unigrams.is_frequent(grams.v))
+        """Parcels by middle word, spread by the next if it is frequent, and by all three if hot."""
+        u, v, w, _ = grams
+        is_hot = 10 * self.unigrams.pair_counts(v, w, 0) > self.unigrams.tokens // self.shards
+        keys = combine(combine(v, w * self.unigrams.is_frequent(v)), u * is_hot)
         return parcels.wrap(parcels.spread(keys, self.shards), grams)
 
     def locate(self, shard: int) -> tuple[fs.FileSystem, str]:
@@ -91,13 +96,15 @@ def train_language_model(
     spark = documents.sparkSession
     ship_library(spark)
     path, texts = files.make_new_folder(spark, path), documents.select("text")
-    with _releasing_shuffles(spark):
+    # Spark would otherwise keep the files of these shuffles until some later garbage collection.
+    with preferring(spark, {_SHUFFLE_CLEANUP: "true"}):
         totals = _write_frequent_words(texts, path, max_frequent_words)
         summary = {
             "shards": max(1, math.ceil(totals["tokens"] / tokens_per_shard)),
             "totals": totals,
             "smoothing": asdict(smoothing),
         }
+        _write_top_pairs(texts, path, _unigrams(spark, path, summary))
         model = _model(spark, path, summary)
         _write_shards(texts, model)
     files.write_json(spark, f"{path}/model.json", summary)
@@ -121,11 +128,12 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null or empty text is the end token alone. Rows that share an id, or have none, are the
     `n_texts` parts of one document, and their figures add up.
+    Other columns play no part, whatever their names, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
-    collectors = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    collectors = _tasks(spark)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = shared.value.unigrams
@@ -163,32 +171,32 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _delivered(sent: DataFrame) -> DataFrame:
     """Parcels side by side by address. Spark splits those of a hot address over several tasks."""
     return sent.hint("rebalance", "address").sortWithinPartitions("address")
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the disk of each shuffle when its action ends, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def _model(spark: SparkSession, path: str, summary: dict) -> LanguageModel:
+    unigrams = _unigrams(spark, path, summary)
+    pairs = read_parquet(spark, f"{path}/top_pairs", _PAIRS).toArrow()
+    unigrams.top_pair_counts[pairs["pair"].to_numpy()] = pairs["count"].to_numpy()
+    return LanguageModel(path, summary["shards"], unigrams)
 
 
-def _model(spark: SparkSession, path: str, summary: dict) -> LanguageModel:
+def _unigrams(spark: SparkSession, path: str, summary: dict) -> Unigrams:
     words = read_parquet(spark, f"{path}/frequent_words", _WORDS).toArrow()
     words = words.sort_by([("count", "descending"), ("word", "ascending")])
-    unigrams = Unigrams(
+    return Unigrams(
         words["word"].to_numpy(),
         words["count"].to_numpy(),
+        np.zeros(TOP_IDS**2, np.int64),
         smoothing=Smoothing(**summary["smoothing"]),
         **summary["totals"],
     )
-    return LanguageModel(path, summary["shards"], unigrams)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,15 +229,29 @@ def _write_frequent_words(texts: DataFrame, path: str, limit: int) -> dict[str,
     return counts.metrics | {"distinct_tokens": counts.row_count}
 
 
+def _write_top_pairs(texts: DataFrame, path: str, unigrams: Unigrams) -> None:
+    """Count the pairs of the commonest words, so that their trigrams need not share a shard."""
+    shared = texts.sparkSession.sparkContext.broadcast(unigrams)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(TOP_IDS**2, np.int64)
+        for grams in _counted_trigrams(batches, shared.value):
+            pairs = top_pair(grams.v, grams.w)
+            counts += np.bincount(pairs[pairs >= 0], minlength=len(counts))
+        yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    totals = texts.mapInArrow(count, _PAIRS).groupBy("pair").agg(F.sum("count").alias("count"))
+    write_parquet(totals, f"{path}/top_pairs")
+    shared.unpersist()
+
+
 def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                grams = _trigrams(block, shared.value.unigrams, np.ones(len(block), np.int64))
-                yield shared.value.to_shards(grams.merged())
+        for grams in _counted_trigrams(batches, shared.value.unigrams):
+            yield shared.value.to_shards(grams.merged())
 
     def write(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -244,9 +266,10 @@ def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
         yield pa.record_batch({"bytes": [len(content)]})
 
     # An empty parcel for each shard ensures that all have a file, so a missing one is an error.
-    blanks = spark.range(model.shards).selectExpr("id AS address", "0 AS size", "X'' AS content")
-    counted = texts.mapInArrow(count, parcels.SCHEMA).unionByName(blanks)
-    counted.groupBy("address").applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
+    blanks = spark.range(model.shards).selectExpr("int(id)", "0 AS size", "X'' AS content")
+    counted = texts.mapInArrow(count, parcels.SCHEMA).union(blanks)
+    by_shard = counted.repartitionById(_tasks(spark), "address").groupBy("address")
+    by_shard.applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
     shared.unpersist()
 
 
@@ -261,6 +284,12 @@ def _trigrams(block: TextBlock, unigrams: Unigrams, per_text: np.ndarray) -> Tri
     return Trigrams(u, v, w, np.repeat(per_text, np.diff(words.offsets) + 1))
 
 
+def _counted_trigrams(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[Trigrams]:
+    for batch in batches:
+        for block in text_blocks(batch["text"]):
+            yield _trigrams(block, unigrams, np.ones(len(block), np.int64))
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Trigrams:
     """A shard's counted trigrams, merged as they come so that repeats cannot fill the memory."""
     gathered, limit = Trigrams(*np.zeros((4, 0), np.int64)), 3 * parcels.RECORDS_AT_ONCE

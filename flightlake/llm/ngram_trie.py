@@ -8,7 +8,7 @@ are interpolated, with a prior weight m for each context:
 
 The backoff factor m(u v) / (c(u v) + m(u v)) applies whatever follows, so it is charged one word
 earlier, where "u v" is looked up anyway, and is left out of the stored trigram value. A text's
-total is the same, and each word needs only the shard that holds "v w".
+total is the same, and each word needs only the shard that owns its trigram.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,9 @@ from flightlake.llm.text_blocks import combine, run_starts
 BEGIN, END, FIRST_WORD = range(3)
 _RARE = 1 << 62
 
+# Pairs of ids below this are counted for every task. No other pair has a 500th of the tokens.
+TOP_IDS = 512
+
 # Stored log10 values are multiples of one over this.
 QUANTISATION_STEPS = 64
 
@@ -47,6 +50,11 @@ class Trigrams(NamedTuple):
         return ordered.take(starts)._replace(extra=np.add.reduceat(ordered.extra, starts))
 
 
+def top_pair(v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """A number for each pair of two of the TOP_IDS, and -1 for any other."""
+    return np.where(np.maximum(v, w) < TOP_IDS, v * TOP_IDS + w, -1)
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """A context's prior weight is `pseudo_counts` plus a multiple of its count by chance.
@@ -62,10 +70,14 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """What every task knows: the frequent words by rank, their counts and the corpus totals."""
+    """What every task knows: the frequent words by rank, their counts and the corpus totals.
+
+    `top_pair_counts` is indexed by `top_pair`.
+    """
 
     hashes: np.ndarray
     word_counts: np.ndarray
+    top_pair_counts: np.ndarray
     texts: int
     tokens: int
     distinct_tokens: int
@@ -99,12 +111,20 @@ class Unigrams:
     def probability(self, ids: np.ndarray) -> np.ndarray:
         return self.add_one(self._counts.take(ids, mode="clip"))
 
-    def bigram(self, v: np.ndarray, w: np.ndarray, of_v: np.ndarray, of_vw: np.ndarray | int):
+    def bigram(self, v: np.ndarray, w: np.ndarray, of_v: np.ndarray, of_vw: np.ndarray):
         """p(w | v), given the counts of v and of "v w"."""
         by_chance = self.tokens * self.probability(v)
         prior = self.smoothing.pseudo_counts + self.smoothing.word_multiple * by_chance
         return (of_vw + prior * self.probability(w)) / (of_v + prior)
 
+    def pair_counts(self, v: np.ndarray, w: np.ndarray, of_others: np.ndarray | int) -> np.ndarray:
+        pairs = top_pair(v, w)
+        return np.where(pairs < 0, of_others, self.top_pair_counts[pairs])
+
+    def backoff(self, v: np.ndarray, w: np.ndarray, of_vw: np.ndarray) -> np.ndarray:
+        """The factor that "v w" puts on whatever follows it."""
+        return 1 / (1 + (w != END) * of_vw / self.pair_prior(v, w))
+
     def pair_prior(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         by_chance = self.tokens * self.probability(first) * self.probability(second)
         return self.smoothing.pseudo_counts + self.smoothing.pair_multiple * by_chance
@@ -170,8 +190,8 @@ class TrieShard:
         word_count = len(self._frequent) + len(self._rare)
         pairs = self._bigrams.find(v, w, word_count)
         triples = self._trigrams.find(pairs, u, word_count)
-        of_v = unigrams.counts(grams.v, rare_counts)
-        steps = _quantised(unigrams.bigram(grams.v, grams.w, of_v, 0))
+        steps, lacking = np.zeros(len(pairs), np.int64), np.flatnonzero(pairs < 0)
+        steps[lacking] = _without_node(grams.take(lacking), rare_counts[lacking], unigrams)
         with_pair, with_triple = np.flatnonzero(pairs >= 0), np.flatnonzero(triples >= 0)
         steps[with_pair] = self._bigram_values[pairs[with_pair]]
         steps[with_triple] = self._trigram_values[triples[with_triple]]
@@ -179,21 +199,30 @@ class TrieShard:
         return steps, rare_counts
 
 
+def _without_node(grams: Trigrams, rare_counts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+    """The score of a pair that is unseen, or a top pair whose trigrams all lie in other shards."""
+    _, v, w, _ = grams
+    of_v, of_vw = unigrams.counts(v, rare_counts), unigrams.pair_counts(v, w, of_others=0)
+    factors = unigrams.bigram(v, w, of_v, of_vw), unigrams.backoff(v, w, of_vw)
+    return sum(map(_quantised, factors))
+
+
 def build_shard(grams: Trigrams, unigrams: Unigrams) -> bytes:
     """The bytes of a `TrieShard` for counted trigrams, which may repeat.
 
-    With any trigram they must include all others with its v and w, and if v is rare, all with v.
+    With any trigram they must include all others with its v and w, unless that is a top pair, and
+    if v is rare, all with v.
     """
     codes, words = pd.factorize(np.concatenate(grams[:3]), sort=True)
     u, v, w = codes.reshape(3, -1)
     local_counts = np.bincount(v, grams.extra, len(words)).astype(np.int64)
 
     pair_v, pair_w, pair_of = _distinct_pairs(v, w, len(words))
-    pair_counts = np.bincount(pair_of, grams.extra)
     ids_v, ids_w = words[pair_v], words[pair_w]
+    pair_counts = unigrams.pair_counts(ids_v, ids_w, np.bincount(pair_of, grams.extra))
     counts_v = unigrams.counts(ids_v, local_counts[pair_v])
     bigram = unigrams.bigram(ids_v, ids_w, counts_v, pair_counts)
-    backoff = 1 / (1 + (ids_w != END) * pair_counts / unigrams.pair_prior(ids_v, ids_w))
+    backoff = unigrams.backoff(ids_v, ids_w, pair_counts)
 
     # The first word of a text has only BEGIN before it.
     longer = np.flatnonzero(grams.v != BEGIN)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from flightlake.llm.succinct import decode_varints, encode_varints
 from flightlake.llm.text_blocks import run_starts
 
-SCHEMA = "address bigint, size int, content binary"
+SCHEMA = "address int, size int, content binary"
 
 RECORDS_AT_ONCE = 400_000
 
@@ -38,7 +38,7 @@ def wrap(addresses: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.record_batch(
         {
-            "address": addresses[is_first],
+            "address": addresses[is_first].astype(np.int32),
             "size": np.diff(stops, prepend=0).astype(np.int32),
             "content": pa.Array.from_buffers(pa.binary(), len(stops), buffers),
         }
