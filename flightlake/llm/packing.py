@@ -36,7 +36,7 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, ids in encoder.value.encode(batch["text"]):
+            for rows, ids in encoder.value.encode(batch["text"], release_memory=True):
                 yield _pieces(batch["doc_id"][rows], ids, capacity)
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")

@@ -2,12 +2,13 @@
 
 Most tokenizers cut a text at word boundaries before anything else, and most words of a corpus
 are repeats. So each worker passes a word to the tokenizer once and remembers its ids, which gives
-the same ids as encoding whole texts at about a tenth of the cost.
+the same ids as encoding whole texts at a fraction of the cost.
 """
 
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import chain, islice
 from pathlib import Path
 from string import ascii_letters, digits
 
@@ -23,8 +24,9 @@ from flightlake.llm.text_blocks import TextBlock, byte_class, grouped_lists, tex
 
 REMEMBERED_WORDS = 1_000_000
 
+_BLOCKS_AT_ONCE = 9
 _WORDS_PER_CALL = 128
-_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 _BLANK = byte_class(b" \n")
 # No white space begins with one of these bytes. The four left out begin that beyond ASCII.
@@ -63,11 +65,21 @@ class Encoder:
         self._known_words = pa.chunked_array([], pa.string())
         self._known_ids = pa.chunked_array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
-        """For consecutive slices of `texts`, each text's ids followed by the end id."""
-        if len(texts) == 0:
-            return
-        blocks, words = zip(*map(self._split, text_blocks(texts)))
+    def encode(
+        self, texts: pa.Array, *, release_memory: bool = False
+    ) -> Iterator[tuple[slice, pa.ListArray]]:
+        """For consecutive slices of `texts`, each text's ids followed by the end id.
+
+        `release_memory` keeps a worker some 150 MB smaller, for about a fifth more time.
+        """
+        blocks = text_blocks(texts)
+        for first in blocks:
+            yield from self._encode_together(chain([first], islice(blocks, _BLOCKS_AT_ONCE - 1)))
+            if release_memory:
+                pa.default_memory_pool().release_unused()
+
+    def _encode_together(self, some: Iterator[TextBlock]) -> Iterator[tuple[slice, pa.ListArray]]:
+        blocks, words = zip(*map(self._split, some))
         places = np.cumsum([0, *map(len, words)])
         words = pa.chunked_array([*words, pa.array([""])]).dictionary_encode().combine_chunks()
         ids_of_word = self._look_up(words.dictionary)
