@@ -11,17 +11,22 @@ from flightlake.functions.csv_text import whole_number_sql
 
 MINUTES_PER_DAY = 1440
 
-# The casts vanish for integer columns; they matter when types were inferred from untidy CSV.
-_YEAR, _MONTH, _DAY = map(whole_number_sql, ("year", "month", "day"))
+DATE_PARTS = ("year", "month", "day")
 
-_HAS_DATE = f"""
-    {_YEAR} BETWEEN 1 AND 9999 AND {_MONTH} BETWEEN 1 AND 12 AND {_DAY} BETWEEN 1 AND 31 AND (
-        {_DAY} <= 28
-        OR {_MONTH} <> 2 AND ({_DAY} <= 30 OR {_MONTH} NOT IN (4, 6, 9, 11))
-        OR {_DAY} = 29 AND {_YEAR} % 4 = 0 AND ({_YEAR} % 100 <> 0 OR {_YEAR} % 400 = 0))"""
 
-# make_date raises on an impossible day, so such a row is given a null year instead.
-_FLIGHT_DATE = f"make_date(if({_HAS_DATE}, {_YEAR}, NULL), {_MONTH}, {_DAY})"
+def _date_sql(year: str, month: str, day: str) -> tuple[str, str]:
+    """Whether three integer expressions make a possible date, and that date."""
+    is_possible = f"""
+        {year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND 31 AND (
+            {day} <= 28
+            OR {month} <> 2 AND ({day} <= 30 OR {month} NOT IN (4, 6, 9, 11))
+            OR {day} = 29 AND {year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0))"""
+    # make_date raises on an impossible day, so such a row is given a null year instead.
+    return is_possible, f"make_date(if({is_possible}, {year}, NULL), {month}, {day})"
+
+
+# The conversions vanish for integer columns; they matter when types were inferred from untidy CSV.
+_HAS_DATE, _FLIGHT_DATE = _date_sql(*map(whole_number_sql, DATE_PARTS))
 
 
 def _is_clock(column: str) -> str:
@@ -42,9 +47,12 @@ def has_planned_departure() -> Column:
     return F.expr(f"{_HAS_DATE} AND {_is_clock('scheduled_departure')}")
 
 
-def flight_date() -> Column:
-    """The date of `year`, `month` and `day`; null if a part is null or the date impossible."""
-    return F.expr(_FLIGHT_DATE)
+def flight_date(*, from_integers: bool = False) -> Column:
+    """The date of `year`, `month` and `day`; null if a part is null or the date impossible.
+
+    Saying that the parts are integers gives the same date from an expression that plans faster.
+    """
+    return F.expr(_date_sql(*DATE_PARTS)[1] if from_integers else _FLIGHT_DATE)
 
 
 def month_start() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.csv_text import whole_number
 from flightlake.functions.dates import (
+    DATE_PARTS,
     date_text,
     flight_date,
     has_date,
@@ -62,7 +63,8 @@ def with_flight_date(flights: DataFrame, *, strict: bool = False) -> DataFrame:
 
     A missing part always gives null: it is never guessed.
     """
-    date = flight_date()
+    kinds = {kind for name, kind in flights.dtypes if name.lower() in DATE_PARTS}
+    date = flight_date(from_integers=kinds == {"int"})
     if strict:
         date = _or_fail(date, all_present("year", "month", "day"), "impossible date", date_text())
     return flights.withColumn("flight_date", date)
