@@ -1,12 +1,15 @@
-"""The signatures by which licenses are recognised.
+"""The ordered rules by which licenses are recognised: single signatures and versioned families.
 
 Patterns see a text as its lower-case words with one space between them, so "GPL-2.0" reads
-"gpl 2 0" and a link reads "gnu org licenses gpl". Labels follow the SPDX identifiers.
+"gpl 2 0" and a link reads "gnu org licenses gpl". Labels follow the SPDX identifiers
+where there is one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from flightlake.llm.license_signatures import DENIALS, LICENSE, LINKS, MENTIONS, NAMES, WORDINGS
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,7 +34,6 @@ _VERSION = (2, 0.9)
 _NAME = (1, 0.75)
 _MENTION = (0, 0.5)
 
-_LICENSE = "licen[cs]e"
 _V = "(?:version |v ?)?"
 _OR_LATER = (
     "(?: of the licen[cs]e)? or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
@@ -51,33 +53,33 @@ CORE_PHRASES = (
 
 # Licenses with versions: abbreviation, a keyword of the full name, that name, and the versions.
 _GNU_FAMILIES = (
-    ("agpl", "affero", f"(?:gnu )?affero (?:general public {_LICENSE}|gpl)", "1.0 3.0"),
+    ("agpl", "affero", f"(?:gnu )?affero (?:general public {LICENSE}|gpl)", "1.0 3.0"),
     (
         "lgpl",
         "lesser library",
-        f"(?:gnu )?(?:lesser|library) (?:general public {_LICENSE}|gpl)",
+        f"(?:gnu )?(?:lesser|library) (?:general public {LICENSE}|gpl)",
         "2.0 2.1 3.0",
     ),
-    ("gpl", "general", f"(?:gnu )?general public {_LICENSE}", "1.0 2.0 3.0"),
-    ("gfdl", "documentation", f"(?:gnu )?free documentation {_LICENSE}", "1.1 1.2 1.3"),
+    ("gpl", "general", f"(?:gnu )?general public {LICENSE}", "1.0 2.0 3.0"),
+    ("gfdl", "documentation", f"(?:gnu )?free documentation {LICENSE}", "1.1 1.2 1.3"),
 )
 _OTHER_FAMILIES = (
-    ("afl", "academic", f"academic free {_LICENSE}", "1.1 1.2 2.0 2.1 3.0"),
-    ("apache", "apache", f"apache (?:software )?{_LICENSE}", "1.0 1.1 2.0"),
-    ("apsl", "apple", f"apple public source {_LICENSE}", "1.0 1.1 1.2 2.0"),
-    ("artistic", "artistic", f"(?:perl|the) artistic {_LICENSE}", "1.0 2.0"),
-    ("cddl", "distribution", f"common development and distribution {_LICENSE}", "1.0 1.1"),
-    ("cecill", "cecill", f"cecill free software {_LICENSE}(?: agreement)?", "1.1 2.0 2.1"),
-    ("ecl", "educational", f"educational community {_LICENSE}", "1.0 2.0"),
-    ("epl", "eclipse", f"eclipse public {_LICENSE}", "1.0 2.0"),
-    ("eupl", "european", f"european union public {_LICENSE}", "1.0 1.1 1.2"),
-    ("lppl", "latex", f"latex project public {_LICENSE}", "1.2 1.3c"),
-    ("mpl", "mozilla", f"mozilla public {_LICENSE}", "1.0 1.1 2.0"),
-    ("odbl", "database", f"open database {_LICENSE}", "1.0"),
-    ("ofl", "font", f"(?:sil )?open font {_LICENSE}", "1.0 1.1"),
-    ("ogl", "government", f"open government {_LICENSE}", "1.0 2.0 3.0"),
-    ("osl", "software", f"open software {_LICENSE}", "1.0 2.0 2.1 3.0"),
-    ("zpl", "zope", f"zope public {_LICENSE}", "2.0 2.1"),
+    ("afl", "academic", f"academic free {LICENSE}", "1.1 1.2 2.0 2.1 3.0"),
+    ("apache", "apache", f"apache (?:software )?{LICENSE}", "1.0 1.1 2.0"),
+    ("apsl", "apple", f"apple public source {LICENSE}", "1.0 1.1 1.2 2.0"),
+    ("artistic", "artistic", f"(?:perl|the) artistic {LICENSE}", "1.0 2.0"),
+    ("cddl", "distribution", f"common development and distribution {LICENSE}", "1.0 1.1"),
+    ("cecill", "cecill", f"cecill free software {LICENSE}(?: agreement)?", "1.1 2.0 2.1"),
+    ("ecl", "educational", f"educational community {LICENSE}", "1.0 2.0"),
+    ("epl", "eclipse", f"eclipse public {LICENSE}", "1.0 2.0"),
+    ("eupl", "european", f"european union public {LICENSE}", "1.0 1.1 1.2"),
+    ("lppl", "latex", f"latex project public {LICENSE}", "1.2 1.3c"),
+    ("mpl", "mozilla", f"mozilla public {LICENSE}", "1.0 1.1 2.0"),
+    ("odbl", "database", f"open database {LICENSE}", "1.0"),
+    ("ofl", "font", f"(?:sil )?open font {LICENSE}", "1.0 1.1"),
+    ("ogl", "government", f"open government {LICENSE}", "1.0 2.0 3.0"),
+    ("osl", "software", f"open software {LICENSE}", "1.0 2.0 2.1 3.0"),
+    ("zpl", "zope", f"zope public {LICENSE}", "2.0 2.1"),
 )
 
 # Creative Commons: how each condition is spelled out, their combinations, and the versions.
@@ -90,110 +92,6 @@ _CC_CONDITIONS = {
 _CC_KINDS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
-# Licenses known by name alone: label, keywords, pattern.
-_NAMES = (
-    ("0bsd", "0bsd bsd", "0bsd|zero clause bsd|bsd zero clause"),
-    ("beerware", "beerware beer", f"beer ?ware {_LICENSE}"),
-    ("blueoak-1.0.0", "oak", f"blue oak model {_LICENSE}"),
-    ("bsd-2-clause", "bsd", "bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd"),
-    ("bsd-3-clause", "bsd", "bsd (?:3|three) clause|(?:(?:3|three) clause|new|revised) bsd"),
-    ("bsd-4-clause", "bsd", "bsd (?:4|four) clause|(?:4|four) clause bsd"),
-    ("bsl-1.0", "boost", f"boost software {_LICENSE}"),
-    ("busl-1.1", "business", f"business source {_LICENSE}"),
-    ("cc0-1.0", "cc0 zero", "cc0(?: 1 0)?|(?:cc|creative commons) zero"),
-    ("cdla-permissive-2.0", "permissive", f"(?:cdla|data {_LICENSE} agreement) permissive"),
-    ("cdla-sharing-1.0", "sharing", f"(?:cdla|data {_LICENSE} agreement) sharing"),
-    ("cpal-1.0", "attribution", f"common public attribution {_LICENSE}"),
-    ("cpl-1.0", "common", f"common public {_LICENSE}"),
-    ("elastic-2.0", "elastic", f"elastic {_LICENSE}"),
-    ("etalab-2.0", "ouverte", "licence ouverte"),
-    ("isc", "isc", f"isc {_LICENSE}d?"),
-    ("lal-1.3", "art", f"free art {_LICENSE}|licence art libre"),
-    ("mit", "mit expat", f"(?:mit|expat) (?:style )?{_LICENSE}d?|{_LICENSE}(?:d under)? mit"),
-    ("mit-0", "attribution", "mit no attribution"),
-    ("ms-pl", "microsoft", f"microsoft public {_LICENSE}"),
-    ("ms-rl", "reciprocal", f"microsoft reciprocal {_LICENSE}"),
-    ("mulanpsl-2.0", "mulan", f"mulan (?:psl|permissive software {_LICENSE})"),
-    ("ncsa", "ncsa", f"ncsa open source {_LICENSE}"),
-    ("odc-by-1.0", "odc commons", f"odc by|open data commons attribution {_LICENSE}"),
-    ("openssl", "openssl", f"openssl {_LICENSE}"),
-    ("pddl-1.0", "dedication", f"public domain dedication and {_LICENSE}"),
-    ("php-3.01", "php", f"php {_LICENSE}"),
-    ("postgresql", "postgresql", f"postgresql {_LICENSE}"),
-    ("psf-2.0", "psf python", f"(?:psf|python software foundation) {_LICENSE}"),
-    ("sspl-1.0", "sspl server", f"sspl|server side public {_LICENSE}"),
-    ("unlicense", "unlicense", "the unlicense"),
-    ("upl-1.0", "permissive", f"universal permissive {_LICENSE}"),
-    ("w3c", "w3c", f"w3c (?:software|document) (?:notice and )?{_LICENSE}"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("x11", "x11", f"x11 {_LICENSE}"),
-    ("zlib", "zlib", f"zlib (?:libpng )?{_LICENSE}"),
-)
-
-# Sentences from the licenses themselves, and notices that withhold rights.
-_WORDINGS = (
-    ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
-    ("beerware", "beer", "you can buy me a beer in return"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of"),
-    ("bsl-1.0", "organization", "to any person or organization obtaining a copy of the software"),
-    ("cc0-1.0", "waived", "waived all copyright and related or neighbou?ring rights"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby"),
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining"),
-    ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
-    ("ofl", "font", "neither the font software nor any of its individual components"),
-    ("postgresql", "fee", "for any purpose without fee and without a written agreement"),
-    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
-    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "internal", "for internal use only"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|use) (?:[^ ]+ ){0,12}prohibited"),
-    ("reserved", "reproduced", "no part of this [^ ]+ may be reproduced"),
-    ("reserved", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("non-commercial", "commercial noncommercial", "for non ?commercial (?:use|purposes) only"),
-    ("no-training", "mining", "text and data mining (?:is prohibited|rights (?:are )?reserved)"),
-    ("no-training", "train training", "not be used (?:to train|for training) (?:ai|machine)"),
-)
-
-_LINKS = (
-    ("apache-2.0", "apache", "apache org licenses license 2 0"),
-    ("bsd-2-clause", "opensource", "opensource org licenses? bsd 2 clause"),
-    ("bsd-3-clause", "opensource", "opensource org licenses? bsd 3 clause"),
-    ("bsl-1.0", "boost", "boost org license 1 0"),
-    ("cc0-1.0", "creativecommons", "creativecommons org publicdomain zero"),
-    ("epl-1.0", "eclipse", "eclipse org legal epl v10"),
-    ("epl-2.0", "eclipse", "eclipse org legal epl (?:v20|2 0)"),
-    ("isc", "opensource", "opensource org licenses? isc"),
-    ("mit", "opensource", "opensource org licenses? mit"),
-    ("mpl-2.0", "mozilla", "mozilla org mpl 2 0"),
-    ("odbl-1.0", "opendatacommons", "opendatacommons org licenses odbl"),
-    ("public-domain", "creativecommons", "creativecommons org publicdomain mark"),
-    ("unlicense", "unlicense", "unlicense org"),
-)
-
-_MENTIONS = (
-    ("bsd", "bsd", f"bsd (?:style )?{_LICENSE}d?"),
-    ("cc", "creative", "creative commons"),
-    ("copyright", "copyright ©", "(?:copyright(?: c| ©)?|©) (?:19|20)[0-9]{2}"),
-    ("public-domain", "domain", "(?:in|into|to) the public domain"),
-    ("public-domain", "gemeinfrei", "gemeinfrei"),
-    ("public-domain", "domaine", "dans le domaine public"),
-    ("public-domain", "dominio", "(?:de|en el) dominio público"),
-    ("reserved", "vorbehalten", "alle rechte vorbehalten"),
-    ("reserved", "droits", "tous droits r[eéÉ]serv[eéÉ]s"),
-    ("reserved", "reservados", "todos (?:los derechos|os direitos) reservados"),
-    ("reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
-    ("reserved", "voorbehouden", "alle rechten voorbehouden"),
-)
-
-_NOT_UNDER = "(?:not|never|no longer) (?:licensed|released|distributed|available) under"
-_DENIALS = (
-    (None, "under", f"{_NOT_UNDER} (?:the terms of )?(?:the |an? )?(?:gnu )?[^ ]+"),
-    (None, "domain", "(?:not|never|no longer) (?:yet )?in the public domain"),
-    (None, "cc", "cc by (?:e ?mail|fax|post|mistake)"),
-)
-
 
 def _spaced(label: str) -> str:
     return label.replace("-", " ").replace(".", " ")
@@ -207,7 +105,7 @@ def _family(short: str, keywords: str, name: str, versions: str, *, gnu: bool) -
     """The rules for a license's name and for each version, written out, abbreviated or tagged."""
     yield _rule(_NAME, short, keywords, name)
     if gnu:
-        yield _rule(_MENTION, short, short, f"(?:gnu|under(?: the)?) {short}|{short} {_LICENSE}d?")
+        yield _rule(_MENTION, short, short, f"(?:gnu|under(?: the)?) {short}|{short} {LICENSE}d?")
     for version in versions.split():
         major, minor = version.split(".")
         number = f"{major}(?: 0|(?! [1-9](?![^ ])))" if minor == "0" else f"{major} {minor}"
@@ -230,7 +128,7 @@ def _creative_commons(kind: str) -> Iterator[Rule]:
     for version in _CC_VERSIONS:
         label = f"cc-{kind}-{version}"
         link = f"creativecommons org licenses {_spaced(kind)} {_spaced(version)}"
-        named = f"{name} (?:{_LICENSE} )?{_V}{_spaced(version)}"
+        named = f"{name} (?:{LICENSE} )?{_V}{_spaced(version)}"
         yield _rule(_VERSION, label, "cc creative", named)
         yield _rule(_LINK, label, "creativecommons", link)
         yield _tag(label)
@@ -239,14 +137,14 @@ def _creative_commons(kind: str) -> Iterator[Rule]:
 def _all_rules() -> Iterator[Rule]:
     yield from CORE_PHRASES
     for kind, table in (
-        (_DENIAL, _DENIALS),
-        (_LINK, _LINKS),
-        (_WORDING, _WORDINGS),
-        (_NAME, _NAMES),
-        (_MENTION, _MENTIONS),
+        (_DENIAL, DENIALS),
+        (_LINK, LINKS),
+        (_WORDING, WORDINGS),
+        (_NAME, NAMES),
+        (_MENTION, MENTIONS),
     ):
         yield from (_rule(kind, *entry) for entry in table)
-    yield from (_tag(label) for label, _, _ in _NAMES)
+    yield from (_tag(label) for label, _, _ in NAMES)
     for family in _GNU_FAMILIES + _OTHER_FAMILIES:
         yield from _family(*family, gnu=family in _GNU_FAMILIES)
     for kind in _CC_KINDS:

@@ -27,6 +27,18 @@ NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
     "Copyright (c) 2021 Nobody. ALL RIGHTS RESERVED.": ["copyright", "reserved"],
     "Tous droits réservés": ["reserved"],
+    "Все права защищены.": ["reserved"],
+    "WSZELKIE PRAWA ZASTRZEŻONE": ["reserved"],
+    "Toute reproduction, même partielle, est interdite.": ["reserved"],
+    "Released under the NetHack General Public License.": ["ngpl"],
+    "Open Government Licence – Canada": ["ogl-canada-2.0"],
+    "Llama 3.1 Community License Agreement": ["llama"],
+    "You may use it under the same terms as Perl itself.": ["perl"],
+    "The Software shall be used for Good, not Evil.": ["json"],
+    "https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html": ["lgpl-2.1"],
+    "This copy is for your personal, non-commercial use only.": ["non-commercial"],
+    "The Eiffel Forum License is compatible with the GNU GPL.": ["efl-2.0"],
+    "That information is already in the public domain.": [],
     "This is not licensed under the GNU General Public License.": [],
     "Das ist mit Abstand das Beste; small rights reserved; acc by": [],
 }
@@ -71,13 +83,17 @@ def test_the_keyword_gate_and_the_local_comparison_lose_nothing(scanned):
         assert detections(row) == plain_scan(text)
 
 
-@settings(max_examples=1500, database=None, deadline=None, derandomize=True)
+@settings(max_examples=2500, database=None, deadline=None, derandomize=True)
 @given(st.sampled_from(RULES), st.data())
 def test_whatever_a_rule_matches_holds_one_of_its_keywords(rule, data):
     words = data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")
     assert set(words) & set(rule.keywords)
 
 
+def test_no_two_rules_share_a_pattern():
+    assert len({rule.pattern for rule in RULES}) == len(RULES)
+
+
 def test_priority_beats_length_and_equal_overlaps_both_stay(spark):
     rules = [
         Rule("long", ("a",), "a b c", 0, 0.5),
