@@ -1,6 +1,7 @@
 """Solving the normal equations of a model, given as tables."""
 
-import json
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,17 @@ from flightlake.sources.scratch import cached
 _TOLERANCE = 1e-11
 _MAX_STEPS = 2000
 
+# A pass over the matrix costs far more than its arithmetic, so each tries this many directions.
+_DIRECTIONS = 16
+
 
 def solve(matrix: DataFrame, targets: DataFrame) -> DataFrame:
-    """The `solution` for each `unknown`, by conjugate gradients scaled by the diagonal.
+    """The `solution` for each `unknown`, by block conjugate gradients scaled by the diagonal.
 
     `matrix` has one row (`unknown`, `other`, `weight`) per non-zero entry of a symmetric, positive
     definite matrix, and `targets` one row (`unknown`, `target`) per unknown. The matrix stays
-    cached on the executors, and each step is one aggregation over it. Only vectors, which are the
-    size of the fitted model, pass through this process.
+    cached on the executors, and each step is one aggregation over it. Only a fixed number of
+    vectors, each the size of the fitted model, pass through this process.
     """
     spark = matrix.sparkSession
     diagonal = matrix.where("unknown = other").select("unknown", "weight")
@@ -29,26 +33,52 @@ def solve(matrix: DataFrame, targets: DataFrame) -> DataFrame:
     entries = (
         matrix.join(places.toDF("unknown", "row"), "unknown")
         .join(places.toDF("other", "column"), "other")
-        .selectExpr("row", "int(column) AS column", "weight")
+        .select("row", "column", "weight")
         .repartition("row")
     )
 
-    solution, residual = np.zeros(len(names)), unknowns["target"].to_numpy()
-    direction = residual / scale
-    error = first_error = residual @ direction
     with cached(entries):
-        for _ in range(_MAX_STEPS):
-            if error <= first_error * _TOLERANCE**2:
-                return spark.createDataFrame(pa.table({"unknown": names, "solution": solution}))
-            image = _multiply(entries, direction)
-            step = error / (direction @ image)
-            solution, residual = solution + step * direction, residual - step * image
-            last_error, error = error, residual @ (residual / scale)
-            direction = residual / scale + error / last_error * direction
+        solution = _descend(partial(_multiply, entries), scale, unknowns["target"].to_numpy())
+    return spark.createDataFrame(pa.table({"unknown": names, "solution": solution}))
+
+
+def _descend(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Deal the target into parts, and solve for all of them along shared directions."""
+    root = np.sqrt(diagonal)[:, None]
+    parts = np.eye(_DIRECTIONS)[np.arange(len(target)) % _DIRECTIONS]
+    solution, residuals = np.zeros(len(target)), parts * target[:, None] / root
+    goal = _TOLERANCE * np.linalg.norm(residuals)
+    candidates = residuals
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(residuals.sum(axis=1)) <= goal:
+            return solution / root.ravel()
+        directions = _independent(candidates)
+        images = multiply(directions / root) / root
+        curvature = directions.T @ images
+        steps = np.linalg.solve(curvature, directions.T @ residuals)
+        solution, residuals = solution + directions @ steps.sum(axis=1), residuals - images @ steps
+        candidates = residuals - directions @ np.linalg.solve(curvature, images.T @ residuals)
     raise RuntimeError(f"the equations did not settle in {_MAX_STEPS} steps")
 
 
-def _multiply(entries: DataFrame, vector: np.ndarray) -> np.ndarray:
-    factors = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
-    sums = entries.groupBy("row").agg(F.sum(F.col("weight") * F.get(factors, "column"))).toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(vector))
+def _independent(vectors: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns, without those that differ by rounding alone."""
+    basis, lengths, _ = np.linalg.svd(vectors, full_matrices=False)
+    return basis[:, lengths > 1e-13 * lengths[0]]
+
+
+def _multiply(entries: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The matrix times each column. Spark broadcasts the vectors if it finds them small enough."""
+    columns = {f"vector_{number}": vector for number, vector in enumerate(vectors.T)}
+    factors = pa.table({"column": np.arange(len(vectors))} | columns)
+    sums = ", ".join(f"sum(weight * {name})" for name in columns)
+    rows = (
+        entries.join(entries.sparkSession.createDataFrame(factors), "column")
+        .groupBy("row")
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .toArrow()
+        .sort_by("row")
+    )
+    return rows["sums"].combine_chunks().flatten().to_numpy().reshape(vectors.shape)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flightlake.models import arrival_delay, queries, risk
+from flightlake.models import arrival_delay, linear_system, queries, risk
 from flightlake.models.effects import FACTORS, delay_effects
 from flightlake.models.forecast import delay_forecast
 from flightlake.models.segments import airport_segments
@@ -156,6 +156,16 @@ def test_effects_solve_the_ridge_regression(spark, request, folder):
     assert_ridge_effects(read_flights(spark, request.getfixturevalue(folder)))
 
 
+def test_effects_need_few_passes_over_the_pairs(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(linear_system, "_MAX_STEPS", 20)
+    totals = delay_effects(read_flights(spark, sample_dir)).groupBy("factor").sum("effect_minutes")
+    assert dict(values(totals)) == pytest.approx(dict.fromkeys(FACTORS, 0), abs=1e-7)
+
+
+def test_flights_that_are_never_late_have_no_effects(spark):
+    assert_ridge_effects(table(spark, [flight(arrival_delay=0), flight("B-C", arrival_delay=0)]))
+
+
 def test_effects_of_factors_that_always_go_together_are_shared(spark):
     rows = [
         flight(route, airline=airline, arrival_delay=late)
