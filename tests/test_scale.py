@@ -49,6 +49,13 @@ def test_the_worst_flights_are_picked_before_the_shuffle(spark, sample_dir, plan
     assert "WindowGroupLimit Exchange" in " ".join(steps(plan))
 
 
+def test_orphan_flights_are_counted_and_listed_from_one_join(spark, sample_dir, plan_of, caplog):
+    with caplog.at_level("INFO", logger="flightlake"):
+        orphans = QUERIES["orphan_flights"](spark, sample_dir)
+    assert f"{orphans.count()} flights have an unlisted carrier code" in caplog.messages
+    assert "Join" not in plan_of(orphans)
+
+
 def test_a_stored_table_is_broadcast_only_while_it_is_small(spark, monkeypatch, plan_of):
     stored = scratch.store(spark.range(100), "numbers")
     assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(stored.lookup, "id"))
