@@ -105,7 +105,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
             previous=["value"],
             following=["value"],
         )
-        per_task = linked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = -1) AS hot"))
+        # Unless the position is used, Spark skips the window whose tasks are counted here.
+        hot = F.expr("count_if(key = -1 AND position > 0) AS hot")
+        per_task = linked.groupBy(F.spark_partition_id()).agg(hot)
         assert max(values(per_task, "hot")) < (80_000 / 3,)
     in_order = "OVER (PARTITION BY key ORDER BY id)"
     plain = rows.selectExpr(
