@@ -3,7 +3,8 @@
 The model keeps every n-gram, so it grows with the corpus and is never broadcast. It is a folder
 of `ngram_trie` shards. Both training and scoring send each trigram to the shard that owns it, in
 parcels of about seven bytes a trigram. A scoring task maps only the shards that it serves, and
-sends each document's partial scores on, again in parcels, to be added up.
+sends each document's partial scores on, again in parcels, to be added up. With them go the unseen
+pairs that end in a rare word of another shard, to be scored where that word's count is.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, then one end token.
 Words are told apart by 62 bits of their hash.
@@ -12,6 +13,7 @@ Words are told apart by 62 bits of their hash.
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -19,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from flightlake.llm.ngram_trie import (
     BEGIN,
     END,
     QUANTISATION_STEPS,
+    RARE_ID_SQL,
     TOP_IDS,
     Smoothing,
     TrieShard,
@@ -63,12 +67,21 @@ class LanguageModel:
     shards: int
     unigrams: Unigrams
 
-    def to_shards(self, grams: Trigrams) -> pa.RecordBatch:
-        """Parcels by middle word, spread by the next if it is frequent, and by all three if hot."""
+    def shard_of(self, grams: Trigrams) -> np.ndarray:
+        """Shards by middle word, spread by the next if it is frequent, and by all three if hot."""
         u, v, w, _ = grams
         is_hot = 10 * self.unigrams.pair_counts(v, w, 0) > self.unigrams.tokens // self.shards
         keys = combine(combine(v, w * self.unigrams.is_frequent(v)), u * is_hot)
-        return parcels.wrap(parcels.spread(keys, self.shards), grams)
+        return parcels.spread(keys, self.shards)
+
+    def own_shard(self, rare_ids: np.ndarray) -> np.ndarray:
+        """The shard of all trigrams around each rare word. A word that it lacks is unseen."""
+        anything = np.zeros_like(rare_ids)
+        return self.shard_of(Trigrams(anything, rare_ids, anything, anything))
+
+    def to_shards(self, grams: Trigrams) -> pa.RecordBatch:
+        """The trigrams in parcels, addressed to their shards."""
+        return parcels.wrap(self.shard_of(grams), grams)
 
     def locate(self, shard: int) -> tuple[fs.FileSystem, str]:
         """A shard's file. It is mapped from a mounted file system, and fetched from any other."""
@@ -77,6 +90,12 @@ class LanguageModel:
             return fs.LocalFileSystem(use_mmap=True), address.removeprefix("file:")
         return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
+    @contextmanager
+    def open_shard(self, shard: int) -> Iterator[TrieShard]:
+        file_system, name = self.locate(shard)
+        with file_system.open_input_file(name) as file:
+            yield TrieShard(file.read_buffer())
+
 
 def train_language_model(
     documents: DataFrame,
@@ -89,16 +108,17 @@ def train_language_model(
     """Count all n-grams of all whole texts, and store the model in the new, shared folder `path`.
 
     A task needs about 250 bytes for each of `tokens_per_shard`. Up to `max_frequent_words` are
-    known to every task. The others keep exact counts and n-grams of their own in the shards, but
-    share one unigram probability. A null or empty text is the end token alone, and repeated rows
-    count each time. A model of no texts gives every text probability 1.
+    known to every task, which gives them short ids and spreads them over the shards. The counts of
+    the others are in the shards, so neither setting changes a score. A null or empty text is the
+    end token alone, and repeated rows count each time. A model of no texts gives every text
+    probability 1.
     """
     spark = documents.sparkSession
     ship_library(spark)
     path, texts = files.make_new_folder(spark, path), documents.select("text")
     # Spark would otherwise keep the files of these shuffles until some later garbage collection.
     with preferring(spark, {_SHUFFLE_CLEANUP: "true"}):
-        totals = _write_frequent_words(texts, path, max_frequent_words)
+        totals, rare_words = _write_frequent_words(texts, path, max_frequent_words)
         summary = {
             "shards": max(1, math.ceil(totals["tokens"] / tokens_per_shard)),
             "totals": totals,
@@ -106,7 +126,7 @@ def train_language_model(
         }
         _write_top_pairs(texts, path, _unigrams(spark, path, summary))
         model = _model(spark, path, summary)
-        _write_shards(texts, model)
+        _write_shards(texts, rare_words, model)
     files.write_json(spark, f"{path}/model.json", summary)
     return model
 
@@ -146,18 +166,19 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, portions in groupby(parcels.unwrap(batches, 4), key=lambda portion: portion[0]):
-            file_system, name = shared.value.locate(shard)
-            with file_system.open_input_file(name) as file:
-                trie = TrieShard(file.read_buffer())
+            with shared.value.open_shard(shard) as trie:
                 for _, fields in portions:
-                    yield _reply(trie, Trigrams(*fields), shared.value.unigrams, collectors)
+                    yield from _replies(trie, Trigrams(*fields), shared.value, collectors)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _add_replies(batches, shared.value)
 
     figures = ", ".join(["doc_id bigint", *(f"{name} double" for name in _COUNTS + _SCORES)])
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     replies = _delivered(texts.mapInArrow(ask, parcels.SCHEMA)).mapInArrow(answer, parcels.SCHEMA)
     return (
         _delivered(replies)
-        .mapInArrow(_add_replies, figures)
+        .mapInArrow(collect, figures)
         .unionByName(texts.mapInArrow(count, figures))
         .groupBy("doc_id")
         .agg(
@@ -208,8 +229,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _write_frequent_words(texts: DataFrame, path: str, limit: int) -> dict[str, int]:
-    """Store the words above the count that at most `limit` exceed, and return the totals."""
+def _write_frequent_words(texts: DataFrame, path: str, limit: int) -> tuple[dict, DataFrame]:
+    """Store the words above the count that at most `limit` exceed; return totals and the rest."""
     counts = store(
         texts.mapInArrow(_count_words, _WORDS).groupBy("word").agg(F.sum("count").alias("count")),
         "word-counts",
@@ -226,7 +247,8 @@ def _write_frequent_words(texts: DataFrame, path: str, limit: int) -> dict[str,
         .first()
     )
     write_parquet(words.where(F.col("count") > cutoff), f"{path}/frequent_words")
-    return counts.metrics | {"distinct_tokens": counts.row_count}
+    totals = counts.metrics | {"distinct_tokens": counts.row_count}
+    return totals, words.where(F.col("count") <= cutoff)
 
 
 def _write_top_pairs(texts: DataFrame, path: str, unigrams: Unigrams) -> None:
@@ -245,7 +267,32 @@ def _write_top_pairs(texts: DataFrame, path: str, unigrams: Unigrams) -> None:
     shared.unpersist()
 
 
-def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
+def _rare_counts(texts: DataFrame, rare_words: DataFrame, shared: Broadcast) -> DataFrame:
+    """Parcels that give each shard, once, the count of every rare u and w of its trigrams.
+
+    A word travels as the counted trigram (END, END, word), which no text has.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for grams in _counted_trigrams(batches, model.unigrams):
+            for ids in (grams.u, grams.w):
+                rare = np.flatnonzero(~model.unigrams.is_frequent(ids))
+                yield pa.record_batch({"id": ids[rare], "shard": model.shard_of(grams.take(rare))})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, shards, counts = (batch[name].to_numpy() for name in ("id", "shard", "count"))
+            ends = np.full_like(ids, END)
+            yield parcels.wrap(shards, Trigrams(ends, ends, ids, counts))
+
+    asked = texts.mapInArrow(ask, "id bigint, shard bigint").repartition("id").distinct()
+    known = rare_words.selectExpr(f"{RARE_ID_SQL} AS id", "count")
+    answered = asked.join(known.hint("merge"), "id").sortWithinPartitions("shard")
+    return answered.mapInArrow(send, parcels.SCHEMA)
+
+
+def _write_shards(texts: DataFrame, rare_words: DataFrame, model: LanguageModel) -> None:
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
@@ -256,7 +303,7 @@ def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
     def write(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        content = build_shard(_gathered(batches), shared.value.unigrams)
+        content = build_shard(*_gathered(batches), shared.value.unigrams)
         file_system, name = shared.value.locate(key[0].as_py())
         # Every attempt writes the same bytes, and none is seen before it is whole.
         draft = f"{name}.{uuid.uuid4().hex}"
@@ -268,6 +315,7 @@ def _write_shards(texts: DataFrame, model: LanguageModel) -> None:
     # An empty parcel for each shard ensures that all have a file, so a missing one is an error.
     blanks = spark.range(model.shards).selectExpr("int(id)", "0 AS size", "X'' AS content")
     counted = texts.mapInArrow(count, parcels.SCHEMA).union(blanks)
+    counted = counted.union(_rare_counts(texts, rare_words, shared))
     by_shard = counted.repartitionById(_tasks(spark), "address").groupBy("address")
     by_shard.applyInArrow(write, "bytes bigint").agg(F.sum("bytes")).collect()
     shared.unpersist()
@@ -290,15 +338,19 @@ def _counted_trigrams(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) ->
             yield _trigrams(block, unigrams, np.ones(len(block), np.int64))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Trigrams:
-    """A shard's counted trigrams, merged as they come so that repeats cannot fill the memory."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[Trigrams, np.ndarray, np.ndarray]:
+    """A shard's counted trigrams, and the ids and counts that `_rare_counts` sent with them.
+
+    They are merged as they come, so that repeats cannot fill the memory.
+    """
     gathered, limit = Trigrams(*np.zeros((4, 0), np.int64)), 3 * parcels.RECORDS_AT_ONCE
     for _, fields in parcels.unwrap(batches, 4):
         gathered = Trigrams(*map(np.concatenate, zip(gathered, fields)))
         if len(gathered.w) > limit:
             gathered = gathered.merged()
             limit = max(limit, 2 * len(gathered.w))
-    return gathered
+    is_word = gathered.v == END
+    return gathered.take(np.flatnonzero(~is_word)), gathered.w[is_word], gathered.extra[is_word]
 
 
 def _identified_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[TextBlock, np.ndarray]]:
@@ -320,21 +372,39 @@ def _frequent_word_figures(grams: Trigrams, unigrams: Unigrams) -> pa.RecordBatc
     )
 
 
-def _reply(trie: TrieShard, grams: Trigrams, unigrams: Unigrams, collectors: int) -> pa.RecordBatch:
-    """Per document: its score, its known rare words, and what they add to the unigram score."""
-    steps, rare_counts = trie.score(grams, unigrams)
+def _replies(
+    trie: TrieShard, grams: Trigrams, model: LanguageModel, collectors: int
+) -> Iterator[pa.RecordBatch]:
+    """Per document: its score, its known rare words, and what they add to the unigram score.
+
+    These go to the collectors, whose addresses follow those of the shards. A pair that is left
+    unscored goes to its last word's own shard, in a record padded to the same width.
+    """
+    steps, of_v, left = trie.score(grams, model.unigrams)
+    rare_counts = of_v * ~model.unigrams.is_frequent(grams.v)
     owners, doc_ids = pd.factorize(grams.extra)
     terms = (steps, rare_counts > 0, np.log10(rare_counts + 1) * _EXACT_STEPS)
     score, known, gain = (np.rint(np.bincount(owners, term)).astype(np.int64) for term in terms)
-    addresses = parcels.spread(combine(doc_ids, doc_ids), collectors)
+    addresses = model.shards + parcels.spread(combine(doc_ids, doc_ids), collectors)
     # The sign goes to the lowest bit, which keeps small negative numbers short.
-    return parcels.wrap(addresses, [score << 1 ^ score >> 63, known, gain, doc_ids])
-
-
-def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, (score, known, gain, doc_ids) in parcels.unwrap(batches, 4):
-        score = (score >> 1 ^ -(score & 1)) / QUANTISATION_STEPS
-        yield _figures(doc_ids, n_known=known, unigram_score=gain / _EXACT_STEPS, score=score)
+    yield parcels.wrap(addresses, [score << 1 ^ score >> 63, known, gain, doc_ids])
+    w = grams.w[left]
+    yield parcels.wrap(model.own_shard(w), [of_v[left], w, np.zeros_like(w), grams.extra[left]])
+
+
+def _add_replies(
+    batches: Iterator[pa.RecordBatch], model: LanguageModel
+) -> Iterator[pa.RecordBatch]:
+    for address, portions in groupby(parcels.unwrap(batches, 4), key=lambda portion: portion[0]):
+        if address < model.shards:
+            with model.open_shard(address) as trie:
+                for _, (of_v, w, _, doc_ids) in portions:
+                    steps = trie.score_unseen_pairs(of_v, w, model.unigrams)
+                    yield _figures(doc_ids, score=steps / QUANTISATION_STEPS)
+            continue
+        for _, (score, known, gain, doc_ids) in portions:
+            score = (score >> 1 ^ -(score & 1)) / QUANTISATION_STEPS
+            yield _figures(doc_ids, n_known=known, unigram_score=gain / _EXACT_STEPS, score=score)
 
 
 def _figures(doc_ids: np.ndarray, **terms: np.ndarray) -> pa.RecordBatch:

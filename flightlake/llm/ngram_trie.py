@@ -8,7 +8,8 @@ are interpolated, with a prior weight m for each context:
 
 The backoff factor m(u v) / (c(u v) + m(u v)) applies whatever follows, so it is charged one word
 earlier, where "u v" is looked up anyway, and is left out of the stored trigram value. A text's
-total is the same, and each word needs only the shard that owns its trigram.
+total is the same, and each word needs only the shard that owns its trigram. The exception is a rare
+word which that shard does not hold: its pair is then unseen, and its own shard has its count.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from flightlake.llm.text_blocks import combine, run_starts
 # Token ids: the two edges of a text, then the frequent words by rank. A rare word's id is its hash.
 BEGIN, END, FIRST_WORD = range(3)
 _RARE = 1 << 62
+RARE_ID_SQL = f"shiftrightunsigned(word, 2) + {_RARE}"
 
 # Pairs of ids below this are counted for every task. No other pair has a 500th of the tokens.
 TOP_IDS = 512
@@ -89,10 +91,8 @@ class Unigrams:
 
     @cached_property
     def _counts(self) -> np.ndarray:
-        """By id. The last entry is the mean over the rare words and one unseen word."""
-        rare_tokens = self.tokens - self.texts - self.word_counts.sum()
-        rare_words = max(self.distinct_tokens - 1 - len(self.hashes), 0)
-        return np.hstack([self.texts, self.texts, self.word_counts, rare_tokens / (rare_words + 1)])
+        """By id, for all but the rare words."""
+        return np.hstack([self.texts, self.texts, self.word_counts])
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         ranks = self._ranks.get_indexer(hashes.view(np.int64))
@@ -108,25 +108,22 @@ class Unigrams:
         """The add-one probability of tokens with these counts."""
         return (counts + 1) / (self.tokens + self.distinct_tokens + 1)
 
-    def probability(self, ids: np.ndarray) -> np.ndarray:
-        return self.add_one(self._counts.take(ids, mode="clip"))
-
-    def bigram(self, v: np.ndarray, w: np.ndarray, of_v: np.ndarray, of_vw: np.ndarray):
-        """p(w | v), given the counts of v and of "v w"."""
-        by_chance = self.tokens * self.probability(v)
+    def bigram(self, of_v: np.ndarray, of_w: np.ndarray, of_vw: np.ndarray | int) -> np.ndarray:
+        """p(w | v), given the counts of v, of w and of "v w"."""
+        by_chance = self.tokens * self.add_one(of_v)
         prior = self.smoothing.pseudo_counts + self.smoothing.word_multiple * by_chance
-        return (of_vw + prior * self.probability(w)) / (of_v + prior)
+        return (of_vw + prior * self.add_one(of_w)) / (of_v + prior)
 
     def pair_counts(self, v: np.ndarray, w: np.ndarray, of_others: np.ndarray | int) -> np.ndarray:
         pairs = top_pair(v, w)
         return np.where(pairs < 0, of_others, self.top_pair_counts[pairs])
 
-    def backoff(self, v: np.ndarray, w: np.ndarray, of_vw: np.ndarray) -> np.ndarray:
+    def backoff(self, w: np.ndarray, of_v: np.ndarray, of_w: np.ndarray, of_vw: np.ndarray):
         """The factor that "v w" puts on whatever follows it."""
-        return 1 / (1 + (w != END) * of_vw / self.pair_prior(v, w))
+        return 1 / (1 + (w != END) * of_vw / self.pair_prior(of_v, of_w))
 
-    def pair_prior(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        by_chance = self.tokens * self.probability(first) * self.probability(second)
+    def pair_prior(self, of_first: np.ndarray, of_second: np.ndarray) -> np.ndarray:
+        by_chance = self.tokens * self.add_one(of_first) * self.add_one(of_second)
         return self.smoothing.pseudo_counts + self.smoothing.pair_multiple * by_chance
 
 
@@ -173,68 +170,85 @@ class TrieShard:
         self._bigrams, self._trigrams = _Level(*levels[:2]), _Level(*levels[2:])
         self._bigram_values, self._backoffs, self._trigram_values = map(PackedInts, sections[7:])
 
-    def score(self, grams: Trigrams, unigrams: Unigrams) -> tuple[np.ndarray, np.ndarray]:
-        """Each trigram's quantised share of its text's score, and the count of its v, if rare."""
+    def score(self, grams: Trigrams, unigrams: Unigrams) -> tuple[np.ndarray, ...]:
+        """Each trigram's quantised share of its text's score, the count of its v, and those left.
+
+        The trigrams left, given by position, end in a rare word that this shard does not hold.
+        Their share is 0 here, and comes from `score_unseen_pairs` of that word's own shard.
+        """
         codes, words = pd.factorize(np.concatenate(grams[:3]))
         codes = codes.reshape(3, -1)
-        frequent = unigrams.is_frequent(words)
-        nodes, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
-        places, is_known = self._frequent.successor(words[frequent])
-        nodes[frequent] = np.where(is_known, places, -1)
-        places, is_known = self._rare.successor(words[~frequent] - _RARE)
-        rare, places = np.flatnonzero(~frequent)[is_known], places[is_known]
-        nodes[rare] = len(self._frequent) + places
-        counts[rare] = self._rare_counts[places + 1] - self._rare_counts[places]
+        nodes, counts = self._look_up(words, unigrams)
+        (u, v, w), (of_v, of_w) = nodes[codes], counts[codes[1:]]
+        is_left = (w < 0) & ~unigrams.is_frequent(grams.w)
 
-        (u, v, w), rare_counts = nodes[codes], counts[codes[1]]
         word_count = len(self._frequent) + len(self._rare)
         pairs = self._bigrams.find(v, w, word_count)
         triples = self._trigrams.find(pairs, u, word_count)
-        steps, lacking = np.zeros(len(pairs), np.int64), np.flatnonzero(pairs < 0)
-        steps[lacking] = _without_node(grams.take(lacking), rare_counts[lacking], unigrams)
+        steps, lacking = np.zeros(len(pairs), np.int64), np.flatnonzero((pairs < 0) & ~is_left)
+        steps[lacking] = _without_node(grams.take(lacking), of_v[lacking], of_w[lacking], unigrams)
         with_pair, with_triple = np.flatnonzero(pairs >= 0), np.flatnonzero(triples >= 0)
         steps[with_pair] = self._bigram_values[pairs[with_pair]]
         steps[with_triple] = self._trigram_values[triples[with_triple]]
         steps[with_pair] += self._backoffs[pairs[with_pair]]
-        return steps, rare_counts
+        return steps, of_v, np.flatnonzero(is_left)
+
+    def score_unseen_pairs(self, of_v: np.ndarray, w: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+        """The quantised shares of this shard's own rare words, after words they never followed."""
+        _, of_w = self._look_up(w, unigrams)
+        return _quantised(unigrams.bigram(of_v, of_w, of_vw=0))
+
+    def _look_up(self, words: np.ndarray, unigrams: Unigrams) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's node and count. One that is not held has node -1 and, if rare, count 0."""
+        frequent = unigrams.is_frequent(words)
+        nodes, counts = np.full(len(words), -1), unigrams.counts(words, of_rare=0)
+        places, is_known = self._frequent.successor(words[frequent])
+        nodes[frequent] = np.where(is_known, places, -1)
+        places, is_known = self._rare.successor(words[~frequent] - _RARE)
+        rare, places = np.flatnonzero(~frequent)[is_known], places[is_known]
+        nodes[rare] = len(self._frequent) + places
+        counts[rare] = self._rare_counts[places + 1] - self._rare_counts[places]
+        return nodes, counts
 
 
-def _without_node(grams: Trigrams, rare_counts: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+def _without_node(grams: Trigrams, of_v: np.ndarray, of_w: np.ndarray, unigrams: Unigrams):
     """The score of a pair that is unseen, or a top pair whose trigrams all lie in other shards."""
-    _, v, w, _ = grams
-    of_v, of_vw = unigrams.counts(v, rare_counts), unigrams.pair_counts(v, w, of_others=0)
-    factors = unigrams.bigram(v, w, of_v, of_vw), unigrams.backoff(v, w, of_vw)
+    of_vw = unigrams.pair_counts(grams.v, grams.w, of_others=0)
+    factors = unigrams.bigram(of_v, of_w, of_vw), unigrams.backoff(grams.w, of_v, of_w, of_vw)
     return sum(map(_quantised, factors))
 
 
-def build_shard(grams: Trigrams, unigrams: Unigrams) -> bytes:
+def build_shard(
+    grams: Trigrams, rare_ids: np.ndarray, rare_counts: np.ndarray, unigrams: Unigrams
+) -> bytes:
     """The bytes of a `TrieShard` for counted trigrams, which may repeat.
 
     With any trigram they must include all others with its v and w, unless that is a top pair, and
-    if v is rare, all with v.
+    if v is rare, all with v. `rare_ids` are the rare words that occur in them as u or w, and
+    `rare_counts` their counts in the whole corpus.
     """
     codes, words = pd.factorize(np.concatenate(grams[:3]), sort=True)
     u, v, w = codes.reshape(3, -1)
-    local_counts = np.bincount(v, grams.extra, len(words)).astype(np.int64)
+    counts = unigrams.counts(words, np.bincount(v, grams.extra, len(words)).astype(np.int64))
+    counts[np.searchsorted(words, rare_ids)] = rare_counts
 
     pair_v, pair_w, pair_of = _distinct_pairs(v, w, len(words))
-    ids_v, ids_w = words[pair_v], words[pair_w]
-    pair_counts = unigrams.pair_counts(ids_v, ids_w, np.bincount(pair_of, grams.extra))
-    counts_v = unigrams.counts(ids_v, local_counts[pair_v])
-    bigram = unigrams.bigram(ids_v, ids_w, counts_v, pair_counts)
-    backoff = unigrams.backoff(ids_v, ids_w, pair_counts)
+    ids_w, of_v, of_w = words[pair_w], counts[pair_v], counts[pair_w]
+    pair_counts = unigrams.pair_counts(words[pair_v], ids_w, np.bincount(pair_of, grams.extra))
+    bigram = unigrams.bigram(of_v, of_w, pair_counts)
+    backoff = unigrams.backoff(ids_w, of_v, of_w, pair_counts)
 
     # The first word of a text has only BEGIN before it.
     longer = np.flatnonzero(grams.v != BEGIN)
     pair, triple_u, triple_of = _distinct_pairs(pair_of[longer], u[longer], len(words))
     triple_counts = np.bincount(triple_of, grams.extra[longer])
-    trigram = triple_counts / unigrams.pair_prior(words[triple_u], ids_v[pair]) + bigram[pair]
+    trigram = triple_counts / unigrams.pair_prior(counts[triple_u], of_v[pair]) + bigram[pair]
 
     frequent = np.count_nonzero(unigrams.is_frequent(words))
     parts = [
         EliasFano.build(words[:frequent]),
         EliasFano.build(words[frequent:] - _RARE),
-        _running_total(local_counts[frequent:]),
+        _running_total(counts[frequent:]),
         *_Level.build(pair_v, pair_w, len(words)),
         *_Level.build(pair, triple_u, len(pair_v)),
         *(PackedInts.build(_quantised(values)) for values in (bigram, backoff, trigram)),

@@ -1,7 +1,7 @@
 """The compact sequences against NumPy, and the sharded model against counts in dictionaries."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -57,18 +57,13 @@ def trigrams(text):
 class PlainModel:
     """The interpolation formulas as they are written, on counts in dictionaries."""
 
-    def __init__(self, texts, max_frequent):
+    def __init__(self, texts):
         grams = [gram for text in texts for gram in trigrams(text)]
         self.counts = Counter(gram[skip:] for gram in grams for skip in (0, 1))
         self.contexts = Counter(gram[skip:2] for gram in grams for skip in (0, 1))
         self.words = Counter(gram[2] for gram in grams)
         self.tokens, self.mass = len(grams), len(grams) + len(self.words) + 1
-        ranked = sorted((n for word, n in self.words.items() if word != "<end text>"), reverse=True)
-        cutoff = (ranked + [0] * (max_frequent + 1))[max_frequent]
-        rare = [n for n in ranked if n <= cutoff]
-        self.known = defaultdict(lambda: sum(rare) / (len(rare) + 1))
-        self.known.update({word: n for word, n in self.words.items() if n > cutoff})
-        self.known["<begin text>"] = self.known["<end text>"] = len(texts)
+        self.known = self.words + Counter({"<begin text>": len(texts)})
 
     def unigram(self, word):
         return (self.known[word] + 1) / self.mass
@@ -94,7 +89,7 @@ class PlainModel:
 
 
 def test_the_formulas_are_a_probability_distribution():
-    model = PlainModel([prose(n) for n in range(9)], max_frequent=20)
+    model = PlainModel([prose(n) for n in range(9)])
     for u, v, _ in trigrams(prose(1, 5) + " unseen ba"):
         total = sum(model.probability(u, v, w) for w in [*model.words, "any other"])
         assert total == pytest.approx(1)
@@ -106,7 +101,7 @@ def test_scores_equal_those_of_plain_counts(spark, tmp_path, tokens_per_shard, m
     sizes = {"tokens_per_shard": tokens_per_shard, "max_frequent_words": max_frequent}
     train_language_model(documents(spark, TRAINING), path, SMOOTHING, **sizes)
     model = load_language_model(spark, path)
-    plain = PlainModel([row[1] for row in TRAINING], max_frequent)
+    plain = PlainModel([row[1] for row in TRAINING])
     assert model.unigrams.tokens == plain.tokens
     assert len(list(Path(path).glob("*.trie"))) == math.ceil(plain.tokens / tokens_per_shard)
 
@@ -123,6 +118,23 @@ def test_scores_equal_those_of_plain_counts(spark, tmp_path, tokens_per_shard, m
         assert row.score == pytest.approx(exact, abs=len(grams) / QUANTISATION_STEPS)
 
 
+def test_the_number_of_frequent_words_changes_no_score(spark, tmp_path):
+    # Made up for the test: words seen one to three times, and gibberish, after unseen contexts.
+    training = [*TRAINING, *((200 + n, f"rare{n} " * (1 + n % 3)) for n in range(30))]
+    scored = [*SCORED, (200, "x rare2"), (201, "x rare1"), (202, "x rare0"), (203, "x qzxv")]
+    scored += [(204, " ".join(f"rare{n} rare{29 - n} qzxv{n} hot" for n in range(30)))]
+    scores = {}
+    for limit in (0, 40, 1000):
+        sizes = {"tokens_per_shard": 3000, "max_frequent_words": limit}
+        path = f"{tmp_path}/model-{limit}"
+        model = train_language_model(documents(spark, training), path, SMOOTHING, **sizes)
+        rows = score_texts(documents(spark, scored), model).collect()
+        scores[limit] = {row.doc_id: (row.score, row.perplexity, row.n_known) for row in rows}
+    assert scores[0] == scores[40] == scores[1000]
+    thrice, twice, once, never = (scores[40][doc_id][0] for doc_id in range(200, 204))
+    assert thrice > twice > once > never
+
+
 def test_a_pair_in_a_third_of_the_trigrams_is_spread_over_the_shards(spark, tmp_path):
     given = documents(spark, [(1, HOT_PAIR)])
     model = train_language_model(given, f"{tmp_path}/model", tokens_per_shard=1000)
