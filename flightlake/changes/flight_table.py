@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from flightlake.changes import feed
 from flightlake.functions.periods import flight_day
-from flightlake.schema import MESSAGE_TYPES
+from flightlake.operators.screening import screen
+from flightlake.schema import FLIGHT_KEY, MESSAGE_TYPES
+from flightlake.settings import small_tasks
 from flightlake.sources import files
 from flightlake.sources.parquet import read_parquet, write_parquet
-from flightlake.sources.scratch import cached
 from flightlake.sources.versioned import VersionedTable
 
+# A merge joins the smaller files of a day into one, so that they do not pile up over the batches.
+SMALL_FILE_BYTES = 128 * 1024
+
 
 class FlightTable:
     """Flights stored by day, each row with the update that wrote it, if any.
@@ -29,7 +33,8 @@ class FlightTable:
         if self.versions.version():
             raise FileExistsError(f"there already is a table at {self.versions.path}")
         no_message = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_TYPES.items()}
-        self.versions.overwrite(flights.withColumns(no_message))
+        with small_tasks(flights.sparkSession, flights.count()):
+            self.versions.overwrite(flights.withColumns(no_message))
 
     def read(self) -> DataFrame:
         """The current flights."""
@@ -39,14 +44,19 @@ class FlightTable:
         """Rewrite the days that the updates name, in one commit; merging again changes nothing.
 
         Updates without a whole key are added to the table at `set_aside_path`, each once.
-        Wherever the merge fails, the flights stay as they were.
+        Wherever the merge fails, the flights stay as they were. Only the flights that an update
+        may name and those of small files are shuffled; the rest of a day is copied.
         """
         if self.versions.version() is None:
             raise FileNotFoundError(f"create the table at {self.versions.path} before merging")
         _set_aside(feed.unkeyed(updates), set_aside_path)
         days = self.versions.periods_of(feed.keyed(updates))
-        with cached(feed.latest_updates(updates)) as latest:
-            self.versions.replace(days, _merged(self.versions.read(days), latest), progress)
+        stored = self.versions.read(days)
+        in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        candidates, others = screen(stored.where(~in_small_file), feed.keyed(updates), FLIGHT_KEY)
+        merged = _merged(candidates.union(stored.where(in_small_file)), updates)
+        with small_tasks(stored.sparkSession, 2 * updates.count()):
+            self.versions.replace(days, merged, progress, copied=others)
 
     def read_as_of(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         """The flights with only those of the whole feed's updates issued before `cut_off`."""

@@ -1,10 +1,13 @@
 """Tuning Spark for one step of a job."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# So many whole flights take about 100 MB in a sort or a hash table.
+ROWS_PER_TASK = 250_000
+
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
@@ -20,3 +23,24 @@ def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def tasks_for(row_count: int) -> int:
+    """The number of tasks that gives each at most `ROWS_PER_TASK` of evenly spread rows."""
+    return row_count // ROWS_PER_TASK + 1
+
+
+def small_tasks(spark: SparkSession, row_count: int = 0) -> AbstractContextManager[None]:
+    """Run a block that shuffles up to `row_count` rows in tasks that sort without spilling.
+
+    Flights are 15 times larger in memory than in Parquet, too large for Spark's default splits.
+    """
+    settings: dict[str, str | int] = {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    tasks = tasks_for(row_count)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+    return preferring(spark, settings)

@@ -86,12 +86,20 @@ class VersionedTable:
         self._commit(self.version(), rows, [], progress)
 
     def replace(
-        self, periods: Collection[int], rows: DataFrame, progress: int | None = None
+        self,
+        periods: Collection[int],
+        rows: DataFrame,
+        progress: int | None = None,
+        *,
+        copied: DataFrame | None = None,
     ) -> None:
-        """Swap the rows of `periods` for `rows`, which may be derived from the table itself."""
+        """Swap the rows of `periods` for `rows`, which may be derived from the table itself.
+
+        `copied` are stored rows of these periods that stay. They go from file to file unshuffled.
+        """
         before, replaced = self.version(), set(periods)
         kept = [name for name in before.folders if _period(name) not in replaced] if before else []
-        self._commit(before, rows, kept, progress)
+        self._commit(before, rows, kept, progress, copied)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
         """Store `rows` in place of those with the same null-free keys, touching only their periods.
@@ -116,10 +124,20 @@ class VersionedTable:
         return number
 
     def _commit(
-        self, before: Version | None, rows: DataFrame, kept: list[str], progress: int | None
+        self,
+        before: Version | None,
+        rows: DataFrame,
+        kept: list[str],
+        progress: int | None,
+        copied: DataFrame | None = None,
     ) -> None:
         write = f"data/{uuid.uuid4().hex}"
-        write_partitions(rows.withColumn("period", self.period), f"{self.path}/{write}", "period")
+        write_partitions(
+            rows.withColumn("period", self.period),
+            f"{self.path}/{write}",
+            "period",
+            copied=None if copied is None else copied.withColumn("period", self.period),
+        )
         written = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
 
         before = before or Version(-1, rows.schema.jsonValue(), folders=[], progress=None)

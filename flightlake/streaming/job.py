@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flightlake.settings import small_tasks
 from flightlake.sources.versioned import VersionedTable
 
 
@@ -36,7 +37,9 @@ class StreamJob(ABC):
 
     def _start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer(source).option("checkpointLocation", f"{self.path}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        # A stream keeps the settings that it starts with, and splits each batch's files by them.
+        with small_tasks(source.sparkSession):
+            return writer.trigger(**trigger).start()
 
 
 def holds_batch(table: VersionedTable, batch: int) -> bool:

@@ -2,8 +2,9 @@
 
 import datetime
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -133,6 +134,23 @@ def settings(spark, changed):
             spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark, action):
+    """The size of the shuffle files that `action` leaves when no table is small by its estimate."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, total = shuffle_files(), 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        action()
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
+
+
 @contextmanager
 def failing_commit(after=0):
     """Let `after` table changes commit, then fail each one after its data has been written."""
