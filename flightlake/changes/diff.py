@@ -1,9 +1,11 @@
 """Reconciling two versions of the flights table, whether or not an update feed links them."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flightlake.operators.screening import screen_by_hash
 from flightlake.schema import FLIGHT_KEY, quoted
+from flightlake.settings import small_tasks
 from flightlake.sources.parquet import publish
 from flightlake.sources.scratch import store
 
@@ -13,22 +15,75 @@ def version_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
     `difference` is `added`, `removed` or `changed`. For a changed key, `changed_columns` names
     those whose sets of values differ. Whole versions are compared by a 128-bit digest per row, and
-    only the keys that differ are compared column by column.
+    only the keys that may differ are compared column by column: row against row where neither
+    version repeats the key, and else by their sets of values.
     """
     names = [name.lower() for name in old.columns]
     both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    both = both.withColumn("flight_key", F.struct(*FLIGHT_KEY))
+    with small_tasks(both.sparkSession, both.count()):
+        hashes = _differing(both, F.xxhash64(*FLIGHT_KEY), names).toDF("key_hash")
+        candidates, _ = screen_by_hash(both, store(hashes, "differing-hashes").rows, FLIGHT_KEY)
+        rows = store(candidates, "candidates").rows.withColumn("flight_key", F.struct(*FLIGHT_KEY))
+        paired = store(_compare_rows(rows, names), "paired-rows").rows
+        repeats = F.expr("old_rows > 1 OR new_rows > 1")
+        repeated = _with_keys(rows, paired.where(repeats).select("flight_key"))
+        differing = _differing(repeated, F.col("flight_key"), names).toDF("flight_key").distinct()
+        sets = store(_compare_sets(_with_keys(repeated, differing), names), "repeated-keys").rows
+    per_key = paired.where(~repeats).unionByName(sets)
+    changed = F.array_join(F.transform("places", lambda place: F.get(F.lit(names), place)), ",")
+    return per_key.withColumn("changed", changed).selectExpr(
+        "flight_key.*",
+        "if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed')) AS difference",
+        "old_rows",
+        "new_rows",
+        "if(difference = 'changed', changed, NULL) AS changed_columns",
+    )
+
+
+def _differing(both: DataFrame, key: Column, names: list[str]) -> DataFrame:
+    """The `key` of each distinct row that one version has more often than the other."""
     digest = F.unhex(F.md5(F.to_json(F.struct(*map(quoted, names)))))
-    differing = (
-        both.groupBy("flight_key", digest)
+    return (
+        both.groupBy(key.alias("key"), digest)
         .agg(F.expr("sum(if(is_new, 1, -1)) AS gained"))
         .where("gained <> 0")
-        .select("flight_key")
+        .select("key")
+    )
+
+
+def _with_keys(both: DataFrame, keys: DataFrame) -> DataFrame:
+    return both.join(store(keys, "flight-keys").lookup, "flight_key", "left_semi")
+
+
+def _compare_rows(both: DataFrame, names: list[str]) -> DataFrame:
+    """Each key's row counts and, if no version repeats it, the `places` of differing columns.
+
+    Keys with the same single row in both versions are left out.
+    """
+    row = f"struct({', '.join(map(quoted, names))})"
+    places = ", ".join(
+        f"if(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {place})"
+        for place, name in enumerate(names)
+    )
+    return (
+        both.groupBy(F.xxhash64("flight_key"), "flight_key")
+        .agg(
+            F.expr("count_if(NOT is_new) AS old_rows"),
+            F.expr("count_if(is_new) AS new_rows"),
+            F.expr(f"first({row}) FILTER (WHERE NOT is_new) AS before"),
+            F.expr(f"first({row}) FILTER (WHERE is_new) AS after"),
+        )
+        .withColumn("places", F.expr(f"array_compact(array({places}))"))
+        .select("flight_key", "old_rows", "new_rows", "places")
+        .where("old_rows <> 1 OR new_rows <> 1 OR size(places) > 0")
     )
+
+
+def _compare_sets(both: DataFrame, names: list[str]) -> DataFrame:
+    """Each key's row counts and the `places` of the columns whose sets of values differ."""
     cells = ", ".join(f"{place}, string({quoted(name)})" for place, name in enumerate(names))
-    per_key = (
-        both.join(store(differing.distinct(), "differing-keys").lookup, "flight_key", "left_semi")
-        .selectExpr("flight_key", "is_new", f"stack({len(names)}, {cells}) AS (place, value)")
+    return (
+        both.selectExpr("flight_key", "is_new", f"stack({len(names)}, {cells}) AS (place, value)")
         .groupBy("flight_key", "place", "value")
         .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
         .groupBy("flight_key")
@@ -38,14 +93,6 @@ def version_differences(old: DataFrame, new: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_set(if(before = 0 OR after = 0, place, NULL))) AS places"),
         )
     )
-    changed = F.array_join(F.transform("places", lambda place: F.get(F.lit(names), place)), ",")
-    return per_key.withColumn("changed", changed).selectExpr(
-        "flight_key.*",
-        "if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed')) AS difference",
-        "old_rows",
-        "new_rows",
-        "if(difference = 'changed', changed, NULL) AS changed_columns",
-    )
 
 
 def reconcile(old: DataFrame, new: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flightlake.functions.nulls import all_present
+from flightlake.operators.screening import screen
 from flightlake.schema import FLIGHT_KEY, quoted
 
 
@@ -47,7 +48,13 @@ def latest_updates(updates: DataFrame, *within: str) -> DataFrame:
 
 
 def untouched(flights: DataFrame, updates: DataFrame) -> DataFrame:
-    """The flights that no update names, repeats included."""
+    """The flights that no update names, repeats included; few of them are shuffled."""
+    candidates, others = screen(flights, keyed(updates), FLIGHT_KEY)
+    return without_named(candidates, updates).union(others)
+
+
+def without_named(flights: DataFrame, updates: DataFrame) -> DataFrame:
+    """Like `untouched`, but by one join of all the flights, for those that are mostly named."""
     named = by_flight(updates).count().selectExpr(*(f"{key} AS named_{key}" for key in FLIGHT_KEY))
     same_key = " AND ".join(f"{key} = named_{key}" for key in FLIGHT_KEY)
     return flights.join(named, F.expr(same_key), "left_anti")

@@ -83,7 +83,7 @@ def _set_aside(unkeyed: DataFrame, path: str) -> None:
 
 
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    as_reported = feed.untouched(stored.where("update_id IS NULL"), updates)
+    as_reported = feed.without_named(stored.where("update_id IS NULL"), updates)
     decided = feed.latest_updates(stored.where("update_id IS NOT NULL").unionByName(updates))
     return as_reported.unionByName(decided)
 

@@ -12,6 +12,7 @@ from flightlake.changes.feed import apply_updates
 from flightlake.changes.flight_table import FlightTable
 from flightlake.changes.history import airline_totals_as_of, feed_latency, revision_history
 from flightlake.changes.incremental import catch_up
+from flightlake.settings import small_tasks
 from flightlake.sources.parquet import (
     publish,
     read_airlines,
@@ -35,9 +36,9 @@ def flight_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that the update feed adds, removes or changes, with the columns that differ."""
-    old = read_flights(spark, data_dir)
-    updated = apply_updates(old, read_flight_updates(spark, data_dir))
-    new = publish(updated, scratch_path(spark, "updated-flights"))
+    old, updates = read_flights(spark, data_dir), read_flight_updates(spark, data_dir)
+    with small_tasks(spark, updates.count()):
+        new = publish(apply_updates(old, updates), scratch_path(spark, "updated-flights"))
     return reconcile(old, new, scratch_path(spark, "differences"))
 
 

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flightlake.changes.diff import version_differences
+from flightlake.changes.feed import apply_updates
 from flightlake.schema import FLIGHT_TYPES
 from flightlake.sources import scratch
 from flightlake.streaming.corrections import UpdateStream
@@ -44,3 +46,21 @@ def test_a_batch_of_updates_does_not_shuffle_the_stored_days(spark, tmp_path, fl
     outdated = corrections(flights, 101, delay=3)
     assert shuffled_bytes(spark, lambda: job.process(outdated, 1)) < 20 * FLIGHTS
     assert_same_rows(job.read(), after_corrections(flights, 101))
+
+
+def test_applying_updates_does_not_shuffle_the_other_flights(spark, flights):
+    updated = apply_updates(flights, corrections(flights, 101))
+    assert shuffled_bytes(spark, updated.toArrow) < 20 * FLIGHTS
+    assert_same_rows(updated, after_corrections(flights, 101))
+
+
+def test_versions_are_compared_without_shuffling_unchanged_rows(spark, monkeypatch, flights):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", -1)
+
+    def compare():
+        differences = version_differences(flights, after_corrections(flights, 20))
+        assert values(differences, "flight_number", "changed_columns") == [
+            (number, "departure_delay") for number in range(0, FLIGHTS, 20)
+        ]
+
+    assert shuffled_bytes(spark, compare) < 130 * FLIGHTS
