@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.settings import small_tasks, tasks_for
 from flightlake.sources.scratch import store
 
 # Below this many rows a key is cheap to sort in one task, whatever its share.
 MIN_HOT_ROWS = 50_000
 
+_MIN_BUCKETS = 1 << 14
 _BUCKETS_PER_TASK = 16
 _SLICES_PER_TASK = 4
 
@@ -33,33 +35,41 @@ def in_sequence(
     `next_<column>` from the row after for each in `following`. Keys must not be null, and
     `order` must tell the distinct rows of a key apart.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _hot_keys(rows, keys, tasks)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row_count, is_hot = _measure_keys(rows, keys, partitions)
+    # A stated number, as Spark would size the tasks by compressed bytes and not by their memory.
+    tasks = max(tasks_for(row_count), min(partitions, spark.sparkContext.defaultParallelism))
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     # With the hot keys out of the way, one shuffle serves both the distinct and the window.
-    linked = _link(ordinary.repartition(*keys).distinct(), keys, order, previous, following)
+    linked = _link(ordinary.repartition(tasks, *keys).distinct(), keys, order, previous, following)
     if is_hot is None:
         return linked
 
-    ranged = rows.where(is_hot).distinct().repartitionByRange(
-        tasks * _SLICES_PER_TASK, *keys, *order
-    )
+    slices = tasks * _SLICES_PER_TASK
+    ranged = rows.where(is_hot).distinct().repartitionByRange(slices, *keys, *order)
     # Storing the slices fixes the cuts, which would otherwise differ between evaluations.
-    sliced = store(ranged.withColumn("slice", F.spark_partition_id()), "slices").rows
-    return linked.unionByName(_link_slices(sliced, keys, order, previous, following))
+    with small_tasks(spark, row_count):
+        sliced = store(ranged.withColumn("slice", F.spark_partition_id()), "slices").rows
+    return linked.unionByName(_link_slices(sliced, slices, keys, order, previous, following))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column | None:
-    """A test that holds for every key with more than a task's share of rows, if there is one.
+def _measure_keys(
+    rows: DataFrame, keys: Sequence[str], partitions: int
+) -> tuple[int, Column | None]:
+    """The number of rows, and a test for the keys with more than a task's share, if there are any.
 
     Keys are counted in a fixed number of hash buckets, so the counts stay few however many
     keys there are. Small keys that share a hot bucket are merely sliced along with it.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    buckets = max(_MIN_BUCKETS, partitions * _BUCKETS_PER_TASK)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(MIN_HOT_ROWS, sum(sizes.values()) / tasks)
+    row_count = sum(sizes.values())
+    shares = min(max(partitions, tasks_for(row_count)), buckets // _BUCKETS_PER_TASK)
+    limit = max(MIN_HOT_ROWS, row_count / shares)
     hot = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(hot) if hot else None
+    return row_count, bucket.isin(hot) if hot else None
 
 
 def _link(
@@ -79,6 +89,7 @@ def _link(
 
 def _link_slices(
     sliced: DataFrame,
+    tasks: int,
     keys: Sequence[str],
     order: Sequence[str],
     previous: Sequence[str],
@@ -94,7 +105,7 @@ def _link_slices(
         *(F.lag(F.max_by(name, place)).over(across).alias(f"before_{name}") for name in previous),
         *(F.lead(F.min_by(name, place)).over(across).alias(f"after_{name}") for name in following),
     )
-    linked = _link(sliced, slice_key, order, previous, following)
+    linked = _link(sliced.repartition(tasks, *slice_key), slice_key, order, previous, following)
     stitched = linked.join(borders, slice_key).withColumns(
         {"position": F.expr("rows_before + position")}
         | {

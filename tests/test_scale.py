@@ -119,6 +119,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert_same_rows(linked, plain)
 
 
+def rows_per_window_task(linked):
+    per_task = linked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(position > 0) AS rows"))
+    return [rows for (rows,) in values(per_task, "rows")]
+
+
+def test_more_rows_make_more_sequence_tasks_and_not_larger_ones(spark):
+    rows = spark.range(900_000).selectExpr("id % 9000 AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        sizes = rows_per_window_task(sequences.in_sequence(rows, ["key"], ["id"]))
+    assert sum(sizes) == 900_000
+    assert max(sizes) <= 250_000
+
+
 # Spark's thresholds for broadcasting and for splitting a hot partition, scaled down to test data.
 LARGE_INPUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
