@@ -11,6 +11,7 @@ from flightlake.changes.feed import apply_updates
 from flightlake.changes.history import airline_totals_as_of
 from flightlake.operators import sequences
 from flightlake.schedule.rebooking import next_flight_after_cancellation
+from flightlake.schedule.rotations import turns
 from flightlake.sources import scratch
 from tests.support import assert_same_rows, flight, run_sql, settings, values
 
@@ -132,6 +133,16 @@ def test_more_rows_make_more_sequence_tasks_and_not_larger_ones(spark):
     assert max(sizes) <= 250_000
 
 
+def test_the_turns_of_a_large_fleet_are_found_in_small_tasks(spark):
+    columns = {name: F.lit(value) for name, value in flight("AAA-AAA").items()}
+    columns["tail_number"] = F.expr("string(id DIV 10)")
+    columns["scheduled_departure"] = F.expr("int(id % 10 * 200)")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        sizes = rows_per_window_task(turns(spark.range(600_000).withColumns(columns)))
+    assert sum(sizes) == 540_000
+    assert max(sizes) <= 250_000
+
+
 # Spark's thresholds for broadcasting and for splitting a hot partition, scaled down to test data.
 LARGE_INPUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
