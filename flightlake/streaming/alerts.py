@@ -8,8 +8,10 @@ from flightlake.functions.dates import minute_timestamp
 from flightlake.functions.periods import minute_day
 from flightlake.functions.status import is_delayed
 from flightlake.operators.cleaning import timed_flights
+from flightlake.operators.screening import screen
 from flightlake.operators.time_blocks import in_time_blocks
 from flightlake.schedule.rotations import MAX_GROUND_MINUTES
+from flightlake.settings import small_tasks
 from flightlake.sources.scratch import cached
 from flightlake.sources.versioned import VersionedTable
 from flightlake.streaming.job import StreamJob, holds_batch
@@ -39,19 +41,26 @@ def movements(flights: DataFrame) -> DataFrame:
     ).where("airport_code IS NOT NULL")
 
 
-def _shortfalls(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
-    """The departures among `outbound` that an arrival among `inbound` is not ready for.
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", minute_day("minute"))
+
+
+def _shortfalls(known: DataFrame) -> DataFrame:
+    """The departures that an arrival is not ready for, unless both were `seen` by earlier batches.
 
     Movements are distinct and meet by time block, so an arrival has few partners even when one
-    tail number is on a large share of the flights.
+    tail number is on a large share of the flights. Most departures follow no late arrival, and
+    are dropped before the join.
     """
-    width = MAX_GROUND_MINUTES
-    arrivals = in_time_blocks(inbound.where("ready IS NOT NULL"), width=width, back=width)
-    departures = in_time_blocks(outbound.where("ready IS NULL"), width=width)
+    width, meeting = MAX_GROUND_MINUTES, [*_STAND, "block"]
+    arrivals = in_time_blocks(known.where("ready IS NOT NULL"), width=width, back=width)
+    outbound = known.where("ready IS NULL").withColumn("block", F.expr(f"floor(minute / {width})"))
+    departures, _ = screen(outbound.select(*meeting, "minute", "seen"), arrivals, meeting)
     return (
-        arrivals.selectExpr(*_STAND, "block", "minute AS due", "off", "ready")
-        .join(departures.select(*_STAND, "block", "minute"), [*_STAND, "block"])
+        arrivals.selectExpr(*meeting, "minute AS due", "off", "ready", "seen AS arrival_seen")
+        .join(departures, meeting)
         .where(f"minute - due BETWEEN 0 AND {MAX_GROUND_MINUTES} AND ready > minute")
+        .where("NOT (seen AND arrival_seen)")
         .select(*_STAND, "minute", "off", "ready")
     )
 
@@ -71,20 +80,23 @@ class LateAircraftStream(StreamJob):
         return movements(source).writeStream.foreachBatch(self.process)
 
     def process(self, arrived: DataFrame, batch: int) -> None:
-        """Remember a batch's new movements, then add its alerts in the commit that ends it."""
-        if holds_batch(self.alerts, batch):
-            return
-        reach = f"array(minute - {MAX_GROUND_MINUTES}, minute + {MAX_GROUND_MINUTES})"
-        with cached(arrived.distinct()) as new:
-            days = self.alerts.periods_of(new.selectExpr(f"explode({reach}) AS minute"))
-            nearby = self.movements.before(batch, days)
-            # Asked this way round, Spark can broadcast a small batch and not shuffle the past.
-            with cached(nearby.join(new.select(_STAND).distinct(), _STAND, "left_semi")) as earlier:
-                found = _shortfalls(new, new.union(earlier)).union(_shortfalls(earlier, new))
-                unseen = new.subtract(earlier)
-                self.movements.add(unseen.withColumn("day", minute_day("minute")), batch)
-                with cached(found.distinct()) as alerts:
+        """Add a batch's alerts in one commit, then remember its new movements.
+
+        A batch that is repeated after that commit only remembers its movements.
+        """
+        committed = holds_batch(self.alerts, batch)
+        ends = f"array(minute - {MAX_GROUND_MINUTES}, minute + {MAX_GROUND_MINUTES})"
+        reach = _with_day(arrived.selectExpr("tail_number", f"explode({ends}) AS minute"))
+        days = dict(reach.groupBy("day").count().collect())
+        nearby = _with_day(self.movements.before(batch, days))
+        earlier = screen(nearby, reach, ["tail_number", "day"])[0].drop("day")
+        both = arrived.withColumn("seen", F.lit(False)).union(earlier.selectExpr("*", "true"))
+        distinct = both.groupBy(arrived.columns).agg(F.expr("bool_or(seen) AS seen"))
+        with small_tasks(arrived.sparkSession, sum(days.values())), cached(distinct) as known:
+            if not committed:
+                with cached(_shortfalls(known).distinct()) as alerts:
                     self.alerts.upsert(alerts, alerts.columns, batch)
+            self.movements.add(_with_day(known.where("NOT seen").drop("seen")), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(

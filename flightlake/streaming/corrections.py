@@ -64,7 +64,8 @@ class DailySummaryStream(StreamJob):
             # Asked this way round, Spark can broadcast a small batch and not shuffle the past.
             with cached(earlier.join(arrived, "digest", "left_semi").select("digest")) as known:
                 new = arrived.join(known, "digest", "left_anti")
-                self.seen.add(new.selectExpr("bucket", "digest", "bucket DIV 100 AS day"), batch)
+                digests = new.selectExpr("bucket", "digest", "bucket DIV 100 AS day")
+                self.seen.add(digests, batch, sort_by=["bucket"])
                 self.summary.add(new, {number // 10_000 for number in buckets}, batch)
 
     def read(self) -> DataFrame:

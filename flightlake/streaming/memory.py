@@ -1,6 +1,6 @@
 """What a stream has seen so far, as Parquet that is only ever appended to."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,10 @@ class SeenRows:
         rows = read_partitions(self.spark, present, f"{self.schema}, batch bigint")
         return rows.where(F.col("batch") < batch).drop("batch")
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Remember `rows`, which also have their `day`. Files are sorted by the first column."""
+    def add(self, rows: DataFrame, batch: int, *, sort_by: Sequence[str] = ()) -> None:
+        """Remember `rows`, which also have their `day`; adding them twice does no harm.
+
+        This should be a batch's last step, as Spark then drops all it has cached from `before`.
+        """
         tagged = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        write_partitions(tagged, self.path, "day", sort_by=rows.columns[:1])
+        write_partitions(tagged, self.path, "day", sort_by=sort_by)

@@ -7,6 +7,7 @@ from flightlake.changes.diff import version_differences
 from flightlake.changes.feed import apply_updates
 from flightlake.schema import FLIGHT_TYPES
 from flightlake.sources import scratch
+from flightlake.streaming.alerts import LateAircraftStream, movements
 from flightlake.streaming.corrections import UpdateStream
 from tests.support import assert_same_rows, flight, shuffled_bytes, values
 
@@ -64,3 +65,11 @@ def test_versions_are_compared_without_shuffling_unchanged_rows(spark, monkeypat
         ]
 
     assert shuffled_bytes(spark, compare) < 130 * FLIGHTS
+
+
+def test_a_batch_of_punctual_flights_is_not_shuffled_for_the_alert_join(spark, tmp_path, flights):
+    job = LateAircraftStream(spark, f"{tmp_path}/alerts")
+    job.process(movements(flights), 0)
+    later = movements(flights.withColumn("scheduled_departure", F.lit(1100)))
+    assert shuffled_bytes(spark, lambda: job.process(later, 1)) < 80 * FLIGHTS
+    assert job.read().count() == 0

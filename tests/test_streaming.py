@@ -18,6 +18,7 @@ from flightlake.streaming.alerts import LateAircraftStream
 from flightlake.streaming.corrections import DailySummaryStream, UpdateStream
 from flightlake.streaming.feeds import watch_files, watch_parquet
 from flightlake.streaming.layers import AirlinePerformanceStream, BronzeStream, SilverStream
+from flightlake.streaming.memory import SeenRows
 from flightlake.streaming.monitors import CancellationWaveStream, DelayWindowStream
 from tests.support import TABLE_TYPES, arrow_table, failing_commit, flight, table, update, values
 
@@ -66,6 +67,13 @@ def crash_after_commit_and_restart(job, source):
     job.catch_up(source)
 
 
+def crash_before_remembering_and_restart(job, source):
+    with mock.patch.object(SeenRows, "add", side_effect=OSError("lost before remembering")):
+        with pytest.raises(StreamingQueryException, match="lost before remembering"):
+            job.catch_up(source)
+    job.catch_up(source)
+
+
 def test_csv_files_reach_bronze_and_silver_exactly_once(spark, tmp_path, lists):
     flights = table(spark, [flight(cancellation_reason=' a, "b" ')] * 2 + [flight(month=2)])
     bronze = BronzeStream(spark, f"{tmp_path}/bronze")
@@ -194,6 +202,13 @@ def test_each_alert_is_raised_once_in_any_order(spark, tmp_path, inbox, interrup
     ]
 
 
+def test_an_arrival_just_before_a_crash_still_meets_later_departures(spark, tmp_path, inbox):
+    job = LateAircraftStream(spark, f"{tmp_path}/alerts")
+    crash_before_remembering_and_restart(job, inbox.deliver(flight("A-B", arrival_delay=40)))
+    job.catch_up(inbox.deliver(flight("B-C", scheduled_departure=900)))
+    assert values(job.read(), "shortfall_minutes") == [(70,)]
+
+
 def test_a_movement_is_remembered_only_once(spark, tmp_path, inbox):
     job = LateAircraftStream(spark, f"{tmp_path}/alerts")
     inbox.deliver(flight(), flight())
