@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.nulls import all_present, null_count
+from flightlake.operators.screening import screen_by_hash
 from flightlake.schema import FLIGHT_KEY, quoted
+from flightlake.settings import small_tasks
+from flightlake.sources.scratch import store
 
 
 def deduplicate_flights(flights: DataFrame) -> DataFrame:
@@ -12,8 +15,18 @@ def deduplicate_flights(flights: DataFrame) -> DataFrame:
 
     Ties go to the greatest row, column by column, so the order of the input never matters. A row
     with a null in its key cannot be told to be the same flight as another unless they are equal.
-    This is an aggregation and not a window, so copies collapse before the shuffle.
+    The keys' hashes are counted first, so most flights that are reported once are never sorted.
     """
+    with small_tasks(flights.sparkSession, flights.count()):
+        hashes = flights.groupBy(F.xxhash64(*FLIGHT_KEY).alias("key_hash")).count()
+        repeated = store(hashes.where("count > 1").select("key_hash"), "repeated-hashes").rows
+        candidates, single = screen_by_hash(flights, repeated, FLIGHT_KEY)
+        best = store(_best_reports(candidates), "best-reports").rows
+    return best.union(single.selectExpr("*", "1L AS copies"))
+
+
+def _best_reports(flights: DataFrame) -> DataFrame:
+    """This is an aggregation and not a window, so copies collapse before the shuffle."""
     details = [name for name in flights.columns if name.lower() not in FLIGHT_KEY]
     report = F.expr(f"struct({', '.join(map(quoted, details))})")
     unkeyed = F.when(~all_present(*FLIGHT_KEY), report)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlake.changes.diff import version_differences
 from flightlake.changes.feed import apply_updates
+from flightlake.quality.deduplication import deduplicate_flights
 from flightlake.schema import FLIGHT_TYPES
 from flightlake.sources import scratch
 from flightlake.streaming.alerts import LateAircraftStream, movements
@@ -73,3 +74,11 @@ def test_a_batch_of_punctual_flights_is_not_shuffled_for_the_alert_join(spark, t
     later = movements(flights.withColumn("scheduled_departure", F.lit(1100)))
     assert shuffled_bytes(spark, lambda: job.process(later, 1)) < 80 * FLIGHTS
     assert job.read().count() == 0
+
+
+def test_deduplication_does_not_shuffle_flights_that_are_reported_once(spark, flights):
+    def deduplicate():
+        distinct = deduplicate_flights(flights.union(flights.where("flight_number < 100")))
+        assert_same_rows(distinct, flights.selectExpr("*", "if(flight_number < 100, 2L, 1) copies"))
+
+    assert shuffled_bytes(spark, deduplicate) < 30 * FLIGHTS
