@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlake.changes.diff import version_differences
 from flightlake.changes.feed import apply_updates
+from flightlake.changes.flight_table import FlightTable
 from flightlake.quality.deduplication import deduplicate_flights
 from flightlake.schema import FLIGHT_TYPES
 from flightlake.sources import scratch
@@ -82,3 +83,19 @@ def test_deduplication_does_not_shuffle_flights_that_are_reported_once(spark, fl
         assert_same_rows(distinct, flights.selectExpr("*", "if(flight_number < 100, 2L, 1) copies"))
 
     assert shuffled_bytes(spark, deduplicate) < 30 * FLIGHTS
+
+
+def test_merges_copy_the_other_flights_and_pile_up_no_small_files(spark, tmp_path, flights):
+    stored = FlightTable(spark, f"{tmp_path}/flights")
+    stored.create(flights)
+    withdrawals = corrections(flights, 101).withColumn("change_type", F.lit("delete"))
+
+    def merge():
+        stored.merge(withdrawals, f"{tmp_path}/aside")
+
+    assert shuffled_bytes(spark, merge) < 20 * FLIGHTS
+    for number in (1, 3):
+        late = corrections(flights, 1, delay=0).where(f"flight_number IN (0, {number})")
+        stored.merge(late, f"{tmp_path}/aside")
+    assert len(stored.read().inputFiles()) == 4
+    assert_same_rows(stored.read(), flights.where("flight_number % 101 > 0"))
