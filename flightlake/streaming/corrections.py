@@ -7,11 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightlake.changes.daily_table import DAY, DailySummaryTable
 from flightlake.changes.flight_table import FlightTable
 from flightlake.functions.periods import flight_day
+from flightlake.operators.screening import screen
+from flightlake.settings import small_tasks
 from flightlake.sources.scratch import cached
 from flightlake.streaming.job import StreamJob, holds_batch
 from flightlake.streaming.memory import SeenRows
 
 _DIGEST_BUCKETS = 16
+_COUNTED = (*DAY, "cancelled", "departure_delay")
 
 
 class UpdateStream(StreamJob):
@@ -49,24 +52,36 @@ class DailySummaryStream(StreamJob):
         return source.writeStream.foreachBatch(self.process)
 
     def process(self, flights: DataFrame, batch: int) -> None:
-        """Remember a batch's new rows, then count them in the one commit that ends the batch."""
-        if holds_batch(self.summary.versions, batch):
-            return
-        digested = flights.selectExpr(
-            "unhex(sha2(to_json(struct(*)), 256)) AS digest", *DAY, "cancelled", "departure_delay"
-        )
+        """Count a batch's new rows in one commit, then remember them.
+
+        A batch that is repeated after that commit only remembers its rows.
+        """
+        committed = holds_batch(self.summary.versions, batch)
+        digested = flights.selectExpr("unhex(sha2(to_json(struct(*)), 256)) AS digest", *_COUNTED)
         # Buckets read YYYYMMDDbb.
         bucket = flight_day().cast("bigint") * 100 + F.pmod(F.hash("digest"), _DIGEST_BUCKETS)
-        with cached(digested.distinct().withColumn("bucket", bucket)) as arrived:
-            buckets = [number for (number,) in arrived.select("bucket").distinct().collect()]
+        with cached(digested.withColumn("bucket", bucket)) as arrived:
+            buckets = dict(arrived.groupBy("bucket").count().collect())
             earlier = self.seen.before(batch, {number // 100 for number in buckets})
             earlier = earlier.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
-            # Asked this way round, Spark can broadcast a small batch and not shuffle the past.
-            with cached(earlier.join(arrived, "digest", "left_semi").select("digest")) as known:
-                new = arrived.join(known, "digest", "left_anti")
+            tasks = small_tasks(flights.sparkSession, 2 * sum(buckets.values()))
+            with tasks, cached(_unseen(arrived, earlier)) as new:
+                if not committed:
+                    self.summary.add(new, {number // 10_000 for number in buckets}, batch)
                 digests = new.selectExpr("bucket", "digest", "bucket DIV 100 AS day")
                 self.seen.add(digests, batch, sort_by=["bucket"])
-                self.summary.add(new, {number // 10_000 for number in buckets}, batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()
+
+
+def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row per digest that is not among the earlier ones.
+
+    One shuffle drops the repeats within the batch and those across batches. Of the past, it takes
+    only the digests that the batch may hold.
+    """
+    candidates, _ = screen(earlier.select("digest"), arrived, ["digest"])
+    both = arrived.unionByName(candidates.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+    merged = (F.max(name).alias(name) for name in ("seen", "bucket", *_COUNTED))
+    return both.groupBy("digest").agg(*merged).where("seen IS NULL").drop("seen")

@@ -10,7 +10,7 @@ from flightlake.quality.deduplication import deduplicate_flights
 from flightlake.schema import FLIGHT_TYPES
 from flightlake.sources import scratch
 from flightlake.streaming.alerts import LateAircraftStream, movements
-from flightlake.streaming.corrections import UpdateStream
+from flightlake.streaming.corrections import DailySummaryStream, UpdateStream
 from tests.support import assert_same_rows, flight, shuffled_bytes, values
 
 FLIGHTS = 20_000
@@ -99,3 +99,11 @@ def test_merges_copy_the_other_flights_and_pile_up_no_small_files(spark, tmp_pat
         stored.merge(late, f"{tmp_path}/aside")
     assert len(stored.read().inputFiles()) == 4
     assert_same_rows(stored.read(), flights.where("flight_number % 101 > 0"))
+
+
+def test_one_shuffle_drops_repeats_within_and_across_batches(spark, tmp_path, flights):
+    job = DailySummaryStream(spark, f"{tmp_path}/daily")
+    job.process(flights, 0)
+    later = flights.withColumn("departure_delay", F.expr("if(flight_number < 100, 0, 1)"))
+    assert shuffled_bytes(spark, lambda: job.process(later, 1)) < 140 * FLIGHTS
+    assert values(job.read(), "total_flights") == [(FLIGHTS - 50,)] * 2

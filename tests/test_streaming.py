@@ -140,6 +140,13 @@ def test_the_daily_summary_counts_repeats_once(spark, tmp_path, inbox, interrupt
     ]
 
 
+def test_rows_counted_just_before_a_crash_are_still_remembered(spark, tmp_path, inbox):
+    job = DailySummaryStream(spark, f"{tmp_path}/daily")
+    crash_before_remembering_and_restart(job, inbox.deliver(flight()))
+    job.catch_up(inbox.deliver(flight()))
+    assert values(job.read(), "total_flights") == [(1,)]
+
+
 def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, tmp_path):
     job = DailySummaryStream(spark, f"{tmp_path}/daily")
     job.process(table(spark, [flight()]), batch=5)
