@@ -101,6 +101,20 @@ class Unigrams:
     def is_frequent(self, ids: np.ndarray) -> np.ndarray:
         return ids < FIRST_WORD + len(self.hashes)
 
+    def distinct(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ids in order, and the place of each given id among them."""
+        # The frequent ids index a table, whose last entry stands in for all the rare ones.
+        slots = np.minimum(ids, len(self._counts))
+        occurs = np.zeros(len(self._counts) + 1, bool)
+        occurs[slots] = True
+        frequent, rare = np.flatnonzero(occurs[:-1]), np.flatnonzero(~self.is_frequent(ids))
+        table = np.zeros(len(occurs), np.int64)
+        table[frequent] = np.arange(len(frequent))
+        places = table[slots]
+        rare_ids, rare_places = np.unique(ids[rare], return_inverse=True)
+        places[rare] = len(frequent) + rare_places
+        return np.concatenate([frequent, rare_ids]), places
+
     def counts(self, ids: np.ndarray, of_rare: np.ndarray | int) -> np.ndarray:
         return np.where(self.is_frequent(ids), self._counts.take(ids, mode="clip"), of_rare)
 
@@ -148,7 +162,7 @@ class _Level(NamedTuple):
         asked = np.flatnonzero((parents >= 0) & (words >= 0))
         parent, word, asked_as = _distinct_pairs(parents[asked], words[asked], word_count)
         is_new = run_starts(parent)
-        contexts, context_of = parent[is_new], np.cumsum(is_new) - 1
+        contexts, context_of = parent[np.flatnonzero(is_new)], np.cumsum(is_new) - 1
         base = self.keys[self.pointers[contexts]][context_of]
         position, equal = self.keys.successor(base + word + 1)
         is_child = equal & (position <= self.pointers[contexts + 1][context_of])
@@ -158,7 +172,7 @@ class _Level(NamedTuple):
 
 
 class TrieShard:
-    """A view of a shard's bytes. It decodes only the entries that a query touches."""
+    """A view of a shard's bytes. A small query decodes only the entries that it touches."""
 
     _SECTIONS = 10
 
@@ -176,7 +190,7 @@ class TrieShard:
         The trigrams left, given by position, end in a rare word that this shard does not hold.
         Their share is 0 here, and comes from `score_unseen_pairs` of that word's own shard.
         """
-        codes, words = pd.factorize(np.concatenate(grams[:3]))
+        words, codes = unigrams.distinct(np.concatenate(grams[:3]))
         codes = codes.reshape(3, -1)
         nodes, counts = self._look_up(words, unigrams)
         (u, v, w), (of_v, of_w) = nodes[codes], counts[codes[1:]]
@@ -227,7 +241,7 @@ def build_shard(
     if v is rare, all with v. `rare_ids` are the rare words that occur in them as u or w, and
     `rare_counts` their counts in the whole corpus.
     """
-    codes, words = pd.factorize(np.concatenate(grams[:3]), sort=True)
+    words, codes = unigrams.distinct(np.concatenate(grams[:3]))
     u, v, w = codes.reshape(3, -1)
     counts = unigrams.counts(words, np.bincount(v, grams.extra, len(words)).astype(np.int64))
     counts[np.searchsorted(words, rare_ids)] = rare_counts
@@ -259,8 +273,25 @@ def build_shard(
 
 def _distinct_pairs(parents: np.ndarray, words: np.ndarray, word_count: int):
     """The distinct pairs in order, as two arrays, and the place of each given pair among them."""
-    keys, places = np.unique(parents * word_count + words, return_inverse=True)
-    return *np.divmod(keys, max(word_count, 1)), places
+    keys, places = _distinct(parents * word_count + words)
+    parents = keys // max(word_count, 1)
+    return parents, keys - parents * word_count, places
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse, for keys that are not negative.
+
+    Where a key leaves room for its position, sorting both as one number is several times faster.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    ordered, places = packed >> bits, np.empty_like(packed)
+    is_new = run_starts(ordered)
+    places[packed & (1 << bits) - 1] = np.cumsum(is_new) - 1
+    return ordered[np.flatnonzero(is_new)], places
 
 
 def _running_total(amounts: np.ndarray) -> EliasFano:

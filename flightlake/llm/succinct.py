@@ -12,6 +12,12 @@ _SELECT_IN_BYTE = np.array(
     [sorted(range(8), key=lambda bit: not byte >> bit & 1) for byte in range(256)], np.uint8
 ).ravel()
 
+# Finding one value in place costs about as much as decoding this many in a row.
+_DECODED_PER_LOOKUP = 8
+
+# Varints are decoded in stretches whose working arrays fit into the processor's cache.
+_VARINTS_AT_ONCE = 1 << 15
+
 
 class PackedInts:
     """Integers stored as their distance from the smallest, in as few bits as the largest needs."""
@@ -42,7 +48,8 @@ class EliasFano:
     """An ascending sequence of n integers from 0 to u, in about 2 + log2(u / n) bits each.
 
     The low bits are packed. The high bits are written in unary: a zero opens each bucket of equal
-    high bits, and a one stands for each of its members.
+    high bits, and a one stands for each of its members. Few values are looked up in place; for a
+    large share of them, the sequence is decoded once.
     """
 
     def __init__(self, storage: np.ndarray):
@@ -66,11 +73,16 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        if self._are_many(positions):
+            return self._values[positions]
         high = self._select(positions, ones=True) - positions - 1
         return high << self._low_width | self._low[positions]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value not below each target, and whether it is the target."""
+        if self._are_many(targets):
+            first = np.searchsorted(self._values, targets)
+            return first, self._values.take(first, mode="clip") == targets
         targets = np.minimum(targets, self._largest + 1)
         bucket, low = targets >> self._low_width, targets & (1 << self._low_width) - 1
         first = self._select(bucket, ones=False) - bucket
@@ -87,6 +99,16 @@ class EliasFano:
             searching = searching[np.flatnonzero(begin < end)]
         return first, equal
 
+    def _are_many(self, lookups: np.ndarray) -> bool:
+        return 0 < self._size <= _DECODED_PER_LOOKUP * len(lookups)
+
+    @cached_property
+    def _values(self) -> np.ndarray:
+        unary = np.unpackbits(self._high.view(np.uint8), bitorder="little").view(bool)
+        positions = np.arange(self._size)
+        high = np.flatnonzero(unary) - positions - 1
+        return high << self._low_width | self._low[positions] if self._low_width else high
+
     @cached_property
     def _ones_before(self) -> np.ndarray:
         counts = np.bitwise_count(self._high)
@@ -127,15 +149,24 @@ def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def decode_varints(data: np.ndarray) -> np.ndarray:
     """The integers that `encode_varints` wrote."""
-    places = np.flatnonzero(np.roll(data < 128, 1))
-    layer = data[places]
-    values = (layer & 127).astype(np.uint64)
-    chosen, depth = np.flatnonzero(layer > 127), 1
-    while len(chosen):
-        layer = data[depth:][places[chosen]]
-        values[chosen] |= (layer & 127).astype(np.uint64) << 7 * depth
-        chosen, depth = chosen[np.flatnonzero(layer > 127)], depth + 1
-    return values.view(np.int64)
+    starts = np.flatnonzero(np.roll(data < 128, 1))
+    four_from = np.ndarray(len(data), "<u4", np.pad(data, (0, 4)), strides=(1,))
+    stretches = np.array_split(starts, len(starts) // _VARINTS_AT_ONCE + 1)
+    return np.concatenate([_decoded(four_from, own) for own in stretches]).view(np.int64)
+
+
+def _decoded(four_from: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The varints that begin at `starts`, read four bytes at a time."""
+    four = four_from[starts]
+    last_bytes = ~four & 0x80808080
+    # This keeps the bits up to the first byte that ends a value, and all bits if none does.
+    four &= last_bytes ^ last_bytes - 1
+    halves = four & 0x007F007F | four >> 1 & 0x3F803F80
+    values = (halves & 0x3FFF | halves >> 16 << 14).astype(np.uint64)
+    longer = np.flatnonzero(last_bytes == 0)
+    if len(longer):
+        values[longer] |= _decoded(four_from, starts[longer] + 4) << 28
+    return values
 
 
 def _word_and_shift(bit_positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightlake.llm.language_model import load_language_model, score_texts, train_language_model
-from flightlake.llm.ngram_trie import QUANTISATION_STEPS, Smoothing, Trigrams
+from flightlake.llm.ngram_trie import QUANTISATION_STEPS, Smoothing, Trigrams, _distinct
 from flightlake.llm.succinct import EliasFano, PackedInts, decode_varints, encode_varints
 from flightlake.llm.text_blocks import NOT_SPACE, text_blocks
 from tests.llm.corpus import ODD_ROWS, bag, documents, lower_ascii, prose, space_words
@@ -49,6 +49,52 @@ def test_elias_fano_stays_within_two_bits_of_the_gaps():
     assert 8 * EliasFano.build(values).storage.nbytes / len(values) < 6 + 2.1
 
 
+@settings(database=None, deadline=None)
+@given(NUMBERS, NUMBERS)
+def test_elias_fano_finds_single_values_in_place(numbers, others):
+    values = np.array(sorted([*numbers, *range(20)]), np.int64)
+    sequence = EliasFano.build(values)
+    assert [sequence[np.array([at])].item() for at in range(len(values))] == values.tolist()
+    for target in numbers + others:
+        position, equal = sequence.successor(np.array([target]))
+        assert (position.item(), equal.item()) == (values.searchsorted(target), target in values)
+
+
+def test_many_lookups_decode_each_value_once_and_few_decode_few(monkeypatch):
+    values = np.unique(np.random.default_rng(1).integers(0, 1 << 30, 20_000))
+    sequence, decoded, read = EliasFano.build(values), [], PackedInts.__getitem__
+
+    def counted_read(packed, positions):
+        decoded.append(len(positions))
+        return read(packed, positions)
+
+    monkeypatch.setattr(PackedInts, "__getitem__", counted_read)
+    assert sequence.successor(values[:10])[0].tolist() == list(range(10))
+    assert sum(decoded) < 100
+    decoded.clear()
+    for targets in (values, values[::2], values[::-3]):
+        positions, equal = sequence.successor(targets)
+        assert equal.all()
+        assert sequence[positions].tolist() == targets.tolist()
+    assert sum(decoded) == len(values)
+
+
+def test_many_variable_length_integers_of_every_size_come_back():
+    random = np.random.default_rng(1)
+    values = random.integers(-(2**63), 2**63, 100_000) >> random.integers(0, 64, 100_000)
+    data, ends = encode_varints(values)
+    assert ends.tolist() == (np.flatnonzero(data < 128) + 1).tolist()
+    assert decode_varints(data).tolist() == values.tolist()
+
+
+@settings(database=None, deadline=None)
+@given(NUMBERS)
+def test_distinct_keys_of_any_width_equal_those_of_numpy(numbers):
+    keys = np.array(numbers, np.int64)
+    for got, wanted in zip(_distinct(keys), np.unique(keys, return_inverse=True), strict=True):
+        assert got.tolist() == wanted.tolist()
+
+
 def trigrams(text):
     tokens = ["<begin text>"] * 2 + space_words(lower_ascii(text)) + ["<end text>"]
     return list(zip(tokens, tokens[1:], tokens[2:]))
