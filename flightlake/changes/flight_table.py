stream_updates_merge: read the stored days once per batch

Symptom: Each batch scanned the days it touches twice and its own files up to seven times, and a new table's flights were counted before being stored.
Evidence: For 3.0 million flights and 0.3 million updates it read 21,910,257 rows in 63 stages; 10.0 million of them were the two scans of the stored days.
Fix: One pass now copies unchanged flights and holds back those an update may name, the planning steps share the batch's cached keys, and a new table is sized from its file splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2254 -> 1923 s, shuffle 3.32 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 5.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 220 -> 134 MB; at 6 GB of input CPU 8758 -> 7948 s, shuffle 19.42 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 46.11 -> 29.06 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 309 -> 252 MB; with hot keys, at 1 GB of input CPU 2366 -> 1819 s, shuffle 3.33 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 5.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 222 -> 168 MB.

@@ -9,9 +9,10 @@ from flightlake.changes import feed
 from flightlake.functions.periods import flight_day
 from flightlake.operators.screening import screen
 from flightlake.schema import FLIGHT_KEY, MESSAGE_TYPES
-from flightlake.settings import small_tasks
+from flightlake.settings import estimated_rows, small_tasks
 from flightlake.sources import files
 from flightlake.sources.parquet import read_parquet, write_parquet
+from flightlake.sources.scratch import cached
 from flightlake.sources.versioned import VersionedTable
 
 # A merge joins the smaller files of a day into one, so that they do not pile up over the batches.
@@ -33,7 +34,7 @@ class FlightTable:
         if self.versions.version():
             raise FileExistsError(f"there already is a table at {self.versions.path}")
         no_message = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_TYPES.items()}
-        with small_tasks(flights.sparkSession, flights.count()):
+        with small_tasks(flights.sparkSession, estimated_rows(flights)):
             self.versions.overwrite(flights.withColumns(no_message))
 
     def read(self) -> DataFrame:
@@ -45,18 +46,21 @@ class FlightTable:
 
         Updates without a whole key are added to the table at `set_aside_path`, each once.
         Wherever the merge fails, the flights stay as they were. Only the flights that an update
-        may name and those of small files are shuffled; the rest of a day is copied.
+        may name and those of small files are shuffled; the pass that finds them copies the rest.
         """
         if self.versions.version() is None:
             raise FileNotFoundError(f"create the table at {self.versions.path} before merging")
-        _set_aside(feed.unkeyed(updates), set_aside_path)
-        days = self.versions.periods_of(feed.keyed(updates))
-        stored = self.versions.read(days)
-        in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-        candidates, others = screen(stored.where(~in_small_file), feed.keyed(updates), FLIGHT_KEY)
-        merged = _merged(candidates.union(stored.where(in_small_file)), updates)
-        with small_tasks(stored.sparkSession, 2 * updates.count()):
-            self.versions.replace(days, merged, progress, copied=others)
+        # Spark reads every column of a stream's batch at each use. Most steps need only these.
+        with cached(updates.select("update_id", *FLIGHT_KEY)) as keys:
+            _set_aside(feed.unkeyed(updates), feed.unkeyed(keys), set_aside_path)
+            days = self.versions.periods_of(feed.keyed(keys))
+            stored = self.versions.read(days)
+            in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+            screened = screen(stored.where(~in_small_file), feed.keyed(keys), FLIGHT_KEY)
+            with small_tasks(stored.sparkSession, 2 * sum(days.values())):
+                copied = self.versions.copy(screened.marked, hold="is_candidate")
+                merged = _merged(copied.held.union(stored.where(in_small_file)), updates)
+                self.versions.replace(days, merged, progress, copied=copied)
 
     def read_as_of(self, updates: DataFrame, cut_off: datetime.date) -> DataFrame:
         """The flights with only those of the whole feed's updates issued before `cut_off`."""
@@ -70,10 +74,11 @@ class FlightTable:
         return _merged(self.versions.read(number=0), updates.where(feed.issued_before(cut_off)))
 
 
-def _set_aside(unkeyed: DataFrame, path: str) -> None:
+def _set_aside(unkeyed: DataFrame, ids: DataFrame, path: str) -> None:
+    """Add the updates that `path` lacks. `ids` has their `update_id` and is cheaper to read."""
     spark = unkeyed.sparkSession
     if files.exists(spark, path):
-        first, last = unkeyed.selectExpr("min(update_id)", "max(update_id)").first()
+        first, last = ids.selectExpr("min(update_id)", "max(update_id)").first()
         if first is None:
             return
         known = read_parquet(spark, path, "update_id bigint")

@@ -1,6 +1,7 @@
 """Keeping the rows that cannot have a partner out of a shuffled join."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,21 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 21
 
 
-def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Screened:
+    """Rows `marked` by a column `is_candidate`. Unpacks into the candidates and the others.
+
+    Each part reads all the rows, so a job that writes both can save a pass by using the mark.
+    """
+
+    marked: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        yield self.marked.where("is_candidate").drop("is_candidate")
+        yield self.marked.where("NOT is_candidate").drop("is_candidate")
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Screened:
     """Divide `rows` into those whose `keys` may occur in `wanted` and those whose keys do not.
 
     Null equals null. The first part holds every match and some other rows, so an exact join or
@@ -18,13 +33,11 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Dat
     own, other = ([kind for _, kind in side.select(*keys).dtypes] for side in (rows, wanted))
     if own != other:
         # Equal values of different types have different hashes.
-        return rows, rows.limit(0)
+        return Screened(rows.withColumn("is_candidate", F.lit(True)))
     return screen_by_hash(rows, wanted.select(F.xxhash64(*keys).alias("key_hash")), keys)
 
 
-def screen_by_hash(
-    rows: DataFrame, hashes: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def screen_by_hash(rows: DataFrame, hashes: DataFrame, keys: Sequence[str]) -> Screened:
     """Like `screen`, for wanted keys that are given by their `xxhash64` in a column `key_hash`.
 
     Only a Bloom filter of bounded size is broadcast, and `rows` is not shuffled. The more keys
@@ -48,5 +61,4 @@ def screen_by_hash(
     )
     probed = rows.join(F.broadcast(words), word(own) == F.col("filter_word"), "left")
     may_match = F.expr("coalesce(filter_bits, 0L)").bitwiseAND(bits(own)) == bits(own)
-    candidates, others = probed.where(may_match), probed.where(~may_match)
-    return candidates.drop(*words.columns), others.drop(*words.columns)
+    return Screened(probed.withColumn("is_candidate", may_match).drop(*words.columns))

@@ -3,11 +3,14 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # So many whole flights take about 100 MB in a sort or a hash table.
 ROWS_PER_TASK = 250_000
 
+# A split of `small_tasks` takes about 240 MB in memory, which is three tasks' share at most.
+_ROWS_PER_SPLIT = 3 * ROWS_PER_TASK
+
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
@@ -44,3 +47,10 @@ def small_tasks(spark: SparkSession, row_count: int = 0) -> AbstractContextManag
     if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
         settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
     return preferring(spark, settings)
+
+
+def estimated_rows(flights: DataFrame) -> int:
+    """A generous row count for `small_tasks`, from the size of stored flights; no file is read."""
+    with small_tasks(flights.sparkSession):
+        # A DataFrame keeps the splits that it was first planned with, so a new one is asked.
+        return flights.select("*").rdd.getNumPartitions() * _ROWS_PER_SPLIT

@@ -36,21 +36,14 @@ def write_parquet(
 
 
 def write_partitions(
-    rows: DataFrame,
-    path: str,
-    column: str,
-    *,
-    sort_by: Sequence[str] = (),
-    copied: DataFrame | None = None,
+    rows: DataFrame, path: str, column: str, *, sort_by: Sequence[str] = (), shuffle: bool = True
 ) -> None:
     """Add rows to a table partitioned by `column`: one file for a small value, many for a large.
 
     Opening a file costs more than writing a few rows to it, so even a small write uses all cores.
-    `copied` are further rows that already lie together by `column`; they are not shuffled.
+    Rows that already lie together by `column` need no `shuffle`.
     """
-    grouped = rows.hint("rebalance", column)
-    if copied is not None:
-        grouped = grouped.unionByName(copied)
+    grouped = rows.hint("rebalance", column) if shuffle else rows
     grouped = grouped.sortWithinPartitions(column, *sort_by)
     with preferring(rows.sparkSession, {_SMALLEST_TASK_BYTES: 1}):
         write_parquet(grouped, path, mode="append", partition_by=[column])

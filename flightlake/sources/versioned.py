@@ -12,11 +12,15 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlake.sources import files
 from flightlake.sources.parquet import read_partitions, write_partitions
 
+# Where Spark writes the rows whose period is null.
+_NO_PERIOD = "period=__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -28,6 +32,18 @@ class Version:
     progress: int | None
 
 
+@dataclass(frozen=True)
+class Draft:
+    """An uncommitted change: the `folder` of the rows that stay, and the rows `held` back."""
+
+    folder: str
+    held: DataFrame
+
+
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _period(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -61,9 +77,9 @@ class VersionedTable:
         latest = self.version()
         return latest is not None and latest.progress is not None and latest.progress >= progress
 
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        """The periods that these rows fall in."""
-        return sorted(period for (period,) in rows.select(self.period).distinct().collect())
+    def periods_of(self, rows: DataFrame) -> dict[int, int]:
+        """The periods that these rows fall in, each with its number of rows."""
+        return dict(rows.groupBy(self.period).count().collect())
 
     def read(
         self, periods: Collection[int] | None = None, *, number: int | None = None
@@ -85,17 +101,29 @@ class VersionedTable:
         """Make `rows` the whole table."""
         self._commit(self.version(), rows, [], progress)
 
+    def copy(self, stored: DataFrame, *, hold: str) -> Draft:
+        """Begin a change by copying stored rows from file to file, in one pass without a shuffle.
+
+        Rows whose added column `hold` is true are written aside, to a folder that no version names.
+        """
+        folder = _new_folder()
+        rows = stored.withColumn("period", F.when(F.col(hold), None).otherwise(self.period))
+        write_partitions(rows.drop(hold), f"{self.path}/{folder}", "period", shuffle=False)
+        aside = f"{self.path}/{folder}/{_NO_PERIOD}"
+        paths = [aside] if files.exists(self.spark, aside) else []
+        return Draft(folder, read_partitions(self.spark, paths, stored.drop(hold).schema))
+
     def replace(
         self,
         periods: Collection[int],
         rows: DataFrame,
         progress: int | None = None,
         *,
-        copied: DataFrame | None = None,
+        copied: Draft | None = None,
     ) -> None:
         """Swap the rows of `periods` for `rows`, which may be derived from the table itself.
 
-        `copied` are stored rows of these periods that stay. They go from file to file unshuffled.
+        `copied` is a `copy` of rows of these periods. Those that it did not hold back stay.
         """
         before, replaced = self.version(), set(periods)
         kept = [name for name in before.folders if _period(name) not in replaced] if before else []
@@ -129,16 +157,13 @@ class VersionedTable:
         rows: DataFrame,
         kept: list[str],
         progress: int | None,
-        copied: DataFrame | None = None,
+        copied: Draft | None = None,
     ) -> None:
-        write = f"data/{uuid.uuid4().hex}"
-        write_partitions(
-            rows.withColumn("period", self.period),
-            f"{self.path}/{write}",
-            "period",
-            copied=None if copied is None else copied.withColumn("period", self.period),
-        )
+        write = copied.folder if copied else _new_folder()
+        write_partitions(rows.withColumn("period", self.period), f"{self.path}/{write}", "period")
         written = files.matching_names(self.spark, f"{self.path}/{write}/period=*")
+        if copied:
+            written = [name for name in written if name != _NO_PERIOD]
 
         before = before or Version(-1, rows.schema.jsonValue(), folders=[], progress=None)
         version = Version(

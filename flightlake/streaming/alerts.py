@@ -89,7 +89,8 @@ class LateAircraftStream(StreamJob):
         reach = _with_day(arrived.selectExpr("tail_number", f"explode({ends}) AS minute"))
         days = dict(reach.groupBy("day").count().collect())
         nearby = _with_day(self.movements.before(batch, days))
-        earlier = screen(nearby, reach, ["tail_number", "day"])[0].drop("day")
+        within_reach, _ = screen(nearby, reach, ["tail_number", "day"])
+        earlier = within_reach.drop("day")
         both = arrived.withColumn("seen", F.lit(False)).union(earlier.selectExpr("*", "true"))
         distinct = both.groupBy(arrived.columns).agg(F.expr("bool_or(seen) AS seen"))
         with small_tasks(arrived.sparkSession, sum(days.values())), cached(distinct) as known:

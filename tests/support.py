@@ -9,6 +9,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from flightlake import schema
 from flightlake.sources import files
@@ -151,6 +152,16 @@ def shuffled_bytes(spark, action):
     return total
 
 
+def counting_reads(rows, reads):
+    """The same flights or updates, adding one to the accumulator `reads` whenever one is read."""
+
+    def note(_):
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean")("taxi_out"))
+
+
 @contextmanager
 def failing_commit(after=0):
     """Let `after` table changes commit, then fail each one after its data has been written."""
