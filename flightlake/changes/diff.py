@@ -5,30 +5,37 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.screening import screen_by_hash
 from flightlake.schema import FLIGHT_KEY, quoted
-from flightlake.settings import small_tasks
+from flightlake.settings import estimated_rows, small_tasks
 from flightlake.sources.parquet import publish
 from flightlake.sources.scratch import store
 
 
-def version_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+def version_differences(
+    old: DataFrame, new: DataFrame, *, growth: Observation | None = None
+) -> DataFrame:
     """One row per flight key whose rows differ, counting repeats and with null equal to null.
 
     `difference` is `added`, `removed` or `changed`. For a changed key, `changed_columns` names
     those whose sets of values differ. Whole versions are compared by a 128-bit digest per row, and
     only the keys that may differ are compared column by column: row against row where neither
     version repeats the key, and else by their sets of values.
+
+    `growth` receives as `net` how many more rows `new` has than `old`, without a pass of its own.
     """
     names = [name.lower() for name in old.columns]
     both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    with small_tasks(both.sparkSession, both.count()):
+    with small_tasks(both.sparkSession, estimated_rows(both)):
         hashes = _differing(both, F.xxhash64(*FLIGHT_KEY), names).toDF("key_hash")
-        candidates, _ = screen_by_hash(both, store(hashes, "differing-hashes").rows, FLIGHT_KEY)
+        # Counted in the pass that has no shuffle, where a retried task is never counted twice.
+        net = F.expr("count_if(is_new) - count_if(NOT is_new) AS net")
+        counted = both if growth is None else both.observe(growth, net)
+        candidates, _ = screen_by_hash(counted, store(hashes, "differing-hashes").rows, FLIGHT_KEY)
         rows = store(candidates, "candidates").rows.withColumn("flight_key", F.struct(*FLIGHT_KEY))
         paired = store(_compare_rows(rows, names), "paired-rows").rows
         repeats = F.expr("old_rows > 1 OR new_rows > 1")
         repeated = _with_keys(rows, paired.where(repeats).select("flight_key"))
         differing = _differing(repeated, F.col("flight_key"), names).toDF("flight_key").distinct()
-        sets = store(_compare_sets(_with_keys(repeated, differing), names), "repeated-keys").rows
+        sets = store(_compare_sets(_with_keys(rows, differing), names), "repeated-keys").rows
     per_key = paired.where(~repeats).unionByName(sets)
     changed = F.array_join(F.transform("places", lambda place: F.get(F.lit(names), place)), ",")
     return per_key.withColumn("changed", changed).selectExpr(
@@ -97,10 +104,10 @@ def _compare_sets(both: DataFrame, names: list[str]) -> DataFrame:
 
 def reconcile(old: DataFrame, new: DataFrame, path: str) -> DataFrame:
     """Write the `version_differences` to `path`; fail unless they explain the change in size."""
-    written = Observation()
+    growth, written = Observation(), Observation()
     net = F.expr("coalesce(sum(new_rows - old_rows), 0) AS net")
-    differences = publish(version_differences(old, new).observe(written, net), path)
-    expected = new.count() - old.count()
+    differences = publish(version_differences(old, new, growth=growth).observe(written, net), path)
+    expected = growth.get["net"]
     if written.get["net"] != expected:
         raise RuntimeError(f"the differences add {written.get['net']} rows, not {expected}")
     return differences

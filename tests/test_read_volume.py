@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from flightlake.changes import flight_table
+from flightlake.changes import diff, flight_table
 from flightlake.operators import screening
 from flightlake.settings import estimated_rows
 from flightlake.sources import scratch
@@ -79,3 +79,40 @@ def test_copied_and_held_flights_keep_their_nulls_and_repeats(spark, monkeypatch
     expected = [*unnamed, flight(flight_number=2, tail_number=None), flight(month=14)]
     assert values(merging.read()) == values(table(spark, expected))
     assert values(read_parquet(spark, f"{merging.path}/set_aside"), "update_id") == [(103,)]
+
+
+def test_versions_are_read_once_for_digests_and_once_for_differing_rows(spark, tmp_path, reads):
+    old, new = (counting_reads(table(spark, numbered(count)), reads) for count in (20, 21))
+    differences = diff.reconcile(old, new, f"{tmp_path}/differences")
+    assert values(differences, "flight_number", "difference") == [(20, "added")]
+    assert reads.value == 2 * 41
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "expected"),
+    [
+        ([], [], []),
+        ([{}, {}, flight()], [flight(), {}, {}], []),
+        ([{}, {}], [], [(None, "removed", 2, 0, None)]),
+        (
+            [{}, {"taxi_in": 1}, *numbered(2) * 2],
+            [{}, {}, *numbered(1) * 2, flight()],
+            [(None, "changed", 2, 2, "taxi_in"), (1, "changed", 2, 1, "")],
+        ),
+    ],
+    ids=["empty", "equal", "emptied", "nulls and repeats"],
+)
+def test_odd_versions_are_reconciled(spark, tmp_path, old, new, expected):
+    old, new = (scratch.store(table(spark, rows), "version").rows for rows in (old, new))
+    differences = diff.reconcile(old, new, f"{tmp_path}/differences")
+    columns = ("flight_number", "difference", "old_rows", "new_rows", "changed_columns")
+    assert values(differences, *columns) == expected
+
+
+def test_a_difference_that_gets_lost_fails_the_row_count_check(spark, tmp_path, monkeypatch):
+    def without_hashes(rows, hashes, keys):
+        return screening.screen_by_hash(rows, hashes.limit(0), keys)
+
+    monkeypatch.setattr(diff, "screen_by_hash", without_hashes)
+    with pytest.raises(RuntimeError, match="add 0 rows, not 2"):
+        diff.reconcile(table(spark, []), table(spark, numbered(2)), f"{tmp_path}/differences")
