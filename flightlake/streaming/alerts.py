@@ -45,6 +45,12 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", minute_day("minute"))
 
 
+def _distinct(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each movement once, with whether an earlier batch has `seen` it."""
+    both = arrived.withColumn("seen", F.lit(False)).union(earlier.selectExpr("*", "true"))
+    return both.groupBy(arrived.columns).agg(F.expr("bool_or(seen) AS seen"))
+
+
 def _shortfalls(known: DataFrame) -> DataFrame:
     """The departures that an arrival is not ready for, unless both were `seen` by earlier batches.
 
@@ -86,18 +92,20 @@ class LateAircraftStream(StreamJob):
         """
         committed = holds_batch(self.alerts, batch)
         ends = f"array(minute - {MAX_GROUND_MINUTES}, minute + {MAX_GROUND_MINUTES})"
-        reach = _with_day(arrived.selectExpr("tail_number", f"explode({ends}) AS minute"))
-        days = dict(reach.groupBy("day").count().collect())
-        nearby = _with_day(self.movements.before(batch, days))
-        within_reach, _ = screen(nearby, reach, ["tail_number", "day"])
-        earlier = within_reach.drop("day")
-        both = arrived.withColumn("seen", F.lit(False)).union(earlier.selectExpr("*", "true"))
-        distinct = both.groupBy(arrived.columns).agg(F.expr("bool_or(seen) AS seen"))
-        with small_tasks(arrived.sparkSession, sum(days.values())), cached(distinct) as known:
-            if not committed:
-                with cached(_shortfalls(known).distinct()) as alerts:
-                    self.alerts.upsert(alerts, alerts.columns, batch)
-            self.movements.add(_with_day(known.where("NOT seen").drop("seen")), batch)
+        # Uncached, each use of a stream's batch reads its flights and derives the movements again.
+        with cached(arrived):
+            reach = _with_day(arrived.selectExpr("tail_number", f"explode({ends}) AS minute"))
+            days = dict(reach.groupBy("day").count().collect())
+            nearby = _with_day(self.movements.before(batch, days))
+            earlier, _ = screen(nearby, reach, ["tail_number", "day"])
+            tasks = small_tasks(arrived.sparkSession, sum(days.values()))
+            with tasks, cached(_distinct(arrived, earlier.drop("day"))) as known:
+                if not committed:
+                    # Fills the cache once; the join's three scans would each start to fill it.
+                    known.count()
+                    with cached(_shortfalls(known).distinct()) as alerts:
+                        self.alerts.upsert(alerts, alerts.columns, batch)
+                self.movements.add(_with_day(known.where("NOT seen").drop("seen")), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(

@@ -27,7 +27,9 @@ class SeenRows:
         folders = (f"{self.path}/day={day}" for day in sorted(days))
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         rows = read_partitions(self.spark, present, f"{self.schema}, batch bigint")
-        return rows.where(F.col("batch") < batch).drop("batch")
+        earlier = rows.where(F.col("batch") < batch).drop("batch")
+        # Told that there are none, Spark skips the pass over the batch that would screen them.
+        return earlier if present else earlier.limit(0)
 
     def add(self, rows: DataFrame, batch: int, *, sort_by: Sequence[str] = ()) -> None:
         """Remember `rows`, which also have their `day`; adding them twice does no harm.

@@ -11,6 +11,7 @@ from flightlake.settings import estimated_rows
 from flightlake.sources import scratch
 from flightlake.sources.parquet import read_parquet
 from flightlake.sources.versioned import VersionedTable
+from flightlake.streaming.alerts import LateAircraftStream, movements
 from flightlake.streaming.corrections import UpdateStream
 from tests.support import counting_reads, flight, table, update, values
 
@@ -116,3 +117,34 @@ def test_a_difference_that_gets_lost_fails_the_row_count_check(spark, tmp_path,
     monkeypatch.setattr(diff, "screen_by_hash", without_hashes)
     with pytest.raises(RuntimeError, match="add 0 rows, not 2"):
         diff.reconcile(table(spark, []), table(spark, numbered(2)), f"{tmp_path}/differences")
+
+
+def test_each_batch_of_flights_is_read_once_for_its_alerts(spark, tmp_path, reads):
+    job = LateAircraftStream(spark, f"{tmp_path}/alerts")
+    legs = [flight("A-B", arrival_delay=40), flight("B-C", scheduled_departure=900)]
+    for batch, leg in enumerate(legs):
+        arrived = movements(counting_reads(table(spark, [leg]), reads))
+        job.process(arrived, batch)
+        assert not arrived.storageLevel.useMemory
+    assert reads.value == len(legs)
+    assert values(job.read(), "shortfall_minutes") == [(70,)]
+
+
+def test_a_batch_is_not_read_to_screen_days_that_hold_nothing(spark, tmp_path):
+    job = LateAircraftStream(spark, f"{tmp_path}/alerts")
+    arrived = scratch.store(table(spark, [flight()]), "flights").rows
+    earlier, _ = screening.screen(job.movements.before(0, [1]), arrived, ["tail_number"])
+    assert earlier.inputFiles() == []
+
+
+def test_nulls_repeats_and_empty_batches_add_no_alert(spark, tmp_path):
+    def legs(**changed):
+        inbound, outbound = flight("A-B", arrival_delay=40), flight("B-C", scheduled_departure=900)
+        return [inbound | changed, outbound | changed]
+
+    nowhere = legs(origin_airport=None, destination_airport=None)
+    unusable = [{}, *legs(tail_number=None), *legs(day=32), *nowhere]
+    job = LateAircraftStream(spark, f"{tmp_path}/alerts")
+    for batch, rows in enumerate([[], legs() * 2 + unusable, legs()]):
+        job.process(movements(table(spark, rows)), batch)
+    assert values(job.read(), "airport_code", "shortfall_minutes") == [("B", 70)]
