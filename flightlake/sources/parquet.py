stream_updates_merge: copy stored days without sorting them

Symptom: The pass that copies a day's flights sorted them by day first, and the rows held back for a very common flight key made that sort larger.
Evidence: The copy was the largest task, at 82 MB on 3.0 million flights, although its rows already come one day's file at a time.
Fix: The copy writes straight to one open file per day, and Spark sorts only if a task meets more than 32.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2254 -> 1923 s, shuffle 3.32 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 5.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 220 -> 134 MB; at 6 GB of input CPU 8758 -> 7948 s, shuffle 19.42 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 46.11 -> 29.06 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 309 -> 252 MB; with hot keys, at 1 GB of input CPU 2366 -> 1819 s, shuffle 3.33 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 5.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 222 -> 168 MB.

@@ -18,6 +18,7 @@ from flightlake.settings import preferring
 
 _SMALLEST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def read_parquet(
@@ -41,12 +42,16 @@ def write_partitions(
     """Add rows to a table partitioned by `column`: one file for a small value, many for a large.
 
     Opening a file costs more than writing a few rows to it, so even a small write uses all cores.
-    Rows that already lie together by `column` need no `shuffle`.
+    Rows that already lie together by `column` need no `shuffle`, and are then not sorted either.
     """
-    grouped = rows.hint("rebalance", column) if shuffle else rows
-    grouped = grouped.sortWithinPartitions(column, *sort_by)
-    with preferring(rows.sparkSession, {_SMALLEST_TASK_BYTES: 1}):
-        write_parquet(grouped, path, mode="append", partition_by=[column])
+    settings = {_SMALLEST_TASK_BYTES: 1}
+    if shuffle:
+        rows = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    else:
+        # As many files as fit in a split of `small_tasks`. Beyond them, Spark sorts the rest.
+        settings[_OPEN_FILES] = 32
+    with preferring(rows.sparkSession, settings):
+        write_parquet(rows, path, mode="append", partition_by=[column])
 
 
 def read_partitions(

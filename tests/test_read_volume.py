@@ -63,6 +63,18 @@ def test_a_merge_reads_the_stored_days_once(spark, merging, reads):
     assert merging.read().count() == 19
 
 
+def test_stored_days_are_copied_without_a_sort(spark, merging, capsys):
+    def explain(rows, *_, **__):
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+        rows.explain()
+
+    stored = table(spark, numbered(2)).withColumn("held", F.lit(False))
+    with mock.patch("flightlake.sources.parquet.write_parquet", explain):
+        merging.table.versions.copy(stored, hold="held")
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize("words", [screening.FILTER_WORDS, 1])
 def test_copied_and_held_flights_keep_their_nulls_and_repeats(spark, monkeypatch, merging, words):
     monkeypatch.setattr(screening, "FILTER_WORDS", words)
